@@ -53,6 +53,12 @@ class SizeBins:
         if any(low >= high for low, high in pairwise(self.edges)):
             raise ValueError("The edges of size bins must rise")
 
+    @classmethod
+    def parse(cls, text: str) -> "SizeBins":
+        """Read edges and labels that take turns, as in ``0,small,16,large,inf``."""
+        parts = text.split(",")
+        return cls(tuple(map(float, parts[::2])), tuple(parts[1::2]))
+
     def number(self, ncpus: Column) -> Column:
         """The class of a CPU count, from 1; 0 if it is null or outside the edges."""
         matches = [

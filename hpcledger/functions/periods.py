@@ -8,20 +8,15 @@ from pyspark.sql import functions as F
 QUARTER = ("year", "quarter")
 
 
-def quarter_label(when: Column | str) -> Column:
-    """The calendar quarter of a date or time, as 'q1' to 'q4'."""
-    return F.concat(F.lit("q"), F.quarter(when).cast("string"))
-
-
-def with_quarter(rows: DataFrame, when: Column | str) -> DataFrame:
-    """Add the ``year`` and ``quarter`` in which ``when`` falls."""
-    return rows.withColumns({"year": F.year(when), "quarter": quarter_label(when)})
+def with_quarter(rows: DataFrame, when: str) -> DataFrame:
+    """Add the ``year`` and the ``quarter``, 'q1' to 'q4', of the date or time in column ``when``."""
+    quarter = F.expr(f"elt(quarter({when}), 'q1', 'q2', 'q3', 'q4')")
+    return rows.withColumns({"year": F.year(when), "quarter": quarter})
 
 
 def quarter_start() -> Column:
     """The first day of the row's ``year`` and ``quarter``."""
-    number = F.substring("quarter", 2, 1).cast("int")
-    return F.make_date("year", number * 3 - 2, F.lit(1))
+    return F.expr("make_date(year, CAST(substring(quarter, 2) AS int) * 3 - 2, 1)")
 
 
 def quarter_end() -> Column:

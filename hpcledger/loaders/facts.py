@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.functions.measures import cpu_utilisation
-from hpcledger.functions.periods import seconds_between, wall_clock, with_quarter
+from hpcledger.functions.periods import QUARTER, seconds_between, wall_clock, with_quarter
 from hpcledger.operators.keyed import latest
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.store.tables import JOBS, Table, origin
@@ -15,15 +15,26 @@ from hpcledger.store.tables import JOBS, Table, origin
 READING_DATES = ("usage_date", "scandate", "ts")
 
 
+def date_column(readings: DataFrame) -> str:
+    """The column that dates typed readings of any kind."""
+    (name,) = set(READING_DATES) & set(readings.columns)
+    return name
+
+
+def in_their_quarters(readings: DataFrame) -> DataFrame:
+    """Give typed readings their ``year`` and ``quarter``."""
+    return with_quarter(readings, date_column(readings))
+
+
 def as_facts(readings: DataFrame) -> DataFrame:
     """Give typed readings their quarter, and an ``origin`` by which the greatest ``reading_id`` wins."""
-    (date,) = [name for name in READING_DATES if name in readings.columns]
-    return with_quarter(readings, date).withColumn("origin", origin(position=F.col("reading_id")))
+    return in_their_quarters(readings).withColumn("origin", origin(position=F.col("reading_id")))
 
 
-def merged(facts: DataFrame, table: Table) -> DataFrame:
-    """What ``table`` would hold after loading facts made from readings, worked out directly."""
-    return latest(facts.select(*table.key, *table.values, "reading_id"), list(table.key), "reading_id")
+def merged(readings: DataFrame, table: Table) -> DataFrame:
+    """What ``table`` would hold after loading the readings, worked out directly."""
+    key = [name for name in table.key if name not in QUARTER]
+    return in_their_quarters(latest(readings.selectExpr(*key, *table.values, "reading_id"), key, "reading_id"))
 
 
 def service_units_only(rows: DataFrame, figure: str) -> DataFrame:

@@ -4,24 +4,39 @@ A late observation can add a change or undo one that was stored. So all observat
 works the history out again for just the grants and quarters that it touches.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from hpcledger.operators.changes import STORAGE_GRANT, USAGE_GRANT, storage_grant_changes, usage_grant_changes
+from hpcledger.operators.scope import Scope
+from hpcledger.runtime import run_together
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
 
 def track_usage_grants(store: Store, observations: DataFrame) -> None:
     """Store observations of compute grants, and repair the histories that they belong to."""
-    store.upsert(tables.USAGE_GRANT_OBSERVATIONS, observations)
-    touched = observations.select(*USAGE_GRANT)
-    known = store.versions(tables.USAGE_GRANT_OBSERVATIONS, within=touched)
-    store.refresh(tables.USAGE_GRANTS, usage_grant_changes(known, "origin"), within=touched)
+    _track(store, observations, tables.USAGE_GRANT_OBSERVATIONS, tables.USAGE_GRANTS, USAGE_GRANT, usage_grant_changes)
 
 
 def track_storage_grants(store: Store, observations: DataFrame) -> None:
     """Store observations of storage grants, and repair the histories that they belong to."""
-    store.upsert(tables.STORAGE_GRANT_OBSERVATIONS, observations)
-    touched = observations.select(*STORAGE_GRANT)
-    known = store.versions(tables.STORAGE_GRANT_OBSERVATIONS, within=touched)
-    store.refresh(tables.STORAGE_GRANTS, storage_grant_changes(known, "origin"), within=touched)
+    _track(store, observations, tables.STORAGE_GRANT_OBSERVATIONS, tables.STORAGE_GRANTS, STORAGE_GRANT, storage_grant_changes)
+
+
+def _track(
+    store: Store,
+    observations: DataFrame,
+    log: tables.Table,
+    history: tables.Table,
+    grant: Sequence[str],
+    changes: Callable[[DataFrame, str], DataFrame],
+) -> None:
+    touched = Scope(observations, grant)
+    known = store.versions(log, touched).unionByName(observations.select(*log.columns))
+    run_together(
+        store.spark,
+        lambda: store.record(log, observations),
+        lambda: store.refresh(history, changes(known, "origin"), touched),
+    )

@@ -19,14 +19,11 @@ from hpcledger.sources.tables import empty_directory
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
-SOURCES = (
-    "usage_readings",
-    "scheme_readings",
-    "queue_readings",
-    "quota_readings",
-    "storage_readings",
-    "job_records",
-)
+READING_TABLES = ("usage_readings", "scheme_readings", "queue_readings", "quota_readings", "storage_readings")
+SOURCES = (*READING_TABLES, "job_records")
+
+# Columns of the sources that no table keeps. A job's arguments can outweigh the rest of its record many times.
+NOT_STORED = ("arguments",)
 
 
 def merge_user_usage(store: Store, readings: DataFrame) -> None:
@@ -82,7 +79,7 @@ def on_unknown_queues(store: Store, readings: DataFrame) -> DataFrame:
 
 def in_unknown_quarters(store: Store, source: str, readings: DataFrame) -> DataFrame:
     """The readings whose quarter isn't registered, such as those of a reset clock, as orphans."""
-    orphans = attach(facts.as_facts(readings), store.versions(tables.QUARTERS), QUARTER, "left_anti")
+    orphans = attach(facts.in_their_quarters(readings), store.versions(tables.QUARTERS), QUARTER, "left_anti")
     period = F.concat_ws(".", F.col("year").cast("string"), "quarter")
     return _as_orphans(orphans, readings.columns, source, "unknown_quarter", period)
 
@@ -119,7 +116,7 @@ def load_readings(
         store.spark,
         *[partial(step, store, readings) for step in steps],
         partial(dimensions.register_names, store, names_in(source, readings, site)),
-        partial(dimensions.register_quarters, store, facts.as_facts(readings)),
+        partial(dimensions.register_quarters, store, facts.in_their_quarters(readings)),
     )
 
 

@@ -2,9 +2,9 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hpcledger.runtime import checkpoint, run_together
@@ -12,31 +12,41 @@ from hpcledger.runtime import checkpoint, run_together
 # A job's coordinates, and the requests whose base-2 logarithms they are.
 AXES = {"log_cpus": "ncpus", "log_walltime": "maxwalltime", "log_mem": "maxmem"}
 
+_CENTRES = "cluster_id int, " + ", ".join(f"{axis} double" for axis in AXES)
+
 
 def with_shape(jobs: DataFrame) -> DataFrame:
     """The jobs that ask for some CPUs, time and memory, with their coordinates."""
     return jobs.withColumns({axis: F.log2(request) for axis, request in AXES.items()}).dropna(subset=list(AXES))
 
 
-def train_shape_classes(shapes: DataFrame, path: str, classes: int = 5, starts: int = 4) -> bool:
-    """Fit k-means from several seeds and save the tightest fit at a new ``path``; False if there are no jobs.
+def train_shape_classes(shapes: DataFrame, path: str, classes: int = 5, starts: int = 2) -> None:
+    """Fit k-means from several seeds, and save the tightest fit's centres at a new ``path``.
 
     Most jobs repeat a request, so the fit runs over the distinct points, weighted by their number of jobs.
+    Classes are numbered from the fewest CPUs to the most.
     """
-    points = checkpoint(_with_features(shapes.groupBy(*AXES).agg(F.count("*").alias("n_jobs"))))
-    if points.isEmpty():
-        return False
-    seeded = [KMeans(k=classes, weightCol="n_jobs", seed=seed, maxIter=100) for seed in range(starts)]
-    fits = run_together(shapes.sparkSession, *[partial(kmeans.fit, points) for kmeans in seeded])
-    min(fits, key=lambda fit: fit.summary.trainingCost).save(path)
-    return True
+    spark = shapes.sparkSession
+    points = checkpoint(shapes.groupBy(F.array(*AXES).alias("point")).count())
+    centres = [row.point for row in points.take(classes + 1)]
+    if len(centres) > classes:
+        vectors = points.withColumn("features", array_to_vector("point"))
+        seeded = [KMeans(k=classes, weightCol="count", seed=seed, maxIter=100) for seed in range(starts)]
+        fits = run_together(spark, *[partial(kmeans.fit, vectors) for kmeans in seeded])
+        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+    numbered = F.posexplode(F.lit(sorted(centres)).cast("array<array<double>>")).alias("cluster_id", "centre")
+    coordinates = [F.col("centre")[index].alias(axis) for index, axis in enumerate(AXES)]
+    spark.range(1, numPartitions=1).select(numbered).select("cluster_id", *coordinates).write.parquet(path)
 
 
 def label_shapes(shapes: DataFrame, path: str) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest of the centres saved at ``path``."""
-    model = KMeansModel.load(path).setPredictionCol("cluster_id")
-    return model.transform(_with_features(shapes)).drop("features")
+    """Add the ``cluster_id`` of the nearest of the centres saved at ``path``; null if there are none."""
 
+    def candidate(centre: Row) -> Column:
+        distance = sum((F.col(axis) - centre[axis]) ** 2 for axis in AXES)
+        return F.struct(distance.alias("distance"), F.lit(centre.cluster_id).alias("cluster_id"))
 
-def _with_features(shapes: DataFrame) -> DataFrame:
-    return shapes.withColumn("features", array_to_vector(F.array(*AXES)))
+    centres = shapes.sparkSession.read.schema(_CENTRES).parquet(path).collect()
+    candidates = F.array(*map(candidate, centres)).cast("array<struct<distance: double, cluster_id: int>>")
+    return shapes.withColumn("cluster_id", F.array_min(candidates)["cluster_id"])

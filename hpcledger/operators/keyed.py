@@ -1,8 +1,8 @@
 """One row per key, and joins to tables that have one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,12 +13,12 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     Every task cuts its own rows to one per key before the shuffle, so a key that is repeated without end
     costs a single row per task.
     """
-    return _one_per_key(rows, keys, order, F.max_by, F.desc)
+    return _one_per_key(rows, keys, order, pick="max_by", direction="DESC")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Keep the whole row that is least by ``order`` for each key; see :func:`latest`."""
-    return _one_per_key(rows, keys, order, F.min_by, F.asc)
+    return _one_per_key(rows, keys, order, pick="min_by", direction="ASC")
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,21 +29,27 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     aggregated by ``keys`` doesn't. Null-safe keys are hashed differently and so get a shuffle of their own.
     """
     renamed = {key: f"_key_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[str, str], Column],
-    direction: Callable[[str], Column],
-) -> DataFrame:
+def count_distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """The exact number of distinct integer ids per key.
+
+    Ids that are handed out in sequence are shuffled as 64 to a word, and scattered ones cost no more than
+    they would anyway.
+    """
+    word, bit = F.expr(f"shiftright({id_column}, 6)"), F.expr(f"shiftleft(1L, CAST({id_column} & 63 AS int))")
+    words = rows.groupBy(*keys, word).agg(F.bit_or(bit).alias("seen"))
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("seen")).alias(name))
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, direction: str) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     if len(order) == 1 and not isinstance(rows.schema[order[0]].dataType, StructType):
         # A plain order column allows a hash aggregation, which needs no sort.
-        return rows.groupBy(*keys).agg(*[pick(name, order[0]).alias(name) for name in values])
+        return rows.groupBy(*keys).agg(*[F.expr(f"{pick}({name}, {order[0]}) AS {name}") for name in values])
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{name} {direction}' for name in order)}"
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place")
     # Spark plans this filter as a group limit on both sides of the shuffle.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(direction, order)))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).select(*keys, *values)
+    return numbered.where("_place = 1").selectExpr(*keys, *values)

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hpcledger.functions.measures import or_zero
-from hpcledger.operators.keyed import attach
+from hpcledger.operators.scope import Scope
 from hpcledger.runtime import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.hpcledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
-MAX_BROADCAST_KEYS = 100_000
 SLICE = "_slice"
 
 Order = Sequence[Column | str]
@@ -51,12 +50,10 @@ class Earlier:
 def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Count the groups now, and return the rows of those that fit one task and of the others, if any."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    large = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    if large.isEmpty():
+    large = Scope(rows.groupBy(*keys).count().where(F.col("count") > limit), keys)
+    if large.is_empty():
         return rows, None
-    if large.count() <= MAX_BROADCAST_KEYS:
-        large = F.broadcast(large)
-    return attach(rows, large, keys, "left_anti"), attach(rows, large, keys, "left_semi")
+    return large.exclude_from(rows), large.select_from(rows)
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -1,5 +1,6 @@
 """Decode the feeds without loading them, and check their quality."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hpcledger.functions import parsing
 from hpcledger.loaders.dumps import FEEDS
+from hpcledger.loaders.facts import date_column
+from hpcledger.loaders.readings import READING_TABLES
 from hpcledger.plans.inputs import Inputs, stacked
 from hpcledger.reports import quality
 from hpcledger.sources.account import scan_account_logs
@@ -120,10 +123,18 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a daily collector delivered nothing for a project."""
-    inputs = Inputs(spark, data_dir)
-    dates = dict.fromkeys(("usage_readings", "scheme_readings", "queue_readings"), "usage_date")
-    deliveries = {
-        name: inputs.table(name).select("project", F.col(date).cast("date").alias("day"))
-        for name, date in (dates | {"quota_readings": "ts"}).items()
-    }
-    return quality.gaps(stacked("source", deliveries))
+    daily = [name for name in READING_TABLES if name != "storage_readings"]
+    return quality.gaps(_deliveries(Inputs(spark, data_dir), daily))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each collector's readings of a quarter came, and so when that quarter could be closed."""
+    return quality.lateness(_deliveries(Inputs(spark, data_dir), READING_TABLES))
+
+
+def _deliveries(inputs: Inputs, names: Sequence[str]) -> DataFrame:
+    def dated(readings: DataFrame) -> DataFrame:
+        day = F.col(date_column(readings)).cast("date").alias("day")
+        return readings.select("reading_id", "project", day, "received_at")
+
+    return stacked("source", {name: dated(inputs.table(name)) for name in names})

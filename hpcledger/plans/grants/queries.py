@@ -58,3 +58,9 @@ def grant_burn_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def grant_exhaustion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the trend of each grant's balance leaves at the end of the quarter."""
     return spending.exhaustion_forecast(Inputs(spark, data_dir).scheme_usage())
+
+
+def scheme_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each funding scheme granted per quarter, and how much of it was left unused or overdrawn."""
+    inputs = Inputs(spark, data_dir)
+    return spending.scheme_statement(inputs.closing_usage_grants(), inputs.scheme_usage())

@@ -78,10 +78,10 @@ def table_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish users and user usage to the dashboards' database, and join them as they read back."""
-    inputs, database = Inputs(spark, data_dir), configured_database(spark)
-    usage = inputs.user_usage()
-    database.publish(tables.USERS, users_of(usage, inputs.table("host_users")))
-    database.publish(tables.USER_USAGE, usage)
+    inputs, database = Inputs(spark, data_dir), configured_database(spark, trial=data_dir)
+    usernames = inputs.table("usage_readings").select("username")
+    database.publish(tables.USERS, users_of(usernames, inputs.table("host_users")))
+    database.publish(tables.USER_USAGE, inputs.user_usage())
     published = attach(
         database.read(spark, tables.USER_USAGE, split_by="usage_date"),
         database.read(spark, tables.USERS, split_by="uid"),

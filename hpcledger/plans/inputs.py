@@ -43,21 +43,21 @@ class Inputs:
         """The dump files of a feed."""
         return read_dump_table(self.spark, self.data_dir, DUMP_TABLES[feed])
 
-    def facts(self, name: str) -> DataFrame:
+    def dated(self, name: str) -> DataFrame:
         """A table of readings with their quarters, repeats and superseded ones included."""
-        return facts.as_facts(self.table(name))
+        return facts.in_their_quarters(self.table(name))
 
     def user_usage(self) -> DataFrame:
         """One compute reading per project, user and day."""
-        return facts.merged(self.facts("usage_readings"), tables.USER_USAGE)
+        return facts.merged(self.table("usage_readings"), tables.USER_USAGE)
 
     def scheme_usage(self) -> DataFrame:
         """One remaining balance per grant and day."""
-        return facts.merged(facts.scheme_usage(self.facts("scheme_readings")), tables.SCHEME_USAGE)
+        return facts.merged(facts.scheme_usage(self.table("scheme_readings")), tables.SCHEME_USAGE)
 
     def project_usage(self) -> DataFrame:
         """One compute reading per project, day and queue that has a weight."""
-        usage = facts.merged(self.facts("queue_readings"), tables.PROJECT_USAGE)
+        usage = facts.merged(self.table("queue_readings"), tables.PROJECT_USAGE)
         return attach(usage, self.system_queues(), QUEUE, "left_semi")
 
     def system_queues(self) -> DataFrame:
@@ -66,20 +66,20 @@ class Inputs:
 
     def project_storage(self) -> DataFrame:
         """One quota reading per project, storage point and time."""
-        return facts.merged(self.facts("quota_readings"), tables.PROJECT_STORAGE)
+        return facts.merged(self.table("quota_readings"), tables.PROJECT_STORAGE)
 
     def user_storage(self) -> DataFrame:
         """One scan reading per project, user, storage point, folder and date."""
-        return facts.merged(self.facts("storage_readings"), tables.USER_STORAGE)
+        return facts.merged(self.table("storage_readings"), tables.USER_STORAGE)
 
     def closing_usage_grants(self) -> DataFrame:
         """The last observation of each compute grant, which is all of its history that spending reports use."""
-        observations = facts.usage_grant_observations(self.facts("scheme_readings"))
+        observations = facts.usage_grant_observations(self.dated("scheme_readings"))
         return latest(observations, USAGE_GRANT, "grant_date", "reading_id")
 
     def storage_grants(self) -> DataFrame:
         """The history of each storage grant."""
-        return storage_grant_changes(facts.storage_grant_observations(self.facts("quota_readings")), "reading_id")
+        return storage_grant_changes(facts.storage_grant_observations(self.dated("quota_readings")), "reading_id")
 
     def latest_sightings(self) -> DataFrame:
         """The record of each job's latest state."""

@@ -127,8 +127,7 @@ def job_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five size classes from the requests of finished jobs, save their centres, and label the jobs."""
     points = checkpoint(shapes.with_shape(_finished(spark, data_dir)).select("year", "jobid", *shapes.AXES))
     path = new_folder(spark, "shape-classes")
-    if not shapes.train_shape_classes(points, path):
-        return points.withColumn("cluster_id", F.lit(0))
+    shapes.train_shape_classes(points, path)
     return shapes.label_shapes(points, path)
 
 

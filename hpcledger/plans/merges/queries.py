@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from hpcledger.functions.periods import QUARTER
 from hpcledger.ledger import Ledger
 from hpcledger.loaders import dimensions, readings
+from hpcledger.loaders.readings import READING_TABLES
 from hpcledger.operators.identity import look_up_users
+from hpcledger.operators.keyed import count_distinct_ids
 from hpcledger.plans.inputs import AS_OF, Inputs, new_store, stacked, two_loads
 from hpcledger.runtime import run_together
+from hpcledger.sources.tables import read_directory
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
-READING_TABLES = ("usage_readings", "scheme_readings", "queue_readings", "quota_readings", "storage_readings")
-
 
 def dimension_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the projects, systems, storage points and schemes of all readings, and list the members."""
@@ -52,10 +53,11 @@ def quarter_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the quarters of all readings, count the readings in each, and mark the latest."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     columns = [*QUARTER, "reading_id", "received_at"]
-    dated = stacked("source", {name: inputs.facts(name).select(*columns) for name in READING_TABLES})
+    dated = stacked("source", {name: inputs.dated(name).select(*columns) for name in READING_TABLES})
     for load in two_loads(dated):
         dimensions.register_quarters(store, load)
-    counts = dated.groupBy(*QUARTER).agg(F.count_distinct("source", "reading_id").alias("n_readings"))
+    by_source = count_distinct_ids(dated, ["source", *QUARTER], "reading_id", "n_readings")
+    counts = by_source.groupBy(*QUARTER).agg(F.sum("n_readings").alias("n_readings"))
     newest = Ledger(store).latest_quarter().select(*QUARTER, F.lit(True).alias("is_latest"))
     counted = store.read(tables.QUARTERS).join(counts, list(QUARTER))
     return counted.join(newest, list(QUARTER), "left").fillna({"is_latest": False})
@@ -90,7 +92,7 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     run_together(
         spark,
-        partial(dimensions.register_quarters, store, inputs.facts("usage_readings")),
+        partial(dimensions.register_quarters, store, inputs.dated("usage_readings")),
         partial(dimensions.register_queues, store, inputs.table("queue_readings")),
     )
     orphans = readings.on_unknown_queues(store, inputs.table("queue_readings"))
@@ -146,6 +148,14 @@ def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("reading_id")
 
 
+def readings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all typed readings and job records into one store, and give each project's standing from it."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    for source in readings.SOURCES:
+        readings.load_readings(store, source, inputs.table(source), read_directory(spark, data_dir), as_of=AS_OF)
+    return Ledger(store).standing()
+
+
 def _merged(
     store: Store, rows: DataFrame, merge: Callable[[Store, DataFrame], None], table: tables.Table
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from hpcledger.reports.quota import SPACE
 def project_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's grant, use, storage and jobs per quarter."""
     inputs = Inputs(spark, data_dir)
-    closing_storage = latest(inputs.facts("quota_readings"), [*SPACE, *QUARTER], "ts", "reading_id")
+    closing_storage = latest(inputs.dated("quota_readings"), [*SPACE, *QUARTER], "ts", "reading_id")
     return projects.quarter_summary(
         inputs.closing_usage_grants(), inputs.user_usage(), closing_storage, inputs.latest_sightings()
     )

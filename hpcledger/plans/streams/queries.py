@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hpcledger.loaders.readings import merge_storage_grants, merge_usage_grants
+from hpcledger.loaders.readings import NOT_STORED, merge_storage_grants, merge_usage_grants
 from hpcledger.operators.changes import STORAGE_GRANT, USAGE_GRANT
 from hpcledger.plans.ingest import queries as ingest
 from hpcledger.plans.inputs import AS_OF, Inputs, new_store, two_loads
@@ -80,7 +80,7 @@ def _replay_dumps(inputs: Inputs, feed: str) -> Store:
 
 def _replay_readings(inputs: Inputs, source: str, update: Callable[[Store, DataFrame], None]) -> Store:
     store, inbox = new_store(inputs.spark), new_folder(inputs.spark, "inbox")
-    for delivery in two_loads(inputs.table(source)):
+    for delivery in two_loads(inputs.table(source).drop(*NOT_STORED)):
         delivery.write.mode("append").parquet(inbox)
         watch_readings(store, source, source, inbox, update).awaitTermination()
     return store

@@ -21,7 +21,7 @@ def usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarter_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user usage between the registered bounds of ``REPORTED_QUARTER``."""
     inputs = Inputs(spark, data_dir)
-    quarters = quarters_of(inputs.facts("usage_readings"))
+    quarters = quarters_of(inputs.dated("usage_readings"))
     rows = in_quarter(inputs.user_usage(), "usage_date", quarters, *REPORTED_QUARTER)
     return rows.drop(*QUARTER, "reading_id")
 
@@ -47,6 +47,12 @@ def user_day_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.day_matrix(inputs.user_usage(), inputs.table("host_users"))
 
 
+def site_usage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of each quarter's site-wide matrix of reporting days by users, as a stacked chart needs them."""
+    inputs = Inputs(spark, data_dir)
+    return usage.site_matrix(inputs.user_usage(), inputs.table("host_users"))
+
+
 def usage_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole site's KSU, users and projects on each day."""
     return usage.site_totals(Inputs(spark, data_dir).user_usage())

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hpcledger.functions.measures import or_zero
+from hpcledger.functions.measures import or_zero, total
 from hpcledger.functions.parsing import Unit, duration_seconds, is_malformed, quantity, strip_markup
+from hpcledger.functions.periods import QUARTER, with_quarter
 from hpcledger.operators.identity import Directory
-from hpcledger.operators.keyed import earliest
+from hpcledger.operators.keyed import count_distinct_ids, earliest
 from hpcledger.operators.ordered import Earlier, with_earlier
 from hpcledger.runtime import checkpoint
 from hpcledger.sources.jobs import DURATIONS, scan_job_dumps
@@ -102,6 +103,22 @@ def gaps(deliveries: DataFrame) -> DataFrame:
     ).where(F.col("n_days") > 0)
 
 
+def lateness(deliveries: DataFrame, patience_days: int = 1) -> DataFrame:
+    """How many of a ``source``'s readings per quarter came over ``patience_days`` after their ``day``.
+
+    ``settled_on`` is when the last of them came: statements drawn up before then were incomplete.
+    """
+    dated = with_quarter(deliveries, "day").withColumn("arrived", F.col("received_at").cast("date"))
+    counts = count_distinct_ids(dated, ["source", *QUARTER, "day", "arrived"], "reading_id", "n")
+    delay = F.datediff("arrived", "day")
+    return counts.groupBy("source", *QUARTER).agg(
+        F.sum("n").alias("n_readings"),
+        total(F.when(delay > patience_days, F.col("n"))).alias("n_late"),
+        F.max(delay).alias("max_days_late"),
+        F.max("arrived").alias("settled_on"),
+    )
+
+
 def load_audit(job_dumps: DataFrame) -> DataFrame:
     """What each scheduler dump adds if the dumps are loaded one by one in order of arrival.
 

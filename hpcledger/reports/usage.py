@@ -116,7 +116,8 @@ def site_matrix(
     """Like :func:`by_user` for one measure, but with a 0 for every user on every reporting day."""
     daily = by_user(usage, users, [measure], label)
     columns = series.pack_series(daily, ["username", "name"], "usage_date", [measure])
-    return series.zero_filled(series.on_group_dates(columns, usage, [], "usage_date"), "usage_date")
+    cells = series.zero_filled(series.on_group_dates(columns, usage, [], "usage_date"), "usage_date")
+    return cells.select(*QUARTER, "usage_date", "username", "name", measure)
 
 
 def quarter_grid(usage: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. The caller's session stays as it is."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors see. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -51,6 +60,14 @@ def exists(spark: SparkSession, url: str) -> bool:
     return filesystem.exists(path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file that Spark has listed for a scan."""
+    spark = scan.sparkSession
+    # DataFrame.inputFiles would call into the JVM twice for every file.
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split(" ")
+    return spark.createDataFrame(pa.table({"url": urls})).where("url != ''")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

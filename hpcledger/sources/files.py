@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.functions.periods import seconds_after, wall_clock
+from hpcledger.runtime import listed_files, session_with
 
 # Scan reports have colons in their names, which Hadoop's checksumming local file system can't open.
 READ_OPTIONS = {
-    "wholetext": "true",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -19,20 +19,27 @@ READ_OPTIONS = {
 # A file stream ignores files that are this much older than its newest one. Dumps come months late.
 NO_AGE_LIMIT = "365000d"
 
-# Names that any file system can hold and that Spark neither hides nor takes for compressed files.
-PLAIN_NAME = r"\A[A-Za-z0-9][\w.:+-]{0,200}\.(?:log|json|txt)\z"
+# Names that any file system can hold, and that Spark doesn't take for hidden or unfinished files.
+PLAIN_NAME = r"\A[A-Za-z0-9][\w.:+-]{0,200}(?<!_)\z"
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read the given files, and the files in the given folders. NAME.gz is unpacked and read as NAME."""
-    texts = spark.read.options(**READ_OPTIONS).format("text").load(list(paths))
-    return _as_dump_files(texts).unionByName(empty_dump_files(spark, paths))
+    """Read the given files, and the files in the given folders."""
+    files = _binary_files(spark, paths)
+    return _as_dump_files(files).unionByName(_without_content(files))
 
 
 def stream_dump_files(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
     """The files that appear in a folder, of any age. Empty ones show only in :func:`empty_dump_files`."""
-    reader = spark.readStream.options(**READ_OPTIONS, **intake_options(max_files))
-    return _as_dump_files(reader.format("text").load(inbox))
+    reader = for_small_files(spark).readStream.options(**READ_OPTIONS, **intake_options(max_files))
+    return _as_dump_files(reader.format("binaryFile").schema(_BINARY_FILES).load(inbox))
+
+
+def empty_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Just the files without content."""
+    return _without_content(_binary_files(spark, paths))
 
 
 def intake_options(max_files: int | None) -> dict[str, str]:
@@ -40,13 +47,16 @@ def intake_options(max_files: int | None) -> dict[str, str]:
     return {"maxFileAge": NO_AGE_LIMIT} | ({"maxFilesPerTrigger": str(max_files)} if max_files else {})
 
 
-def empty_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files without content. Spark lists them but gives no row for them, yet they are failed dumps."""
-    listing = spark.read.options(**READ_OPTIONS).format("binaryFile").load(list(paths))
-    listed = spark.createDataFrame(pa.table({"path": pa.array(listing.inputFiles(), pa.string())}))
-    names = listed.select(_file_name(F.substring_index("path", "/", -1)))
-    empty = names.join(listing.select(_file_name(F.col("_metadata.file_name"))), "file_name", "left_anti")
-    return empty.select("file_name", _received_at(F.current_timestamp()), F.lit("").alias("content"))
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session for reading very many files of a few kilobytes.
+
+    By default Spark lists each named file in a task of its own, and reads no more than 32 files in one.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_with(spark, settings)
 
 
 def unpack_dump_files(files: DataFrame, folder: str) -> DataFrame | None:
@@ -54,8 +64,7 @@ def unpack_dump_files(files: DataFrame, folder: str) -> DataFrame | None:
 
     Returns the rows, if there are any, whose names wouldn't survive that. They can be loaded as rows.
     """
-    url = folder.replace("s3a://", "s3://", 1)
-    filesystem, root = FileSystem.from_uri(url)
+    filesystem, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,25 +73,36 @@ def unpack_dump_files(files: DataFrame, folder: str) -> DataFrame | None:
             for name, content in zip(plain["file_name"], plain["content"], strict=True):
                 with filesystem.open_output_stream(f"{root}/{name.as_py()}", compression=None) as file:
                     file.write(content.as_buffer())
-            yield pa.record_batch({"n_left": [batch.num_rows - plain.num_rows]})
+            yield batch.select(["is_plain"])
 
     is_plain = F.col("file_name").rlike(PLAIN_NAME)
-    written = files.select("file_name", "content", is_plain.alias("is_plain")).mapInArrow(write, "n_left long")
-    return files.where(~is_plain) if written.agg(F.sum("n_left")).first()[0] else None
+    marked = files.select("file_name", "content", is_plain.alias("is_plain"))
+    n_left = marked.mapInArrow(write, "is_plain boolean").where("NOT is_plain").count()
+    return files.where(~is_plain) if n_left else None
+
+
+def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return for_small_files(spark).read.options(**READ_OPTIONS).format("binaryFile").load(list(paths))
 
 
-def _as_dump_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        _file_name(F.col("_metadata.file_name")),
-        _received_at(F.col("_metadata.file_modification_time")),
-        F.col("value").alias("content"),
+def _as_dump_files(files: DataFrame) -> DataFrame:
+    content = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(
+        _file_name("_metadata.file_path"), _received_at(F.col("modificationTime")), content.alias("content")
     )
 
 
-def _file_name(escaped: Column) -> Column:
-    """Spark gives names escaped as in a URL's path, where a plus sign stands for itself."""
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(name, r"\.gz\z", "").alias("file_name")
+def _without_content(files: DataFrame) -> DataFrame:
+    """Spark lists empty files but gives no row for them. They are failed dumps, and must be reported."""
+    listed = listed_files(files).select(_file_name("url"))
+    empty = listed.join(files.select(_file_name("_metadata.file_path")), "file_name", "left_anti")
+    return empty.select("file_name", _received_at(F.current_timestamp()), F.lit("").alias("content"))
+
+
+def _file_name(url: str) -> Column:
+    """The last part of a URL's path, unescaped. In a path, a plus sign stands for itself."""
+    escaped = F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
 
 
 def _received_at(instant: Column) -> Column:

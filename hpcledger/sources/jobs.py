@@ -1,17 +1,12 @@
 """Scheduler dumps: a JSON object from job keys to attributes, bare or under the member 'Jobs'."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.functions.parsing import (
-    duration_seconds,
-    is_malformed,
-    job_time,
-    memory_bytes,
-    strict_json,
-    strip_markup,
-)
-from hpcledger.sources.scanning import FILE, any_null, computed_once, with_verdict
+from hpcledger.functions.parsing import duration_seconds, job_time, memory_bytes, strict_json, strip_markup
+from hpcledger.sources.scanning import FILE, computed_once, with_verdict
 
 ATTRIBUTES = """struct<
     Job_Name: string, Job_Owner: string, job_state: string, queue: string, project: string,
@@ -58,18 +53,17 @@ def scan_job_dumps(files: DataFrame) -> DataFrame:
     entry is refused if it lacks a required attribute ('incomplete') or has a time, duration or size that
     can't be read ('bad_value').
     """
-    printed, typed = {}, {}
-    for paths, parse in ((TIMES, job_time), (DURATIONS, duration_seconds), (SIZES, memory_bytes)):
-        for name, path in paths.items():
-            printed[name] = F.col(f"attributes.{path}")
-            typed[name] = parse(printed[name])
+    kinds = {"times": (TIMES, job_time), "durations": (DURATIONS, duration_seconds), "sizes": (SIZES, memory_bytes)}
+    parsed = {kind: F.transform(_texts(paths.values()), parse) for kind, (paths, parse) in kinds.items()}
+    typed = [F.col(kind)[index].alias(name) for kind, (paths, _) in kinds.items() for index, name in enumerate(paths)]
+    lost = [_n_present(F.col(kind)) < _n_present(_texts(paths.values())) for kind, (paths, _) in kinds.items()]
 
     judged = with_verdict(
-        computed_once(_entries_or_refusal(files), **typed),
+        computed_once(_entries_or_refusal(files), **parsed),
         raw=F.coalesce("refused_content", F.to_json("attributes"), F.lit("null")),
         bad_json=F.col("refused_content").isNotNull(),
-        incomplete=any_null(*[F.col(f"attributes.{path}") for path in REQUIRED]),
-        bad_value=F.greatest(*[is_malformed(text, F.col(name)) for name, text in printed.items()]),
+        incomplete=_n_present(_texts(REQUIRED)) < len(REQUIRED),
+        bad_value=F.greatest(*lost),
     )
     return judged.select(
         *FILE,
@@ -90,6 +84,14 @@ def scan_job_dumps(files: DataFrame) -> DataFrame:
     )
 
 
+def _texts(paths: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'attributes.{path}' for path in paths)})")
+
+
+def _n_present(values: Column) -> Column:
+    return F.size(F.array_compact(values))
+
+
 def _entries_or_refusal(files: DataFrame) -> DataFrame:
     """Each dump's entries, or one row that holds the ``refused_content`` of an unreadable dump.
 

@@ -34,7 +34,7 @@ def scan_quota_logs(files: DataFrame) -> DataFrame:
     short or has a figure that isn't a plain number ('bad_row').
     """
     lines = _table_lines(log_blocks(files))
-    split = computed_once(lines, fields=F.split(trimmed(F.col("line")), "[ \t]+", len(FIELDS)))
+    split = computed_once(lines, fields=F.regexp_extract_all("line", F.lit("[^ \t]+"), 0))
     field = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
     typed = computed_once(
         split,

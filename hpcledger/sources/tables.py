@@ -62,4 +62,4 @@ def empty_directory(spark: SparkSession) -> Directory:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that Spark knows to be empty when it plans, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT fields.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS fields) LIMIT 0")

@@ -34,11 +34,13 @@ PUBLISHED = (*DIMENSIONS, *JOB_DIMENSIONS, *FACTS, *GRANTS, *LIVE)
 class DashboardDatabase:
     """A database reached by JDBC ``url``, over at most ``connections`` connections at a time.
 
-    ``options`` go to Spark's JDBC source as they are, and are the place for credentials.
+    ``key_text_type`` is the SQL type for text in key columns, for databases that can't compare or index the
+    type that Spark would choose. ``options`` go to Spark's JDBC source, and are the place for credentials.
     """
 
     url: str
     connections: int = 8
+    key_text_type: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, table: Table, rows: DataFrame) -> None:
@@ -47,6 +49,10 @@ class DashboardDatabase:
         markers = {name: UNKNOWN_MARKERS[name] for name in columns if name in UNKNOWN_MARKERS}
         marked = rows.select(*columns).fillna(markers)
         writer = marked.write.format("jdbc").mode("overwrite").options(truncate="true", batchsize=10_000)
+        texts = [name for name, kind in table.key.items() if kind == "string"]
+        if self.key_text_type and texts:
+            types = ", ".join(f"{name} {self.key_text_type}" for name in texts)
+            writer = writer.option("createTableColumnTypes", types)
         writer.options(**self._access(table), numPartitions=self.connections).save()
 
     def publish_store(self, store: Store, tables: Iterable[Table] = PUBLISHED) -> None:
@@ -70,14 +76,15 @@ class DashboardDatabase:
         return {**self.options, "url": self.url, "dbtable": table.name}
 
 
-def configured_database(spark: SparkSession) -> DashboardDatabase:
+def configured_database(spark: SparkSession, trial: str) -> DashboardDatabase:
     """The database that the session names in ``URL_SETTING``.
 
-    A local session that names none gets a new in-memory Derby database. No other process can see that one,
-    so it is refused on a cluster, where each executor would fill a database of its own.
+    A local session that names none gets an in-memory Derby database, one for each name of a ``trial``. No
+    other process can see it, so it is refused on a cluster, where each executor would fill its own.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return DashboardDatabase(url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
-    return DashboardDatabase(f"jdbc:derby:memory:dashboards-{uuid.uuid4().hex};create=true")
+    url = f"jdbc:derby:memory:dashboards-{uuid.uuid5(uuid.NAMESPACE_URL, trial)};create=true"
+    return DashboardDatabase(url, connections=4, key_text_type="varchar(32672)")

@@ -6,15 +6,14 @@ batch rather than as much as the quarter, a crash can't lose stored rows, and a
 :meth:`Store.copy_to` sheds the superseded rows. A table must have one writer at a time.
 """
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hpcledger.functions.measures import or_zero
-from hpcledger.operators.keyed import attach, latest
+from hpcledger.operators.keyed import latest
+from hpcledger.operators.scope import Scope, is_any_of
 from hpcledger.runtime import exists, run_together
 from hpcledger.sources.tables import empty_table
 from hpcledger.store.tables import BY_NAME, ORIGIN_FIELDS, Rule, Table, origin
@@ -35,28 +34,22 @@ class Store:
         """Whether a table has been written."""
         return exists(self.spark, self.path(table))
 
-    def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
-        """The table with one row per key; empty if it hasn't been written.
+    def read(self, table: Table, within: Scope | None = None) -> DataFrame:
+        """The rows that count, by the table's rule; empty if it hasn't been written.
 
-        ``within`` has some of the key columns, and keeps the rows that match one of its rows. Filters that
-        the caller puts on key columns reach the Parquet scan too.
+        ``within`` must be on key columns. Filters that the caller puts on key columns reach the scan too.
         """
         rows = _winners(table, self.versions(table, within))
         if table.rule is Rule.RECOMPUTED:
-            return rows.where(~F.col("withdrawn")).select(*table.key, *table.values)
-        return rows.select(*table.columns)
+            return rows.where("NOT withdrawn").selectExpr(*table.key, *table.values)
+        return rows.selectExpr(*table.columns)
 
-    def versions(self, table: Table, within: DataFrame | None = None) -> DataFrame:
-        """Every stored row, superseded ones included. ``within`` is as for :meth:`read`."""
+    def versions(self, table: Table, within: Scope | None = None) -> DataFrame:
+        """Every row stored at this moment, superseded ones included."""
         if not self.has(table):
             return empty_table(self.spark, table.schema)
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if within is None:
-            return rows
-        if partitions := [name for name in table.partitions if name in within.columns]:
-            # At most one row per quarter, year or feed.
-            rows = rows.where(_in_partitions(within.select(*partitions).distinct().collect()))
-        return attach(rows, within.distinct(), within.columns, "left_semi")
+        return rows if within is None else within.select_from(rows)
 
     def register(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored yet. Rows that share a key must agree."""
@@ -64,32 +57,33 @@ class Store:
         unseen = _winners(table, _conform(table, rows))
         if self.has(table):
             unseen = unseen.join(self.versions(table), list(table.key), "left_anti")
-            if unseen.isEmpty():
+            # Most loads bring no new member, and without partitions each would still leave an empty file.
+            if not table.partitions and unseen.isEmpty():
                 return
         self.append(table, unseen)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge rows so that each key keeps the one with the greatest ``origin``, in whatever load it came."""
+        """Merge rows so that each key keeps the one with the greatest ``origin``, whichever load it came in."""
         _require_rule(table, Rule.LATEST_WINS)
         rows = _conform(table, rows)
-        batch = _winners(table, rows).alias("batch")
-        if self.has(table):
-            same_key = [F.col(f"batch.{name}") == F.col(f"stored.{name}") for name in table.key]
-            is_beaten = F.col("stored.origin") >= F.col("batch.origin")
-            batch = batch.join(self._rivals(table, rows).alias("stored"), [*same_key, is_beaten], "left_anti")
-        self.append(table, batch)
+        self._append_unless("stored.origin >= batch.origin", table, _winners(table, rows), rows)
+
+    def record(self, table: Table, rows: DataFrame) -> None:
+        """Add the observations that aren't stored yet."""
+        _require_rule(table, Rule.ALL_COUNT)
+        rows = _conform(table, rows)
+        self._append_unless("stored.origin = batch.origin", table, rows, rows)
 
-    def refresh(self, table: Table, rows: DataFrame, within: DataFrame) -> None:
-        """Make ``rows`` all that the table holds ``within`` a scope, withdrawing stored rows that they lack."""
+    def refresh(self, table: Table, rows: DataFrame, within: Scope) -> None:
+        """Make ``rows`` all that the table holds ``within`` a scope, withdrawing the rows that they lack."""
         _require_rule(table, Rule.RECOMPUTED)
-        values = F.struct(*[F.col(name).cast(kind).alias(name) for name, kind in table.values.items()])
+        values = f"struct({', '.join(table.values)})"
         stored = _winners(table, self.versions(table, within))
-        before = stored.select(*table.key, "revision", F.when(~F.col("withdrawn"), values).alias("before"))
-        after = rows.select(*table.key, values.alias("after"))
-        changes = after.join(before, list(table.key), "full").where(~F.equal_null("before", "after"))
-        revision = (or_zero("revision") + 1).alias("revision")
-        withdrawn = F.col("after").isNull().alias("withdrawn")
-        self.append(table, changes.select(*table.key, "after.*", revision, withdrawn))
+        before = stored.selectExpr(*table.key, "revision", f"IF(withdrawn, NULL, {values}) AS before")
+        after = rows.selectExpr(*table.key, f"{values} AS after")
+        changes = after.join(before, list(table.key), "full").where("before IS DISTINCT FROM after")
+        bookkeeping = ["coalesce(revision, 0) + 1 AS revision", "after IS NULL AS withdrawn"]
+        self.append(table, changes.selectExpr(*table.key, "after.*", *bookkeeping))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write rows that are already known to be new."""
@@ -97,27 +91,36 @@ class Store:
         writer.parquet(self.path(table), compression="zstd")
 
     def copy_to(self, location: str, tables: Iterable[Table] = BY_NAME.values()) -> "Store":
-        """Write a copy with exactly one row per key, which any Parquet reader can use and loads can go on in."""
+        """Write a copy of just the rows that count, which any Parquet reader can use and loads can go on in."""
         copy = Store(self.spark, location)
         tables = [table for table in tables if self.has(table)]
         if taken := [table.name for table in tables if copy.has(table)]:
             raise FileExistsError(f"{location} already holds {', '.join(taken)}")
 
         def copy_table(table: Table) -> None:
-            copy.append(table, self.read(table).withColumns({"revision": F.lit(1), "withdrawn": F.lit(False)}))
+            copy.append(table, self.read(table).selectExpr("*", "1 AS revision", "false AS withdrawn"))
 
         run_together(self.spark, *[partial(copy_table, table) for table in tables])
         return copy
 
+    def _append_unless(self, condition: str, table: Table, batch: DataFrame, unreduced: DataFrame) -> None:
+        """Append each row of ``batch`` unless a ``stored`` row with its key meets ``condition``."""
+        if self.has(table):
+            same_key = [f"stored.{name} = batch.{name}" for name in table.key]
+            rivals = self._rivals(table, unreduced).alias("stored")
+            batch = batch.alias("batch").join(rivals, F.expr(" AND ".join([*same_key, condition])), "left_anti")
+        self.append(table, batch)
+
     def _rivals(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that could beat one of ``rows``: in the same partitions, and not older than all.
+        """The stored rows that could equal or beat one of ``rows``: in their partitions, not older than all.
 
         When loads arrive in order there are none, and the stored table isn't shuffled at all.
         """
-        oldest = F.struct(*[F.min("origin")[name].cast("string").alias(name) for name in ORIGIN_FIELDS])
-        partitions, fields = rows.agg(F.collect_set(F.struct(*table.partitions)), oldest).first()
-        bound = origin(**{name: F.lit(text) for name, text in fields.asDict().items()})
-        return self.versions(table).where(_in_partitions(partitions) & (F.col("origin") >= bound))
+        oldest = ", ".join(f"CAST(min(origin).{name} AS string) AS {name}" for name in ORIGIN_FIELDS)
+        touched = f"collect_set(struct({', '.join(table.partitions)}))"
+        partitions, fields = rows.selectExpr(touched, f"struct({oldest})").first()
+        bound = origin(**{name: F.lit(text) for name, text in fields.asDict().items() if text is not None})
+        return self.versions(table).where(is_any_of(partitions) & (F.col("origin") >= bound))
 
 
 def _require_rule(table: Table, rule: Rule) -> None:
@@ -130,15 +133,10 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _winners(table: Table, rows: DataFrame) -> DataFrame:
-    # Rows with one key are copies, which a write that broke off and was run again can leave behind.
-    if table.rule is Rule.FIRST_WINS or "origin" in table.key:
-        return rows.dropDuplicates(list(table.key))
-    return latest(rows, list(table.key), "origin" if table.rule is Rule.LATEST_WINS else "revision")
-
-
-def _in_partitions(partitions: Sequence[Row]) -> Column:
-    tests = [
-        reduce(operator.and_, [F.col(name) == value for name, value in partition.asDict().items()])
-        for partition in partitions
-    ]
-    return reduce(operator.or_, tests, F.lit(False))
+    key = list(table.key)
+    if table.rule is Rule.LATEST_WINS:
+        return latest(rows, key, "origin")
+    if table.rule is Rule.RECOMPUTED:
+        return latest(rows, key, "revision")
+    # A write that broke off and was run again can leave copies behind.
+    return rows.dropDuplicates([*key, "origin"] if table.rule is Rule.ALL_COUNT else key)

@@ -22,15 +22,16 @@ ORIGIN_TYPE = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in ORIGIN_F
 
 def origin(**fields: Column) -> Column:
     """A row's ``origin``, from those of ``ORIGIN_FIELDS`` that its feed has."""
-    values = [fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in ORIGIN_FIELDS.items()]
-    return F.struct(*values).alias("origin")
+    unknown = F.lit(None)
+    return F.struct(*[fields.get(name, unknown) for name in ORIGIN_FIELDS]).cast(ORIGIN_TYPE)
 
 
 class Rule(Enum):
-    """Which row a table keeps for a key."""
+    """Which rows a table keeps for a key: the first, the one of the greatest origin, all, or the last computed."""
 
     FIRST_WINS = auto()
     LATEST_WINS = auto()
+    ALL_COUNT = auto()
     RECOMPUTED = auto()
 
 
@@ -38,6 +39,7 @@ class Rule(Enum):
 BOOKKEEPING = {
     Rule.FIRST_WINS: {},
     Rule.LATEST_WINS: {"origin": ORIGIN_TYPE},
+    Rule.ALL_COUNT: {"origin": ORIGIN_TYPE},
     Rule.RECOMPUTED: {"revision": "bigint", "withdrawn": "boolean"},
 }
 
@@ -126,14 +128,14 @@ USER_STORAGE = _by_quarter(
 # Grants. Every observation is kept, because a late one can change which of the others are changes.
 USAGE_GRANT_OBSERVATIONS = _by_quarter(
     "usage_grant_observations",
-    Rule.LATEST_WINS,
-    _GRANT | {"grant_date": "date", "origin": ORIGIN_TYPE},
+    Rule.ALL_COUNT,
+    _GRANT | {"grant_date": "date"},
     {"allocation": "double"},
 )
 STORAGE_GRANT_OBSERVATIONS = _by_quarter(
     "storage_grant_observations",
-    Rule.LATEST_WINS,
-    _SPACE | {"scheme": "string", "ts": "timestamp_ntz", "origin": ORIGIN_TYPE},
+    Rule.ALL_COUNT,
+    _SPACE | {"scheme": "string", "ts": "timestamp_ntz"},
     _typed("bigint", "capacity", "inodes"),
 )
 USAGE_GRANTS = _by_quarter(

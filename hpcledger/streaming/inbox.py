@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hpcledger.loaders.dumps import DumpLoader
+from hpcledger.loaders.readings import NOT_STORED
 from hpcledger.runtime import staged
-from hpcledger.sources.files import empty_dump_files, intake_options, stream_dump_files
+from hpcledger.sources.files import empty_dump_files, for_small_files, intake_options, stream_dump_files
 from hpcledger.sources.tables import SCHEMAS
 from hpcledger.store.parquet import Store
 
@@ -40,13 +41,13 @@ def watch_readings(
 
     The stream's progress is kept in the store under ``name``. See :func:`watch_dumps` for the rest.
     """
-    reader = store.spark.readStream.schema(SCHEMAS[source]).options(**intake_options(max_files))
+    reader = for_small_files(store.spark).readStream.schema(SCHEMAS[source]).options(**intake_options(max_files))
 
     def load(rows: DataFrame) -> None:
         with staged(store.spark, rows) as batch:
             update(store, batch)
 
-    return _start(reader.parquet(inbox), store, name, load, every)
+    return _start(reader.parquet(inbox).drop(*NOT_STORED), store, name, load, every)
 
 
 def _start(

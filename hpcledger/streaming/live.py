@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from hpcledger.functions.periods import QUARTER
 from hpcledger.loaders import facts
 from hpcledger.loaders.readings import merge_jobs, merge_project_storage, merge_user_usage
-from hpcledger.operators.keyed import attach
+from hpcledger.operators.scope import Scope
 from hpcledger.reports import queues, quota, usage
 from hpcledger.reports.quota import SPACE
-from hpcledger.runtime import staged
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
@@ -23,34 +22,29 @@ from hpcledger.store.parquet import Store
 def update_project_usage(store: Store, readings: DataFrame) -> None:
     """Merge user readings, and total again each project's days that they touch."""
     merge_user_usage(store, readings)
-    touched = facts.as_facts(readings).select("project", "usage_date", *QUARTER)
-    totals = usage.project_totals(store.read(tables.USER_USAGE, within=touched))
-    store.refresh(tables.PROJECT_DAILY_USAGE, totals, within=touched)
+    days = Scope(facts.as_facts(readings), ["project", "usage_date", *QUARTER])
+    store.refresh(tables.PROJECT_DAILY_USAGE, usage.project_totals(store.read(tables.USER_USAGE, days)), days)
 
 
 def update_job_counts(store: Store, records: DataFrame, as_of: datetime | None = None) -> None:
     """Merge job sightings, and count again the states of each project and queue that their jobs were ever in.
 
-    Counts are first kept per day of creation. A batch mostly holds recent jobs, so the jobs of all the other
-    days are never shuffled again.
+    Counts are first kept per cohort: a project's jobs of one day in one queue. A batch mostly holds recent
+    jobs, so the jobs of all other cohorts are never shuffled again.
     """
     merge_jobs(store, records, as_of)
-    job_key, cohort = list(tables.JOBS.key), ["project", "queue", "year", "created_on"]
-    created_on = {"created_on": F.col("ctime").cast("date")}
+    job_key, created_on = list(tables.JOBS.key), {"created_on": F.col("ctime").cast("date")}
+    sighted = store.versions(tables.JOBS, Scope(facts.job_sightings(records), job_key))
+    cohorts = Scope(sighted.withColumns(created_on), ["project", "queue", "year", "created_on"])
 
-    sighted = store.versions(tables.JOBS, within=facts.job_sightings(records).select(*job_key))
-    with staged(store.spark, sighted.withColumns(created_on).select(*cohort).distinct()) as touched:
-        # Whoever was once in a cohort may have left it since, which only the job's latest version tells.
-        history = store.versions(tables.JOBS, within=touched.select("year")).withColumns(created_on)
-        candidates = attach(history, touched, cohort, "left_semi").select(*job_key)
-        jobs = store.read(tables.JOBS, within=candidates).withColumns(created_on)
-        counts = queues.state_counts(attach(jobs, touched, cohort, "left_semi"), cohort)
-        store.refresh(tables.JOB_COUNTS_BY_DAY, counts, within=touched)
+    # A job that was once in a cohort may have left it since, which only its latest version tells.
+    ever_members = Scope(cohorts.select_from(store.versions(tables.JOBS).withColumns(created_on)), job_key)
+    members = cohorts.select_from(store.read(tables.JOBS, ever_members).withColumns(created_on))
+    store.refresh(tables.JOB_COUNTS_BY_DAY, queues.state_counts(members, cohorts.columns), cohorts)
 
-        touched_queues = touched.select("project", "queue")
-        by_day = store.read(tables.JOB_COUNTS_BY_DAY, within=touched_queues)
-        totals = queues.combine_state_counts(by_day, touched_queues.columns)
-        store.refresh(tables.JOB_COUNTS, totals, within=touched_queues)
+    touched = Scope(sighted, ["project", "queue"])
+    totals = queues.combine_state_counts(store.read(tables.JOB_COUNTS_BY_DAY, touched), touched.columns)
+    store.refresh(tables.JOB_COUNTS, totals, touched)
 
 
 def update_quota_alerts(store: Store, readings: DataFrame) -> None:
@@ -59,10 +53,10 @@ def update_quota_alerts(store: Store, readings: DataFrame) -> None:
     An alert can reach back for years, so each quarter is summed up once and only touched ones are read again.
     """
     merge_project_storage(store, readings)
-    touched = facts.as_facts(readings).select(*SPACE, *QUARTER)
-    standing = quota.standing(store.read(tables.PROJECT_STORAGE, within=touched), touched.columns)
-    store.refresh(tables.QUOTA_STANDING_BY_QUARTER, standing, within=touched)
+    quarters = Scope(facts.as_facts(readings), [*SPACE, *QUARTER])
+    standing = quota.standing(store.read(tables.PROJECT_STORAGE, quarters), quarters.columns)
+    store.refresh(tables.QUOTA_STANDING_BY_QUARTER, standing, quarters)
 
-    spaces = touched.select(*SPACE)
-    overall = quota.combine_standing(store.read(tables.QUOTA_STANDING_BY_QUARTER, within=spaces), SPACE)
-    store.refresh(tables.QUOTA_ALERTS, overall.where(F.col("since_ts").isNotNull()), within=spaces)
+    spaces = Scope(readings, SPACE)
+    overall = quota.combine_standing(store.read(tables.QUOTA_STANDING_BY_QUARTER, spaces), SPACE)
+    store.refresh(tables.QUOTA_ALERTS, overall.where(F.col("since_ts").isNotNull()), spaces)
