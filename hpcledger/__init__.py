@@ -1 +1,23 @@
 """Compute, storage and batch-job accounting for computing centres, on Apache Spark."""
+
+from hpcledger.errors import UnknownQuarter
+from hpcledger.ledger import Ledger
+from hpcledger.loaders.dumps import DumpLoader
+from hpcledger.loaders.readings import load_readings
+from hpcledger.operators.identity import Directory
+from hpcledger.runtime import build_session
+from hpcledger.settings import Site
+from hpcledger.store.dashboard import DashboardDatabase
+from hpcledger.store.parquet import Store
+
+__all__ = [
+    "DashboardDatabase",
+    "Directory",
+    "DumpLoader",
+    "Ledger",
+    "Site",
+    "Store",
+    "UnknownQuarter",
+    "build_session",
+    "load_readings",
+]

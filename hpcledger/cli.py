@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hpcledger.errors import UnknownQuarter
 from hpcledger.functions.measures import SizeBins
@@ -21,7 +23,7 @@ from hpcledger.sources.tables import SCHEMAS, read_directory
 from hpcledger.store.dashboard import DashboardDatabase
 from hpcledger.store.parquet import Store
 from hpcledger.streaming import live
-from hpcledger.streaming.inbox import watch_dumps, watch_readings
+from hpcledger.streaming.inbox import await_all, watch_dumps, watch_readings
 
 Arguments = argparse.Namespace
 
@@ -31,12 +33,14 @@ LIVE_TABLES = {
     "job_counts": ("job_records", live.update_job_counts),
     "quota_alerts": ("quota_readings", live.update_quota_alerts),
 }
+WATCHABLE = (*FEEDS, *SOURCES, *LIVE_TABLES)
 
 # How the parameters of the ledger's reports are given. All others are plain text.
 REPORT_OPTIONS = {
     "year": {"type": int},
     "count": {"type": int},
     "scale": {"type": float},
+    "factor": {"type": float},
     "wide": {"action": "store_true"},
     "start": {"type": datetime.fromisoformat},
     "end": {"type": datetime.fromisoformat},
@@ -67,25 +71,30 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         print(_loader(spark, args).load_paths(args.source, args.paths))
     else:
         rows = spark.read.schema(SCHEMAS[args.source]).parquet(*args.paths)
-        _load_readings(args, Store(spark, args.store), rows)
+        _load_readings(args, args.source, Store(spark, args.store), rows, args.as_of)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load the dump files of several feeds into one store."""
-    paths = {feed: vars(args)[feed] for feed in FEEDS if vars(args)[feed]}
-    for report in _loader(spark, args).load_all(paths):
+    for report in _loader(spark, args).load_all(_given(args, FEEDS)):
         print(report)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Load what has appeared in an inbox since the last run, and with --every keep doing so."""
-    store, pace = Store(spark, args.store), {"every": args.every, "max_files": args.max_files}
-    if args.source in FEEDS:
-        stream = watch_dumps(_loader(spark, args), args.source, args.inbox, **pace)
-    else:
-        source, update = LIVE_TABLES.get(args.source, (args.source, partial(_load_readings, args)))
-        stream = watch_readings(store, args.source, source, args.inbox, update, **pace)
-    stream.awaitTermination()
+    """Load what has appeared in inboxes since the last run, and with --every keep doing so."""
+    logging.basicConfig()
+    logging.getLogger("hpcledger").setLevel(logging.INFO)
+    loader, pace = _loader(spark, args), {"every": args.every, "max_files": args.max_files}
+
+    def start(name: str, inbox: str) -> StreamingQuery:
+        if name in FEEDS:
+            return watch_dumps(loader, name, inbox, **pace)
+        source, update = LIVE_TABLES.get(name, (name, partial(_load_readings, args, name)))
+        if source == "job_records":
+            update = partial(update, as_of=args.as_of)
+        return watch_readings(loader.store, name, source, inbox, update, **pace)
+
+    await_all([start(name, inbox) for name, inbox in _given(args, WATCHABLE).items()])
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -120,8 +129,19 @@ def _loader(spark: SparkSession, args: Arguments) -> DumpLoader:
     return DumpLoader(Store(spark, args.store), _directory(spark, args), site, args.as_of, args.archive)
 
 
-def _load_readings(args: Arguments, store: Store, rows: DataFrame) -> None:
-    load_readings(store, args.source, rows, _directory(store.spark, args), Site(system=args.site_system), args.as_of)
+def _load_readings(args: Arguments, source: str, store: Store, rows: DataFrame, as_of: datetime | None = None) -> None:
+    load_readings(store, source, rows, _directory(store.spark, args), Site(system=args.site_system), as_of)
+
+
+def _given(args: Arguments, names: Sequence[str]) -> dict:
+    given = {name: vars(args)[name] for name in names if vars(args)[name]}
+    if not given:
+        raise ValueError(f"Give at least one of {', '.join(map(_flag, names))}")
+    return given
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _put_out(rows: DataFrame, args: Arguments) -> None:
@@ -155,11 +175,11 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = _add(commands, "refresh", [loading], command=_refresh)
     for feed in FEEDS:
-        refresh.add_argument(f"--{feed}", nargs="+", metavar="PATH")
+        refresh.add_argument(_flag(feed), nargs="+", metavar="PATH")
 
     watch = _add(commands, "watch", [loading], command=_watch)
-    watch.add_argument("source", choices=(*FEEDS, *SOURCES, *LIVE_TABLES))
-    watch.add_argument("inbox")
+    for name in WATCHABLE:
+        watch.add_argument(_flag(name), metavar="INBOX")
     watch.add_argument("--every", help="an interval such as '5 minutes'")
     watch.add_argument("--max-files", type=int, help="the most files in one batch")
 
@@ -201,4 +221,4 @@ def _add_parameters(parser: argparse.ArgumentParser, method: Callable) -> None:
         if parameter.default is inspect.Parameter.empty:
             parser.add_argument(parameter.name, **options)
         else:
-            parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **options)
+            parser.add_argument(_flag(parameter.name), default=parameter.default, **options)

@@ -91,8 +91,9 @@ class DumpLoader:
         return self.load(feed, read_dump_files(self.spark, paths))
 
     def load_all(self, paths_by_feed: Mapping[str, Sequence[str]]) -> list[LoadReport]:
-        """Load several feeds in turn. Started again after a stop, it passes over the files already archived."""
-        return [self.load_paths(feed, paths) for feed, paths in paths_by_feed.items()]
+        """Load several feeds side by side. Started again after a stop, it passes over the archived files."""
+        loads = [partial(self.load_paths, feed, paths) for feed, paths in paths_by_feed.items()]
+        return run_together(self.spark, *loads)
 
     def load(self, feed: str, files: DataFrame) -> LoadReport:
         """Load dump files given as rows of ``file_name``, ``received_at`` and ``content``."""

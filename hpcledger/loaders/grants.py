@@ -11,32 +11,39 @@ from pyspark.sql import DataFrame
 from hpcledger.operators.changes import STORAGE_GRANT, USAGE_GRANT, storage_grant_changes, usage_grant_changes
 from hpcledger.operators.scope import Scope
 from hpcledger.runtime import run_together
-from hpcledger.store import tables
 from hpcledger.store.parquet import Store
+from hpcledger.store.tables import (
+    STORAGE_GRANT_OBSERVATIONS,
+    STORAGE_GRANTS,
+    USAGE_GRANT_OBSERVATIONS,
+    USAGE_GRANTS,
+    Table,
+)
 
 
 def track_usage_grants(store: Store, observations: DataFrame) -> None:
     """Store observations of compute grants, and repair the histories that they belong to."""
-    _track(store, observations, tables.USAGE_GRANT_OBSERVATIONS, tables.USAGE_GRANTS, USAGE_GRANT, usage_grant_changes)
+    _track(store, observations, USAGE_GRANT_OBSERVATIONS, USAGE_GRANTS, USAGE_GRANT, usage_grant_changes)
 
 
 def track_storage_grants(store: Store, observations: DataFrame) -> None:
     """Store observations of storage grants, and repair the histories that they belong to."""
-    _track(store, observations, tables.STORAGE_GRANT_OBSERVATIONS, tables.STORAGE_GRANTS, STORAGE_GRANT, storage_grant_changes)
+    _track(store, observations, STORAGE_GRANT_OBSERVATIONS, STORAGE_GRANTS, STORAGE_GRANT, storage_grant_changes)
 
 
 def _track(
     store: Store,
     observations: DataFrame,
-    log: tables.Table,
-    history: tables.Table,
+    log: Table,
+    history: Table,
     grant: Sequence[str],
     changes: Callable[[DataFrame, str], DataFrame],
 ) -> None:
     touched = Scope(observations, grant)
-    known = store.versions(log, touched).unionByName(observations.select(*log.columns))
-    run_together(
-        store.spark,
-        lambda: store.record(log, observations),
-        lambda: store.refresh(history, changes(known, "origin"), touched),
-    )
+    with store.exclusive(f"repair of {history.name}"):
+        known = store.versions(log, touched).unionByName(observations.select(*log.columns))
+        run_together(
+            store.spark,
+            lambda: store.record(log, observations),
+            lambda: store.refresh(history, changes(known, "origin"), touched),
+        )

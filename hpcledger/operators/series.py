@@ -38,7 +38,9 @@ def on_group_dates(series: DataFrame, readings: DataFrame, group: Sequence[str],
     """Give each packed series the ``dates`` of its quarter on which anyone in its group has a reading."""
     keys = [*group, *QUARTER]
     days = readings.select(*keys, date).distinct()
-    return attach(series, days.groupBy(*keys).agg(F.sort_array(F.collect_list(date)).alias("dates")), keys)
+    dates = days.groupBy(*keys).agg(F.sort_array(F.collect_list(date)).alias("dates"))
+    # When the group is the whole site, there is just one row per quarter.
+    return attach(series, dates if group else F.broadcast(dates), keys)
 
 
 def zero_filled(series: DataFrame, date: str) -> DataFrame:

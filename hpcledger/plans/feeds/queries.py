@@ -75,14 +75,9 @@ def resolve_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed reservations and hard limits of the readings in base units."""
     inputs = Inputs(spark, data_dir)
-    printed = (
-        ("scheme_readings", "reserved", parsing.SERVICE_UNITS),
-        ("quota_readings", "size_limit", parsing.BYTES),
-        ("quota_readings", "inodes_limit", parsing.COUNT),
-    )
-    return stacked(
-        "source", {column: quality.quantities(inputs.table(name), column, unit) for name, column, unit in printed}
-    )
+    reserved = quality.quantities(inputs.table("scheme_readings"), {"reserved": parsing.SERVICE_UNITS})
+    limits = {"size_limit": parsing.BYTES, "inodes_limit": parsing.COUNT}
+    return reserved.unionByName(quality.quantities(inputs.table("quota_readings"), limits))
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from hpcledger.loaders import readings
 from hpcledger.loaders.dimensions import users_of
 from hpcledger.loaders.dumps import FEEDS, DumpLoader
 from hpcledger.operators.keyed import attach
-from hpcledger.plans.inputs import AS_OF, Inputs, new_store, stacked
-from hpcledger.runtime import new_folder, run_together
+from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, Inputs, new_store, stacked
+from hpcledger.runtime import run_together, scratch_folder
 from hpcledger.settings import DEFAULT_SITE
 from hpcledger.sources.files import unpack_dump_files
 from hpcledger.store import tables
@@ -91,7 +91,7 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver(loader: DumpLoader, feed: str, files: DataFrame, inbox: str) -> None:
-    """Restore dump files to an inbox. Any whose names no folder could hold go straight to the loader."""
+    """Restore dump files to an inbox. Any that can't be restored go straight to the loader."""
     if (unplaceable := unpack_dump_files(files, inbox)) is not None:
         loader.load(feed, unplaceable)
 
@@ -136,8 +136,8 @@ def stored_jobs(store: Store) -> DataFrame:
 
 def _ingest(inputs: Inputs, *feeds: str) -> Store:
     loader = inputs.new_loader()
-    inboxes = {feed: new_folder(inputs.spark, "inbox") for feed in feeds}
-    for feed, inbox in inboxes.items():
-        deliver(loader, feed, inputs.dumps(feed), inbox)
-    loader.load_all({feed: [inbox] for feed, inbox in inboxes.items()})
+    with scratch_folder(inputs.spark, "inbox") as inboxes:
+        for feed in feeds:
+            deliver(loader, feed, inputs.table(DUMP_TABLES[feed]), f"{inboxes}/{feed}")
+        loader.load_all({feed: [f"{inboxes}/{feed}"] for feed in feeds})
     return loader.store

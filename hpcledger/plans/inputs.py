@@ -12,7 +12,8 @@ from hpcledger.loaders import facts
 from hpcledger.loaders.dimensions import QUEUE, queues_of
 from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.operators.changes import USAGE_GRANT, storage_grant_changes
-from hpcledger.operators.keyed import attach, latest
+from hpcledger.operators.keyed import latest
+from hpcledger.operators.scope import Scope
 from hpcledger.runtime import new_folder
 from hpcledger.sources.tables import read_directory, read_dump_table, read_table
 from hpcledger.store import tables
@@ -40,7 +41,7 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def dumps(self, feed: str) -> DataFrame:
-        """The dump files of a feed."""
+        """The dump files of a feed, spread over all cores for decoding."""
         return read_dump_table(self.spark, self.data_dir, DUMP_TABLES[feed])
 
     def dated(self, name: str) -> DataFrame:
@@ -57,17 +58,13 @@ class Inputs:
 
     def project_usage(self) -> DataFrame:
         """One compute reading per project, day and queue that has a weight."""
-        usage = facts.merged(self.table("queue_readings"), tables.PROJECT_USAGE)
-        return attach(usage, self.system_queues(), QUEUE, "left_semi")
+        registered = Scope(self.system_queues(), QUEUE)
+        return facts.merged(registered.select_from(self.table("queue_readings")), tables.PROJECT_USAGE)
 
     def system_queues(self) -> DataFrame:
         """Each system's queues with their charge weights."""
         return queues_of(self.table("queue_readings"))
 
-    def project_storage(self) -> DataFrame:
-        """One quota reading per project, storage point and time."""
-        return facts.merged(self.table("quota_readings"), tables.PROJECT_STORAGE)
-
     def user_storage(self) -> DataFrame:
         """One scan reading per project, user, storage point, folder and date."""
         return facts.merged(self.table("storage_readings"), tables.USER_STORAGE)

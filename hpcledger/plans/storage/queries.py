@@ -7,7 +7,10 @@ from hpcledger.reports import quota, storage
 
 
 def storage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's bytes and inodes per project and storage point, on every day since the quarter began."""
+    """Each user's bytes and inodes per project and storage point, on every day since the quarter began.
+
+    :meth:`hpcledger.ledger.Ledger.storage` gives this for one project, quarter, storage point and measure.
+    """
     inputs = Inputs(spark, data_dir)
     return storage.by_user(inputs.user_storage(), inputs.table("host_users"))
 
@@ -59,9 +62,9 @@ def quota_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_quota_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch during which a project stayed over a quota."""
-    return quota.over_quota_episodes(Inputs(spark, data_dir).project_storage())
+    return quota.over_quota_episodes(Inputs(spark, data_dir).table("quota_readings"), arrival="reading_id")
 
 
 def storage_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days until each project reaches its quota, at the growth of its last thirty days."""
-    return quota.fill_forecast(Inputs(spark, data_dir).project_storage())
+    return quota.fill_forecast(Inputs(spark, data_dir).table("quota_readings"), arrival="reading_id")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hpcledger.loaders.readings import NOT_STORED, merge_storage_grants, merge_usage_grants
 from hpcledger.operators.changes import STORAGE_GRANT, USAGE_GRANT
 from hpcledger.plans.ingest import queries as ingest
-from hpcledger.plans.inputs import AS_OF, Inputs, new_store, two_loads
-from hpcledger.runtime import new_folder
+from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, Inputs, new_store, two_loads
+from hpcledger.runtime import scratch_folder
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 from hpcledger.streaming import live
@@ -71,16 +71,18 @@ def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_dumps(inputs: Inputs, feed: str) -> Store:
-    loader, inbox = inputs.new_loader(), new_folder(inputs.spark, "inbox")
-    for delivery in two_loads(inputs.dumps(feed)):
-        ingest.deliver(loader, feed, delivery, inbox)
-        watch_dumps(loader, feed, inbox).awaitTermination()
+    loader = inputs.new_loader()
+    with scratch_folder(inputs.spark, "inbox") as inbox:
+        for delivery in two_loads(inputs.table(DUMP_TABLES[feed])):
+            ingest.deliver(loader, feed, delivery, inbox)
+            watch_dumps(loader, feed, inbox).awaitTermination()
     return loader.store
 
 
 def _replay_readings(inputs: Inputs, source: str, update: Callable[[Store, DataFrame], None]) -> Store:
-    store, inbox = new_store(inputs.spark), new_folder(inputs.spark, "inbox")
-    for delivery in two_loads(inputs.table(source).drop(*NOT_STORED)):
-        delivery.write.mode("append").parquet(inbox)
-        watch_readings(store, source, source, inbox, update).awaitTermination()
+    store = new_store(inputs.spark)
+    with scratch_folder(inputs.spark, "inbox") as inbox:
+        for delivery in two_loads(inputs.table(source).drop(*NOT_STORED)):
+            delivery.write.mode("append").parquet(inbox)
+            watch_readings(store, source, source, inbox, update).awaitTermination()
     return store

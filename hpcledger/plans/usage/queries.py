@@ -13,7 +13,10 @@ WATCHED_LABELS = ("Vel", "osk", "7[)]$")
 
 
 def usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's use on each day over all projects, labelled with the full name."""
+    """Each user's use on each day over all projects, labelled with the full name.
+
+    :meth:`hpcledger.ledger.Ledger.usage` gives this for one quarter, measure and label style.
+    """
     inputs = Inputs(spark, data_dir)
     return usage.by_user(inputs.user_usage(), inputs.table("host_users"))
 
@@ -42,7 +45,10 @@ def user_usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_day_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of each project's matrix of reporting days by users."""
+    """The cells of each project's matrix of reporting days by users.
+
+    :meth:`hpcledger.ledger.Ledger.usage` gives one project's matrix in wide form, with a column per user.
+    """
     inputs = Inputs(spark, data_dir)
     return usage.day_matrix(inputs.user_usage(), inputs.table("host_users"))
 

@@ -3,3 +3,7 @@
 Each report answers for all projects and quarters in its input at once. To ask about one, filter the input
 first, as :class:`hpcledger.ledger.Ledger` does.
 """
+
+from hpcledger.reports import jobs, projects, quality, queues, quota, spending, storage, usage
+
+__all__ = ["jobs", "projects", "quality", "queues", "quota", "spending", "storage", "usage"]

@@ -12,6 +12,7 @@ from hpcledger.functions.measures import STANDARD_BINS, SizeBins, core_seconds,
 from hpcledger.functions.periods import QUARTER, wall_clock, with_quarter
 from hpcledger.operators.identity import expand_projects, with_fullname
 from hpcledger.operators.keyed import attach
+from hpcledger.operators.scope import Scope
 
 FINISHED = "F"
 
@@ -57,7 +58,7 @@ def of_users(jobs: DataFrame, usernames: Sequence[str] | None) -> DataFrame:
 
 def of_projects(jobs: DataFrame, groups: DataFrame, terms: Sequence[str] | None) -> DataFrame:
     """The jobs of the given project codes and group aliases, each job once; all jobs for None."""
-    return jobs if terms is None else attach(jobs, expand_projects(groups, terms), ["project"], "left_semi")
+    return jobs if terms is None else Scope(expand_projects(groups, terms), ["project"]).select_from(jobs)
 
 
 def with_size_bin(jobs: DataFrame, bins: SizeBins | None = STANDARD_BINS) -> DataFrame:

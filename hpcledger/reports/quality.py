@@ -1,6 +1,6 @@
 """Checks on the feeds themselves: what can't be read, doesn't add up, or never came."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from hpcledger.sources.scanning import FILE, is_accepted
 from hpcledger.sources.scans import report_entries
 
 
-def quantities(readings: DataFrame, column: str, unit: Unit) -> DataFrame:
-    """Each reading's printed ``column`` in base units, flagged ``bad`` where it can't be read."""
-    printed = readings.select("reading_id", F.col(column).alias("raw")).distinct()
-    converted = printed.withColumn("value", quantity(F.col("raw"), unit))
+def quantities(readings: DataFrame, units: Mapping[str, Unit]) -> DataFrame:
+    """Each reading's printed columns in base units, one row per ``source`` column, ``bad`` if unreadable."""
+    printed = readings.select("reading_id", *units).distinct().unpivot("reading_id", list(units), "source", "raw")
+    values = [F.when(F.col("source") == column, quantity(F.col("raw"), unit)) for column, unit in units.items()]
+    converted = printed.select("source", "reading_id", "raw", F.coalesce(*values).alias("value"))
     return converted.withColumn("bad", is_malformed(F.col("raw"), F.col("value")))
 
 

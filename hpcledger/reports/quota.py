@@ -1,4 +1,8 @@
-"""Each project's storage against its quota. A *space* is a project's share of one storage point."""
+"""Each project's storage against its quota. A *space* is a project's share of one storage point.
+
+Reports with an ``arrival`` parameter also take readings that haven't been merged: the greatest number in that
+column then settles a repeated time, which saves shuffling all readings once more.
+"""
 
 from collections.abc import Sequence
 
@@ -20,24 +24,19 @@ _FIGURES = ("size", "size_quota", "inodes", "inodes_quota")
 
 
 def first_and_latest_readings(project_storage: DataFrame, arrival: str | None = None) -> DataFrame:
-    """The first size and inode count ever stored for each space, and the latest.
-
-    Readings need not be merged first if the greatest number in column ``arrival`` settles a repeated time.
-    """
+    """The first size and inode count ever stored for each space, and the latest."""
     columns = ("ts", "size", "inodes")
-    number = F.col(arrival) if arrival else F.lit(0)
-    ends = project_storage.groupBy(*SPACE).agg(
-        F.min_by(F.struct(*columns), F.struct("ts", F.bitwise_not(number))).alias("first"),
-        F.max_by(F.struct(*columns), F.struct("ts", number)).alias("last"),
+    ends = _readings(project_storage, arrival).groupBy(*SPACE).agg(
+        F.min_by(F.struct(*columns), F.struct("ts", F.bitwise_not("arrival"))).alias("first"),
+        F.max_by(F.struct(*columns), F.struct("ts", "arrival")).alias("last"),
     )
     return ends.select(*SPACE, "first.*", *[F.col(f"last.{name}").alias(f"latest_{name}") for name in columns])
 
 
 def daily_readings(project_storage: DataFrame, arrival: str | None = None) -> DataFrame:
-    """The last reading of each space on each ``day``. See :func:`first_and_latest_readings` for ``arrival``."""
-    order = ["ts", arrival] if arrival else ["ts"]
-    readings = project_storage.select(*SPACE, F.col("ts").cast("date").alias("day"), *order, *_FIGURES)
-    return latest(readings, [*SPACE, "day"], *order)
+    """The last reading of each space on each ``day``."""
+    readings = _readings(project_storage, arrival).withColumn("day", F.col("ts").cast("date"))
+    return latest(readings, [*SPACE, "day"], "ts", "arrival")
 
 
 def opening_and_latest_grants(history: DataFrame) -> DataFrame:
@@ -80,14 +79,14 @@ def headroom(daily: DataFrame) -> DataFrame:
     )
 
 
-def over_quota_episodes(project_storage: DataFrame) -> DataFrame:
+def over_quota_episodes(project_storage: DataFrame, arrival: str | None = None) -> DataFrame:
     """Every unbroken run of readings in which a space was over its byte or inode quota.
 
     The readings of a run are those that share the next reading within quota, whose time is ``cleared_ts``.
     """
     is_over = _is_over("size") | _is_over("inodes")
     next_clear = {"cleared_ts": Earlier.min(F.when(~is_over, F.col("ts")))}
-    readings = with_earlier(project_storage.select(*SPACE, "ts", *_FIGURES), SPACE, [F.desc("ts")], next_clear)
+    readings = with_earlier(_readings(project_storage, arrival), SPACE, [F.desc("ts")], next_clear, _one_per_time)
     episodes = readings.where(is_over).groupBy(*SPACE, "cleared_ts").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
@@ -135,28 +134,32 @@ def combine_standing(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fill_forecast(project_storage: DataFrame, lookback_days: int = 30) -> DataFrame:
+def fill_forecast(project_storage: DataFrame, arrival: str | None = None, lookback_days: int = 30) -> DataFrame:
     """Fit a line to each space's recent sizes, and estimate the days until it reaches its quota.
 
     A space that grows by less than a byte a day gets no estimate.
     """
-    newest = latest(project_storage.select(*SPACE, "ts", "size", "size_quota"), SPACE, "ts")
-    points = project_storage.select(*SPACE, F.col("ts").alias("point_ts"), F.col("size").alias("point_size"))
+    readings = _readings(project_storage, arrival)
+    now = F.struct("ts", "size", "size_quota").alias("now")
+    newest = latest(readings, SPACE, "ts", "arrival").select(*SPACE, now)
     # Measuring both axes from the latest reading keeps small slopes exact beside huge sizes.
-    seconds = exact_seconds_between(F.col("ts"), F.col("point_ts"))
-    rise = (F.col("point_size") - F.col("size")).cast("double")
-    slope = F.regr_slope(rise, seconds.cast("double") / SECONDS_PER_DAY)
-    fits = (
-        attach(points, newest, SPACE)
-        .where(seconds >= -lookback_days * SECONDS_PER_DAY)
-        .groupBy(*newest.columns)
-        .agg(
-            F.count("*").alias("n_points"),
-            F.when(F.count("*") >= MIN_TREND_POINTS, slope).alias("bytes_per_day"),
-        )
+    seconds, rise = exact_seconds_between(F.col("now.ts"), F.col("ts")), F.col("size") - F.col("now.size")
+    recent = attach(readings, newest, SPACE).where(seconds >= -lookback_days * SECONDS_PER_DAY)
+    slope = F.regr_slope(rise.cast("double"), seconds.cast("double") / SECONDS_PER_DAY)
+    fits = _one_per_time(recent).groupBy(*SPACE, "now").agg(
+        F.count("*").alias("n_points"), F.when(F.count("*") >= MIN_TREND_POINTS, slope).alias("bytes_per_day")
     )
-    free, pace = -_excess("size"), F.col("bytes_per_day")
-    return fits.withColumn("days_to_full", F.when(free <= 0, 0.0).when(pace >= 1, free / pace))
+    free, pace = F.col("now.size_quota") - F.col("now.size"), F.col("bytes_per_day")
+    days_to_full = F.when(free <= 0, 0.0).when(pace >= 1, free / pace).alias("days_to_full")
+    return fits.select(*SPACE, "now.*", "n_points", "bytes_per_day", days_to_full)
+
+
+def _readings(project_storage: DataFrame, arrival: str | None) -> DataFrame:
+    return project_storage.selectExpr(*SPACE, "ts", *_FIGURES, f"{arrival or 0} AS arrival")
+
+
+def _one_per_time(readings: DataFrame) -> DataFrame:
+    return latest(readings, [*SPACE, "ts"], "arrival")
 
 
 def _is_over(measure: str) -> Column:

@@ -17,6 +17,7 @@ from hpcledger.operators import series
 from hpcledger.operators.identity import FULL_LABEL, group_members, with_label
 from hpcledger.operators.keyed import attach
 from hpcledger.operators.ordered import ranked
+from hpcledger.operators.scope import Scope
 
 MEASURES = ("usage_su", "usage_wall", "usage_cpu")
 
@@ -36,9 +37,11 @@ def of_matching_users(
     usage: DataFrame, users: DataFrame, patterns: Sequence[str], label: str = FULL_LABEL
 ) -> DataFrame:
     """The daily KSU of the users in whose label any of the regular expressions ``patterns`` is found."""
-    daily = by_user(usage, users, ["usage_su"], label)
     matches = reduce(operator.or_, [F.col("name").rlike(pattern) for pattern in patterns], F.lit(False))
-    return daily.where(matches).withColumn("ksu", to_ksu(or_zero("usage_su"))).drop("usage_su")
+    # Each label is tested once, and only the chosen users' readings are shuffled.
+    chosen = Scope(with_label(usage.select("username").distinct(), users, label).where(matches), ["username"])
+    daily = by_user(chosen.select_from(usage), users, ["usage_su"], label)
+    return daily.withColumn("ksu", to_ksu(or_zero("usage_su"))).drop("usage_su")
 
 
 def site_totals(usage: DataFrame) -> DataFrame:

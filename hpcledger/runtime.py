@@ -18,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load repeats more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,6 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``. The caller's session stays as it is."""
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
+        return spark
     copy = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
         copy.conf.set(name, value)
@@ -60,6 +66,12 @@ def exists(spark: SparkSession, url: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, url: str) -> None:
+    """Make the folder at ``url`` unless it is there."""
+    filesystem, path = _locate(spark, url)
+    filesystem.mkdirs(path)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``url`` of every file that Spark has listed for a scan."""
     spark = scan.sparkSession
@@ -74,20 +86,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared scratch folder, and remove it at the end of the ``with`` block."""
+    folder = new_folder(spark, purpose)
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` in a scratch table for the length of a ``with`` block.
 
-    Unlike a checkpoint, the table lets each reader take only its own columns, and it tells the planner its
-    true size. The folder is made here and removed here.
+    Unlike a checkpoint, the table lets each reader take only its own columns, and it tells Spark its true size.
     """
-    folder = new_folder(spark, "staged")
-    try:
-        rows.write.parquet(folder)
+    with scratch_folder(spark, "staged") as folder:
+        rows.write.mode("append").parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        filesystem, path = _locate(spark, folder)
-        filesystem.delete(path, True)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import strict_json
-from hpcledger.sources.logs import log_blocks, trimmed
+from hpcledger.sources.logs import log_blocks
 from hpcledger.sources.scanning import FILE, any_null, computed_once, with_verdict
 
 REPORT = """struct<
@@ -27,9 +27,7 @@ def scan_account_logs(files: DataFrame) -> DataFrame:
     lines = log_blocks(files).select("*", F.posexplode("lines").alias("index", "line"))
     is_time_line = (F.col("block_no") > 0) & (F.col("index") == 0)
     line, report = F.col("line"), F.col("report")
-    decoded = computed_once(
-        lines.where(~is_time_line & (trimmed(line) != "")), report=strict_json(line, REPORT)
-    )
+    decoded = computed_once(lines.where(~is_time_line & line.rlike("[^ \t]")), report=strict_json(line, REPORT))
     judged = with_verdict(
         decoded,
         raw=line,

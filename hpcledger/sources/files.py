@@ -1,5 +1,6 @@
 """Dump files in a folder, as rows of ``file_name``, ``received_at`` and ``content``."""
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.functions.periods import seconds_after, wall_clock
-from hpcledger.runtime import listed_files, session_with
+from hpcledger.runtime import listed_files, make_folder, session_with
+
+logger = logging.getLogger(__name__)
 
 # Scan reports have colons in their names, which Hadoop's checksumming local file system can't open.
 READ_OPTIONS = {
@@ -50,10 +53,12 @@ def intake_options(max_files: int | None) -> dict[str, str]:
 def for_small_files(spark: SparkSession) -> SparkSession:
     """A session for reading very many files of a few kilobytes.
 
-    By default Spark lists each named file in a task of its own, and reads no more than 32 files in one.
+    By default Spark lists each named file in a task of its own and reads no more than 32 files in one. And it
+    sizes shuffled parts by compressed bytes, which understates the work of decoding text.
     """
     settings = {
         "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
     return session_with(spark, settings)
@@ -62,10 +67,15 @@ def for_small_files(spark: SparkSession) -> SparkSession:
 def unpack_dump_files(files: DataFrame, folder: str) -> DataFrame | None:
     """Write each row as a file under its own name, from the executors, to restore an archive to an inbox.
 
-    Returns the rows, if there are any, whose names wouldn't survive that. They can be loaded as rows.
+    Returns the rows that couldn't become files, if any, so that they can be loaded as rows: those whose names
+    wouldn't survive, or all of them on a file system that only the JVM can reach.
     """
-    filesystem, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    filesystem.create_dir(root)
+    make_folder(files.sparkSession, folder)
+    try:
+        filesystem, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    except (pa.ArrowException, OSError) as error:
+        logger.warning("Can't write single files to %s: %s", folder, error)
+        return files
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

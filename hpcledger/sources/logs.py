@@ -11,11 +11,6 @@ from hpcledger.sources.scanning import FILE, computed_once
 BANNER = "%" * 16
 
 
-def trimmed(line: Column) -> Column:
-    """A line without the spaces and tabs at its ends."""
-    return F.btrim(line, F.lit(" \t"))
-
-
 def sections(lines: Column, opens_section: Callable[[Column], Column]) -> Column:
     """Cut an array of lines at each line that opens a section.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import whole_number
-from hpcledger.sources.logs import log_blocks, sections, trimmed
+from hpcledger.sources.logs import log_blocks, sections
 from hpcledger.sources.scanning import FILE, any_null, computed_once, is_accepted, with_verdict
 
 # A table's header starts and ends with these words, and a line that starts with the rule closes the table.
@@ -37,7 +37,7 @@ def scan_quota_logs(files: DataFrame) -> DataFrame:
     split = computed_once(lines, fields=F.regexp_extract_all("line", F.lit("[^ \t]+"), 0))
     field = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
     typed = computed_once(
-        split,
+        split.where(F.size("fields") > 0),
         **{name: field[name] for name in NAMES},
         **{name: whole_number(field[name]) for name in FIGURES},
     )
@@ -53,11 +53,11 @@ def scan_quota_logs(files: DataFrame) -> DataFrame:
 
 def _is_header(line: Column) -> Column:
     """A project's code may start like the header, so both ends are tested."""
-    return trimmed(line).startswith(HEADER_START) & trimmed(line).endswith(HEADER_END)
+    return line.rlike(rf"(?s)\A[ \t]*+{HEADER_START}.*{HEADER_END}[ \t]*\z")
 
 
 def _table_lines(blocks: DataFrame) -> DataFrame:
-    """The lines from the second after a header up to the next rule, header or banner, without blank ones."""
+    """The lines from the second after a header up to the next rule, header or banner."""
     tables = blocks.select(*FILE, "ts", "banner_no", F.inline(sections(F.col("lines"), _is_header)))
     closes = F.transform("body", lambda line, index: (index > 0) & line.startswith(RULE))
     closed_at = F.array_position(F.array_append(closes, True), True).cast("int")
@@ -66,6 +66,5 @@ def _table_lines(blocks: DataFrame) -> DataFrame:
     return (
         tables.where(F.col("opened_at") > 0)
         .select("*", F.posexplode(rows).alias("index", "line"))
-        .where(trimmed(F.col("line")) != "")
         .select(*FILE, "ts", line_no.alias("line_no"), "line")
     )

@@ -4,9 +4,9 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from hpcledger.runtime import staged
 from hpcledger.store.parquet import Store
 from hpcledger.store.tables import DIMENSIONS, FACTS, GRANTS, JOB_DIMENSIONS, LIVE, Table
 
@@ -26,6 +26,7 @@ UNKNOWN_MARKERS = {
 }
 
 URL_SETTING = "spark.hpcledger.dashboard.url"
+PUBLISH_ATTEMPTS = 3
 
 PUBLISHED = (*DIMENSIONS, *JOB_DIMENSIONS, *FACTS, *GRANTS, *LIVE)
 
@@ -44,16 +45,20 @@ class DashboardDatabase:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, table: Table, rows: DataFrame) -> None:
-        """Replace the database's copy of a table, from the executors. Its indexes and grants stay."""
+        """Replace the database's copy of a table, from the executors, keeping its indexes where it can.
+
+        If an executor is lost just after committing its part, Spark inserts that part again. So the rows are
+        counted afterwards, and the table is written anew if they don't agree.
+        """
         columns = [*table.key, *table.values]
         markers = {name: UNKNOWN_MARKERS[name] for name in columns if name in UNKNOWN_MARKERS}
-        marked = rows.select(*columns).fillna(markers)
-        writer = marked.write.format("jdbc").mode("overwrite").options(truncate="true", batchsize=10_000)
-        texts = [name for name, kind in table.key.items() if kind == "string"]
-        if self.key_text_type and texts:
-            types = ", ".join(f"{name} {self.key_text_type}" for name in texts)
-            writer = writer.option("createTableColumnTypes", types)
-        writer.options(**self._access(table), numPartitions=self.connections).save()
+        # Computed beforehand by the whole cluster, not by as few tasks as there are connections.
+        with staged(rows.sparkSession, rows.select(*columns).fillna(markers)) as marked:
+            for _ in range(PUBLISH_ATTEMPTS):
+                self._overwrite(table, marked)
+                if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table.name}")[0] == marked.count():
+                    return
+        raise RuntimeError(f"The published table {table.name} keeps differing in size from what was written")
 
     def publish_store(self, store: Store, tables: Iterable[Table] = PUBLISHED) -> None:
         """Publish those of ``tables`` that the store has."""
@@ -65,13 +70,23 @@ class DashboardDatabase:
         """Read a published table in parallel, by ranges of the number or date ``split_by``."""
         reader = spark.read.format("jdbc").options(**self._access(table), fetchsize=10_000)
         extent = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table.name}'
-        low, high = spark.read.format("jdbc").options(**self.options, url=self.url, query=extent).load().first()
+        low, high = self._ask(spark, extent)
         if low is not None:
             reader = reader.options(
                 partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
             )
         return reader.load()
 
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        options = {**self._access(table), "truncate": True, "batchsize": 10_000, "numPartitions": self.connections}
+        texts = [name for name, kind in table.key.items() if kind == "string"]
+        if self.key_text_type and texts:
+            options["createTableColumnTypes"] = ", ".join(f"{name} {self.key_text_type}" for name in texts)
+        rows.write.format("jdbc").mode("overwrite").options(**options).save()
+
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        return spark.read.format("jdbc").options(**self.options, url=self.url, query=query).load().first()
+
     def _access(self, table: Table) -> dict[str, str]:
         return {**self.options, "url": self.url, "dbtable": table.name}
 

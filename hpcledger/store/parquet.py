@@ -3,10 +3,15 @@
 A merge compares a batch with what is stored, appends only the rows that change the table, and leaves it to
 :meth:`Store.read` to pick each key's winner. Nothing is ever overwritten. So a load writes as much as its
 batch rather than as much as the quarter, a crash can't lose stored rows, and a repeated load adds nothing.
-:meth:`Store.copy_to` sheds the superseded rows. A table must have one writer at a time.
+:meth:`Store.copy_to` sheds the superseded rows.
+
+Loads and streams may run at the same time if they share one :class:`Store` object. Two applications must not
+write to one location at once, as Spark's writers would clear each other's unfinished files.
 """
 
+import threading
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hpcledger.operators.keyed import latest
 from hpcledger.operators.scope import Scope, is_any_of
-from hpcledger.runtime import exists, run_together
+from hpcledger.runtime import checkpoint, exists, run_together
 from hpcledger.sources.tables import empty_table
 from hpcledger.store.tables import BY_NAME, ORIGIN_FIELDS, Rule, Table, origin
 
@@ -25,6 +30,11 @@ class Store:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self._locks: dict[str, AbstractContextManager] = {}
+
+    def exclusive(self, name: str) -> AbstractContextManager:
+        """A lock that lets one thread at a time work on whatever is called ``name``."""
+        return self._locks.setdefault(name, threading.RLock())
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -55,12 +65,13 @@ class Store:
         """Add the rows whose key isn't stored yet. Rows that share a key must agree."""
         _require_rule(table, Rule.FIRST_WINS)
         unseen = _winners(table, _conform(table, rows))
-        if self.has(table):
-            unseen = unseen.join(self.versions(table), list(table.key), "left_anti")
-            # Most loads bring no new member, and without partitions each would still leave an empty file.
-            if not table.partitions and unseen.isEmpty():
-                return
-        self.append(table, unseen)
+        with self.exclusive(table.name):
+            if self.has(table):
+                unseen = checkpoint(unseen.join(self.versions(table), list(table.key), "left_anti"))
+                # Most loads bring nothing new, and each would still leave an empty file.
+                if unseen.isEmpty():
+                    return
+            self.append(table, unseen)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows so that each key keeps the one with the greatest ``origin``, whichever load it came in."""
@@ -88,7 +99,8 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write rows that are already known to be new."""
         writer = _conform(table, rows).write.mode("append").partitionBy(*table.partitions)
-        writer.parquet(self.path(table), compression="zstd")
+        with self.exclusive(table.name):
+            writer.parquet(self.path(table), compression="zstd")
 
     def copy_to(self, location: str, tables: Iterable[Table] = BY_NAME.values()) -> "Store":
         """Write a copy of just the rows that count, which any Parquet reader can use and loads can go on in."""

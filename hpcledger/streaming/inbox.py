@@ -1,6 +1,6 @@
 """Streams over the folders into which collectors drop dump files and Parquet files of readings."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +21,12 @@ def watch_dumps(
     With an interval such as '5 minutes' as ``every``, the stream runs until stopped. Without, it ends once
     it has caught up. ``max_files`` bounds a batch; the other files follow in the next ones.
     """
+    spark = for_small_files(loader.spark)
 
     def load(files: DataFrame) -> None:
-        loader.load(feed, empty_dump_files(loader.spark, [inbox]).unionByName(files))
+        loader.load(feed, empty_dump_files(spark, [inbox]).unionByName(files))
 
-    return _start(stream_dump_files(loader.spark, inbox, max_files), loader.store, feed, load, every)
+    return _start(stream_dump_files(spark, inbox, max_files), loader.store, feed, load, every)
 
 
 def watch_readings(
@@ -50,6 +51,17 @@ def watch_readings(
     return _start(reader.parquet(inbox).drop(*NOT_STORED), store, name, load, every)
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def _start(
     stream: DataFrame, store: Store, name: str, load: Callable[[DataFrame], None], every: str | None
 ) -> StreamingQuery:

@@ -16,7 +16,7 @@ POINTS = ["scratch", "gdata1", "tape"]
 FIGURES = [None, 0.0, 0.0, 1.5, 8.0, -4.0, 4096.0]
 AMOUNTS = [0, 0, 600, 1024, 1025, 2049, 10**15, 10**15 + 10**5]
 
-EDGES = [datetime(2023, 10, 1), datetime(2024, 1, 1), datetime(2024, 2, 15), datetime(2024, 4, 1), datetime(2024, 5, 16)]
+EDGES = map(datetime.fromisoformat, ["2023-10-01", "2024-01-01", "2024-02-15", "2024-04-01", "2024-05-16"])
 NEARBY = [timedelta(days=days, seconds=seconds) for days in (-30, -1, 0, 2) for seconds in (-1, 0, 9000)]
 TIMES = [edge + offset for edge in EDGES for offset in NEARBY] + [datetime(2001, 1, 1)]
 DATES = sorted({time.date() for time in TIMES})
@@ -26,12 +26,15 @@ def awkward_tables(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
     """Rows for the tables of readings, job records, accounts and groups."""
     chance = random.Random(seed)
 
+    def pick(values: list) -> object:
+        """Of a few values the first are the likeliest, so that some keys are crowded and others rare."""
+        weights = [1 / (n + 1) for n in range(len(values))] if len(values) < 10 else None
+        return chance.choices(values, weights)[0]
+
     def rows(id_column: str = "reading_id", **choices: list) -> list[dict]:
         choices = {"project": PROJECTS, "received_at": TIMES, **choices}
-        # Early choices are the likeliest, so that some keys are crowded and others rare.
-        weights = {name: [1 / (n + 1) for n in range(len(values))] for name, values in choices.items() if len(values) < 10}
         made = [
-            {id_column: number, **{name: chance.choices(values, weights.get(name))[0] for name, values in choices.items()}}
+            {id_column: number, **{name: pick(values) for name, values in choices.items()}}
             for number in chance.sample(range(-n_rows, n_rows), n_rows)
         ]
         return made + chance.choices(made, k=n_rows // 5)
@@ -49,7 +52,9 @@ def awkward_tables(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
             balance=FIGURES,
             reserved=[None, "2.86KSU", " 1 msu ", "3SU", "1KB", "", "-1"],
         ),
-        "queue_readings": rows(system=SYSTEMS, queue=QUEUES, weight=[None] * 150 + [0.0, -1.0, 2.0], usage_date=DATES, **compute),
+        "queue_readings": rows(
+            system=SYSTEMS, queue=QUEUES, weight=[None] * 150 + [0.0, -1.0, 2.0], usage_date=DATES, **compute
+        ),
         "quota_readings": rows(
             ts=TIMES,
             size_quota=AMOUNTS,

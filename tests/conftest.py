@@ -22,8 +22,6 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Sydney",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

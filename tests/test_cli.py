@@ -31,7 +31,8 @@ def test_feeds_are_loaded_reported_copied_and_published(spark, run, tmp_path):
     assert "|77 " in run("report", "jobs", *store, "--status", "all", "--bins", "off")
 
     run("copy", tmp_path / "copy", *store)
-    run("report", "usage", 2024, "q1", "--wide", "--store", tmp_path / "copy", "--format", "csv", "--output", tmp_path / "out")
+    as_csv = ["--format", "csv", "--output", tmp_path / "out"]
+    run("report", "usage", 2024, "q1", "--wide", "--store", tmp_path / "copy", *as_csv)
     assert next((tmp_path / "out").glob("*.csv")).read_text() == "usage_date,ann (ann)\n2024-01-02,12.5\n"
 
     url = "jdbc:derby:memory:command-line;create=true"
@@ -39,10 +40,13 @@ def test_feeds_are_loaded_reported_copied_and_published(spark, run, tmp_path):
     assert spark.read.jdbc(url, "usage_grants").first().allocation == 1000.0
 
 
-def test_a_live_table_is_kept_from_an_inbox(spark, run, tmp_path):
-    table(spark, "quota_readings", [{"project": "full1", "size": 101}]).write.parquet(str(tmp_path / "inbox"))
-    run("watch", "quota_alerts", tmp_path / "inbox", "--store", tmp_path / "store")
-    assert "|full1 " in run("report", "table", "quota_alerts", "--store", tmp_path / "store")
+def test_several_inboxes_are_watched_at_once(spark, run, tmp_path):
+    store = ["--store", tmp_path / "store"]
+    table(spark, "quota_readings", [{"project": "full1", "size": 101}]).write.parquet(str(tmp_path / "q"))
+    table(spark, "job_records", [{"jobid": "77"}]).write.parquet(str(tmp_path / "j"))
+    run("watch", "--quota-alerts", tmp_path / "q", "--job-records", tmp_path / "j", "--as-of", "2024-01-02", *store)
+    assert "|full1 " in run("report", "table", "quota_alerts", *store)
+    assert "|86400 " in run("report", "jobs", *store)
 
 
 def test_a_ready_made_job_runs_on_a_folder_of_tables(run, data_dir):

@@ -60,7 +60,8 @@ def test_the_wait_model_beats_the_median_on_later_jobs(spark, data_dir, jobs):
 
 def test_the_failure_model_ranks_later_failures_higher(spark, data_dir, jobs):
     scored = queries.job_failure_model(spark, data_dir).toPandas()
-    assert keys(scored) == keys(jobs[(jobs.status == "F") & jobs.exitstatus.notna() & (jobs.ctime >= queries.TRAINING_ENDS)])
+    ended = jobs[(jobs.status == "F") & jobs.exitstatus.notna()]
+    assert keys(scored) == keys(ended[ended.ctime >= queries.TRAINING_ENDS])
     failures, successes = scored.failed.sum(), (~scored.failed).sum()
     pairs_in_order = scored.p_fail.rank()[scored.failed].sum() - failures * (failures + 1) / 2
     assert pairs_in_order / (failures * successes) >= 0.7
@@ -87,12 +88,14 @@ def test_each_of_few_shapes_gets_its_own_class(spark, tmp_path, cpus):
 def test_models_score_odd_jobs_after_learning_from_few(spark, tmp_path, n_past):
     created, later = datetime(2024, 1, 1), datetime(2024, 4, 1)
     past = [
-        {"jobid": str(n), "ncpus": n, "stime": created + timedelta(seconds=n**3), "exitstatus": n % 2} for n in range(n_past)
+        {"jobid": str(n), "ncpus": n, "stime": created + timedelta(seconds=n**3), "exitstatus": n % 2}
+        for n in range(n_past)
     ]
     odd = [
         {"jobid": "unseen", "queue": "new", "username": "", "maxwalltime": 0, "maxmem": -1, "ncpus": 0},
         {"jobid": "huge", "maxwalltime": 2**62, "maxmem": 2**62, "ncpus": 2**30},
     ]
-    folder = data_folder(tmp_path, job_records=past + [{**job, "ctime": later, "stime": later, "exitstatus": 1} for job in odd])
+    recent = [{**job, "ctime": later, "stime": later, "exitstatus": 1} for job in odd]
+    folder = data_folder(tmp_path, job_records=past + recent)
     assert queries.wait_time_model(spark, folder).where("predicted_wait BETWEEN 0 AND 1e9").count() == 2
     assert queries.job_failure_model(spark, folder).where("p_fail BETWEEN 0 AND 1").count() == 2

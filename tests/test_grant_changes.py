@@ -13,6 +13,9 @@ from hpcledger.operators.changes import storage_grant_changes, usage_grant_chang
 from hpcledger.operators.ordered import MAX_GROUP_ROWS_SETTING
 from tests.building import NEW_YEAR, jan, rows_of, table
 
+# A project, a day near the turn of the year, and an allocation.
+SCHEME_READINGS = st.tuples(st.sampled_from("ab"), st.integers(-4, 4), st.sampled_from([None, 0.0, 5.0, 7.5]))
+
 
 def one_by_one(readings, differs):
     """The history of (project, day, values) readings that are already in order."""
@@ -35,7 +38,7 @@ def daily_quotas(*sizes):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(-4, 4), st.sampled_from([None, 0.0, 5.0, 7.5])), min_size=30))
+@given(st.lists(SCHEME_READINGS, min_size=30))
 def test_compute_grant_history_matches_a_loop(spark, readings):
     dated = [(project, jan(1) + timedelta(days=offset), allocation) for project, offset, allocation in readings]
     rows = [{"project": project, "usage_date": day, "allocation": allocation} for project, day, allocation in dated]

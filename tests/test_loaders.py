@@ -63,7 +63,10 @@ def test_account_logs_fill_facts_history_and_dimensions(store, directory, tmp_pa
     assert rows_of(store.read(tables.PROJECT_USAGE), "queue", "usage_su") == [("combined", 20.0), ("combined", 30.0)]
     assert rows_of(store.read(tables.SCHEME_USAGE), "usage_date", "usage_su") == [(jan(1), 980.0), (jan(2), 470.0)]
     assert rows_of(store.read(tables.USAGE_GRANTS), "grant_date", "allocation") == [(jan(1), 1000.0), (jan(2), 500.0)]
-    assert rows_of(store.read(tables.USERS), "username", "uid", "fullname") == [("ann", 7, "Ann Lee"), ("bob", None, "bob")]
+    assert rows_of(store.read(tables.USERS), "username", "uid", "fullname") == [
+        ("ann", 7, "Ann Lee"),
+        ("bob", None, "bob"),
+    ]
     assert rows_of(store.read(tables.SYSTEM_QUEUES), "system", "queue", "chargeweight") == [("deep", "combined", 2.0)]
     assert rows_of(store.read(tables.QUARTERS), "start_date", "end_date") == [(jan(1), date(2024, 3, 31))]
     assert values_of(store.read(tables.SCHEMES), "scheme") == ["Merit"]
@@ -157,6 +160,19 @@ def test_a_file_is_archived_only_after_its_load_and_then_passed_over(store, tmp_
     assert rows_on_disk(store)["archive"] == 2
 
 
+def test_feeds_loaded_side_by_side_register_each_shared_member_once(store, tmp_path):
+    when = datetime(2024, 1, 6)
+    files = {
+        "account": {"a.log": snapshot(when, account_report(), "not a report")},
+        "quota": {"q.log": snapshot(when, quota_table("p1 scratch 5 9 9 1 9 9", "not a row"))},
+        "scan": {"t.p1.scratch.json": json.dumps([scan_entry(), {}])},
+    }
+    DumpLoader(store).load_all({feed: [drop_files(tmp_path / feed, files[feed])] for feed in files})
+    written = rows_on_disk(store)
+    assert [written[name] for name in ("projects", "systems", "storage_points", "quarters")] == [1, 1, 1, 1]
+    assert values_of(store.versions(tables.REJECTS), "feed") == list(files)
+
+
 def test_an_unknown_feed_is_refused(spark, store):
     with pytest.raises(ValueError, match="feed"):
         DumpLoader(store).load("tape", dumps(spark, {}))

@@ -29,7 +29,8 @@ def lopsided():
 
 
 def test_the_winning_row_is_kept_whole(spark):
-    rows = frame(spark, "key string, a int, b int, value int", [("k", 1, 9, 10), ("k", 2, 1, None), ("k", 2, 0, 30)] * 2)
+    versions = [("k", 1, 9, 10), ("k", 2, 1, None), ("k", 2, 0, 30)]
+    rows = frame(spark, "key string, a int, b int, value int", versions * 2)
     assert rows_of(latest(rows, ["key"], "a", "b"), "a", "b", "value") == [(2, 1, None)]
     assert rows_of(earliest(rows, ["key"], "a", "b"), "a", "b", "value") == [(1, 9, 10)]
     assert rows_of(earliest(rows.where("b > 0"), ["key"], "b"), "a", "b", "value") == [(2, 1, None)]
@@ -48,7 +49,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     configure("spark.sql.shuffle.partitions", 32)
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
     peaks = rows.groupBy("key").agg(F.max("value").alias("peak"))
-    assert "skew=true" in final_plan(attach(rows, peaks, ["key"]).groupBy("key").agg(F.sum(F.col("value") / F.col("peak"))))
+    shares = attach(rows, peaks, ["key"]).groupBy("key").agg(F.sum(F.col("value") / F.col("peak")))
+    assert "skew=true" in final_plan(shares)
 
 
 def test_distinct_ids_are_counted_exactly(spark):
@@ -77,7 +79,8 @@ def test_running_values_carry_over_from_slice_to_slice(spark, sliced, lopsided):
     expected, seen = [], defaultdict(list)
     for team, place, value in lopsided:
         known = [earlier for earlier in seen[team] if earlier is not None]
-        expected.append((place, sum(known) if seen[team] else None, min(known, default=None), *(seen[team][-1:] or [None])))
+        total, previous = (sum(known), seen[team][-1]) if seen[team] else (None, None)
+        expected.append((place, total, min(known, default=None), previous))
         seen[team].append(value)
     assert rows_of(result, "place", "sum", "least", "previous.value") == expected
     assert SLICE in final_plan(result)

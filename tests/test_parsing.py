@@ -56,8 +56,8 @@ def test_scan_times_drop_their_offsets(spark):
 
 def test_durations_have_no_limit_but_bigint(spark):
     good = {"100:05:00": 360_300, "0:90:90": 5490, "0" * 30 + "1:0:0": 3600, f"0:0:{2**63 - 1}": 2**63 - 1}
-    bad = ["45:00", "1:02:03:04", "-1:00:00", " 1:00:00", "1:00:00\n", "١:00:00", f"0:1:{2**63 - 1}", "9" * 40 + ":0:0"]
-    check(spark, parsing.duration_seconds, good, bad)
+    bad = ["45:00", "1:02:03:04", "-1:00:00", " 1:00:00", "1:00:00\n", "١:00:00"]
+    check(spark, parsing.duration_seconds, good, [*bad, f"0:1:{2**63 - 1}", "9" * 40 + ":0:0"])
 
 
 def test_memory_is_cut_to_whole_bytes(spark):

@@ -9,7 +9,7 @@ from hpcledger import runtime
 from hpcledger.loaders.readings import merge_jobs, merge_user_usage
 from hpcledger.operators.scope import Scope
 from hpcledger.store import tables
-from hpcledger.store.dashboard import URL_SETTING, configured_database
+from hpcledger.store.dashboard import URL_SETTING, DashboardDatabase, configured_database
 from tests.building import NEW_YEAR, final_plan, frame, jan, rows_of, rows_on_disk, table
 
 
@@ -126,6 +126,20 @@ def test_publishing_twice_keeps_text_whole_and_marks_unknown_values(spark, store
     assert rows_of(jobs, "ctime", "stime", "cpuutil", "exitstatus", "ncpus") == [(NEW_YEAR, -1, -1.0, -999, None)]
 
 
+def test_a_part_that_was_inserted_twice_is_noticed_and_repaired(spark, tmp_path, monkeypatch):
+    overwrite, attempts = DashboardDatabase._overwrite, []
+
+    def doubled_at_first(database, stored, rows):
+        attempts.append(stored.name)
+        overwrite(database, stored, rows.union(rows) if len(attempts) == 1 else rows)
+
+    monkeypatch.setattr(DashboardDatabase, "_overwrite", doubled_at_first)
+    database = configured_database(spark, trial=str(tmp_path))
+    database.publish(tables.USERS, frame(spark, tables.USERS.schema, [("ann", 1, 2, "Ann")]))
+    assert database.read(spark, tables.USERS, split_by="uid").count() == 1
+    assert attempts == ["users", "users"]
+
+
 def test_the_session_names_the_dashboard_database(spark, configure):
     configure(URL_SETTING, "jdbc:postgresql://dashboards.invalid/usage")
     assert configured_database(spark, trial="unused").url == "jdbc:postgresql://dashboards.invalid/usage"

@@ -1,7 +1,7 @@
 """Streams across stops, failures and late rows."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,9 +52,11 @@ def test_an_empty_dump_in_a_stream_is_quarantined_once(store, tmp_path):
 
 
 def test_a_late_reading_moves_a_grant_change(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+
     def history_after(*rows):
-        table(spark, "scheme_readings", list(rows)).write.mode("append").parquet(str(tmp_path / "inbox"))
-        watch_readings(store, "grants", "scheme_readings", str(tmp_path / "inbox"), merge_usage_grants).awaitTermination()
+        table(spark, "scheme_readings", list(rows)).write.mode("append").parquet(inbox)
+        watch_readings(store, "grants", "scheme_readings", inbox, merge_usage_grants).awaitTermination()
         return rows_of(store.read(tables.USAGE_GRANTS), "grant_date", "allocation")
 
     first = [{"usage_date": jan(1), "allocation": 5.0}, {"usage_date": jan(3), "allocation": 8.0}]
@@ -84,7 +86,7 @@ def test_job_counts_follow_jobs_out_of_their_states_and_queues(spark, store):
         ("normal", "Q", 2, 4, NEW_YEAR),
     ]
 
-    moves = [{"mtime": later, "queue": "fast", "status": "R", "ncpus": 4}, {"jobid": "3", "mtime": later, "queue": "fast"}]
+    moves = [{"mtime": later, "queue": "fast", **job} for job in ({"status": "R", "ncpus": 4}, {"jobid": "3"})]
     moved = table(spark, "job_records", moves)
     # As if an earlier try at this batch had broken off after merging the jobs.
     merge_jobs(store, moved, NEW_YEAR)
