@@ -40,8 +40,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def exact_seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from one wall-clock time to another, as a decimal that keeps the microseconds."""
-    return (end - start).cast("decimal(18, 6)")
+    """Seconds from one wall-clock time to another, with their fraction."""
+    return (end - start).cast("decimal(18, 6)").cast("double")
 
 
 def seconds_after(start: Column, seconds: Column) -> Column:

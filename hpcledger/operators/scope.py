@@ -13,6 +13,9 @@ from hpcledger.runtime import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What a value takes up in a broadcast hash table beyond its own bytes.
+BYTES_PER_VALUE = 40
+
 
 class Scope:
     """The distinct combinations of some ``columns`` in ``rows``, such as the groups that a batch touches.
@@ -23,37 +26,43 @@ class Scope:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
         self.columns = list(columns)
-        self._rows = rows
+        self._rows = rows.selectExpr(*columns)
         self._period = [name for name in QUARTER if name in columns]
+        self._dates = [name for name, kind in self._rows.dtypes if kind == "date"]
 
     def is_empty(self) -> bool:
         """Whether there are no keys."""
-        return self._summary.n_bytes is None
+        return self._summary.n_bytes == 0
 
     def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return attach(self.periods_of(rows), self._join_side(), self.columns, "left_semi")
+        """The rows that have one of the keys.
+
+        The keys' quarters and range of dates are also tested as literals, by which Spark skips whole files.
+        """
+        if self._period:
+            rows = rows.where(is_any_of(self._summary.periods))
+        for name in self._dates:
+            rows = rows.where(F.col(name).between(*self._summary[name]))
+        return attach(rows, self._join_side(), self.columns, "left_semi")
 
     def exclude_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return attach(rows, self._join_side(), self.columns, "left_anti")
 
-    def periods_of(self, rows: DataFrame) -> DataFrame:
-        """The rows in the keys' years and quarters, by a literal test that lets Spark skip other folders."""
-        return rows.where(is_any_of(self._summary.periods)) if self._period else rows
-
     def _join_side(self) -> DataFrame:
-        return F.broadcast(self._keys) if (self._summary.n_bytes or 0) <= MAX_BROADCAST_BYTES else self._keys
+        return F.broadcast(self._keys) if self._summary.n_bytes <= MAX_BROADCAST_BYTES else self._keys
 
     @cached_property
     def _keys(self) -> DataFrame:
-        return checkpoint(self._rows.select(*self.columns).distinct())
+        return checkpoint(self._rows.distinct())
 
     @cached_property
     def _summary(self) -> Row:
+        row_bytes = " + ".join(f"{BYTES_PER_VALUE} + nvl(octet_length(string({name})), 0)" for name in self.columns)
         return self._keys.selectExpr(
-            "sum(octet_length(to_json(struct(*)))) AS n_bytes",
+            f"nvl(sum({row_bytes}), 0) AS n_bytes",
             f"collect_set(struct({', '.join(self._period)})) AS periods",
+            *[f"array(string(min({name})), string(max({name}))) AS {name}" for name in self._dates],
         ).first()
 
 

@@ -39,8 +39,11 @@ def on_group_dates(series: DataFrame, readings: DataFrame, group: Sequence[str],
     keys = [*group, *QUARTER]
     days = readings.select(*keys, date).distinct()
     dates = days.groupBy(*keys).agg(F.sort_array(F.collect_list(date)).alias("dates"))
-    # When the group is the whole site, there is just one row per quarter.
-    return attach(series, dates if group else F.broadcast(dates), keys)
+    if not group:
+        # The whole site has just one row of dates per quarter.
+        return attach(series, F.broadcast(dates), keys)
+    # Unpacking multiplies the rows, so a hot group must be spread out even if it is too small for a skew split.
+    return attach(series, dates, keys).hint("rebalance")
 
 
 def zero_filled(series: DataFrame, date: str) -> DataFrame:

@@ -140,18 +140,17 @@ def fill_forecast(project_storage: DataFrame, arrival: str | None = None, lookba
     A space that grows by less than a byte a day gets no estimate.
     """
     readings = _readings(project_storage, arrival)
-    now = F.struct("ts", "size", "size_quota").alias("now")
-    newest = latest(readings, SPACE, "ts", "arrival").select(*SPACE, now)
+    now = {"ts": "now_ts", "size": "now_size", "size_quota": "now_quota"}
+    newest = latest(readings, SPACE, "ts", "arrival").select(*SPACE, *now).withColumnsRenamed(now)
     # Measuring both axes from the latest reading keeps small slopes exact beside huge sizes.
-    seconds, rise = exact_seconds_between(F.col("now.ts"), F.col("ts")), F.col("size") - F.col("now.size")
-    recent = attach(readings, newest, SPACE).where(seconds >= -lookback_days * SECONDS_PER_DAY)
-    slope = F.regr_slope(rise.cast("double"), seconds.cast("double") / SECONDS_PER_DAY)
-    fits = _one_per_time(recent).groupBy(*SPACE, "now").agg(
+    days = exact_seconds_between(F.col("now_ts"), F.col("ts")) / SECONDS_PER_DAY
+    slope = F.regr_slope(F.col("size") - F.col("now_size"), days)
+    recent = _one_per_time(attach(readings, newest, SPACE).where(days >= -lookback_days))
+    fits = recent.groupBy(*SPACE, *[F.col(renamed).alias(name) for name, renamed in now.items()]).agg(
         F.count("*").alias("n_points"), F.when(F.count("*") >= MIN_TREND_POINTS, slope).alias("bytes_per_day")
     )
-    free, pace = F.col("now.size_quota") - F.col("now.size"), F.col("bytes_per_day")
-    days_to_full = F.when(free <= 0, 0.0).when(pace >= 1, free / pace).alias("days_to_full")
-    return fits.select(*SPACE, "now.*", "n_points", "bytes_per_day", days_to_full)
+    free, pace = -_excess("size"), F.col("bytes_per_day")
+    return fits.withColumn("days_to_full", F.when(free <= 0, 0.0).when(pace >= 1, free / pace))
 
 
 def _readings(project_storage: DataFrame, arrival: str | None) -> DataFrame:

@@ -15,9 +15,11 @@ ATTRIBUTES = """struct<
     resources_used: struct<walltime: string, mem: string, cput: string>,
     executable: string, argument_list: string, Submit_arguments: string, Exit_status: int>"""
 
+# The member that holds the jobs of a wrapped dump, and a key among the jobs that is no job.
 WRAPPER = "Jobs"
 PLACEHOLDER_KEY = "_default"
 
+# The attributes without which an entry is refused.
 REQUIRED = (
     "Job_Name",
     "Job_Owner",
@@ -40,6 +42,9 @@ DURATIONS = {
 }
 SIZES = {"maxmem": "Resource_List.mem", "mem": "resources_used.mem"}
 
+# Each kind is parsed as one array. Nine separate parsers make a generated method too long for the JVM to compile.
+_PARSERS = {"times": (TIMES, job_time), "durations": (DURATIONS, duration_seconds), "sizes": (SIZES, memory_bytes)}
+
 
 def job_entries(files: DataFrame) -> DataFrame:
     """One row per ``job_key`` of each readable dump, with its ``attributes`` as written."""
@@ -53,17 +58,19 @@ def scan_job_dumps(files: DataFrame) -> DataFrame:
     entry is refused if it lacks a required attribute ('incomplete') or has a time, duration or size that
     can't be read ('bad_value').
     """
-    kinds = {"times": (TIMES, job_time), "durations": (DURATIONS, duration_seconds), "sizes": (SIZES, memory_bytes)}
-    parsed = {kind: F.transform(_texts(paths.values()), parse) for kind, (paths, parse) in kinds.items()}
-    typed = [F.col(kind)[index].alias(name) for kind, (paths, _) in kinds.items() for index, name in enumerate(paths)]
-    lost = [_n_present(F.col(kind)) < _n_present(_texts(paths.values())) for kind, (paths, _) in kinds.items()]
+    parsed, typed, any_lost = {}, [], F.lit(False)
+    for kind, (paths, parse) in _PARSERS.items():
+        texts = _texts(paths.values())
+        parsed[kind] = F.transform(texts, parse)
+        typed += [F.col(kind)[index].alias(name) for index, name in enumerate(paths)]
+        any_lost |= _n_present(F.col(kind)) < _n_present(texts)
 
     judged = with_verdict(
         computed_once(_entries_or_refusal(files), **parsed),
         raw=F.coalesce("refused_content", F.to_json("attributes"), F.lit("null")),
         bad_json=F.col("refused_content").isNotNull(),
         incomplete=_n_present(_texts(REQUIRED)) < len(REQUIRED),
-        bad_value=F.greatest(*lost),
+        bad_value=any_lost,
     )
     return judged.select(
         *FILE,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hpcledger.functions.parsing import log_time
 from hpcledger.sources.scanning import FILE, computed_once
 
+# A line that starts like this opens a snapshot.
 BANNER = "%" * 16
 
 

@@ -1,12 +1,16 @@
-"""Made-up readings that are as awkward as the schemas allow.
+"""Made-up readings and deliberately damaged dumps, as awkward as the schemas allow.
 
 Few keys repeat often, names differ only in case or padding, times sit on the edges of days and quarters,
 ids don't follow arrival, whole rows come twice, and whatever may be null often is.
 """
 
+import json
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from tests.building import BANNER, HEADER, account_report, dumped_job, quota_table, scan_entry, snapshot
+
 PROJECTS = ["hub01", "Hub01", "ocean", "p 1", "", "ｐ", "𝓅"]
 USERS = ["svc", "svc_flow", "Svc", "ann", "ann ", "7", "", "ｚ", "𝓏"]
 FULL_NAMES = [None, "", "Vel Osk", " Vel Osk", "Åsa"]
@@ -22,7 +26,7 @@ TIMES = [edge + offset for edge in EDGES for offset in NEARBY] + [datetime(2001,
 DATES = sorted({time.date() for time in TIMES})
 
 
-def awkward_tables(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
+def awkward_readings(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
     """Rows for the tables of readings, job records, accounts and groups."""
     chance = random.Random(seed)
 
@@ -81,3 +85,60 @@ def awkward_tables(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
         "host_users": [{"username": name, "uid": 7, "fullname": chance.choice(FULL_NAMES)} for name in USERS[::2]],
         "host_groups": [{"group_name": name, "aliases": names} for name, names in zip(PROJECTS, aliases, strict=False)],
     }
+
+
+def awkward_dumps(seed: int, n_files: int = 80) -> dict[str, list[dict]]:
+    """Rows for the four tables of dump files: cut anywhere, with lines lost or doubled and members missing."""
+    chance = random.Random(seed)
+    pick = chance.choice
+
+    def holed(value: object) -> object:
+        if chance.random() < 0.02:
+            return None
+        if isinstance(value, dict):
+            return {name: holed(member) for name, member in value.items() if chance.random() > 0.02}
+        return value
+
+    def log(block: Callable[[], str]) -> str:
+        lines = "".join(snapshot(pick(TIMES), block()) for _ in range(4)).split("\n")
+        kept = [out for line in lines for out in pick([[line]] * 40 + [[], [line, line], [BANNER], [HEADER], [" "]])]
+        return pick(["\n", "\r\n"]).join(kept)
+
+    def report() -> str:
+        users = {name: pick(FIGURES) for name in chance.sample(USERS, 2)}
+        whole = account_report(pick(PROJECTS[:3]), pick(FIGURES[1:]), pick(FIGURES), **users)
+        return json.dumps(holed(json.loads(whole)), ensure_ascii=pick([True, False]))
+
+    def quota_row() -> str:
+        figures = [str(pick(AMOUNTS * 5 + ["?", "1.5", 2**63])) for _ in range(6)]
+        return pick([" ", "\t"]).join([pick(["fs0", " p1"]), pick(POINTS), *figures, pick(["", "over quota"])])
+
+    def scan() -> str:
+        times = [time.isoformat() + offset for time in TIMES[:20] for offset in ("", ".5+10:00")] + ["soon"]
+        entries = [scan_entry(project=pick(PROJECTS), uid=pick([7, 8]), gid=pick([1, 2]), scan_time=pick(times))]
+        return json.dumps([holed(entry) for entry in entries * pick([0, 1, 3])], indent=pick([None, 1]))
+
+    def job() -> dict:
+        times = {name: pick(TIMES).ctime() for name in ("ctime", "mtime", "stime")}
+        used = {"walltime": pick(["0:0:0", "100:00:61", "--"]), "mem": pick(["1.5gb", " 7 ", "9eb"]), "cput": "1:2:3"}
+        asked = {"walltime": "1:00:00", "jobprio": "0", "ncpus": pick([0, 4])}
+        return dumped_job(**times, resources_used=used, Resource_List=asked, executable="<a>é<</a>", argument_list="<b")
+
+    def job_dump() -> str:
+        jobs = {key: holed(job()) for key in chance.sample(["1", "1.a", "1.b", "2[1].a", "", "_default"], 3)}
+        return json.dumps(pick([jobs, {"timestamp": 1, "Jobs": jobs}]))
+
+    def files(content: Callable[[], str], endings: list[str]) -> list[dict]:
+        texts = [content() for _ in range(n_files)]
+        cut = [pick([text] * 6 + [text[: chance.randrange(len(text))], text[:-1], "", texts[0]]) for text in texts]
+        return [
+            {"file_name": f"{pick(['t:'] * 20 + ['_', 'é'])}{n}{pick(endings)}", "content": text, "received_at": when}
+            for n, (text, when) in enumerate(zip(cut, chance.choices(TIMES, k=n_files), strict=True))
+        ]
+
+    return {
+        "account_logs": files(lambda: log(lambda: f"{report()}\n{report()}"), [".log"]),
+        "quota_logs": files(lambda: log(lambda: quota_table(quota_row(), quota_row(), quota_row())), [".log"]),
+        "scan_files": files(scan, [".p.scratch.json", ".p.gdata1.json"] * 3 + [".p.home.json", ".json"]),
+        "job_dumps": files(job_dump, [".json"]),
+    }

@@ -20,6 +20,8 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.ui.showConsoleProgress": "false",

@@ -6,16 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hpcledger.plans.catalog import ready_made_jobs
-from hpcledger.plans.inputs import DUMP_TABLES
-from hpcledger.plans.statements import has_statement, statement
-from tests.awkward import awkward_tables
+from hpcledger.plans.statements import has_statement
+from tests.awkward import awkward_dumps, awkward_readings
 from tests.building import data_folder
 from tests.comparing import assert_same_table, run_statement
 
 JOBS = ready_made_jobs()
 STATED = [name for name in JOBS if has_statement(name)]
-ON_READINGS = [name for name in STATED if not any(dumps in statement(name) for dumps in DUMP_TABLES.values())]
-CASES = [(name, "given") for name in STATED] + [(name, "awkward") for name in ON_READINGS]
+CASES = [(name, tables) for tables in ("given", "awkward") for name in STATED]
 
 # Plan steps that pair all rows with each other, or that call Python row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
@@ -24,7 +22,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, tmp_path_factory):
     """The future result and plan of each selected case. On small tables a job keeps hardly one core busy."""
-    awkward = data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    awkward = data_folder(tmp_path_factory.mktemp("awkward"), **awkward_readings(seed=1), **awkward_dumps(seed=1))
     folders = {"given": data_dir, "awkward": awkward}
 
     def run(name, tables):
