@@ -135,7 +135,7 @@ class DumpLoader:
         archived = self.store.versions(tables.ARCHIVE).where(F.col("feed") == feed)
         fresh = files.join(archived, ["file_name", "digest"], "left_anti")
         # Dumps are mostly tiny, so they are packed into parts of a useful size.
-        return fresh.hint("rebalance")
+        return fresh.hint("rebalance", "file_name")
 
     def _merge_accounts(self, accepted: DataFrame) -> None:
         store, reports = self.store, feeds.account_reports(accepted, self.site)

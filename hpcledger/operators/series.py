@@ -43,7 +43,7 @@ def on_group_dates(series: DataFrame, readings: DataFrame, group: Sequence[str],
         # The whole site has just one row of dates per quarter.
         return attach(series, F.broadcast(dates), keys)
     # Unpacking multiplies the rows, so a hot group must be spread out even if it is too small for a skew split.
-    return attach(series, dates, keys).hint("rebalance")
+    return attach(series, dates, keys).hint("rebalance", *series.drop("points").columns)
 
 
 def zero_filled(series: DataFrame, date: str) -> DataFrame:

@@ -20,7 +20,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time to build a plan.
+    # Recording the Python call site of every column costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -41,6 +41,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return copy
 
 
+def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session as a DataFrame of ``spark``. Their files are still read with the other's settings."""
+    view = f"adopted_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors see. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -55,9 +65,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The full URL of a folder in the shared scratch folder that nothing has used yet."""
-    filesystem, path = _locate(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    return filesystem.makeQualified(path).toString()
+    """A name in the shared scratch folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, url: str) -> bool:
@@ -66,10 +75,11 @@ def exists(spark: SparkSession, url: str) -> bool:
     return filesystem.exists(path)
 
 
-def make_folder(spark: SparkSession, url: str) -> None:
-    """Make the folder at ``url`` unless it is there."""
+def make_folder(spark: SparkSession, url: str) -> str:
+    """Make the folder at ``url`` unless it is there, and return its full, escaped URI."""
     filesystem, path = _locate(spark, url)
     filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
 def listed_files(scan: DataFrame) -> DataFrame:

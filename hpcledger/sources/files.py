@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.functions.periods import seconds_after, wall_clock
-from hpcledger.runtime import listed_files, make_folder, session_with
+from hpcledger.runtime import adopt, listed_files, make_folder, session_with
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def stream_dump_files(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
     """The files that appear in a folder, of any age. Empty ones show only in :func:`empty_dump_files`."""
     reader = for_small_files(spark).readStream.options(**READ_OPTIONS, **intake_options(max_files))
-    return _as_dump_files(reader.format("binaryFile").schema(_BINARY_FILES).load(inbox))
+    # A query must start in the caller's session for its listeners and spark.streams to know of it.
+    return adopt(spark, _as_dump_files(reader.format("binaryFile").schema(_BINARY_FILES).load(inbox)))
 
 
 def empty_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -70,9 +71,9 @@ def unpack_dump_files(files: DataFrame, folder: str) -> DataFrame | None:
     Returns the rows that couldn't become files, if any, so that they can be loaded as rows: those whose names
     wouldn't survive, or all of them on a file system that only the JVM can reach.
     """
-    make_folder(files.sparkSession, folder)
+    uri = make_folder(files.sparkSession, folder)
     try:
-        filesystem, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        filesystem, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     except (pa.ArrowException, OSError) as error:
         logger.warning("Can't write single files to %s: %s", folder, error)
         return files

@@ -21,12 +21,12 @@ def watch_dumps(
     With an interval such as '5 minutes' as ``every``, the stream runs until stopped. Without, it ends once
     it has caught up. ``max_files`` bounds a batch; the other files follow in the next ones.
     """
-    spark = for_small_files(loader.spark)
+    intake = for_small_files(loader.spark)
 
     def load(files: DataFrame) -> None:
-        loader.load(feed, empty_dump_files(spark, [inbox]).unionByName(files))
+        loader.load(feed, empty_dump_files(intake, [inbox]).unionByName(files))
 
-    return _start(stream_dump_files(spark, inbox, max_files), loader.store, feed, load, every)
+    return _start(stream_dump_files(loader.spark, inbox, max_files), loader.store, feed, load, every)
 
 
 def watch_readings(
@@ -42,7 +42,7 @@ def watch_readings(
 
     The stream's progress is kept in the store under ``name``. See :func:`watch_dumps` for the rest.
     """
-    reader = for_small_files(store.spark).readStream.schema(SCHEMAS[source]).options(**intake_options(max_files))
+    reader = store.spark.readStream.schema(SCHEMAS[source]).options(**intake_options(max_files))
 
     def load(rows: DataFrame) -> None:
         with staged(store.spark, rows) as batch:

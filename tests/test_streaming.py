@@ -10,7 +10,7 @@ from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.loaders.readings import merge_jobs, merge_usage_grants
 from hpcledger.store import tables
 from hpcledger.streaming import live
-from hpcledger.streaming.inbox import watch_dumps, watch_readings
+from hpcledger.streaming.inbox import await_all, watch_dumps, watch_readings
 from tests.building import NEW_YEAR, drop_files, jan, quota_table, rows_of, rows_on_disk, snapshot, table, values_of
 
 
@@ -51,6 +51,27 @@ def test_an_empty_dump_in_a_stream_is_quarantined_once(store, tmp_path):
     assert rows_of(store.versions(tables.REJECTS), "file_name", "reason") == [("1:1.p.scratch.json", "bad_json")]
 
 
+def test_a_continuous_stream_belongs_to_the_callers_session(spark, store, tmp_path):
+    stream = watch_dumps(DumpLoader(store), "jobs", drop_files(tmp_path / "inbox", {}), every="1 minute")
+    try:
+        assert [active.id for active in spark.streams.active] == [stream.id]
+    finally:
+        stream.stop()
+
+
+def test_a_failing_stream_stops_the_others(spark, store, tmp_path):
+    def fail(*_):
+        raise OSError("disk full")
+
+    inbox = str(tmp_path / "inbox")
+    table(spark, "usage_readings", [{}]).write.parquet(inbox)
+    updates = {"idle": lambda *_: None, "failing": fail}
+    streams = [watch_readings(store, name, "usage_readings", inbox, updates[name], "1 minute") for name in updates]
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        await_all(streams)
+    assert spark.streams.active == []
+
+
 def test_a_late_reading_moves_a_grant_change(spark, store, tmp_path):
     inbox = str(tmp_path / "inbox")
 
