@@ -14,6 +14,7 @@ from hpcledger.errors import require_choice
 from hpcledger.loaders import dimensions, facts, feeds
 from hpcledger.loaders.grants import track_storage_grants, track_usage_grants
 from hpcledger.operators.identity import Directory
+from hpcledger.operators.scope import Scope
 from hpcledger.runtime import run_together, staged
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.sources.account import scan_account_logs
@@ -182,7 +183,8 @@ class DumpLoader:
         store, sightings = self.store, feeds.dumped_sightings(accepted)
         key = list(tables.JOBS.key)
         # This fixes the list of stored files now, so the count can run beside the merge.
-        unseen = sightings.select(*key).distinct().join(store.versions(tables.JOBS), key, "left_anti")
+        stored = store.versions(tables.JOBS, Scope(sightings, key))
+        unseen = sightings.select(*key).distinct().join(stored, key, "left_anti")
         new, _, _ = run_together(
             self.spark,
             unseen.count,

@@ -28,7 +28,7 @@ class Scope:
         self.columns = list(columns)
         self._rows = rows.selectExpr(*columns)
         self._period = [name for name in QUARTER if name in columns]
-        self._dates = [name for name, kind in self._rows.dtypes if kind == "date"]
+        self._ranged = {name: kind for name, kind in self._rows.dtypes if name not in QUARTER}
 
     def is_empty(self) -> bool:
         """Whether there are no keys."""
@@ -37,12 +37,14 @@ class Scope:
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys.
 
-        The keys' quarters and range of dates are also tested as literals, by which Spark skips whole files.
+        The keys' quarters and the range of each other column are also tested as literals, by which Spark skips
+        whole folders and files.
         """
         if self._period:
             rows = rows.where(is_any_of(self._summary.periods))
-        for name in self._dates:
-            rows = rows.where(F.col(name).between(*self._summary[name]))
+        for name, kind in self._ranged.items():
+            low, high = (F.lit(text).cast(kind) for text in self._summary[name])
+            rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
         return attach(rows, self._join_side(), self.columns, "left_semi")
 
     def exclude_from(self, rows: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class Scope:
         return self._keys.selectExpr(
             f"nvl(sum({row_bytes}), 0) AS n_bytes",
             f"collect_set(struct({', '.join(self._period)})) AS periods",
-            *[f"array(string(min({name})), string(max({name}))) AS {name}" for name in self._dates],
+            *[f"array(string(min({name})), string(max({name}))) AS {name}" for name in self._ranged],
         ).first()
 
 

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hpcledger.operators.keyed import latest
+from hpcledger.operators.keyed import attach, latest
 from hpcledger.operators.scope import Scope, is_any_of
 from hpcledger.runtime import checkpoint, exists, run_together
 from hpcledger.sources.tables import empty_table
@@ -67,7 +67,8 @@ class Store:
         unseen = _winners(table, _conform(table, rows))
         with self.exclusive(table.name):
             if self.has(table):
-                unseen = checkpoint(unseen.join(self.versions(table), list(table.key), "left_anti"))
+                stored = self.versions(table, Scope(rows, table.lookup) if table.lookup else None)
+                unseen = checkpoint(unseen.join(stored, list(table.key), "left_anti"))
                 # Most loads bring nothing new, and each would still leave an empty file.
                 if unseen.isEmpty():
                     return
@@ -77,13 +78,20 @@ class Store:
         """Merge rows so that each key keeps the one with the greatest ``origin``, whichever load it came in."""
         _require_rule(table, Rule.LATEST_WINS)
         rows = _conform(table, rows)
-        self._append_unless("stored.origin >= batch.origin", table, _winners(table, rows), rows)
+        batch = _winners(table, rows).alias("batch")
+        if self.has(table):
+            same_key = " AND ".join(f"stored.{name} = batch.{name}" for name in table.key)
+            is_beaten = F.expr(f"{same_key} AND stored.origin >= batch.origin")
+            batch = batch.join(self._rivals(table, rows).alias("stored"), is_beaten, "left_anti")
+        self.append(table, batch)
 
     def record(self, table: Table, rows: DataFrame) -> None:
-        """Add the observations that aren't stored yet."""
+        """Add the observations that no earlier load has stored. Copies within ``rows`` aren't worth a shuffle."""
         _require_rule(table, Rule.ALL_COUNT)
-        rows = _conform(table, rows)
-        self._append_unless("stored.origin = batch.origin", table, rows, rows)
+        rows, identity = _conform(table, rows), [*table.key, "origin"]
+        if self.has(table):
+            rows = attach(rows, self._rivals(table, rows).select(*identity).distinct(), identity, "left_anti")
+        self.append(table, rows)
 
     def refresh(self, table: Table, rows: DataFrame, within: Scope) -> None:
         """Make ``rows`` all that the table holds ``within`` a scope, withdrawing the rows that they lack."""
@@ -115,14 +123,6 @@ class Store:
         run_together(self.spark, *[partial(copy_table, table) for table in tables])
         return copy
 
-    def _append_unless(self, condition: str, table: Table, batch: DataFrame, unreduced: DataFrame) -> None:
-        """Append each row of ``batch`` unless a ``stored`` row with its key meets ``condition``."""
-        if self.has(table):
-            same_key = [f"stored.{name} = batch.{name}" for name in table.key]
-            rivals = self._rivals(table, unreduced).alias("stored")
-            batch = batch.alias("batch").join(rivals, F.expr(" AND ".join([*same_key, condition])), "left_anti")
-        self.append(table, batch)
-
     def _rivals(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that could equal or beat one of ``rows``: in their partitions, not older than all.
 

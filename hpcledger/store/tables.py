@@ -46,13 +46,18 @@ BOOKKEEPING = {
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partitions`` are key columns, so all versions of a row share a folder."""
+    """A stored table.
+
+    ``partitions`` are key columns, so all versions of a row share a folder. A first-wins table that grows with
+    the facts names as ``lookup`` the key columns by which a load narrows its search for rows already stored.
+    """
 
     name: str
     rule: Rule
     key: Mapping[str, str]
     values: Mapping[str, str] = field(default_factory=dict)
     partitions: tuple[str, ...] = ()
+    lookup: tuple[str, ...] = ()
 
     @property
     def columns(self) -> dict[str, str]:
@@ -193,6 +198,7 @@ REJECTS = Table(
     Rule.FIRST_WINS,
     _typed("string", "feed", "file_name", "position", "reason", "raw"),
     partitions=("feed",),
+    lookup=("feed", "file_name"),
 )
 ORPHANS = Table(
     "orphans",
@@ -200,6 +206,7 @@ ORPHANS = Table(
     {"source": "string", "reading_id": "bigint"},
     _typed("string", "project", "reason", "missing_key", "raw"),
     partitions=("source",),
+    lookup=("source", "reading_id"),
 )
 ARCHIVE = Table(
     "archive",

@@ -12,6 +12,14 @@ from hpcledger.store.parquet import Store
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests compile thousands of small stages. These options make that cheaper and change no result.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -19,9 +27,8 @@ def spark() -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
-            # Tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Sydney",
             "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,15 @@ def test_the_quarantine_holds_exactly_what_the_scans_refuse(spark, data_dir):
     assert_same_table(log_lines.toArrow(), run_statement("refused_places", data_dir))
 
 
+@pytest.mark.parametrize(
+    "other",
+    [{"id": ["A"], "su": [1.0]}, {"id": ["a"], "su": [1.001]}, {"id": ["a"], "su": [1]}, {"su": [1.0], "id": ["a"]}],
+)
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"id": ["a"], "su": [1.0]}), pa.table(other))
+
+
 def test_only_estimates_and_free_text_go_without_a_statement():
     assert set(JOBS) - set(STATED) == {
         "active_users_estimate",

@@ -94,6 +94,17 @@ def test_filters_on_key_columns_reach_the_scan(spark, store, configure):
     assert "EqualTo(project,p1)" in plan
 
 
+def test_a_scope_reaches_the_scan_as_literal_tests(spark, store, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    merge_user_usage(store, usage(spark, *[{"usage_date": jan(day)} for day in range(1, 6)]))
+    wanted = frame(spark, "year int, quarter string, usage_date date", [(2024, "q1", jan(2)), (2024, "q1", jan(4))])
+    rows = store.read(tables.USER_USAGE, Scope(wanted, wanted.columns))
+    plan = final_plan(rows)
+    assert "= q1)" in plan.split("PartitionFilters")[1]
+    assert "LessThanOrEqual(usage_date,2024-01-04)" in plan
+    assert rows_of(rows, "usage_date") == [(jan(2),), (jan(4),)]
+
+
 def test_a_copy_has_one_row_per_key_and_never_replaces_anything(spark, store, tmp_path):
     for number in (1, 2):
         merge_user_usage(store, usage(spark, {"reading_id": number, "usage_su": float(number)}))
