@@ -1,8 +1,10 @@
 """Calendar quarters and wall-clock arithmetic. Nothing here depends on the session's time zone."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 QUARTER = ("year", "quarter")
@@ -14,6 +16,16 @@ def with_quarter(rows: DataFrame, when: str) -> DataFrame:
     return rows.withColumns({"year": F.year(when), "quarter": quarter})
 
 
+def in_periods(periods: Sequence[Row]) -> Column:
+    """Whether a row lies in one of ``periods``, each of which has a ``year`` and perhaps a ``quarter``."""
+    years = defaultdict(list)
+    for period in periods:
+        years[f"quarter = '{period.quarter}'" if "quarter" in period else "true"].append(str(period.year))
+    # Grouping by quarter keeps the expression shallow, however many years wrong clocks have produced.
+    tests = [f"({quarter} AND year IN ({', '.join(listed)}))" for quarter, listed in years.items()]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def quarter_start() -> Column:
     """The first day of the row's ``year`` and ``quarter``."""
     return F.expr("make_date(year, CAST(substring(quarter, 2) AS int) * 3 - 2, 1)")

@@ -12,6 +12,9 @@ from hpcledger.runtime import checkpoint, run_together
 # A job's coordinates, and the requests whose base-2 logarithms they are.
 AXES = {"log_cpus": "ncpus", "log_walltime": "maxwalltime", "log_mem": "maxmem"}
 
+# The first usually ends tighter, but among few and lopsided points only the second finds enough centres.
+_STARTS = ("k-means||", "random")
+
 _CENTRES = "cluster_id int, " + ", ".join(f"{axis} double" for axis in AXES)
 
 
@@ -20,8 +23,8 @@ def with_shape(jobs: DataFrame) -> DataFrame:
     return jobs.withColumns({axis: F.log2(request) for axis, request in AXES.items()}).dropna(subset=list(AXES))
 
 
-def train_shape_classes(shapes: DataFrame, path: str, classes: int = 5, starts: int = 2) -> None:
-    """Fit k-means from several seeds, and save the tightest fit's centres at a new ``path``.
+def train_shape_classes(shapes: DataFrame, path: str, classes: int = 5) -> None:
+    """Fit k-means from two kinds of start, and save the better fit's centres at a new ``path``.
 
     Most jobs repeat a request, so the fit runs over the distinct points, weighted by their number of jobs.
     Classes are numbered from the fewest CPUs to the most.
@@ -31,9 +34,9 @@ def train_shape_classes(shapes: DataFrame, path: str, classes: int = 5, starts:
     centres = [row.point for row in points.take(classes + 1)]
     if len(centres) > classes:
         vectors = points.withColumn("features", array_to_vector("point"))
-        seeded = [KMeans(k=classes, weightCol="count", seed=seed, maxIter=100) for seed in range(starts)]
-        fits = run_together(spark, *[partial(kmeans.fit, vectors) for kmeans in seeded])
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        starts = [KMeans(k=classes, weightCol="count", initMode=mode, seed=0, maxIter=100) for mode in _STARTS]
+        fits = run_together(spark, *[partial(kmeans.fit, vectors) for kmeans in starts])
+        best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
         centres = [centre.tolist() for centre in best.clusterCenters()]
     numbered = F.posexplode(F.lit(sorted(centres)).cast("array<array<double>>")).alias("cluster_id", "centre")
     coordinates = [F.col("centre")[index].alias(axis) for index, axis in enumerate(AXES)]

@@ -4,6 +4,8 @@ Monitors print every grant in every snapshot. A history keeps a quarter's first
 differs from the last one kept, and then shows only the last kept on each date. Every quarter starts afresh.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -92,57 +94,61 @@ def _fold(steps: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _condense(observations: DataFrame, arrival: str) -> DataFrame:
-    """One step per grant, date and slice that acts like all the observations in it.
+    """One step per grant, date and slice that acts like all the observations in that stretch."""
+    order, stretch = ["ts", arrival], [*STORAGE_GRANT, "grant_date", SLICE]
+    sliced = in_slices(observations, STORAGE_GRANT, order).withColumn("grant_date", F.col("ts").cast("date"))
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy(*order))
+    placed = sliced.select(*stretch, place.alias("place"), "capacity", "inodes")
+    schema = f"{placed.schema.toDDL()}, last_capacity bigint, last_inodes bigint"
+    triggers = placed.groupBy(*stretch).applyInPandas(_trigger_finder(), schema)
+
+    outcome = F.struct(F.col("last_capacity").alias("capacity"), F.col("last_inodes").alias("inodes"))
+    option = _option(F.struct("capacity", "inodes"), outcome).alias("option")
+    in_order = F.sort_array(F.collect_list(F.struct("place", option)))["option"]
+    return triggers.groupBy(*stretch).agg(in_order.alias("options"))
+
+
+def _trigger_finder() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that cuts a stretch to its triggers. As a closure it runs on executors without this package.
 
     Whatever is in force, the first real move in a stretch sets a new high or low of one of the measures, so
-    only those observations can be triggers. A trigger's outcome is the last observation kept after it.
+    only those observations can be triggers. A trigger's outcome is the last observation kept from it on.
     """
-    stretch = [*STORAGE_GRANT, "grant_date", SLICE]
 
-    def options(rows: pd.DataFrame) -> pd.DataFrame:
+    def apart(one: np.ndarray, other: np.ndarray, tolerances: int = 1) -> np.ndarray:
+        larger = np.maximum(np.abs(one.astype(float)), np.abs(other.astype(float)))
+        distance = (np.maximum(one, other) - np.minimum(one, other)).astype(np.uint64)
+        return (distance > tolerances * np.maximum(ABSOLUTE_TOLERANCE, larger * RELATIVE_TOLERANCE)).any(axis=1)
+
+    def next_kept(quotas: np.ndarray, kept: int) -> int | None:
+        start, width = kept + 1, 16
+        while start < len(quotas):
+            moves = np.flatnonzero(apart(quotas[start : start + width], quotas[kept]))
+            if moves.size:
+                return start + moves[0]
+            start, width = start + width, width * 2
+        return None
+
+    def last_kept(quotas: np.ndarray, starts: np.ndarray) -> list[int]:
+        ends: dict[int, int] = {}
+        for start in starts:
+            chain, kept = [], start
+            while kept is not None and kept not in ends:
+                chain.append(kept)
+                kept = next_kept(quotas, kept)
+            ends.update(dict.fromkeys(chain, chain[-1] if kept is None else ends[kept]))
+        return [ends[start] for start in starts]
+
+    def find_triggers(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
         quotas = rows[["capacity", "inodes"]].to_numpy()
         highs, lows = np.maximum.accumulate(quotas), np.minimum.accumulate(quotas)
-
-        def apart(one: np.ndarray, other: np.ndarray, tolerances: int = 1) -> np.ndarray:
-            larger = np.maximum(np.abs(one.astype(float)), np.abs(other.astype(float)))
-            distance = (np.maximum(one, other) - np.minimum(one, other)).astype(np.uint64)
-            tolerance = np.maximum(ABSOLUTE_TOLERANCE, larger * RELATIVE_TOLERANCE)
-            return (distance > tolerances * tolerance).any(axis=1)
-
-        def next_kept(kept: int) -> int | None:
-            start, width = kept + 1, 16
-            while start < len(quotas):
-                moves = np.flatnonzero(apart(quotas[start : start + width], quotas[kept]))
-                if moves.size:
-                    return start + moves[0]
-                start, width = start + width, width * 2
-            return None
-
-        # Once the values seen span several tolerances, one of them has fired for certain.
         new_extreme = ((highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])).any(axis=1)
+        # No value is within tolerance of two that lie three tolerances apart. So once the values span that
+        # much, a trigger has fired; and a jump of that size is kept whatever came before it.
         triggers = np.flatnonzero(np.append(True, new_extreme & ~apart(highs, lows, tolerances=3)[:-1]))
-
-        last_kept: dict[int, int] = {}
-        for trigger in triggers:
-            chain, kept = [], trigger
-            while kept is not None and kept not in last_kept:
-                chain.append(kept)
-                kept = next_kept(kept)
-            last_kept.update(dict.fromkeys(chain, chain[-1] if kept is None else last_kept[kept]))
-
-        outcomes = quotas[[last_kept[trigger] for trigger in triggers]]
+        last_jump = np.flatnonzero(np.append(True, apart(quotas[1:], quotas[:-1], tolerances=3)))[-1]
+        outcomes = quotas[last_kept(quotas, np.maximum(triggers, last_jump))]
         return rows.iloc[triggers].assign(last_capacity=outcomes[:, 0], last_inodes=outcomes[:, 1])
 
-    order = ["ts", arrival]
-    sliced = in_slices(observations, STORAGE_GRANT, order).withColumn("grant_date", F.col("ts").cast("date"))
-    place = F.row_number().over(Window.partitionBy(*stretch).orderBy(*order))
-    placed = sliced.select(*stretch, place.alias("place"), "capacity", "inodes")
-    schema = f"{placed.schema.toDDL()}, last_capacity bigint, last_inodes bigint"
-    option = _option(
-        F.struct("capacity", "inodes"),
-        F.struct(F.col("last_capacity").alias("capacity"), F.col("last_inodes").alias("inodes")),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", option.alias("option"))))["option"]
-    condensed = placed.groupBy(*stretch).applyInPandas(options, schema)
-    return condensed.groupBy(*stretch).agg(in_order.alias("options"))
+    return find_triggers

@@ -1,13 +1,12 @@
 """A set of keys that is worked out once and then used to pick rows from large tables."""
 
-import operator
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hpcledger.functions.periods import QUARTER
+from hpcledger.functions.periods import QUARTER, in_periods
 from hpcledger.operators.keyed import attach
 from hpcledger.runtime import checkpoint
 
@@ -35,17 +34,8 @@ class Scope:
         return self._summary.n_bytes == 0
 
     def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys.
-
-        The keys' quarters and the range of each other column are also tested as literals, by which Spark skips
-        whole folders and files.
-        """
-        if self._period:
-            rows = rows.where(is_any_of(self._summary.periods))
-        for name, kind in self._ranged.items():
-            low, high = (F.lit(text).cast(kind) for text in self._summary[name])
-            rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
-        return attach(rows, self._join_side(), self.columns, "left_semi")
+        """The rows that have one of the keys."""
+        return attach(rows.where(self._bounds), self._join_side(), self.columns, "left_semi")
 
     def exclude_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
@@ -67,11 +57,11 @@ class Scope:
             *[f"array(string(min({name})), string(max({name}))) AS {name}" for name in self._ranged],
         ).first()
 
-
-def is_any_of(combinations: Sequence[Row]) -> Column:
-    """Whether a row has all the values of one of a few ``combinations``."""
-    tests = [
-        reduce(operator.and_, [F.col(name) == value for name, value in combination.asDict().items()])
-        for combination in combinations
-    ]
-    return reduce(operator.or_, tests, F.lit(False))
+    @cached_property
+    def _bounds(self) -> Column:
+        """The keys' quarters and the range of each other column, as literals by which Spark skips whole files."""
+        test = in_periods(self._summary.periods) if self._period else F.lit(True)
+        for name, kind in self._ranged.items():
+            low, high = (F.lit(text).cast(kind) for text in self._summary[name])
+            test &= F.col(name).between(low, high) | F.col(name).isNull()
+        return test

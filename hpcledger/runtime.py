@@ -37,7 +37,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
         return spark
     copy = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
     return copy
 
 

@@ -17,8 +17,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hpcledger.functions.periods import in_periods
 from hpcledger.operators.keyed import attach, latest
-from hpcledger.operators.scope import Scope, is_any_of
+from hpcledger.operators.scope import Scope
 from hpcledger.runtime import checkpoint, exists, run_together
 from hpcledger.sources.tables import empty_table
 from hpcledger.store.tables import BY_NAME, ORIGIN_FIELDS, Rule, Table, origin
@@ -132,7 +133,7 @@ class Store:
         touched = f"collect_set(struct({', '.join(table.partitions)}))"
         partitions, fields = rows.selectExpr(touched, f"struct({oldest})").first()
         bound = origin(**{name: F.lit(text) for name, text in fields.asDict().items() if text is not None})
-        return self.versions(table).where(is_any_of(partitions) & (F.col("origin") >= bound))
+        return self.versions(table).where(in_periods(partitions) & (F.col("origin") >= bound))
 
 
 def _require_rule(table: Table, rule: Rule) -> None:

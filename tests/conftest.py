@@ -23,9 +23,9 @@ JVM_OPTIONS = (
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, to which no result may be sensitive."""
+    """A local session that retries failed tasks. Its zone has daylight saving, which must change no result."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),

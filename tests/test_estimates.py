@@ -84,6 +84,13 @@ def test_each_of_few_shapes_gets_its_own_class(spark, tmp_path, cpus):
     assert labelled.cluster_id.nunique() == len(labelled.groupby(["log_cpus", "cluster_id"])) == len(set(cpus))
 
 
+def test_all_classes_are_used_despite_a_far_outlier(spark, tmp_path):
+    requests = [2**30, 1, *range(100_000, 100_005)]
+    records = [{"jobid": str(ncpus), "ncpus": ncpus, "maxmem": 1} for ncpus in requests]
+    labelled = queries.job_shape_clusters(spark, data_folder(tmp_path, job_records=records)).toPandas()
+    assert set(labelled.cluster_id) == {0, 1, 2, 3, 4}
+
+
 @pytest.mark.parametrize("n_past", [0, 1, 20])
 def test_models_score_odd_jobs_after_learning_from_few(spark, tmp_path, n_past):
     created, later = datetime(2024, 1, 1), datetime(2024, 4, 1)

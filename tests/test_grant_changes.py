@@ -75,6 +75,7 @@ def test_storage_grant_history_matches_a_loop(spark, configure, max_group_rows):
         "few": [0, 2000, 2500],
         "huge walk": list(accumulate([10**15] + [chance.randint(-(10**5), 10**5) for _ in range(count)])),
         "jitter": [10**9 + chance.randint(0, 1030) for _ in range(count)],
+        "jumps": list(accumulate(chance.choice([-90, 80] * 40 + [2049, 3073, -5000]) for _ in range(count))),
         "walk": list(accumulate(chance.randint(-150, 150) for _ in range(count))),
     }
     rows = [

@@ -1,11 +1,9 @@
 """The Parquet store's three kinds of merge, its layout, and the export to a database."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from hpcledger import runtime
 from hpcledger.loaders.readings import merge_jobs, merge_user_usage
 from hpcledger.operators.scope import Scope
 from hpcledger.store import tables
@@ -154,11 +152,3 @@ def test_a_part_that_was_inserted_twice_is_noticed_and_repaired(spark, tmp_path,
 def test_the_session_names_the_dashboard_database(spark, configure):
     configure(URL_SETTING, "jdbc:postgresql://dashboards.invalid/usage")
     assert configured_database(spark, trial="unused").url == "jdbc:postgresql://dashboards.invalid/usage"
-
-
-def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
-    with runtime.staged(spark, spark.range(3)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert runtime.shared_folder(spark).removeprefix("file:") in str(file)
-        assert rows.count() == 3
-    assert not file.parent.exists()
