@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(build_session(args.master), args)
-    except (UnknownQuarter, ValueError, FileExistsError) as refusal:
+    except (UnknownQuarter, ValueError, FileExistsError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 

@@ -53,8 +53,16 @@ def test_a_ready_made_job_runs_on_a_folder_of_tables(run, data_dir):
     assert "|is_total|status|n_jobs|" in run("run", "job_count", data_dir)
 
 
-def test_a_bad_request_ends_with_a_message(run, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("words", "message"),
+    [
+        (["report", "usage", 2024, "q1"], "2024.q1 isn't registered"),
+        (["load", "quota", "/no/such/folder"], "Path does not exist"),
+        (["refresh"], "Give at least one of --account"),
+    ],
+)
+def test_a_bad_request_ends_with_a_message(run, tmp_path, capsys, words, message):
     with pytest.raises(SystemExit) as stop:
-        run("report", "usage", 2024, "q1", "--store", tmp_path)
+        run(*words, "--store", tmp_path)
     assert stop.value.code == 2
-    assert "2024.q1 isn't registered" in capsys.readouterr().err
+    assert message in capsys.readouterr().err

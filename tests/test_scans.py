@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from hpcledger.sources.account import scan_account_logs
 from hpcledger.sources.jobs import scan_job_dumps
 from hpcledger.sources.logs import snapshots
@@ -74,11 +76,6 @@ def test_quota_tables_end_at_a_rule_a_header_or_a_banner(spark):
     assert rows_of(scanned, "line_no", "verdict") == [(3, "no_time"), (9, "ok"), (12, "ok")]
 
 
-def test_a_long_log_is_read_whole(spark):
-    log = snapshot(MORNING, quota_table(ROW)) * 20_000 + snapshot(MORNING, quota_table(*[ROW] * 50_000))
-    assert scan_quota_logs(dumps(spark, {"log": log})).where("verdict = 'ok'").count() == 70_000
-
-
 def test_scan_reports_are_refused_whole_or_by_entry(spark):
     entries = [scan_entry(), scan_entry(count={"single": 1}), scan_entry(scan_time="soon"), None, scan_entry(uid="x")]
     whole = json.dumps([scan_entry()])
@@ -140,3 +137,21 @@ def test_a_bad_job_does_not_take_the_others_with_it(spark):
     scanned = scan_job_dumps(dumps(spark, {"dump": json.dumps({"Jobs": jobs})}))
     verdicts = ["ok", "incomplete", "bad_value", "bad_value", "incomplete", "incomplete", "incomplete"]
     assert rows_of(scanned, "job_key", "verdict") == list(zip(jobs, verdicts, strict=True))
+
+
+@pytest.mark.parametrize(
+    ("scan", "content"),
+    [
+        (scan_account_logs, lambda n: snapshot(MORNING, account_report()) * n),
+        (scan_account_logs, lambda n: snapshot(MORNING, *[account_report()] * n)),
+        (scan_quota_logs, lambda n: snapshot(MORNING, quota_table(ROW)) * n),
+        (scan_quota_logs, lambda n: snapshot(MORNING, *[quota_table(ROW)] * n)),
+        (scan_quota_logs, lambda n: snapshot(MORNING, quota_table(*[ROW] * n))),
+        (scan_file_reports, lambda n: json.dumps([scan_entry()] * n)),
+        (scan_job_dumps, lambda n: json.dumps(dict.fromkeys(range(n), dumped_job()))),
+    ],
+)
+def test_a_long_file_is_read_whole(spark, scan, content):
+    """At this length, a scan that copied the file for each of its rows would never finish."""
+    scanned = scan(dumps(spark, {"t.p.scratch.json": content(50_000)})).toArrow()
+    assert scanned["verdict"].to_pylist() == ["ok"] * 50_000
