@@ -1,5 +1,6 @@
 """Load typed readings and job records, which collectors deliver as rows instead of as dump files."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -120,6 +121,22 @@ def load_readings(
     )
 
 
+def load_all_readings(
+    store: Store,
+    readings_by_source: Mapping[str, DataFrame],
+    directory: Directory | None = None,
+    site: Site = DEFAULT_SITE,
+    as_of: datetime | None = None,
+) -> None:
+    """Load rows from several of ``SOURCES`` side by side."""
+    directory = directory or empty_directory(store.spark)
+    if "usage_readings" in readings_by_source:
+        # Only these give full names, so they must get to the users before the file scans do.
+        dimensions.register_users(store, readings_by_source["usage_readings"], directory.users)
+    load = partial(load_readings, store, directory=directory, site=site, as_of=as_of)
+    run_together(store.spark, *[partial(load, source, rows) for source, rows in readings_by_source.items()])
+
+
 def names_in(source: str, readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The project, system, storage point and scheme that each reading names, null where it names none."""
     if source == "quota_readings":

@@ -151,8 +151,8 @@ def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all typed readings and job records into one store, and give each project's standing from it."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
-    for source in readings.SOURCES:
-        readings.load_readings(store, source, inputs.table(source), read_directory(spark, data_dir), as_of=AS_OF)
+    sources = {source: inputs.table(source) for source in readings.SOURCES}
+    readings.load_all_readings(store, sources, read_directory(spark, data_dir), as_of=AS_OF)
     return Ledger(store).standing()
 
 
