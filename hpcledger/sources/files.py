@@ -29,7 +29,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read the given files, and the files in the given folders."""
+    """Read the given files, and those in the given folders. Names that start with '.' or '_' are hidden."""
     files = _binary_files(spark, paths)
     return _as_dump_files(files).unionByName(_without_content(files))
 
@@ -66,7 +66,7 @@ def for_small_files(spark: SparkSession) -> SparkSession:
 
 
 def unpack_dump_files(files: DataFrame, folder: str) -> DataFrame | None:
-    """Write each row as a file under its own name, from the executors, to restore an archive to an inbox.
+    """Write each row as a file in ``folder``, from the executors. No two rows may have the same name.
 
     Returns the rows that couldn't become files, if any, so that they can be loaded as rows: those whose names
     wouldn't survive, or all of them on a file system that only the JVM can reach.

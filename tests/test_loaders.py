@@ -12,6 +12,7 @@ from hpcledger.operators.identity import Directory
 from hpcledger.settings import Site
 from hpcledger.sources.files import read_dump_files, unpack_dump_files
 from hpcledger.store import tables
+from hpcledger.store.parquet import Store
 from tests.building import (
     account_report,
     drop_files,
@@ -45,6 +46,12 @@ def test_files_survive_unpacking_and_reading(spark, tmp_path):
     assert dict(rows_of(left, "file_name", "content")) == unplaceable
 
 
+def test_rows_are_handed_back_where_single_files_cannot_be_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hpcledger.sources.files.make_folder", lambda *_: "viewfs://cluster/inbox")
+    left = unpack_dump_files(dumps(spark, {"a.log": "x"}), str(tmp_path))
+    assert rows_of(left, "file_name", "content") == [("a.log", "x")]
+
+
 def test_account_logs_fill_facts_history_and_dimensions(store, directory, tmp_path):
     log = (
         snapshot(datetime(2024, 1, 1, 6), account_report(used=10.0, ann=4.0, bob=6.0), "collector restarted")
@@ -159,6 +166,10 @@ def test_a_file_is_archived_only_after_its_load_and_then_passed_over(store, tmp_
     assert values_of(store.read(tables.USER_STORAGE), "inodes") == [5]
     assert rows_on_disk(store)["archive"] == 2
 
+    rebuilt = Store(store.spark, str(tmp_path / "rebuilt"))
+    DumpLoader(rebuilt).load("scan", store.read(tables.ARCHIVE))
+    assert values_of(rebuilt.read(tables.USER_STORAGE), "inodes") == [5]
+
 
 def test_feeds_loaded_side_by_side_register_each_shared_member_once(store, tmp_path):
     when = datetime(2024, 1, 6)
