@@ -80,7 +80,7 @@ def with_earlier(
     )
     if large is None:
         return result
-    return result.unionByName(_slice_by_slice(deduplicate(large), keys, order, columns))
+    return result.unionByName(with_earlier_by_slices(deduplicate(large), keys, order, columns))
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
@@ -103,9 +103,10 @@ def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_by_slice(
+def with_earlier_by_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Earlier]
 ) -> DataFrame:
+    """Like ``with_earlier``, for groups that are expected to be large: all are sliced. Keys must not be null."""
     # Spark draws the bounds of the slices at random, so both readers must share one stored outcome.
     sliced = checkpoint(in_slices(rows, keys, order))
     slice_key = [*keys, SLICE]
