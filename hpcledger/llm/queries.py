@@ -1,18 +1,28 @@
 """Ready-made corpus jobs: each applies one operator to a whole table of a data folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.llm.backoff import score_documents
 from hpcledger.llm.decontamination import Benchmark
+from hpcledger.llm.embedding_dedup import near_duplicate_vectors
+from hpcledger.llm.licenses import scan_licenses
 from hpcledger.llm.minhash import MinHash, near_duplicate_groups
 from hpcledger.llm.mixing import Mixture, plan_mix
+from hpcledger.llm.pii import fit_span_model, made_up_examples, with_personal_spans
 from hpcledger.llm.quality import QualityClassifier
 from hpcledger.llm.tables import read_table
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
+def statement(name: str) -> str:
+    """The DuckDB SQL in NAME.sql, which states the result of the job of that name by brute force."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Whether a row's ``doc_id`` is in the third whose labels are kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -35,6 +45,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that their format proves."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = with_personal_spans(read_table(spark, data_dir, "documents"), fit_span_model(made_up_examples(spark)))
+    proven = F.filter("spans", lambda span: span["proven"])
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a trigram model of all the other documents."""
     return score_documents(read_table(spark, data_dir, "documents"))
@@ -57,3 +86,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether its label was held out of the fitting."""
     scores = fit_quality_classifier(spark, data_dir).classify(read_table(spark, data_dir, "documents"))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).withColumn("licenses", F.array_join("licenses", ","))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), label_column="label")
