@@ -50,11 +50,14 @@ def _has_phone_length(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Generator:
-    """Proposes the leftmost matches of a pattern that don't overlap. Those that ``proof`` accepts need no model."""
+    """Proposes the leftmost matches of a pattern that don't overlap.
+
+    A format that has a ``proof`` needs no model: the matches that pass it stay, and the others are dropped.
+    """
 
     kind: str
     pattern: str
-    cues: str
+    cues: str | None = None
     proof: Callable[[Column], Column] | None = None
 
 
@@ -69,12 +72,11 @@ GENERATORS = (
     Generator(
         "email",
         rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        MAIL_CUES,
-        lambda _: F.lit(True),
+        proof=lambda _: F.lit(True),
     ),
-    Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", NETWORK_CUES, _has_byte_parts),
-    Generator("card", "[0-9](?:[ -]?[0-9])++", PAYMENT_CUES, _passes_luhn),
-    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", PHONE_CUES, _has_phone_length),
+    Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", proof=_has_byte_parts),
+    Generator("card", "[0-9](?:[ -]?[0-9])++", proof=_passes_luhn),
+    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", proof=_has_phone_length),
     Generator(
         "mailbox",
         rf"(?i)(?<!{_LOCAL_PART}){_LOCAL_PART}++(?:{_SPELLED_AT}[a-z0-9-]++(?:(?:{_SPELLED_DOT}|\.)[a-z0-9-]++)++"
@@ -107,14 +109,18 @@ def propose(text: Column) -> Column:
     return F.when(text.rlike(ANY_SIGN), proposals).otherwise(F.array()).cast(CANDIDATES)
 
 
+def kind_of(candidate: Column) -> Column:
+    """The kind of personal data that a candidate's generator looks for."""
+    return F.lit([generator.kind for generator in GENERATORS])[candidate["generator"]]
+
+
 def features(candidate: Column) -> Column:
     """An array of numbers that describe how a candidate is written and what stands around it."""
     value, before, after = candidate["value"], F.lower(candidate["before"]), F.lower(candidate["after"])
-    own_cue = F.lit(False)
-    for number, generator in enumerate(GENERATORS):
-        own_cue = F.when(candidate["generator"] == number, _mentions(before, generator.cues)).otherwise(own_cue)
+    cues = {number: generator.cues for number, generator in enumerate(GENERATORS) if generator.cues}
+    own_cue = F.coalesce(*[F.when(candidate["generator"] == n, _mentions(before, words)) for n, words in cues.items()])
     of_format = [
-        candidate["generator"],
+        *[candidate["generator"] == number for number in cues],
         F.length(value),
         *[F.regexp_count(value, F.lit(part)) for part in ("[0-9]", "[0-9]+", "[A-Z]", "[g-z]", r"\.", "-", " ", ":")],
         *[F.length(F.regexp_extract(value, part, 0)) for part in ("[0-9]+", r"(?<![0-9])[0-9]++\z")],
@@ -148,15 +154,17 @@ def _matches(text: Column, number: int, generator: Generator) -> Column:
                 (end - F.length(values[index])).alias("start"),
                 F.lit(number).alias("generator"),
                 end.alias("end"),
-                (generator.proof(values[index]) if generator.proof else F.lit(False)).alias("proven"),
+                F.lit(generator.proof is not None).alias("proven"),
                 values[index].alias("value"),
-                F.right(gaps[index], F.lit(CONTEXT_BEFORE)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_AFTER)).alias("after"),
+                F.right(F.concat_ws("", F.get(values, index - 1), gaps[index]), F.lit(CONTEXT_BEFORE)).alias("before"),
+                F.left(F.concat_ws("", gaps[index + 1], F.get(values, index + 1)), F.lit(CONTEXT_AFTER)).alias("after"),
             ),
         )
 
     def if_any(values: Column) -> Column:
         found = bind(F.split(text, generator.pattern), lambda gaps: located(values, gaps))
+        if generator.proof:
+            found = F.filter(found, lambda match: generator.proof(match["value"]))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)

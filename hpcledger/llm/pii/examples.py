@@ -1,5 +1,7 @@
 """Labelled sentences for sites that have none of their own. Every value in them is drawn at random."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,44 +14,47 @@ ALPHABETS = {
     "*": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
 }
 
-# For each subject: its lead-ins, shapes that speak for themselves, and shapes that are personal only after a lead-in.
-SUBJECTS = (
-    (
+# For each kind: its lead-ins, shapes that speak for themselves, and shapes that are personal only after a lead-in.
+KINDS = {
+    "mailbox": (
         ("mail me: ", "contact ", "write to ", "Kontakt: ", "correo "),
         ("????? [at] ?????? [dot] com", "???.????(at)?????.org", "?????? at ????? dot net", "????## [at] ?????.??"),
         (),
     ),
-    (
+    "device": (
         ("client ", "IPv6 address ", "MAC: ", "login from ", "the host is "),
         ("2001:~~~:~~~~::~~~:~~~~", "~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "~~:~~:~~:~~:~~:~~"),
         (),
     ),
-    (
+    "account": (
         ("card number ", "IBAN: ", "my account ", "Konto ", "carte ", "paid with Visa ", "tarjeta "),
         ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"),
         ("################", "#### #### #### ####", "####-####-####-####", "##########", "########"),
     ),
-    (
+    "telephone": (
         ("call ", "phone: ", "Tel. ", "my mobile is ", "Telefon ", "téléphone : ", "fax "),
         ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "1-###-###-####"),
         ("###-####", "##########", "0### #######", "### ### ###", "0##/#######"),
     ),
-    (
+    "identity": (
         ("SSN ", "social security number ", "passport no. ", "tax id: ", "Ausweis ", "pasaporte "),
         ("###-##-####",),
         ("^########", "^^######^", "### ## ####"),
     ),
-    (
+    "birthday": (
         ("born on ", "date of birth: ", "DOB ", "geboren am ", "date de naissance "),
         (),
         ("19##-0#-1#", "1#/0#/19##", "2#.0#.19##"),
     ),
-    (
+    "secret": (
         ('token = "', "api_key: ", "password=", "Bearer ", "the secret is '", "ACCESS_KEY="),
         (),
         ("~" * 32, "~" * 40, "#" + "*" * 23, "??_#" + "*" * 35, "^^^^#^^^#^^^^#^^^^^^"),
     ),
-)
+}
+
+# The kind of a value that is no personal data.
+IMPERSONAL = ""
 
 NEUTRAL_LEAD_INS = ("", "and then ", "as in ", "see: ", "und die ", "avec une ", "de los ", "it was\n", 'named "')
 IMPERSONAL_LEAD_INS = ("order ", "invoice no. ", "version ", "ISBN ", "commit ", "checksum: ", "serial ", "part ")
@@ -57,6 +62,7 @@ IMPERSONAL_SHAPES = (
     *("##", "###", "19##", "######", "19##-20##", "##-##", "#.#.##", "#.##.####", "#.#######", "###.###"),
     *("978-#-###-#####-#", "1#:3#:4#", "## ## ## ##", "# ### ###", "#.###.###", "# # # # # # # #", "9##.#.##.###"),
     *("~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "??????-????-???????-20##", "+#.##", "20##-0#-1# 1#:3#"),
+    *(" ".join([figure] * 16) for figure in ("#", "##", "###", "#.#")),
 )
 ENDINGS = (".", " and so on.", ", they said", '" next', "\n", "", " oder so", " de la")
 AMOUNTS = ("### ### ###", "###.###.###", "##########", "## ### ###")
@@ -65,40 +71,43 @@ UNIT_ENDINGS = (" EUR", " bytes", " people", " km")
 
 def made_up_examples(spark: SparkSession, per_case: int = 24, seed: int = 0) -> DataFrame:
     """``per_case`` sentences for each shape in each kind of context, as ``text`` and its personal ``spans``."""
-    lead_ins, shapes, endings, personal = zip(*_cases())
+    lead_ins, shapes, endings, kinds = zip(*_cases())
     case = (F.col("id") % len(shapes)).cast("int")
 
     def draw(count: Column, *salt: Column) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(seed), *salt), count).cast("int")
 
-    def one_of(choices: tuple[tuple[str, ...], ...], salt: str) -> Column:
-        options = F.split(F.split(F.lit("\t".join("|".join(choice) for choice in choices)), "\t")[case], r"\|")
+    def of_case(values: Iterable[str]) -> Column:
+        return F.split(F.lit("\t".join(values)), "\t")[case]
+
+    def one_of(choices: Iterable[tuple[str, ...]], salt: str) -> Column:
+        options = F.split(of_case(map("|".join, choices)), r"\|")
         return options[draw(F.size(options), F.lit(salt))]
 
     def filled(sign: Column, place: Column) -> Column:
         alphabet = F.try_element_at(F.map_from_arrays(F.lit(list(ALPHABETS)), F.lit(list(ALPHABETS.values()))), sign)
         return F.coalesce(F.substring(alphabet, draw(F.length(alphabet), place) + 1, 1), sign)
 
-    shape = one_of(tuple((shape,) for shape in shapes), "shape")
     parts = spark.range(0, per_case * len(shapes), numPartitions=1).select(
         one_of(lead_ins, "lead-in").alias("lead_in"),
-        F.array_join(F.transform(F.split(shape, ""), filled), "").alias("value"),
+        F.array_join(F.transform(F.split(of_case(shapes), ""), filled), "").alias("value"),
         one_of(endings, "ending").alias("ending"),
-        case.isin([number for number, flag in enumerate(personal) if flag]).alias("personal"),
+        of_case(kinds).alias("kind"),
     )
-    span = F.struct(F.length("lead_in").alias("start"), (F.length("lead_in") + F.length("value")).alias("end"))
-    spans = F.when(F.col("personal"), F.array(span)).otherwise(F.array())
+    start = F.length("lead_in")
+    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+    spans = F.when(F.col("kind") != IMPERSONAL, F.array(span)).otherwise(F.array())
     return parts.select(F.concat("lead_in", "value", "ending").alias("text"), spans.alias("spans"))
 
 
-def _cases() -> list[tuple[tuple[str, ...], str, tuple[str, ...], bool]]:
-    """Each case's lead-ins, shape and endings, and whether its value is personal."""
+def _cases() -> list[tuple[tuple[str, ...], str, tuple[str, ...], str]]:
+    """Each case's lead-ins, shape and endings, and the kind of its value."""
     cases = []
-    for lead_ins, evident, ambiguous in SUBJECTS:
+    for kind, (lead_ins, evident, ambiguous) in KINDS.items():
         for shape in evident + ambiguous:
-            cases.append((lead_ins, shape, ENDINGS, True))
-            cases.append((NEUTRAL_LEAD_INS, shape, ENDINGS, shape in evident))
-            if "?" not in shape:
-                cases.append((IMPERSONAL_LEAD_INS, shape, ENDINGS, False))
-    cases += [(NEUTRAL_LEAD_INS + IMPERSONAL_LEAD_INS[:3], shape, ENDINGS, False) for shape in IMPERSONAL_SHAPES]
-    return cases + [(NEUTRAL_LEAD_INS, shape, UNIT_ENDINGS, False) for shape in AMOUNTS]
+            cases.append((lead_ins, shape, ENDINGS, kind))
+            cases.append((NEUTRAL_LEAD_INS, shape, ENDINGS, kind if shape in evident else IMPERSONAL))
+            if kind != "mailbox":
+                cases.append((IMPERSONAL_LEAD_INS, shape, ENDINGS, IMPERSONAL))
+    cases += [(NEUTRAL_LEAD_INS + IMPERSONAL_LEAD_INS[:3], shape, ENDINGS, IMPERSONAL) for shape in IMPERSONAL_SHAPES]
+    return cases + [(NEUTRAL_LEAD_INS, shape, UNIT_ENDINGS, IMPERSONAL) for shape in AMOUNTS]

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.llm.pii.candidates import GENERATORS, features, propose
+from hpcledger.llm.pii.candidates import GENERATORS, features, kind_of, propose
 from hpcledger.runtime import checkpoint
 
 # The threshold of a generator that the held-out examples say nothing about.
@@ -32,11 +32,11 @@ class SpanModel:
 def fit_span_model(
     examples: DataFrame, *, max_examples: int = 20_000, trees: int = 12, depth: int = 6, miss_cost: float = 2.0
 ) -> SpanModel:
-    """Fit on rows of ``text`` and its personal ``spans``; at most ``max_examples``, those with the least hashes.
+    """Fit on rows of a ``text`` and its personal ``spans``, each with a ``kind``, a ``start`` and an ``end``.
 
-    A candidate is right if it and a marked span have nine tenths of their joint length in common. Each
-    generator's threshold is calibrated on held-out examples to cost least, where a missed span costs
-    ``miss_cost`` needless redactions.
+    At most ``max_examples`` rows are used, those with the least hashes. A candidate is right if it and a marked
+    span of its kind have nine tenths of their joint length in common. Each generator's threshold is calibrated on
+    held-out examples to cost least, where a missed span costs ``miss_cost`` needless redactions.
     """
     sample = examples.select("text", "spans", F.xxhash64("text").alias("lot")).orderBy("lot").limit(max_examples)
     candidate = F.col("candidate")
@@ -58,9 +58,10 @@ def fit_span_model(
     return SpanModel(probability, _cheapest_thresholds(scored, miss_cost))
 
 
-def _agree(one: Column, other: Column) -> Column:
-    common = F.least(one["end"], other["end"]) - F.greatest(one["start"], other["start"])
-    return 10 * common >= 9 * (F.greatest(one["end"], other["end"]) - F.least(one["start"], other["start"]))
+def _agree(candidate: Column, span: Column) -> Column:
+    starts, ends = (candidate["start"], span["start"]), (candidate["end"], span["end"])
+    common, joint = F.least(*ends) - F.greatest(*starts), F.greatest(*ends) - F.least(*starts)
+    return (kind_of(candidate) == span["kind"]) & (10 * common >= 9 * joint)
 
 
 def _as_sql(model: GBTClassificationModel) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.llm.columns import bind, excerpts, unused_name
-from hpcledger.llm.pii.candidates import GENERATORS, features, propose
+from hpcledger.llm.pii.candidates import GENERATORS, features, kind_of, propose
 from hpcledger.llm.pii.model import SpanModel
 
 
@@ -56,8 +56,8 @@ def _without_covered(spans: Column) -> Column:
 
 
 def _named(span: Column) -> Column:
-    kind = F.lit([generator.kind for generator in GENERATORS])[span["generator"]]
-    return F.struct(kind.alias("kind"), *[span[field].alias(field) for field in ("start", "end", "proven", "score")])
+    fields = [span[field].alias(field) for field in ("start", "end", "proven", "score")]
+    return F.struct(kind_of(span).alias("kind"), *fields)
 
 
 def _masked(text: Column, spans: Column) -> Column:
