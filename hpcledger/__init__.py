@@ -2,6 +2,7 @@
 
 from hpcledger.errors import UnknownQuarter
 from hpcledger.ledger import Ledger
+from hpcledger.loaders.dimensions import declare_project, declare_quarter, declare_user
 from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.loaders.readings import load_readings
 from hpcledger.operators.identity import Directory
@@ -19,5 +20,8 @@ __all__ = [
     "Store",
     "UnknownQuarter",
     "build_session",
+    "declare_project",
+    "declare_quarter",
+    "declare_user",
     "load_readings",
 ]

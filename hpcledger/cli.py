@@ -1,28 +1,33 @@
-"""The command line: load and watch feeds, print or save reports, and publish or copy a store."""
+"""The command line: load and watch feeds, print or save reports, and publish, compact or copy a store."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hpcledger.errors import UnknownQuarter
 from hpcledger.functions.measures import SizeBins
 from hpcledger.ledger import Ledger
+from hpcledger.loaders.dimensions import declare_project, declare_quarter, declare_user
 from hpcledger.loaders.dumps import FEEDS, DumpLoader
 from hpcledger.loaders.readings import SOURCES, load_readings
 from hpcledger.operators.identity import Directory
+from hpcledger.operators.keyed import latest
 from hpcledger.plans.catalog import ready_made_jobs
 from hpcledger.runtime import build_session
 from hpcledger.settings import DEFAULT_SITE, Site
+from hpcledger.sources.files import unpack_dump_files
 from hpcledger.sources.tables import SCHEMAS, read_directory
 from hpcledger.store.dashboard import DashboardDatabase
 from hpcledger.store.parquet import Store
+from hpcledger.store.tables import ARCHIVE, BY_NAME
 from hpcledger.streaming import live
 from hpcledger.streaming.inbox import await_all, watch_dumps, watch_readings
 
@@ -36,10 +41,14 @@ LIVE_TABLES = {
 }
 WATCHABLE = (*FEEDS, *SOURCES, *LIVE_TABLES)
 
-# How the parameters of the ledger's reports are given. All others are plain text.
+DECLARATIONS = {"quarter": declare_quarter, "project": declare_project, "user": declare_user}
+
+# How the parameters of reports and declarations are given. All others are plain text.
 REPORT_OPTIONS = {
     "year": {"type": int},
     "count": {"type": int},
+    "days": {"type": int},
+    "total": {"type": float},
     "scale": {"type": float},
     "factor": {"type": float},
     "wide": {"action": "store_true"},
@@ -100,15 +109,36 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Ask a store for a report."""
-    ledger = Ledger(Store(spark, args.store), _directory(spark, args), Site(system=args.site_system))
-    report = partial(args.report, ledger)
-    _put_out(report(**{name: vars(args)[name] for name in inspect.signature(report).parameters}), args)
+    ledger = Ledger(Store(spark, args.store), _directory(spark, args), Site(system=args.site_system), args.stored_names)
+    _put_out(_call(partial(args.report, ledger), args), args)
+
+
+def _declare(spark: SparkSession, args: Arguments) -> None:
+    """Register a quarter's bounds, a project's description or a user's name before any load does."""
+    _call(partial(args.declaration, Store(spark, args.store)), args)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a store's facts, histories and dimensions to the dashboards' database."""
     options = dict(option.split("=", 1) for option in args.option)
-    DashboardDatabase(args.url, args.connections, args.key_text_type, options).publish_store(Store(spark, args.store))
+    database = DashboardDatabase(args.url, args.connections, args.key_text_type, options)
+    for name, changes in database.publish_store(Store(spark, args.store)).items():
+        print(f"{name}: {changes.count()} row(s) added, changed or removed")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a store's periods that hold superseded rows, and list the folders that are no longer needed."""
+    store = Store(spark, args.store)
+    for name, periods in store.compact([BY_NAME[name] for name in args.tables]).items():
+        print(f"{name}: {len(periods)} period(s) compacted")
+    for folder in store.stale_folders():
+        print(f"no longer needed: the files in {folder}")
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the latest archived dump of each name as a gzip file, from which a store can be rebuilt."""
+    files = Store(spark, args.store).versions(ARCHIVE).where(F.col("feed") == args.feed)
+    unpack_dump_files(latest(files, ["file_name"], "received_at", "digest"), args.folder, compress=True)
 
 
 def _copy(spark: SparkSession, args: Arguments) -> None:
@@ -121,6 +151,10 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _put_out(args.job(spark, args.data_dir), args)
 
 
+def _call(function: Callable, args: Arguments) -> DataFrame | None:
+    return function(**{name: vars(args)[name] for name in inspect.signature(function).parameters})
+
+
 def _directory(spark: SparkSession, args: Arguments) -> Directory | None:
     return read_directory(spark, args.directory) if args.directory else None
 
@@ -161,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[site])
     loading.add_argument("--as-of", type=datetime.fromisoformat, help="until when unstarted jobs have waited")
     loading.add_argument("--no-archive", dest="archive", action="store_false", help="keep no copy of the dumps")
+    labels = argparse.ArgumentParser(add_help=False)
+    labels.add_argument("--stored-names", action="store_true", help="label users as first registered")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the whole result; without it, a preview is printed")
     output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
@@ -172,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = _add(commands, "load", [loading], command=_load)
     load.add_argument("source", choices=(*FEEDS, *SOURCES))
-    load.add_argument("paths", nargs="+", help="files or folders")
+    load.add_argument("paths", nargs="+", help="files, folders or patterns of file names")
 
     refresh = _add(commands, "refresh", [loading], command=_refresh)
     for feed in FEEDS:
@@ -191,11 +227,20 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC option")
 
     _add(commands, "copy", [store], command=_copy).add_argument("location")
+    compact = _add(commands, "compact", [store], command=_compact)
+    compact.add_argument("--tables", nargs="+", choices=BY_NAME, default=list(BY_NAME), metavar="TABLE")
+    export = _add(commands, "export", [store], command=_export)
+    export.add_argument("feed", choices=FEEDS)
+    export.add_argument("folder")
+
+    declarations = _add(commands, "declare", [], command=_declare).add_subparsers(required=True, metavar="WHAT")
+    for name, declaration in DECLARATIONS.items():
+        _add_parameters(_add(declarations, name, [store], declaration=declaration), declaration)
 
     reports = _add(commands, "report", [], command=_report).add_subparsers(required=True, metavar="REPORT")
     for name, method in vars(Ledger).items():
         if not name.startswith("_"):
-            _add_parameters(_add(reports, name, [site, output], report=method), method)
+            _add_parameters(_add(reports, name, [site, labels, output], report=method), method)
 
     jobs = _add(commands, "run", [], command=_run).add_subparsers(required=True, metavar="JOB")
     for name, job in ready_made_jobs().items():
@@ -215,10 +260,11 @@ def _add(
 
 
 def _add_parameters(parser: argparse.ArgumentParser, method: Callable) -> None:
-    """A report's required parameters become positional arguments, and the others options."""
+    """A function's required parameters become positional arguments, and the others options."""
     _, *parameters = inspect.signature(method).parameters.values()
     for parameter in parameters:
-        options = REPORT_OPTIONS.get(parameter.name, {})
+        is_day = parameter.annotation == date | None
+        options = {"type": date.fromisoformat} if is_day else REPORT_OPTIONS.get(parameter.name, {})
         if parameter.default is inspect.Parameter.empty:
             parser.add_argument(parameter.name, **options)
         else:

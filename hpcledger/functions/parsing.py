@@ -4,6 +4,7 @@ Every parser gives null for text that isn't wholly in its form, and none raises,
 a load. Times are taken as written: zones and offsets are dropped, because accounting days are local days.
 """
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,6 +23,7 @@ _YEAR = r"(?!0000)\d{4}"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _CLOCK = rf"{_HOUR}:[0-5]\d:[0-5]\d"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 class Unit(NamedTuple):
@@ -96,17 +98,19 @@ def strict_json(text: Column, data_type: str) -> Column:
     """Read text that is exactly one complete JSON value of ``data_type``.
 
     ``from_json`` alone salvages what it can from a cut document and ignores whatever follows the first
-    value. Inside an envelope, both faults break the envelope.
+    value. Inside an envelope, both faults break the envelope. The text can't close the envelope itself, as it
+    doesn't know the seal, and any member that it adds shows in the envelope's size.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"items":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        f"{_SEAL} map<string, array<{data_type}>>, damage string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"},
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(intact, F.get(parsed["items"], 0))
+        items = parsed[_SEAL]["items"]
+        intact = parsed["damage"].isNull() & (F.map_keys(parsed[_SEAL]) == F.lit(["items", _SEAL]))
+        return F.when(intact & (F.size(items) == 1), F.get(items, 0))
 
     return F.transform(F.array(envelope), content)[0]
 

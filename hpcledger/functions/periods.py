@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row
@@ -36,9 +37,32 @@ def quarter_end() -> Column:
     return F.last_day(F.add_months(quarter_start(), 2))
 
 
-def days_into_quarter(day: Column | str) -> Column:
-    """Days from the first day of the row's quarter to ``day``."""
-    return F.datediff(day, quarter_start())
+@dataclass(frozen=True)
+class Bounds:
+    """The first and last day of one quarter. Without them, it stands for each row's calendar quarter."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def start(self) -> Column:
+        """The first day of the row's quarter."""
+        return quarter_start() if self.first_day is None else F.lit(self.first_day)
+
+    def end(self) -> Column:
+        """The last day of the row's quarter."""
+        return quarter_end() if self.last_day is None else F.lit(self.last_day)
+
+    def days_until(self, day: Column | str) -> Column:
+        """Days from the first day of the row's quarter to ``day``."""
+        return F.datediff(day, self.start())
+
+    def calendar_quarters(self) -> list[Row]:
+        """The calendar quarters that hold any of the days."""
+        first, last = (day.year * 4 + (day.month - 1) // 3 for day in (self.first_day, self.last_day))
+        return [Row(year=number // 4, quarter=f"q{number % 4 + 1}") for number in range(first, last + 1)]
+
+
+CALENDAR = Bounds()
 
 
 def wall_clock(moment: datetime | date | str) -> Column:

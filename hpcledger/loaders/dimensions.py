@@ -1,15 +1,17 @@
 """Register the members of the dimensions. A member is written once, and later loads never change it."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hpcledger.errors import require_choice
 from hpcledger.functions.periods import QUARTER, quarter_end, quarter_start
 from hpcledger.operators.identity import with_fullname
 from hpcledger.operators.keyed import earliest
-from hpcledger.runtime import run_together
+from hpcledger.runtime import checkpoint, run_together
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
@@ -49,16 +51,48 @@ def queues_of(readings: DataFrame) -> DataFrame:
 
 
 def register_names(store: Store, rows: DataFrame) -> None:
-    """Register the projects, systems, storage points and schemes that the rows have columns and values for."""
+    """Register the projects, systems, storage points and schemes that the rows have columns and values for.
+
+    A project gets the rows' ``description`` of it, if they give one. The rows are read only once.
+    """
     named = [
         table
         for table in (tables.PROJECTS, tables.SYSTEMS, tables.STORAGE_POINTS, tables.SCHEMES)
         if set(table.key) <= set(rows.columns)
     ]
-    rows = rows.withColumn("description", F.lit(""))
-    run_together(
-        store.spark, *[partial(store.register, table, rows.dropna(subset=list(table.key))) for table in named]
-    )
+    given = F.col("description") if "description" in rows.columns else F.lit(None)
+    columns = sorted({name for table in named for name in table.key})
+    names = checkpoint(rows.select(*columns, F.coalesce(given, F.lit("")).alias("description")).distinct())
+
+    def register(table: tables.Table) -> None:
+        members = names.dropna(subset=list(table.key)).groupBy(*table.key)
+        store.register(table, members.agg(F.max("description").alias("description")))
+
+    run_together(store.spark, *[partial(register, table) for table in named])
+
+
+def declare_quarter(store: Store, year: int, quarter: str, start: date | None = None, end: date | None = None) -> None:
+    """Register a quarter with the site's own first and last day.
+
+    Raises ``ValueError`` if it is new and lacks a bound or ends before it starts. A known quarter stays as it is.
+    """
+    require_choice("quarter", quarter, ("q1", "q2", "q3", "q4"))
+    if start is not None and end is not None and start <= end:
+        store.register(tables.QUARTERS, _one_row(store, year=year, quarter=quarter, start_date=start, end_date=end))
+    elif store.versions(tables.QUARTERS).where((F.col("year") == year) & (F.col("quarter") == quarter)).isEmpty():
+        raise ValueError(f"The new quarter {year}.{quarter} needs a first day, and a last day that isn't before it")
+
+
+def declare_project(store: Store, project: str, description: str = "") -> None:
+    """Register a project with its description. A known project stays as it is."""
+    store.register(tables.PROJECTS, _one_row(store, project=project, description=description))
+
+
+def declare_user(store: Store, username: str, fullname: str) -> None:
+    """Register a user with their full name, for readings and jobs alike. A known user stays as they are."""
+    user = _one_row(store, username=username, fullname=fullname, uid=None, gid=None)
+    for table in (tables.USERS, tables.JOB_USERS):
+        store.register(table, user)
 
 
 def register_quarters(store: Store, rows: DataFrame) -> None:
@@ -83,11 +117,16 @@ def register_queues(store: Store, readings: DataFrame) -> DataFrame:
 
 def register_job_names(store: Store, sightings: DataFrame, accounts: DataFrame) -> None:
     """Register the projects, queues, states, executables and users of job sightings."""
-    sightings = sightings.fillna({"exe": ""})
-    users = with_fullname(sightings.select("username").distinct(), accounts)
-    plain = (tables.JOB_PROJECTS, tables.JOB_QUEUES, tables.JOB_STATES, tables.JOB_EXECUTABLES)
-    run_together(
-        store.spark,
-        partial(store.register, tables.JOB_USERS, users),
-        *[partial(store.register, table, sightings) for table in plain],
-    )
+    names = sightings.select("project", "queue", "status", "exe", "username").fillna({"exe": ""})
+    members = checkpoint(names.unpivot([], names.columns, "kind", "name").distinct())
+
+    def register(table: tables.Table) -> None:
+        (key,) = table.key
+        rows = members.where(F.col("kind") == key).select(F.col("name").alias(key))
+        store.register(table, with_fullname(rows, accounts) if table is tables.JOB_USERS else rows)
+
+    run_together(store.spark, *[partial(register, table) for table in tables.JOB_DIMENSIONS])
+
+
+def _one_row(store: Store, **values: object) -> DataFrame:
+    return store.spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])

@@ -2,26 +2,28 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.errors import require_choice
+from hpcledger.functions.periods import with_quarter
 from hpcledger.loaders import dimensions, facts, feeds
 from hpcledger.loaders.grants import track_storage_grants, track_usage_grants
 from hpcledger.operators.identity import Directory
 from hpcledger.operators.scope import Scope
-from hpcledger.runtime import run_together, staged
+from hpcledger.runtime import checkpoint, run_together, staged
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.sources.account import scan_account_logs
-from hpcledger.sources.files import read_dump_files
+from hpcledger.sources.files import STAMP, DumpFiles, as_text
 from hpcledger.sources.jobs import scan_job_dumps
 from hpcledger.sources.quota import scan_quota_logs
-from hpcledger.sources.scanning import is_accepted
+from hpcledger.sources.scanning import FILE, computed_once, is_accepted
 from hpcledger.sources.scans import scan_file_reports
 from hpcledger.sources.tables import empty_directory
 from hpcledger.store import tables
@@ -29,28 +31,40 @@ from hpcledger.store.parquet import Store
 
 logger = logging.getLogger(__name__)
 
-FEEDS = ("account", "quota", "scan", "jobs")
+# The feeds, and the tables of facts that each fills.
+FACTS = {
+    "account": (tables.PROJECT_USAGE, tables.SCHEME_USAGE, tables.USER_USAGE),
+    "quota": (tables.PROJECT_STORAGE,),
+    "scan": (tables.USER_STORAGE,),
+    "jobs": (tables.JOBS,),
+}
+FEEDS = tuple(FACTS)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many lines or entries a load found usable and refused, and for job dumps how many jobs were new."""
+    """How many lines or entries a load found usable and refused, and for job dumps how many jobs were new.
+
+    ``hidden`` counts what the given folders hold besides dumps: subfolders, and names that start with '.' or '_'.
+    """
 
     feed: str
     found: int
     rejected: int
     new: int | None = None
+    hidden: int = 0
 
     def __str__(self) -> str:
         text = f"{self.feed}: {self.found} entries found, {self.rejected} refused"
-        if self.new is None:
-            return text
-        return f"{text}, {self.new} new, {self.found - self.new} updated or unchanged"
+        if self.new is not None:
+            text += f", {self.new} new, {self.found - self.new} updated or unchanged"
+        return f"{text}; passed over {self.hidden} hidden file(s) or subfolder(s)" if self.hidden else text
 
 
 class _Feed(NamedTuple):
     scan: Callable[[DataFrame], DataFrame]
     position: str
+    whole_file: str
     merge: Callable[[DataFrame], int | None]
 
 
@@ -63,7 +77,8 @@ class DumpLoader:
         site: the names under which rows are booked.
         as_of: until when unstarted jobs count as waiting; by default the time of each load.
         archive: whether to keep a compressed copy of each loaded file in the store. Archived files are done:
-            later loads pass over them. The originals are never touched.
+            later loads don't open them while their size and time stay the same, and pass over them while their
+            content does. The originals are never touched.
     """
 
     def __init__(
@@ -81,15 +96,23 @@ class DumpLoader:
         self.as_of = as_of
         self.archive = archive
         self._feeds = {
-            "account": _Feed(scan_account_logs, "line_no", self._merge_accounts),
-            "quota": _Feed(scan_quota_logs, "line_no", self._merge_quotas),
-            "scan": _Feed(partial(scan_file_reports, site=site), "position", self._merge_scans),
-            "jobs": _Feed(lambda files: scan_job_dumps(files).drop("attributes"), "job_key", self._merge_jobs),
+            "account": _Feed(scan_account_logs, "line_no", "0", self._merge_accounts),
+            "quota": _Feed(scan_quota_logs, "line_no", "0", self._merge_quotas),
+            "scan": _Feed(partial(scan_file_reports, site=site), "position", "0", self._merge_scans),
+            "jobs": _Feed(lambda files: scan_job_dumps(files).drop("attributes"), "job_key", "", self._merge_jobs),
         }
 
     def load_paths(self, feed: str, paths: Sequence[str]) -> LoadReport:
-        """Load the given files of a feed, and the files in the given folders."""
-        return self.load(feed, read_dump_files(self.spark, paths))
+        """Load a feed's files, plain or gzipped, given as folders, files or patterns of file names."""
+        require_choice("feed", feed, FEEDS)
+        files, stamps = DumpFiles(self.spark, paths), tables.LOADED_FILES
+        unseen = files.stamps().withColumn("feed", F.lit(feed))
+        if knows_files := self.store.has(stamps):
+            unseen = checkpoint(unseen.join(self.store.versions(stamps), ["feed", *STAMP], "left_anti"))
+        report = self.load(feed, files.read(only=unseen if knows_files else None))
+        if self.archive:
+            self.store.append(stamps, unseen.hint("rebalance"))
+        return replace(report, hidden=files.n_hidden)
 
     def load_all(self, paths_by_feed: Mapping[str, Sequence[str]]) -> list[LoadReport]:
         """Load several feeds side by side. Started again after a stop, it passes over the archived files."""
@@ -97,11 +120,13 @@ class DumpLoader:
         return run_together(self.spark, *loads)
 
     def load(self, feed: str, files: DataFrame) -> LoadReport:
-        """Load dump files given as rows of ``file_name``, ``received_at`` and ``content``."""
+        """Load dump files given as rows of ``file_name``, ``received_at`` and ``content``, as text or bytes.
+
+        A file that is no text, such as a damaged compressed one, is refused whole as 'not_text'.
+        """
         steps = self._feed(feed)
-        # Reading the files only once means that the archive holds exactly what was loaded.
-        with staged(self.spark, self._not_archived(feed, files)) as fresh:
-            with staged(self.spark, steps.scan(fresh)) as scanned:
+        with self._archiving(feed, self._not_archived(feed, files)) as fresh:
+            with staged(self.spark, self._scan(feed, fresh)) as scanned:
                 counts = scanned.agg(F.count_if(is_accepted()), F.count_if(~is_accepted()))
                 (found, rejected), new, _ = run_together(
                     self.spark,
@@ -109,34 +134,62 @@ class DumpLoader:
                     partial(steps.merge, scanned.where(is_accepted())),
                     partial(self.store.register, tables.REJECTS, self._refused(feed, scanned)),
                 )
-            if self.archive:
-                self.store.append(tables.ARCHIVE, fresh)
         report = LoadReport(feed, found, rejected, new)
         logger.info("%s", report)
         return report
 
     def rejects(self, feed: str, files: DataFrame) -> DataFrame:
         """What a load of these files would refuse, as rows of the quarantine table."""
-        return self._refused(feed, self._feed(feed).scan(files))
+        return self._refused(feed, self._scan(feed, files))
+
+    def contributions(self, feed: str, files: DataFrame) -> DataFrame:
+        """Account for loaded files: size, digest, entries accepted and refused, and stored facts that they won."""
+        content = F.col("content").cast("binary")
+        n_bytes = F.length(content).cast("bigint").alias("n_bytes")
+        parts = [
+            files.select("file_name", n_bytes, F.sha2(content, 256).alias("sha256")),
+            self._scan(feed, files).select("file_name", is_accepted().alias("accepted")),
+            *[self.store.read(table).select("origin.file_name", F.lit(True).alias("stored")) for table in FACTS[feed]],
+        ]
+        events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        accounts = events.groupBy("file_name").agg(
+            F.max("n_bytes").alias("n_bytes"),
+            F.max("sha256").alias("sha256"),
+            F.count_if("accepted").alias("n_accepted"),
+            F.count_if(~F.col("accepted")).alias("n_refused"),
+            F.count("stored").alias("n_stored"),
+        )
+        return accounts.where(F.col("sha256").isNotNull())
 
     def _feed(self, feed: str) -> _Feed:
         return self._feeds[require_choice("feed", feed, FEEDS)]
 
+    def _scan(self, feed: str, files: DataFrame) -> DataFrame:
+        content, text = F.col("content").cast("binary"), F.col("text")
+        files = computed_once(files, text=as_text(content))
+        scanned = self._feed(feed).scan(files.where(text.isNotNull()).select(*FILE, text.alias("content")))
+        refusal = [F.lit("not_text").alias("verdict"), F.base64(content).alias("raw")]
+        return scanned.unionByName(files.where(text.isNull()).select(*FILE, *refusal), allowMissingColumns=True)
+
     def _refused(self, feed: str, scanned: DataFrame) -> DataFrame:
+        steps = self._feed(feed)
         return scanned.where(~is_accepted()).select(
             F.lit(feed).alias("feed"),
             "file_name",
-            F.col(self._feed(feed).position).cast("string").alias("position"),
+            F.coalesce(F.col(steps.position).cast("string"), F.lit(steps.whole_file)).alias("position"),
             F.col("verdict").alias("reason"),
+            F.sha2("raw", 256).alias("digest"),
             "raw",
         )
 
     def _not_archived(self, feed: str, files: DataFrame) -> DataFrame:
         files = files.withColumns({"feed": F.lit(feed), "digest": F.sha2("content", 256)})
         archived = self.store.versions(tables.ARCHIVE).where(F.col("feed") == feed)
-        fresh = files.join(archived, ["file_name", "digest"], "left_anti")
-        # Dumps are mostly tiny, so they are packed into parts of a useful size.
-        return fresh.hint("rebalance", "file_name")
+        return files.join(archived, ["file_name", "digest"], "left_anti")
+
+    def _archiving(self, feed: str, files: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The load decodes the very copy that is then archived, so the archive holds exactly what was loaded."""
+        return self.store.appending(tables.ARCHIVE, f"feed={feed}", files) if self.archive else nullcontext(files)
 
     def _merge_accounts(self, accepted: DataFrame) -> None:
         store, reports = self.store, feeds.account_reports(accepted, self.site)
@@ -185,10 +238,11 @@ class DumpLoader:
         # This fixes the list of stored files now, so the count can run beside the merge.
         stored = store.versions(tables.JOBS, Scope(sightings, key))
         unseen = sightings.select(*key).distinct().join(stored, key, "left_anti")
-        new, _, _ = run_together(
+        new, *_ = run_together(
             self.spark,
             unseen.count,
-            partial(store.upsert, tables.JOBS, facts.job_rows(sightings, self.as_of or datetime.now())),
+            partial(store.upsert, tables.JOBS, facts.job_rows(sightings, self.as_of or datetime.now()), stored),
             partial(dimensions.register_job_names, store, sightings, self.directory.users),
+            partial(dimensions.register_quarters, store, with_quarter(sightings, "ctime")),
         )
         return new

@@ -1,13 +1,15 @@
 """Shape typed readings and job sightings as fact rows, and settle repeated keys without a store."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.functions.measures import cpu_utilisation
-from hpcledger.functions.periods import QUARTER, seconds_between, wall_clock, with_quarter
+from hpcledger.functions.periods import QUARTER, quarter_end, seconds_between, wall_clock, with_quarter
 from hpcledger.operators.keyed import latest
+from hpcledger.operators.scope import latest_selected
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.store.tables import JOBS, Table, origin
 
@@ -67,9 +69,28 @@ def job_sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_sightings(records: DataFrame) -> DataFrame:
-    """The record that shows each job's latest state, with the ``year`` that completes its key."""
-    return latest(records.withColumn("year", F.year("ctime")), list(JOBS.key), "mtime", "record_id")
+def latest_sightings(records: DataFrame, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The record that shows each job's latest state, if ``select`` leaves it, with the ``year`` of its key."""
+    keyed, key, order = records.withColumn("year", F.year("ctime")), list(JOBS.key), ("mtime", "record_id")
+    return latest(keyed, key, *order) if select is None else latest_selected(keyed, key, order, select)
+
+
+def received_by_close(readings: DataFrame) -> DataFrame:
+    """The readings that arrived before their own quarter was over."""
+    return in_their_quarters(readings).where(F.col("received_at").cast("date") <= quarter_end()).drop(*QUARTER)
+
+
+def sightings_at_close(records: DataFrame) -> DataFrame:
+    """Each quarter's jobs in the state that was known when it closed.
+
+    Records of one job may disagree about the quarter of its creation, so all four closes of its year are tried,
+    in a single pass.
+    """
+    state = F.struct("mtime", "record_id", *records.drop("mtime", "record_id").columns)
+    quarter_received = (F.year("received_at") - F.year("ctime")) * 4 + F.quarter("received_at")
+    known = F.array(*[F.max(F.when(quarter_received <= number, state)) for number in (1, 2, 3, 4)])
+    closes = records.groupBy(F.year("ctime"), "jobid").agg(known.alias("known"))
+    return closes.select(F.inline(F.filter("known", lambda job, index: F.quarter(job["ctime"]) == index + 1)))
 
 
 def job_rows(sightings: DataFrame, as_of: datetime) -> DataFrame:

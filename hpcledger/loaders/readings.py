@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.errors import require_choice
-from hpcledger.functions.periods import QUARTER
+from hpcledger.functions.periods import QUARTER, with_quarter
 from hpcledger.loaders import dimensions, facts
 from hpcledger.loaders.dimensions import QUEUE
 from hpcledger.loaders.grants import track_storage_grants, track_usage_grants
 from hpcledger.operators.identity import Directory
 from hpcledger.operators.keyed import attach
+from hpcledger.operators.scope import Scope
 from hpcledger.runtime import run_together
 from hpcledger.settings import DEFAULT_SITE, Site
-from hpcledger.sources.tables import empty_directory
+from hpcledger.sources.tables import SCHEMAS, empty_directory
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
@@ -38,13 +39,17 @@ def merge_scheme_usage(store: Store, readings: DataFrame) -> None:
 
 
 def merge_project_usage(store: Store, readings: DataFrame) -> None:
-    """Keep one reading per project, system, queue and day, and quarantine those on unregistered queues."""
-    known = attach(readings, store.versions(tables.SYSTEM_QUEUES), QUEUE, "left_semi")
-    run_together(
-        store.spark,
-        partial(store.upsert, tables.PROJECT_USAGE, facts.as_facts(known)),
-        partial(store.register, tables.ORPHANS, on_unknown_queues(store, readings)),
-    )
+    """Keep one reading per project, system, queue and day, and quarantine those on unregistered queues.
+
+    Quarantined readings whose queue has been registered since are merged too, and only then withdrawn.
+    """
+    source, queues = "queue_readings", store.versions(tables.SYSTEM_QUEUES)
+    waiting = store.read(tables.ORPHANS).where((F.col("source") == source) & (F.col("reason") == "unknown_queue"))
+    restored = waiting.select(F.from_json("raw", SCHEMAS[source]).alias("reading")).select("reading.*")
+    released = attach(restored, queues, QUEUE, "left_semi")
+    known = attach(readings, queues, QUEUE, "left_semi").unionByName(released, allowMissingColumns=True)
+    store.upsert(tables.PROJECT_USAGE, facts.as_facts(known))
+    quarantine(store, on_unknown_queues(readings, queues), released.withColumn("source", F.lit(source)))
 
 
 def merge_project_storage(store: Store, readings: DataFrame) -> None:
@@ -72,9 +77,16 @@ def merge_storage_grants(store: Store, readings: DataFrame, site: Site = DEFAULT
     track_storage_grants(store, facts.storage_grant_observations(facts.as_facts(readings), site))
 
 
-def on_unknown_queues(store: Store, readings: DataFrame) -> DataFrame:
-    """The queue readings whose queue isn't registered, as rows of the orphans table."""
-    orphans = attach(readings, store.versions(tables.SYSTEM_QUEUES), QUEUE, "left_anti")
+def quarantine(store: Store, orphans: DataFrame, released: DataFrame | None = None) -> None:
+    """Add rows to the orphans table, and withdraw those with the ``source`` and ``reading_id`` of ``released``."""
+    key = list(tables.ORPHANS.key)
+    touched = orphans if released is None else orphans.select(*key).union(released.select(*key))
+    store.refresh(tables.ORPHANS, orphans.dropDuplicates(key), Scope(touched, key))
+
+
+def on_unknown_queues(readings: DataFrame, queues: DataFrame) -> DataFrame:
+    """The queue readings whose queue isn't among the registered ``queues``, as rows of the orphans table."""
+    orphans = attach(readings, queues, QUEUE, "left_anti")
     return _as_orphans(orphans, readings.columns, "queue_readings", "unknown_queue", F.concat_ws("/", *QUEUE))
 
 
@@ -100,6 +112,7 @@ def load_readings(
             store.spark,
             partial(merge_jobs, store, readings, as_of),
             partial(dimensions.register_job_names, store, readings, accounts),
+            partial(dimensions.register_quarters, store, with_quarter(readings, "ctime")),
         )
         return
 

@@ -4,6 +4,8 @@ Both models see only what is known at submission. Names are hashed into a fixed
 doesn't grow with the site, and unseen or missing names simply add nothing to a prediction.
 """
 
+import sys
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -29,9 +31,6 @@ KNOWN_AT_SUBMISSION = (
 WAIT_FEATURES = ("queue", "queue_and_priority", "cpus", "cpus_squared", "hours", "office_hours")
 FAILURE_FEATURES = ("queue", "project", "username", "jobname", "exe", "cpu_class", "hour_class", "memory_class")
 
-# Predicted waits are capped at about ten years, which keeps them finite whatever a job asks for.
-LONGEST_WAIT = 3e8
-
 
 def with_failure(jobs: DataFrame) -> DataFrame:
     """The finished jobs whose exit status is known, with whether they ``failed``."""
@@ -46,7 +45,7 @@ def train_wait_model(jobs: DataFrame, path: str) -> None:
 
 def predict_waits(jobs: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_wait`` in seconds, by the model at ``path``; 0 if it had nothing to learn from."""
-    seconds = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_WAIT))
+    seconds = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(sys.float_info.max))
     return _predict(jobs, path, "predicted_wait", seconds, untrained=0.0)
 
 

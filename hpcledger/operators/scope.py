@@ -1,13 +1,13 @@
 """A set of keys that is worked out once and then used to pick rows from large tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hpcledger.functions.periods import QUARTER, in_periods
-from hpcledger.operators.keyed import attach
+from hpcledger.operators.keyed import attach, latest
 from hpcledger.runtime import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -20,11 +20,13 @@ class Scope:
     """The distinct combinations of some ``columns`` in ``rows``, such as the groups that a batch touches.
 
     Nothing runs until the scope is first used. The keys are then measured, and broadcast only if they are
-    small; otherwise they are joined by a shuffle.
+    small; otherwise they are joined by a shuffle. Rows that are ``ready``, which means cheap to read again and
+    hardly repeating a key, serve as the keys just as they are.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, columns: Sequence[str], ready: bool = False) -> None:
         self.columns = list(columns)
+        self._ready = ready
         self._rows = rows.selectExpr(*columns)
         self._period = [name for name in QUARTER if name in columns]
         self._ranged = {name: kind for name, kind in self._rows.dtypes if name not in QUARTER}
@@ -41,12 +43,25 @@ class Scope:
         """The rows that have none of the keys."""
         return attach(rows, self._join_side(), self.columns, "left_anti")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows that have one of the keys, and as few others as is possible without a shuffle."""
+        return self.select_from(rows) if self._is_small() else rows.where(self._bounds)
+
+    def coarsened(self, columns: Sequence[str]) -> "Scope":
+        """The scope of only some of the columns, without working anything out again. It leaves out the period."""
+        coarse = Scope(self._keys, [name for name in columns if name not in QUARTER], ready=True)
+        coarse._summary = self._summary
+        return coarse
+
+    def _is_small(self) -> bool:
+        return self._summary.n_bytes <= MAX_BROADCAST_BYTES
+
     def _join_side(self) -> DataFrame:
-        return F.broadcast(self._keys) if self._summary.n_bytes <= MAX_BROADCAST_BYTES else self._keys
+        return F.broadcast(self._keys) if self._is_small() else self._keys
 
     @cached_property
     def _keys(self) -> DataFrame:
-        return checkpoint(self._rows.distinct())
+        return self._rows if self._ready else checkpoint(self._rows.distinct())
 
     @cached_property
     def _summary(self) -> Row:
@@ -65,3 +80,13 @@ class Scope:
             low, high = (F.lit(text).cast(kind) for text in self._summary[name])
             test &= F.col(name).between(low, high) | F.col(name).isNull()
         return test
+
+
+def latest_selected(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], select: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``select`` leaves of the latest row per key, without merging the keys that it can't leave.
+
+    The selection can't simply go first, since only a key's latest row decides. But it can name the candidates.
+    """
+    return select(latest(Scope(select(rows), keys).narrow(rows), keys, *order))

@@ -1,6 +1,6 @@
 """Daily series within a quarter: numbering, zero fill, and filling the days between readings.
 
-A quarter has at most 92 days. That bounds every window, array and map in this module, however many members a
+A quarter has about 92 days. That bounds every window, array and map in this module, however many members a
 group has.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hpcledger.functions.measures import or_zero
-from hpcledger.functions.periods import QUARTER, quarter_end, quarter_start
+from hpcledger.functions.periods import CALENDAR, QUARTER, Bounds
 from hpcledger.operators.keyed import attach
 
 
@@ -51,7 +51,7 @@ def zero_filled(series: DataFrame, date: str) -> DataFrame:
     return _with_measures(series.withColumn(date, F.explode("dates")), date)
 
 
-def backfilled(series: DataFrame, source_date: str, whole_quarter: bool = False) -> DataFrame:
+def backfilled(series: DataFrame, source_date: str, whole_quarter: bool = False, bounds: Bounds = CALENDAR) -> DataFrame:
     """Unpack each series to one row per ``day``, from the start of the quarter to the last of its ``dates``.
 
     A day shows the first of the dates on or after it, which is returned as ``source_date``. Zero fill comes
@@ -59,10 +59,10 @@ def backfilled(series: DataFrame, source_date: str, whole_quarter: bool = False)
     after the last date follow, with nulls.
     """
     dates = F.col("dates")
-    last_days = F.array_union(dates, F.array(quarter_end())) if whole_quarter else dates
+    last_days = F.array_union(dates, F.array(bounds.end())) if whole_quarter else dates
 
     def span(last_day: Column, index: Column) -> Column:
-        first_day = F.coalesce(F.date_add(F.get(dates, index - 1), 1), quarter_start())
+        first_day = F.coalesce(F.date_add(F.get(dates, index - 1), 1), bounds.start())
         return F.struct(F.get(dates, index).alias(source_date), F.sequence(first_day, last_day).alias("days"))
 
     spans = _with_measures(series.select("*", F.inline(F.transform(last_days, span))), source_date)

@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUBJECTS = ("ingest", "streams", "feeds", "merges", "grants", "usage", "storage", "jobs", "projects")
+SUBJECTS = ("ingest", "streams", "upkeep", "feeds", "merges", "grants", "usage", "storage", "jobs", "projects")
 
 
 def ready_made_jobs(*subjects: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -64,7 +64,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = inputs.new_loader()
     refused = [loader.rejects(feed, inputs.dumps(feed)) for feed in FEEDS]
     loader.store.register(tables.REJECTS, reduce(DataFrame.unionByName, refused))
-    return loader.store.read(tables.REJECTS)
+    return loader.store.read(tables.REJECTS).drop("digest")
 
 
 def resolve_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hpcledger.functions.periods import QUARTER
 from hpcledger.ledger import Ledger
 from hpcledger.loaders import readings
 from hpcledger.loaders.dimensions import users_of
-from hpcledger.loaders.dumps import FEEDS, DumpLoader
+from hpcledger.loaders.dumps import FEEDS
 from hpcledger.operators.keyed import attach
 from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, Inputs, new_store, stacked
 from hpcledger.runtime import run_together, scratch_folder
@@ -82,20 +82,10 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     usernames = inputs.table("usage_readings").select("username")
     database.publish(tables.USERS, users_of(usernames, inputs.table("host_users")))
     database.publish(tables.USER_USAGE, inputs.user_usage())
-    published = attach(
-        database.read(spark, tables.USER_USAGE, split_by="usage_date"),
-        database.read(spark, tables.USERS, split_by="uid"),
-        ["username"],
-    )
+    published = attach(database.read(spark, tables.USER_USAGE), database.read(spark, tables.USERS), ["username"])
     return published.select("project", "username", "usage_date", *tables.USERS.values, *tables.USER_USAGE.values)
 
 
-def deliver(loader: DumpLoader, feed: str, files: DataFrame, inbox: str) -> None:
-    """Restore dump files to an inbox. Any that can't be restored go straight to the loader."""
-    if (unplaceable := unpack_dump_files(files, inbox)) is not None:
-        loader.load(feed, unplaceable)
-
-
 def stored_account_facts(store: Store) -> DataFrame:
     """All that account logs put in a store, as one ``value`` per fact, project, ``member`` and day."""
 
@@ -138,6 +128,6 @@ def _ingest(inputs: Inputs, *feeds: str) -> Store:
     loader = inputs.new_loader()
     with scratch_folder(inputs.spark, "inbox") as inboxes:
         for feed in feeds:
-            deliver(loader, feed, inputs.table(DUMP_TABLES[feed]), f"{inboxes}/{feed}")
+            unpack_dump_files(inputs.table(DUMP_TABLES[feed]), f"{inboxes}/{feed}")
         loader.load_all({feed: [f"{inboxes}/{feed}"] for feed in feeds})
     return loader.store

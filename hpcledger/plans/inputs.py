@@ -1,8 +1,10 @@
 """The tables of a data folder, raw and merged, and the dates that the ready-made jobs share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.operators.changes import USAGE_GRANT, storage_grant_changes
 from hpcledger.operators.keyed import latest
 from hpcledger.operators.scope import Scope
+from hpcledger.reports.jobs import selection
 from hpcledger.runtime import new_folder
 from hpcledger.sources.tables import read_directory, read_dump_table, read_table
 from hpcledger.store import tables
@@ -82,6 +85,10 @@ class Inputs:
         """The record of each job's latest state."""
         return facts.latest_sightings(self.table("job_records"))
 
+    def selected_sightings(self, **chosen: Sequence[str]) -> DataFrame:
+        """The record of each job's latest state, for some ``projects`` or ``usernames`` only."""
+        return facts.latest_sightings(self.table("job_records"), selection(self.table("host_groups"), **chosen))
+
     def jobs(self) -> DataFrame:
         """The jobs table."""
         return facts.job_rows(self.latest_sightings(), AS_OF)
@@ -96,10 +103,15 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
-def two_loads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def two_loads(rows: DataFrame) -> list[DataFrame]:
     """The rows received before ``SECOND_LOAD``, and the rest."""
-    is_early = F.col("received_at") < wall_clock(SECOND_LOAD)
-    return rows.where(is_early), rows.where(~is_early)
+    return in_loads(rows, [SECOND_LOAD])
+
+
+def in_loads(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The rows received before the first of ``cuts``, those from there until the next, and so on to the rest."""
+    before = [F.lit(False), *(F.col("received_at") < wall_clock(cut) for cut in cuts), F.lit(True)]
+    return [rows.where(~earlier & in_time) for earlier, in_time in pairwise(before)]
 
 
 def stacked(label: str, parts: dict[str, DataFrame]) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.functions.periods import wall_clock
+from hpcledger.loaders.facts import job_rows
 from hpcledger.models import outcomes, shapes
-from hpcledger.plans.inputs import Inputs
+from hpcledger.plans.inputs import AS_OF, Inputs
 from hpcledger.reports import jobs, queues
 from hpcledger.runtime import checkpoint, new_folder
 from hpcledger.settings import DEFAULT_SITE
@@ -42,15 +43,14 @@ def jobs_by_ctime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jobs_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished jobs of the ``SERVICE_ACCOUNTS``."""
-    return jobs.of_users(_finished(spark, data_dir), SERVICE_ACCOUNTS).select(
+    return jobs.in_state(Inputs(spark, data_dir).selected_sightings(usernames=SERVICE_ACCOUNTS)).select(
         "year", "jobid", "username", "project", "queue", "jobname", "ctime", "ncpus", "walltime", "exitstatus"
     )
 
 
 def jobs_by_project_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished jobs of the ``LISTED_PROJECTS``."""
-    groups = Inputs(spark, data_dir).table("host_groups")
-    selected = jobs.of_projects(_finished(spark, data_dir), groups, LISTED_PROJECTS)
+    selected = jobs.in_state(Inputs(spark, data_dir).selected_sightings(projects=LISTED_PROJECTS))
     return selected.select("year", "jobid", "project", "queue", "username", "ctime", "ncpus")
 
 
@@ -66,8 +66,7 @@ def jobs_pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean wait of the ``CHARTED_PROJECTS``' finished jobs: a row per queue, a column per size class."""
-    inputs = Inputs(spark, data_dir)
-    table = jobs.statistics(inputs.jobs(), inputs.table("host_groups"), projects=CHARTED_PROJECTS)
+    table = jobs.statistics(job_rows(Inputs(spark, data_dir).selected_sightings(projects=CHARTED_PROJECTS), AS_OF))
     return table.toDF(*[name.lower() for name in table.columns])
 
 

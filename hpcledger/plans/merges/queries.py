@@ -95,10 +95,10 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(dimensions.register_quarters, store, inputs.dated("usage_readings")),
         partial(dimensions.register_queues, store, inputs.table("queue_readings")),
     )
-    orphans = readings.on_unknown_queues(store, inputs.table("queue_readings"))
+    orphans = readings.on_unknown_queues(inputs.table("queue_readings"), store.versions(tables.SYSTEM_QUEUES))
     for name in ("scheme_readings", "quota_readings"):
         orphans = orphans.unionByName(readings.in_unknown_quarters(store, name, inputs.table(name)))
-    store.register(tables.ORPHANS, orphans)
+    readings.quarantine(store, orphans)
     return store.read(tables.ORPHANS).drop("raw")
 
 

@@ -1,23 +1,78 @@
 """Projects as a whole: their quarterly statements, and which of them belong together."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hpcledger.functions.periods import QUARTER
+from hpcledger.ledger import Ledger
+from hpcledger.loaders import dimensions, facts
+from hpcledger.loaders.readings import READING_TABLES, load_all_readings
 from hpcledger.operators.keyed import latest
-from hpcledger.plans.inputs import Inputs
+from hpcledger.plans.inputs import AS_OF, Inputs, new_store
 from hpcledger.reports import projects
 from hpcledger.reports.quota import SPACE
+from hpcledger.sources.tables import read_directory
+
+logger = logging.getLogger(__name__)
+
+# What the operator declares before loading. The bounds of the last quarter haven't been settled.
+DECLARED_QUARTERS = (
+    (2023, "q4", date(2023, 10, 1), date(2023, 12, 19)),
+    (2024, "q1", date(2023, 12, 20), date(2024, 3, 31)),
+    (2024, "q2", None, None),
+)
+DECLARED_PROJECTS = {"hub01": "Shared hub"}
+DECLARED_USERS = {"svc_flow": "Flow Robot"}
+
+
+class _InputsAtClose(Inputs):
+    """The inputs with only what was known of each quarter when it closed."""
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        return facts.received_by_close(rows) if name in READING_TABLES else rows
+
+    def latest_sightings(self) -> DataFrame:
+        columns = ("record_id", "jobid", "project", "ctime", "mtime", "ncpus", "walltime", "received_at")
+        return facts.sightings_at_close(self.table("job_records").select(*columns))
 
 
 def project_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's grant, use, storage and jobs per quarter."""
-    inputs = Inputs(spark, data_dir)
-    closing_storage = latest(inputs.dated("quota_readings"), [*SPACE, *QUARTER], "ts", "reading_id")
-    return projects.quarter_summary(
-        inputs.closing_usage_grants(), inputs.user_usage(), closing_storage, inputs.latest_sightings()
-    )
+    return _summary(Inputs(spark, data_dir))
+
+
+def quarter_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of projects' quarterly statements that rows arriving after the quarter's close have changed."""
+    return projects.restatement(_summary(_InputsAtClose(spark, data_dir)), _summary(Inputs(spark, data_dir)))
+
+
+def member_quarter_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the site's own quarters, descriptions and names, load jobs and scans, and state each member's share."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    for quarter in DECLARED_QUARTERS:
+        try:
+            dimensions.declare_quarter(store, *quarter)
+        except ValueError as refusal:
+            logger.warning("%s; loads will give it the calendar's", refusal)
+    for project, description in DECLARED_PROJECTS.items():
+        dimensions.declare_project(store, project, description)
+    for username, fullname in DECLARED_USERS.items():
+        dimensions.declare_user(store, username, fullname)
+    sources = {source: inputs.table(source) for source in ("job_records", "storage_readings")}
+    load_all_readings(store, sources, read_directory(spark, data_dir), as_of=AS_OF)
+    return Ledger(store).member_statement()
 
 
 def project_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of projects that are linked through shared users, as candidates for group aliases."""
     return projects.clusters(Inputs(spark, data_dir).table("usage_readings"))
+
+
+def _summary(inputs: Inputs) -> DataFrame:
+    closing_storage = latest(inputs.dated("quota_readings"), [*SPACE, *QUARTER], "ts", "reading_id")
+    return projects.quarter_summary(
+        inputs.closing_usage_grants(), inputs.user_usage(), closing_storage, inputs.latest_sightings()
+    )

@@ -5,6 +5,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTED = re.compile(r"<<(\w+)>>")
 
 
 def has_statement(name: str) -> bool:
@@ -13,7 +14,10 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The query in NAME.sql, preceded by the files that it names in ``-- uses:`` lines, as common tables."""
+    """The query in NAME.sql, preceded by the files that it names in ``-- uses:`` lines, as common tables.
+
+    ``<<OTHER>>`` stands for that file's whole statement, which then reads the tables as they are defined there.
+    """
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
@@ -21,7 +25,7 @@ def statement(name: str) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 include(used)
-        parts.setdefault(part, text)
+        parts.setdefault(part, _NESTED.sub(lambda nested: f"({statement(nested[1])})", text))
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

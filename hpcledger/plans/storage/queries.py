@@ -42,6 +42,12 @@ def ownerless_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.ownerless(inputs.user_storage(), inputs.table("host_users"))
 
 
+def dormant_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders that scans have shown unchanged for 90 days or more, with their owner's last job."""
+    inputs = Inputs(spark, data_dir)
+    return storage.dormant(inputs.user_storage(), inputs.table("job_records"))
+
+
 def scan_quota_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file scan's totals beside what the quota monitor last reported."""
     inputs = Inputs(spark, data_dir)

@@ -14,6 +14,7 @@ from hpcledger.operators.changes import STORAGE_GRANT, USAGE_GRANT
 from hpcledger.plans.ingest import queries as ingest
 from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, Inputs, new_store, two_loads
 from hpcledger.runtime import scratch_folder
+from hpcledger.sources.files import unpack_dump_files
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 from hpcledger.streaming import live
@@ -74,7 +75,7 @@ def _replay_dumps(inputs: Inputs, feed: str) -> Store:
     loader = inputs.new_loader()
     with scratch_folder(inputs.spark, "inbox") as inbox:
         for delivery in two_loads(inputs.table(DUMP_TABLES[feed])):
-            ingest.deliver(loader, feed, delivery, inbox)
+            unpack_dump_files(delivery, inbox)
             watch_dumps(loader, feed, inbox).awaitTermination()
     return loader.store
 

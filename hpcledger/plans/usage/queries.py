@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hpcledger.functions.periods import QUARTER
 from hpcledger.loaders.dimensions import quarters_of
-from hpcledger.operators.quarters import in_quarter
+from hpcledger.operators.quarters import in_quarter, quarter_bounds
 from hpcledger.plans.inputs import Inputs
-from hpcledger.reports import usage
+from hpcledger.reports import spending, usage
 
 REPORTED_QUARTER = (2024, "q1")
 WATCHED_LABELS = ("Vel", "osk", "7[)]$")
+WATCHED_TOTAL_KSU = 500
 
 
 def usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def quarter_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user usage between the registered bounds of ``REPORTED_QUARTER``."""
     inputs = Inputs(spark, data_dir)
     quarters = quarters_of(inputs.dated("usage_readings"))
-    rows = in_quarter(inputs.user_usage(), "usage_date", quarters, *REPORTED_QUARTER)
+    rows = in_quarter(inputs.user_usage(), "usage_date", *REPORTED_QUARTER, quarter_bounds(quarters, *REPORTED_QUARTER))
     return rows.drop(*QUARTER, "reading_id")
 
 
@@ -75,6 +76,15 @@ def select_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.of_matching_users(inputs.user_usage(), inputs.table("host_users"), WATCHED_LABELS).drop(*QUARTER)
 
 
+def selected_users_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``WATCHED_LABELS``' KSU on every day of the quarter, in legend order, beside a line to their total.
+
+    :meth:`hpcledger.ledger.Ledger.users_chart` gives this for one quarter, any patterns and any total.
+    """
+    inputs = Inputs(spark, data_dir)
+    return spending.users_chart(inputs.user_usage(), inputs.table("host_users"), WATCHED_LABELS, WATCHED_TOTAL_KSU)
+
+
 def rank_users_by_su(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users of each quarter, ranked by their highest reading."""
     return usage.rank_users(Inputs(spark, data_dir).user_usage())

@@ -1,6 +1,6 @@
 """Selections and statistics over the jobs table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -51,14 +51,17 @@ def created_between(jobs: DataFrame, start: datetime | None, end: datetime | Non
     return jobs.where(in_years & F.col("ctime").between(wall_clock(start), wall_clock(end)))
 
 
-def of_users(jobs: DataFrame, usernames: Sequence[str] | None) -> DataFrame:
-    """The jobs of exactly these users; all jobs for None."""
-    return jobs if usernames is None else jobs.where(F.col("username").isin(list(usernames)))
+def selection(
+    groups: DataFrame, projects: Sequence[str] | None = None, usernames: Sequence[str] | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the jobs of the given project codes and group aliases, and of exactly these users. None is all."""
+    codes = None if projects is None else Scope(expand_projects(groups, projects), ["project"])
 
+    def select(jobs: DataFrame) -> DataFrame:
+        owned = jobs if usernames is None else jobs.where(F.col("username").isin(list(usernames)))
+        return owned if codes is None else codes.select_from(owned)
 
-def of_projects(jobs: DataFrame, groups: DataFrame, terms: Sequence[str] | None) -> DataFrame:
-    """The jobs of the given project codes and group aliases, each job once; all jobs for None."""
-    return jobs if terms is None else Scope(expand_projects(groups, terms), ["project"]).select_from(jobs)
+    return select
 
 
 def with_size_bin(jobs: DataFrame, bins: SizeBins | None = STANDARD_BINS) -> DataFrame:
@@ -100,17 +103,13 @@ def mean_by(jobs: DataFrame, measure: str, group_by: str, split_by: str) -> Data
 
 def statistics(
     jobs: DataFrame,
-    groups: DataFrame,
-    projects: Sequence[str] | None = None,
-    usernames: Sequence[str] | None = None,
     measure: str = "waittime",
     group_by: str = "queue",
     split_by: str = "ncpusbin",
     bins: SizeBins = STANDARD_BINS,
 ) -> DataFrame:
-    """The bar-chart table of a selection of finished jobs: a row per ``group_by``, a mean per ``split_by``."""
-    selected = of_users(of_projects(in_state(jobs), groups, projects), usernames)
-    means = mean_by(with_size_bin(selected, bins), measure, group_by, split_by)
+    """The bar-chart table of the finished jobs: a row per ``group_by``, a mean per ``split_by``."""
+    means = mean_by(with_size_bin(in_state(jobs), bins), measure, group_by, split_by)
     columns = list(bins.labels) if split_by == "ncpusbin" else None
     return means.groupBy(group_by).pivot(split_by, columns).agg(F.first(f"mean_{measure}"))
 

@@ -53,7 +53,7 @@ def commands(entries: DataFrame) -> DataFrame:
 
 def identity_coverage(scan_files: DataFrame, directory: Directory) -> DataFrame:
     """Every uid and gid in the scan reports, with its name and whether the directory knows it."""
-    entries = scan_files.select(F.explode(report_entries(F.col("content"))).alias("entry"))
+    entries = scan_files.select(F.inline(report_entries(F.col("content"))))
     ids = entries.select("entry.uid", "entry.gid").unpivot([], ["uid", "gid"], "kind", "id").dropna()
     counts = ids.groupBy("kind", "id").agg(F.count("*").alias("n_entries"))
     owners = directory.owner_names().unpivot("name", "uid", "kind", "id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hpcledger.errors import require_choice
 from hpcledger.functions.measures import or_zero, to_ksu, total
-from hpcledger.functions.periods import QUARTER, quarter_start
+from hpcledger.functions.periods import CALENDAR, QUARTER, Bounds, quarter_start
 from hpcledger.operators import series
 from hpcledger.operators.identity import FULL_LABEL, group_members, with_label
 from hpcledger.operators.keyed import attach
@@ -123,12 +123,12 @@ def site_matrix(
     return cells.select(*QUARTER, "usage_date", "username", "name", measure)
 
 
-def quarter_grid(usage: DataFrame) -> DataFrame:
+def quarter_grid(usage: DataFrame, bounds: Bounds = CALENDAR) -> DataFrame:
     """Each user's KSU on every day of the quarter, taken from the site's next reporting day."""
     daily = usage.groupBy("username", *QUARTER, "usage_date").agg(to_ksu(total("usage_su")).alias("ksu"))
     lines = series.pack_series(daily, ["username"], "usage_date", ["ksu"])
     dated = series.on_group_dates(lines, usage, [], "usage_date")
-    days = series.backfilled(dated, "source_date", whole_quarter=True)
+    days = series.backfilled(dated, "source_date", whole_quarter=True, bounds=bounds)
     return days.select("username", *QUARTER, "day", "source_date", "ksu")
 
 

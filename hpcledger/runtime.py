@@ -1,5 +1,7 @@
 """Sessions, the cluster's shared scratch folder, and running independent Spark jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -7,9 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,21 +54,22 @@ def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The scratch folder that all executors see. Only a local session may go without naming one."""
+    """The scratch folder that all executors see. A local session that names none gets one until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="hpcledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A name in the shared scratch folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A name that nothing has used yet, by default in the shared scratch folder."""
+    return f"{within or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, url: str) -> bool:
@@ -83,12 +85,51 @@ def make_folder(spark: SparkSession, url: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def make_empty_file(spark: SparkSession, url: str) -> None:
+    """Make a file without content at ``url``, where there must be none yet."""
+    filesystem, path = _locate(spark, url)
+    filesystem.create(path, False).close()
+
+
+def count_entries(spark: SparkSession, url: str) -> int:
+    """How many files and folders a folder holds; 1 for a file, and 0 if there is neither."""
+    filesystem, path = _locate(spark, url)
+    return len(filesystem.listStatus(path)) if filesystem.exists(path) else 0
+
+
+def paths_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The few paths under ``folder`` that match a pattern such as 'year=*/quarter=*', relative to it."""
+    filesystem, path = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in filesystem.globStatus(path) or ()]
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark has just written in ``source`` to a folder on the same file system."""
+    filesystem, destination = _locate(spark, target)
+    filesystem.mkdirs(destination)
+    for name in paths_below(spark, source, "part-*"):
+        if not filesystem.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Can't move {source}/{name} to {target}")
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files to a new one."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``url`` of every file that Spark has listed for a scan."""
+    """The ``url`` of every file that Spark has listed for a scan. The list stays in the JVM that holds it."""
     spark = scan.sparkSession
-    # DataFrame.inputFiles would call into the JVM twice for every file.
-    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split(" ")
-    return spark.createDataFrame(pa.table({"url": urls})).where("url != ''")
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    return DataFrame(spark._jsparkSession.createDataset(urls, _as_strings(spark)).toDF(), spark).toDF("url")
+
+
+def is_among(file_url: Column, urls: DataFrame) -> Column:
+    """A test by which Spark narrows a scan's list of files to ``urls``, a part of that list, before opening any."""
+    chosen = getattr(urls._jdf, "as")(_as_strings(urls.sparkSession)).collectAsList()
+    return Column(file_url._jc.isInCollection(chosen))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -98,9 +139,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder in the shared scratch folder, and remove it at the end of the ``with`` block."""
-    folder = new_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> Iterator[str]:
+    """Make a new folder, by default in the shared scratch folder, and remove it at the end of the ``with`` block."""
+    folder = new_folder(spark, purpose, within)
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     try:
@@ -130,6 +171,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def _as_strings(spark: SparkSession) -> Any:
+    return spark._jvm.org.apache.spark.sql.Encoders.STRING()
+
+
 def _locate(spark: SparkSession, url: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(url)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

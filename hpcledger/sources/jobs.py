@@ -48,7 +48,7 @@ _PARSERS = {"times": (TIMES, job_time), "durations": (DURATIONS, duration_second
 
 def job_entries(files: DataFrame) -> DataFrame:
     """One row per ``job_key`` of each readable dump, with its ``attributes`` as written."""
-    return _entries_or_refusal(files).where(F.col("refused_content").isNull()).drop("refused_content")
+    return _entries_or_refusal(files).where(F.col("refused_content").isNull()).drop("refused_content", "text")
 
 
 def scan_job_dumps(files: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def scan_job_dumps(files: DataFrame) -> DataFrame:
 
     judged = with_verdict(
         computed_once(_entries_or_refusal(files), **parsed),
-        raw=F.coalesce("refused_content", F.to_json("attributes"), F.lit("null")),
+        raw=F.coalesce("refused_content", "text", F.lit("null")),
         bad_json=F.col("refused_content").isNotNull(),
         incomplete=_n_present(_texts(REQUIRED)) < len(REQUIRED),
         bad_value=any_lost,
@@ -100,27 +100,22 @@ def _n_present(values: Column) -> Column:
 
 
 def _entries_or_refusal(files: DataFrame) -> DataFrame:
-    """Each dump's entries, or one row that holds the ``refused_content`` of an unreadable dump.
+    """Each dump's entries, as ``text`` and ``attributes``, or one row with an unreadable dump's ``refused_content``.
 
-    A dump that can't be decoded in one go is tried entry by entry, so that a wrongly typed entry becomes
-    null without taking the others with it.
+    Entries are decoded one by one, so that a wrongly typed one becomes null without taking the others with it.
     """
-    content, whole, loose = F.col("content"), F.col("whole"), F.col("loose")
+    content, wrapped, bare = F.col("content"), F.col("wrapped"), F.col("bare")
     dumps = computed_once(files, is_wrapped=F.array_contains(F.json_object_keys(content), WRAPPER))
-    rewrapped = F.concat(F.lit(f'{{"{WRAPPER}":'), content, F.lit("}"))
-    document = F.when(F.col("is_wrapped"), content).when(~F.col("is_wrapped"), rewrapped)
-    dumps = computed_once(dumps, whole=strict_json(document, f"struct<{WRAPPER}: map<string, {ATTRIBUTES}>>"))
-    as_texts = strict_json(document, f"struct<{WRAPPER}: map<string, string>>")
-    dumps = computed_once(dumps, loose=F.when(whole.isNull(), as_texts))
-
-    is_refused = whole.isNull() & loose.isNull()
-    entries = F.coalesce(
-        whole[WRAPPER],
-        F.transform_values(loose[WRAPPER], lambda _, text: strict_json(text, ATTRIBUTES)),
-        F.when(is_refused, F.create_map(F.lit(""), F.lit(None))),
+    dumps = computed_once(
+        dumps,
+        wrapped=F.when(F.col("is_wrapped"), strict_json(content, f"struct<{WRAPPER}: map<string, string>>")),
+        bare=F.when(~F.col("is_wrapped"), strict_json(content, "map<string, string>")),
     )
-    return (
+    is_refused = wrapped.isNull() & bare.isNull()
+    texts = F.coalesce(wrapped[WRAPPER], bare, F.when(is_refused, F.create_map(F.lit(""), F.lit(None))))
+    entries = (
         dumps.withColumn("refused_content", F.when(is_refused, content))
-        .select(*FILE, "refused_content", F.explode(entries).alias("job_key", "attributes"))
+        .select(*FILE, "refused_content", F.explode(texts).alias("job_key", "text"))
         .where(F.col("job_key") != PLACEHOLDER_KEY)
     )
+    return computed_once(entries, attributes=strict_json(F.col("text"), ATTRIBUTES))

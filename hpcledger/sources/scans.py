@@ -26,13 +26,12 @@ MEMBERS = {
 
 
 def report_entries(content: Column) -> Column:
-    """The entries of a report, or null if it isn't a whole JSON array.
+    """The ``text`` and the decoded ``entry`` of each element of a report, or null if it isn't a whole JSON array.
 
-    A report that can't be decoded in one go is tried entry by entry, so that a wrongly typed entry becomes
-    null without taking the others with it.
+    Entries are decoded one by one, so that a wrongly typed one becomes null without taking the others with it.
     """
-    one_by_one = F.transform(strict_json(content, "array<string>"), lambda text: strict_json(text, ENTRY))
-    return F.coalesce(strict_json(content, f"array<{ENTRY}>"), one_by_one)
+    texts = strict_json(content, "array<string>")
+    return F.transform(texts, lambda text: F.struct(text.alias("text"), strict_json(text, ENTRY).alias("entry")))
 
 
 def scan_file_reports(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -54,12 +53,12 @@ def scan_file_reports(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         "storagepoint",
         F.when(F.col("entries").isNull(), F.col("content")).alias("refused_content"),
         "entries",
-    ).select("*", F.posexplode(F.coalesce("entries", F.array(F.lit(None)))).alias("index", "entry"))
+    ).select("*", F.posexplode(F.coalesce("entries", F.array(F.lit(None)))).alias("index", "element"))
     is_whole_file = F.col("refused_content").isNotNull()
-    members = {name: F.col(f"entry.{path}") for name, path in MEMBERS.items()}
+    members = {name: F.col(f"element.entry.{path}") for name, path in MEMBERS.items()}
     judged = with_verdict(
         computed_once(entries, ts=scan_time(members["scan_time"])).withColumns(members),
-        raw=F.coalesce("refused_content", F.to_json("entry"), F.lit("null")),
+        raw=F.coalesce("refused_content", "element.text", F.lit("null")),
         bad_name=point.isNull(),
         unknown_point=~is_known_point,
         bad_json=is_whole_file,

@@ -1,12 +1,21 @@
-"""Publish stored tables to the SQL database behind the dashboards."""
+"""Keep the SQL database behind the dashboards equal to the stored tables, by key and without a gap.
+
+Spark compares the periods that changed since the last publish with digests that the database holds, and the
+executors write the differences to a staging table. One transaction then applies them, so readers see a table's old
+rows or its new ones, and a publish that fails leaves the old.
+"""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hpcledger.runtime import staged
+from hpcledger.runtime import checkpoint
+from hpcledger.store.generations import period_name
 from hpcledger.store.parquet import Store
 from hpcledger.store.tables import DIMENSIONS, FACTS, GRANTS, JOB_DIMENSIONS, LIVE, Table
 
@@ -25,11 +34,21 @@ UNKNOWN_MARKERS = {
     "exitstatus": -999,
 }
 
+# Quotas reach the dashboards through the grant history, which leaves out their jitter.
+NOT_PUBLISHED = ("size_quota", "inodes_quota")
+
 URL_SETTING = "spark.hpcledger.dashboard.url"
-PUBLISH_ATTEMPTS = 3
+STAGING_ATTEMPTS = 3
 
 PUBLISHED = (*DIMENSIONS, *JOB_DIMENSIONS, *FACTS, *GRANTS, *LIVE)
 
+# Two columns added to every published table: digests of a row's key and of the whole row. Databases differ in how
+# they compare text, such as with trailing spaces, and digests don't.
+ROW_KEY, ROW_DIGEST = "row_key", "row_digest"
+
+# The table that records which state of each period was published.
+STAMPS_TABLE = "published_periods"
+
 
 @dataclass(frozen=True)
 class DashboardDatabase:
@@ -44,51 +63,107 @@ class DashboardDatabase:
     key_text_type: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, table: Table, rows: DataFrame) -> None:
-        """Replace the database's copy of a table, from the executors, keeping its indexes where it can.
+    def publish(self, table: Table, rows: DataFrame, stamps: Mapping[str, int] | None = None) -> DataFrame:
+        """Make the database's copy of a table equal to ``rows``, and return each written key with its ``change``.
+
+        A change is 'added', 'changed' or 'removed'. ``stamps`` give each period a number that changes whenever
+        its rows do. Periods whose stamp has been published already are then read on neither side.
+        """
+        spark, wanted = rows.sparkSession, _as_published(table, rows)
+        with closing(self._connect(spark)) as connection:
+            self._create_if_absent(connection, table, wanted)
+            held = self._scan(spark, table.name)
+            if stamps is not None and (published := _published_stamps(connection, table)):
+                moved = _in_periods(table, {period for period, _ in stamps.items() ^ published.items()})
+                wanted, held = wanted.where(moved), held.where(moved)
+            changes = checkpoint(_differences(table, wanted, held))
+            statements = [f"DELETE FROM {STAMPS_TABLE} WHERE table_name = '{table.name}'"]
+            statements += [
+                f"INSERT INTO {STAMPS_TABLE} VALUES ('{table.name}', {_quoted(period)}, {stamp:d})"
+                for period, stamp in (stamps or {}).items()
+            ]
+            with self._staged(connection, table, changes) as applying:
+                _commit(connection, *applying, *statements)
+        return changes.select(*table.key, "change")
+
+    def publish_store(self, store: Store, tables: Iterable[Table] = PUBLISHED) -> dict[str, DataFrame]:
+        """Publish those of ``tables`` that the store has, and return the changes by table name."""
+        changes = {}
+        for table in filter(store.has, tables):
+            # Stamps come first: a load in between then makes the next publish look again, instead of being missed.
+            stamps = store.period_stamps(table)
+            changes[table.name] = self.publish(table, store.read(table), stamps)
+        return changes
+
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """Read a published table in even parts side by side."""
+        return self._scan(spark, table.name).drop(ROW_KEY, ROW_DIGEST)
+
+    @contextmanager
+    def _staged(self, connection: Any, table: Table, changes: DataFrame) -> Iterator[list[str]]:
+        """Hold the changes in a new table for the length of the block, and give the statements that apply them.
 
         If an executor is lost just after committing its part, Spark inserts that part again. So the rows are
-        counted afterwards, and the table is written anew if they don't agree.
+        counted afterwards, and written anew if they don't agree.
         """
-        columns = [*table.key, *table.values]
-        markers = {name: UNKNOWN_MARKERS[name] for name in columns if name in UNKNOWN_MARKERS}
-        # Computed beforehand by the whole cluster, not by as few tasks as there are connections.
-        with staged(rows.sparkSession, rows.select(*columns).fillna(markers)) as marked:
-            for _ in range(PUBLISH_ATTEMPTS):
-                self._overwrite(table, marked)
-                if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table.name}")[0] == marked.count():
-                    return
-        raise RuntimeError(f"The published table {table.name} keeps differing in size from what was written")
-
-    def publish_store(self, store: Store, tables: Iterable[Table] = PUBLISHED) -> None:
-        """Publish those of ``tables`` that the store has."""
-        for table in tables:
-            if store.has(table):
-                self.publish(table, store.read(table))
-
-    def read(self, spark: SparkSession, table: Table, split_by: str) -> DataFrame:
-        """Read a published table in parallel, by ranges of the number or date ``split_by``."""
-        reader = spark.read.format("jdbc").options(**self._access(table), fetchsize=10_000)
-        extent = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table.name}'
-        low, high = self._ask(spark, extent)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return reader.load()
-
-    def _overwrite(self, table: Table, rows: DataFrame) -> None:
-        options = {**self._access(table), "truncate": True, "batchsize": 10_000, "numPartitions": self.connections}
-        texts = [name for name, kind in table.key.items() if kind == "string"]
-        if self.key_text_type and texts:
-            options["createTableColumnTypes"] = ", ".join(f"{name} {self.key_text_type}" for name in texts)
-        rows.write.format("jdbc").mode("overwrite").options(**options).save()
-
-    def _ask(self, spark: SparkSession, query: str) -> Row:
-        return spark.read.format("jdbc").options(**self.options, url=self.url, query=query).load().first()
-
-    def _access(self, table: Table) -> dict[str, str]:
-        return {**self.options, "url": self.url, "dbtable": table.name}
+        spark, staging = changes.sparkSession, f"staged_{uuid.uuid4().hex[:16]}"
+        if not (n_changes := changes.count()):
+            yield []
+            return
+        try:
+            for _ in range(STAGING_ATTEMPTS):
+                self._write(table, changes, staging)
+                if _ask(connection, f"SELECT COUNT(*) FROM {staging}") == [(n_changes,)]:
+                    break
+            else:
+                raise RuntimeError(f"The staged changes of {table.name} keep differing in number from those written")
+            key, change = self._columns(spark, [ROW_KEY]), self._columns(spark, ["change"])
+            columns = self._columns(spark, changes.drop("change").columns)
+            yield [
+                f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {staging} WHERE {change} <> 'added')",
+                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging} WHERE {change} <> 'removed'",
+            ]
+        finally:
+            if _has_table(connection, staging):
+                _commit(connection, f"DROP TABLE {staging}")
+
+    def _create_if_absent(self, connection: Any, table: Table, rows: DataFrame) -> None:
+        if not _has_table(connection, STAMPS_TABLE):
+            columns = "table_name VARCHAR(128), period_name VARCHAR(128), stamp BIGINT"
+            _commit(connection, f"CREATE TABLE {STAMPS_TABLE} ({columns})")
+        if not _has_table(connection, table.name):
+            _commit(connection, f"DELETE FROM {STAMPS_TABLE} WHERE table_name = '{table.name}'")
+            self._write(table, rows.limit(0), table.name)
+            key = self._columns(rows.sparkSession, [ROW_KEY])
+            _commit(connection, f"CREATE UNIQUE INDEX {table.name}_by_key ON {table.name} ({key})")
+
+    def _write(self, table: Table, rows: DataFrame, name: str) -> None:
+        types = {column: self.key_text_type for column, kind in table.key.items() if kind == "string"}
+        types |= {ROW_KEY: "varchar(32)", "change": "varchar(7)"}
+        declared = ", ".join(f"{column} {types[column]}" for column in rows.columns if types.get(column))
+        writer = rows.write.format("jdbc").mode("overwrite").options(**self._access(name))
+        writer.options(createTableColumnTypes=declared, batchsize=10_000, numPartitions=self.connections).save()
+
+    def _scan(self, spark: SparkSession, name: str) -> DataFrame:
+        parts = {"partitionColumn": ROW_DIGEST, "lowerBound": 0, "upperBound": 2**62, "numPartitions": self.connections}
+        return spark.read.format("jdbc").options(**self._access(name), **parts, fetchsize=10_000).load()
+
+    def _connect(self, spark: SparkSession) -> Any:
+        """A JDBC connection of the application itself, opened as Spark opens its own."""
+        settings = spark._jvm.PythonUtils.toScalaMap(self._access(STAMPS_TABLE))
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        connection.setAutoCommit(False)
+        return connection
+
+    def _columns(self, spark: SparkSession, names: Sequence[str]) -> str:
+        return ", ".join(map(self._dialect(spark).quoteIdentifier, names))
+
+    def _dialect(self, spark: SparkSession) -> Any:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _access(self, name: str) -> dict[str, str]:
+        return {**self.options, "url": self.url, "dbtable": name}
 
 
 def configured_database(spark: SparkSession, trial: str) -> DashboardDatabase:
@@ -103,3 +178,75 @@ def configured_database(spark: SparkSession, trial: str) -> DashboardDatabase:
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
     url = f"jdbc:derby:memory:dashboards-{uuid.uuid5(uuid.NAMESPACE_URL, trial)};create=true"
     return DashboardDatabase(url, connections=4, key_text_type="varchar(32672)")
+
+
+def _as_published(table: Table, rows: DataFrame) -> DataFrame:
+    def spelled_out(names: Iterable[str]) -> Column:
+        return F.expr(f"to_json(array({', '.join(f'string({name})' for name in names)}))")
+
+    columns = [name for name in (*table.key, *table.values) if name not in NOT_PUBLISHED]
+    marked = rows.select(*columns).fillna({name: UNKNOWN_MARKERS[name] for name in columns if name in UNKNOWN_MARKERS})
+    digest = F.shiftrightunsigned(F.xxhash64(spelled_out(columns)), 2)
+    return marked.withColumns({ROW_KEY: F.md5(spelled_out(table.key)), ROW_DIGEST: digest})
+
+
+def _differences(table: Table, wanted: DataFrame, held: DataFrame) -> DataFrame:
+    old, is_gone = F.col("old"), F.col(ROW_DIGEST).isNull()
+    both = wanted.join(held.select(ROW_KEY, F.struct(*table.key, ROW_DIGEST).alias("old")), ROW_KEY, "full")
+    return (
+        both.where(~F.col(ROW_DIGEST).eqNullSafe(old[ROW_DIGEST]))
+        .withColumns({name: F.coalesce(name, old[name]) for name in table.key})
+        .withColumn("change", F.when(old.isNull(), "added").when(is_gone, "removed").otherwise("changed"))
+        .drop("old")
+    )
+
+
+def _in_periods(table: Table, periods: set[str]) -> Column:
+    """A test in plain comparisons, which reach both the folders and the database."""
+    if not table.partitions:
+        return F.lit(bool(periods))
+    test = period_name(table.partitions).isin(sorted(periods))
+    values = [dict(part.split("=") for part in period.split("/")) for period in periods]
+    for name in table.partitions:
+        test &= F.col(name).isin([F.lit(text).cast(table.key[name]) for text in {value[name] for value in values}])
+    return test
+
+
+def _published_stamps(connection: Any, table: Table) -> dict[str, int]:
+    return dict(_ask(connection, f"SELECT period_name, stamp FROM {STAMPS_TABLE} WHERE table_name = '{table.name}'"))
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _has_table(connection: Any, name: str) -> bool:
+    metadata = connection.getMetaData()
+    stored_name = name.upper() if metadata.storesUpperCaseIdentifiers() else name
+    with _transaction(connection):
+        with closing(metadata.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)) as found:
+            return found.next()
+
+
+def _ask(connection: Any, query: str) -> list[tuple]:
+    with _transaction(connection), closing(connection.createStatement()) as statement:
+        result, rows = statement.executeQuery(query), []
+        while result.next():
+            rows.append(tuple(result.getObject(1 + index) for index in range(result.getMetaData().getColumnCount())))
+        return rows
+
+
+def _commit(connection: Any, *statements: str) -> None:
+    with _transaction(connection), closing(connection.createStatement()) as statement:
+        for text in statements:
+            statement.executeUpdate(text)
+
+
+@contextmanager
+def _transaction(connection: Any) -> Iterator[None]:
+    try:
+        yield
+    except BaseException:
+        connection.rollback()
+        raise
+    connection.commit()

@@ -3,27 +3,30 @@
 A merge compares a batch with what is stored, appends only the rows that change the table, and leaves it to
 :meth:`Store.read` to pick each key's winner. Nothing is ever overwritten. So a load writes as much as its
 batch rather than as much as the quarter, a crash can't lose stored rows, and a repeated load adds nothing.
-:meth:`Store.copy_to` sheds the superseded rows.
+:meth:`Store.compact` and :meth:`Store.copy_to` shed the superseded rows.
 
 Loads and streams may run at the same time if they share one :class:`Store` object. Two applications must not
 write to one location at once, as Spark's writers would clear each other's unfinished files.
 """
 
 import threading
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.functions.periods import in_periods
 from hpcledger.operators.keyed import attach, latest
 from hpcledger.operators.scope import Scope
-from hpcledger.runtime import checkpoint, exists, run_together
+from hpcledger.runtime import checkpoint, copy_folder, count_entries, exists, move_parts, run_together, scratch_folder
 from hpcledger.sources.tables import empty_table
+from hpcledger.store.generations import GENERATION, Generations, period_name
 from hpcledger.store.tables import BY_NAME, ORIGIN_FIELDS, Rule, Table, origin
 
+COMPRESSION = "zstd"
+
 
 class Store:
     """The tables at ``location``, which is any URL that Spark can write to."""
@@ -41,6 +44,10 @@ class Store:
         """The folder of a table."""
         return f"{self.location}/{table.name}"
 
+    def stream_path(self, name: str = "") -> str:
+        """The folder in which a stream keeps its progress."""
+        return f"{self.location}/streams/{name}"
+
     def has(self, table: Table) -> bool:
         """Whether a table has been written."""
         return exists(self.spark, self.path(table))
@@ -50,17 +57,25 @@ class Store:
 
         ``within`` must be on key columns. Filters that the caller puts on key columns reach the scan too.
         """
-        rows = _winners(table, self.versions(table, within))
+        generations = self._generations(table)
+        rows = self._current(table, generations, within)
+        if generations.floors and (settled := generations.settled_periods()):
+            is_settled = period_name(table.partitions).isin(settled)
+            rows = rows.where(is_settled).unionByName(_winners(table, rows.where(~is_settled)))
+        else:
+            rows = _winners(table, rows)
         if table.rule is Rule.RECOMPUTED:
             return rows.where("NOT withdrawn").selectExpr(*table.key, *table.values)
         return rows.selectExpr(*table.columns)
 
     def versions(self, table: Table, within: Scope | None = None) -> DataFrame:
-        """Every row stored at this moment, superseded ones included."""
-        if not self.has(table):
-            return empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        return rows if within is None else within.select_from(rows)
+        """Every row stored at this moment, with the superseded ones that no compaction has shed."""
+        return self._current(table, self._generations(table), within)
+
+    def period_stamps(self, table: Table) -> dict[str, int]:
+        """For each period, a number that changes when rows are written to it. No column is read for this."""
+        files = self.versions(table).select(period_name(table.partitions).alias("period"), F.input_file_name())
+        return dict(files.toDF("period", "file").distinct().groupBy("period").agg(F.bit_xor(F.xxhash64("file"))).collect())
 
     def register(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored yet. Rows that share a key must agree."""
@@ -75,15 +90,19 @@ class Store:
                     return
             self.append(table, unseen)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge rows so that each key keeps the one with the greatest ``origin``, whichever load it came in."""
+    def upsert(self, table: Table, rows: DataFrame, rivals: DataFrame | None = None) -> None:
+        """Merge rows so that each key keeps the one with the greatest ``origin``, whichever load it came in.
+
+        A caller that has read the stored versions of the rows' keys already can pass them as ``rivals``.
+        """
         _require_rule(table, Rule.LATEST_WINS)
         rows = _conform(table, rows)
         batch = _winners(table, rows).alias("batch")
         if self.has(table):
+            stored = self._rivals(table, rows) if rivals is None else rivals
             same_key = " AND ".join(f"stored.{name} = batch.{name}" for name in table.key)
             is_beaten = F.expr(f"{same_key} AND stored.origin >= batch.origin")
-            batch = batch.join(self._rivals(table, rows).alias("stored"), is_beaten, "left_anti")
+            batch = batch.join(stored.alias("stored"), is_beaten, "left_anti")
         self.append(table, batch)
 
     def record(self, table: Table, rows: DataFrame) -> None:
@@ -109,31 +128,118 @@ class Store:
         """Write rows that are already known to be new."""
         writer = _conform(table, rows).write.mode("append").partitionBy(*table.partitions)
         with self.exclusive(table.name):
-            writer.parquet(self.path(table), compression="zstd")
+            writer.parquet(self._append_path(table), compression=COMPRESSION)
+
+    @contextmanager
+    def appending(self, table: Table, period: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write new rows of one ``period`` aside and give them back. They join the table if the block ends well.
+
+        So rows that other work needs first are still written only once.
+        """
+        rows = _conform(table, rows).drop(*table.partitions)
+        with scratch_folder(self.spark, "_incoming", self.location) as folder:
+            rows.write.mode("append").parquet(folder, compression=COMPRESSION)
+            yield self.spark.read.schema(rows.schema).parquet(folder)
+            with self.exclusive(table.name):
+                move_parts(self.spark, folder, f"{self._append_path(table)}/{period}")
+
+    def compact(self, tables: Iterable[Table] = BY_NAME.values()) -> dict[str, list[str]]:
+        """Rewrite each period that has superseded or repeated rows with one row per key, in the order of the keys.
+
+        Returns those periods by table name. Reads give the same rows throughout, loads wait for one period at
+        most, and a compaction that breaks off can be run again. Nothing is removed; see :meth:`stale_folders`.
+        """
+        done = {table.name: self._untidy_periods(table) for table in tables if self.has(table)}
+        for name, periods in done.items():
+            for period in periods:
+                self._compact_period(BY_NAME[name], period)
+        return {name: periods for name, periods in done.items() if periods}
+
+    def stale_folders(self) -> list[str]:
+        """The folders that compactions have replaced. The site may empty them once no earlier read is running."""
+        folders = []
+        for table in BY_NAME.values():
+            generations = self._generations(table)
+            folders += [f"{self.path(table)}/{period}" for period in generations.floors]
+            folders += generations.replaced_folders()
+        return [folder for folder in folders if count_entries(self.spark, folder)]
+
+    def copy_to(self, location: str, tables: Iterable[Table] | None = None) -> "Store":
+        """Write a copy of just the rows that count, which any Parquet reader can use and loads can go on in.
 
-    def copy_to(self, location: str, tables: Iterable[Table] = BY_NAME.values()) -> "Store":
-        """Write a copy of just the rows that count, which any Parquet reader can use and loads can go on in."""
+        A copy of all tables takes the streams' progress along. Nothing should be loading meanwhile.
+        """
         copy = Store(self.spark, location)
-        tables = [table for table in tables if self.has(table)]
-        if taken := [table.name for table in tables if copy.has(table)]:
+        chosen = list(filter(self.has, BY_NAME.values() if tables is None else tables))
+        with_streams = tables is None and exists(self.spark, self.stream_path())
+        taken = [table.name for table in chosen if copy.has(table)]
+        if taken := taken + ["streams"] * (with_streams and exists(self.spark, copy.stream_path())):
             raise FileExistsError(f"{location} already holds {', '.join(taken)}")
 
         def copy_table(table: Table) -> None:
-            copy.append(table, self.read(table).selectExpr("*", "1 AS revision", "false AS withdrawn"))
+            copy.append(table, _surviving(table, self.versions(table)))
 
-        run_together(self.spark, *[partial(copy_table, table) for table in tables])
+        run_together(self.spark, *[partial(copy_table, table) for table in chosen])
+        if with_streams:
+            copy_folder(self.spark, self.stream_path(), copy.stream_path())
         return copy
 
+    def _generations(self, table: Table) -> Generations:
+        return Generations(self.spark, f"{self.location}/generations/{table.name}", table.partitions)
+
+    def _append_path(self, table: Table) -> str:
+        generations = self._generations(table)
+        return generations.path(generations.for_appending()) if generations.floors else self.path(table)
+
+    def _current(self, table: Table, generations: Generations, within: Scope | None) -> DataFrame:
+        if not self.has(table):
+            return empty_table(self.spark, table.schema)
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        if generations.floors:
+            later = self.spark.read.schema(f"{table.schema}, {GENERATION} int").parquet(generations.folder)
+            rows = rows.withColumn(GENERATION, F.lit(0)).unionByName(later).where(generations.counts()).drop(GENERATION)
+        return rows if within is None else within.select_from(rows)
+
+    def _untidy_periods(self, table: Table) -> list[str]:
+        is_dead = F.col("withdrawn") if table.rule is Rule.RECOMPUTED else F.lit(False)
+        keys = self.versions(table).groupBy(*_identity(table))
+        untidy = keys.agg(((F.count("*") > 1) | F.bool_or(is_dead)).alias("untidy")).where("untidy")
+        return sorted(period for (period,) in untidy.select(period_name(table.partitions)).distinct().collect())
+
+    def _compact_period(self, table: Table, period: str) -> None:
+        order = [name for name in table.key if name not in table.partitions]
+        with self.exclusive(table.name):
+            generations = self._generations(table)
+            number = generations.for_compacting()
+            rows = _surviving(table, self.versions(table).where(period_name(table.partitions) == period))
+            folder = f"{generations.path(number)}/{period}"
+            rows.drop(*table.partitions).orderBy(*order).write.parquet(folder, compression=COMPRESSION)
+            generations.mark(period, number)
+
     def _rivals(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that could equal or beat one of ``rows``: in their partitions, not older than all.
+        """The stored rows that could equal or beat one of ``rows``.
 
-        When loads arrive in order there are none, and the stored table isn't shuffled at all.
+        They are looked up by key if the table says so. Otherwise they are those in the rows' partitions that
+        aren't older than all of them: none when loads arrive in order, and then nothing stored is shuffled.
         """
+        if table.lookup:
+            return Scope(rows, table.lookup).narrow(self.versions(table))
         oldest = ", ".join(f"CAST(min(origin).{name} AS string) AS {name}" for name in ORIGIN_FIELDS)
         touched = f"collect_set(struct({', '.join(table.partitions)}))"
         partitions, fields = rows.selectExpr(touched, f"struct({oldest})").first()
-        bound = origin(**{name: F.lit(text) for name, text in fields.asDict().items() if text is not None})
-        return self.versions(table).where(in_periods(partitions) & (F.col("origin") >= bound))
+        bound = {name: F.lit(text) for name, text in fields.asDict().items() if text is not None}
+        is_recent = _leaf_bound(bound) & (F.col("origin") >= origin(**bound))
+        return self.versions(table).where(in_periods(partitions) & is_recent)
+
+
+def _leaf_bound(bound: dict[str, Column]) -> Column:
+    """What an origin of at least ``bound`` implies for single fields, by whose statistics Parquet can skip rows."""
+    test = F.lit(False)
+    for name, kind in ORIGIN_FIELDS.items():
+        if name in bound:
+            return test | (F.col("origin")[name] >= bound[name].cast(kind))
+        test |= F.col("origin")[name].isNotNull()
+    return F.lit(True)
 
 
 def _require_rule(table: Table, rule: Rule) -> None:
@@ -142,7 +248,18 @@ def _require_rule(table: Table, rule: Rule) -> None:
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+    values = {name: f"nvl({name}, raise_error('{table.name}.{name} must not be null'))" for name in table.required}
+    return rows.selectExpr(*[f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+
+
+def _identity(table: Table) -> list[str]:
+    return [*table.key, "origin"] if table.rule is Rule.ALL_COUNT else list(table.key)
+
+
+def _surviving(table: Table, rows: DataFrame) -> DataFrame:
+    """The winners that aren't withdrawn, with their bookkeeping."""
+    winners = _winners(table, rows)
+    return winners.where("NOT withdrawn") if table.rule is Rule.RECOMPUTED else winners
 
 
 def _winners(table: Table, rows: DataFrame) -> DataFrame:
@@ -152,4 +269,4 @@ def _winners(table: Table, rows: DataFrame) -> DataFrame:
     if table.rule is Rule.RECOMPUTED:
         return latest(rows, key, "revision")
     # A write that broke off and was run again can leave copies behind.
-    return rows.dropDuplicates([*key, "origin"] if table.rule is Rule.ALL_COUNT else key)
+    return rows.dropDuplicates(_identity(table))

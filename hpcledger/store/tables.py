@@ -48,8 +48,9 @@ BOOKKEEPING = {
 class Table:
     """A stored table.
 
-    ``partitions`` are key columns, so all versions of a row share a folder. A first-wins table that grows with
-    the facts names as ``lookup`` the key columns by which a load narrows its search for rows already stored.
+    ``partitions`` are key columns, so all versions of a row share a folder. ``lookup`` names the key columns
+    by which a load narrows its search for rows already stored, where age or period wouldn't narrow it enough. A
+    write that has a null in one of the ``required`` columns fails.
     """
 
     name: str
@@ -58,6 +59,7 @@ class Table:
     values: Mapping[str, str] = field(default_factory=dict)
     partitions: tuple[str, ...] = ()
     lookup: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
 
     @property
     def columns(self) -> dict[str, str]:
@@ -79,6 +81,7 @@ def _by_quarter(name: str, rule: Rule, key: Mapping[str, str], values: Mapping[s
 
 
 _QUARTER = {"year": "int", "quarter": "string"}
+_BOUNDS = _typed("date", "start_date", "end_date")
 _COMPUTE = _typed("double", "usage_cpu", "usage_wall", "usage_su")
 _GRANT = _typed("string", "project", "system", "scheme")
 _SPACE = _typed("string", "project", "system", "storagepoint")
@@ -91,7 +94,7 @@ USERS = Table(
     "users", Rule.FIRST_WINS, {"username": "string"}, {"uid": "bigint", "gid": "bigint", "fullname": "string"}
 )
 PROJECTS = Table("projects", Rule.FIRST_WINS, {"project": "string"}, {"description": "string"})
-QUARTERS = Table("quarters", Rule.FIRST_WINS, _QUARTER, _typed("date", "start_date", "end_date"))
+QUARTERS = Table("quarters", Rule.FIRST_WINS, _QUARTER, _BOUNDS, required=tuple(_BOUNDS))
 SYSTEMS = Table("systems", Rule.FIRST_WINS, {"system": "string"})
 STORAGE_POINTS = Table("storage_points", Rule.FIRST_WINS, _typed("string", "system", "storagepoint"))
 SCHEMES = Table("schemes", Rule.FIRST_WINS, {"scheme": "string"})
@@ -165,6 +168,7 @@ JOBS = Table(
     | _typed("bigint", "walltime", "mem", "cputime")
     | {"cpuutil": "double", "exitstatus": "int"},
     partitions=("year",),
+    lookup=("year", "jobid"),
 )
 JOB_PROJECTS = Table("job_projects", Rule.FIRST_WINS, {"project": "string"})
 JOB_QUEUES = Table("job_queues", Rule.FIRST_WINS, {"queue": "string"})
@@ -179,40 +183,47 @@ PROJECT_DAILY_USAGE = _by_quarter(
     {"project": "string", "usage_date": "date"},
     {"n_users": "bigint", "ksu": "double"},
 )
-JOB_COUNTS_BY_DAY = Table(
-    "job_counts_by_day",
-    Rule.RECOMPUTED,
-    _STATE | {"year": "int", "created_on": "date"},
-    _STATE_COUNTS,
-    partitions=("year",),
+# A job's standing in each cohort that it was ever in. Its status is null where it has left.
+JOB_COHORTS = _by_quarter(
+    "job_cohorts",
+    Rule.LATEST_WINS,
+    {"created_on": "date"} | _typed("string", "project", "queue", "jobid"),
+    {"status": "string", "ncpus": "int", "ctime": "timestamp_ntz"},
 )
+JOB_COUNTS_BY_DAY = _by_quarter("job_counts_by_day", Rule.RECOMPUTED, {"created_on": "date"} | _STATE, _STATE_COUNTS)
 JOB_COUNTS = Table("job_counts", Rule.RECOMPUTED, _STATE, _STATE_COUNTS)
 QUOTA_STANDING_BY_QUARTER = _by_quarter(
     "quota_standing_by_quarter", Rule.RECOMPUTED, _SPACE, _ALERT | {"clear_ts": "timestamp_ntz"}
 )
 QUOTA_ALERTS = Table("quota_alerts", Rule.RECOMPUTED, _SPACE, _ALERT)
 
-# Refused input, and the loaded files. A collector may reuse a file name, so content is part of the keys.
+# Refused input, and the loaded files. A collector may reuse a file name, so a digest is part of the keys.
 REJECTS = Table(
     "rejects",
     Rule.FIRST_WINS,
-    _typed("string", "feed", "file_name", "position", "reason", "raw"),
+    _typed("string", "feed", "file_name", "position", "reason", "digest"),
+    {"raw": "string"},
     partitions=("feed",),
     lookup=("feed", "file_name"),
 )
 ORPHANS = Table(
     "orphans",
-    Rule.FIRST_WINS,
+    Rule.RECOMPUTED,
     {"source": "string", "reading_id": "bigint"},
     _typed("string", "project", "reason", "missing_key", "raw"),
     partitions=("source",),
-    lookup=("source", "reading_id"),
+)
+LOADED_FILES = Table(
+    "loaded_files",
+    Rule.FIRST_WINS,
+    _typed("string", "feed", "url") | _typed("bigint", "length", "modified"),
+    partitions=("feed",),
 )
 ARCHIVE = Table(
     "archive",
     Rule.FIRST_WINS,
     _typed("string", "feed", "file_name", "digest"),
-    {"received_at": "timestamp_ntz", "content": "string"},
+    {"received_at": "timestamp_ntz", "content": "binary"},
     partitions=("feed",),
 )
 
@@ -221,8 +232,9 @@ JOB_DIMENSIONS = (JOB_PROJECTS, JOB_QUEUES, JOB_STATES, JOB_EXECUTABLES, JOB_USE
 FACTS = (USER_USAGE, PROJECT_USAGE, SCHEME_USAGE, PROJECT_STORAGE, USER_STORAGE, JOBS)
 GRANTS = (USAGE_GRANTS, STORAGE_GRANTS)
 LIVE = (PROJECT_DAILY_USAGE, JOB_COUNTS, QUOTA_ALERTS)
-WORKING = (USAGE_GRANT_OBSERVATIONS, STORAGE_GRANT_OBSERVATIONS, JOB_COUNTS_BY_DAY, QUOTA_STANDING_BY_QUARTER)
-INTAKE = (REJECTS, ORPHANS, ARCHIVE)
+OBSERVATIONS = (USAGE_GRANT_OBSERVATIONS, STORAGE_GRANT_OBSERVATIONS)
+WORKING = (*OBSERVATIONS, JOB_COHORTS, JOB_COUNTS_BY_DAY, QUOTA_STANDING_BY_QUARTER)
+INTAKE = (REJECTS, ORPHANS, LOADED_FILES, ARCHIVE)
 
 BY_NAME = {
     table.name: table for table in (*DIMENSIONS, *JOB_DIMENSIONS, *FACTS, *GRANTS, *LIVE, *WORKING, *INTAKE)

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.loaders.readings import NOT_STORED
 from hpcledger.runtime import staged
-from hpcledger.sources.files import empty_dump_files, for_small_files, intake_options, stream_dump_files
+from hpcledger.sources.files import intake_options, stream_dump_files, with_empty_files
 from hpcledger.sources.tables import SCHEMAS
 from hpcledger.store.parquet import Store
 
@@ -21,10 +22,14 @@ def watch_dumps(
     With an interval such as '5 minutes' as ``every``, the stream runs until stopped. Without, it ends once
     it has caught up. ``max_files`` bounds a batch; the other files follow in the next ones.
     """
-    intake = for_small_files(loader.spark)
 
-    def load(files: DataFrame) -> None:
-        loader.load(feed, empty_dump_files(intake, [inbox]).unionByName(files))
+    def load(files: DataFrame, batch_id: int) -> None:
+        # The batch is needed twice, for its names and for its content, and would open its files each time.
+        files.persist(StorageLevel.DISK_ONLY)
+        try:
+            loader.load(feed, with_empty_files(files, loader.store.stream_path(feed), batch_id))
+        finally:
+            files.unpersist()
 
     return _start(stream_dump_files(loader.spark, inbox, max_files), loader.store, feed, load, every)
 
@@ -44,7 +49,7 @@ def watch_readings(
     """
     reader = store.spark.readStream.schema(SCHEMAS[source]).options(**intake_options(max_files))
 
-    def load(rows: DataFrame) -> None:
+    def load(rows: DataFrame, _: int) -> None:
         with staged(store.spark, rows) as batch:
             update(store, batch)
 
@@ -63,12 +68,12 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
 
 
 def _start(
-    stream: DataFrame, store: Store, name: str, load: Callable[[DataFrame], None], every: str | None
+    stream: DataFrame, store: Store, name: str, load: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: load(batch))
-        .option("checkpointLocation", f"{store.location}/streams/{name}")
+        stream.writeStream.foreachBatch(load)
+        .option("checkpointLocation", store.stream_path(name))
         .trigger(**trigger)
         .start()
     )

@@ -9,15 +9,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.functions.periods import QUARTER
+from hpcledger.functions.periods import QUARTER, with_quarter
 from hpcledger.loaders import facts
-from hpcledger.loaders.readings import merge_jobs, merge_project_storage, merge_user_usage
+from hpcledger.loaders.readings import merge_project_storage, merge_user_usage
 from hpcledger.operators.scope import Scope
 from hpcledger.reports import queues, quota, usage
 from hpcledger.reports.quota import SPACE
+from hpcledger.runtime import checkpoint, run_together
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
+# A project's jobs of one day in one queue.
+COHORT = ("created_on", "project", "queue", *QUARTER)
+
 
 def update_project_usage(store: Store, readings: DataFrame) -> None:
     """Merge user readings, and total again each project's days that they touch."""
@@ -29,22 +33,27 @@ def update_project_usage(store: Store, readings: DataFrame) -> None:
 def update_job_counts(store: Store, records: DataFrame, as_of: datetime | None = None) -> None:
     """Merge job sightings, and count again the states of each project and queue that their jobs were ever in.
 
-    Counts are first kept per cohort: a project's jobs of one day in one queue. A batch mostly holds recent
-    jobs, so the jobs of all other cohorts are never shuffled again.
+    The stored jobs are read once, for the batch's keys. Counts come from a narrow table of who is in which
+    ``COHORT``, of which only the cohorts that the batch touches are read and shuffled.
     """
-    merge_jobs(store, records, as_of)
-    job_key, created_on = list(tables.JOBS.key), {"created_on": F.col("ctime").cast("date")}
-    sighted = store.versions(tables.JOBS, Scope(facts.job_sightings(records), job_key))
-    cohorts = Scope(sighted.withColumns(created_on), ["project", "queue", "year", "created_on"])
+    sightings, job_key = facts.job_rows(facts.job_sightings(records), as_of or datetime.now()), list(tables.JOBS.key)
+    columns = [*job_key, "project", "queue", *tables.JOB_COHORTS.values, "origin"]
+    stored = store.versions(tables.JOBS, Scope(sightings, job_key, ready=True)).select(*columns)
+    if store.has(tables.JOBS):
+        stored = checkpoint(stored)
+    standings = checkpoint(_cohort_standings(stored.unionByName(sightings.select(*columns))))
+    store.append(tables.JOB_COHORTS, standings.sortWithinPartitions(*QUARTER, "created_on"))
+
+    def count_again() -> None:
+        cohorts = Scope(standings, COHORT, ready=True)
+        members = store.read(tables.JOB_COHORTS, cohorts).where(F.col("status").isNotNull())
+        store.refresh(tables.JOB_COUNTS_BY_DAY, queues.state_counts(members, COHORT), cohorts)
 
-    # A job that was once in a cohort may have left it since, which only its latest version tells.
-    ever_members = Scope(cohorts.select_from(store.versions(tables.JOBS).withColumns(created_on)), job_key)
-    members = cohorts.select_from(store.read(tables.JOBS, ever_members).withColumns(created_on))
-    store.refresh(tables.JOB_COUNTS_BY_DAY, queues.state_counts(members, cohorts.columns), cohorts)
+        touched = cohorts.coarsened(["project", "queue"])
+        totals = queues.combine_state_counts(store.read(tables.JOB_COUNTS_BY_DAY, touched), touched.columns)
+        store.refresh(tables.JOB_COUNTS, totals, touched)
 
-    touched = Scope(sighted, ["project", "queue"])
-    totals = queues.combine_state_counts(store.read(tables.JOB_COUNTS_BY_DAY, touched), touched.columns)
-    store.refresh(tables.JOB_COUNTS, totals, touched)
+    run_together(store.spark, count_again, lambda: store.upsert(tables.JOBS, sightings, stored))
 
 
 def update_quota_alerts(store: Store, readings: DataFrame) -> None:
@@ -60,3 +69,16 @@ def update_quota_alerts(store: Store, readings: DataFrame) -> None:
     spaces = Scope(readings, SPACE)
     overall = quota.combine_standing(store.read(tables.QUOTA_STANDING_BY_QUARTER, spaces), SPACE)
     store.refresh(tables.QUOTA_ALERTS, overall.where(F.col("since_ts").isNotNull()), spaces)
+
+
+def _cohort_standings(versions: DataFrame) -> DataFrame:
+    """Each job's latest state in the cohort that it is in, and a null status in those that it has left."""
+    dated = with_quarter(versions, "ctime").withColumn("created_on", F.col("ctime").cast("date"))
+    cohort = F.struct(*COHORT).alias("cohort")
+    jobs = dated.groupBy(*tables.JOBS.key).agg(
+        F.max(F.struct("origin", cohort, *tables.JOB_COHORTS.values)).alias("latest"),
+        F.collect_set(cohort).alias("cohorts"),
+    )
+    status = F.when(F.col("cohort") == F.col("latest.cohort"), F.col("latest.status")).alias("status")
+    placed = jobs.withColumn("cohort", F.explode("cohorts"))
+    return placed.select("cohort.*", "jobid", status, "latest.ncpus", "latest.ctime", "latest.origin")

@@ -46,6 +46,13 @@ def awkward_readings(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
     compute = dict.fromkeys(("usage_cpu", "usage_wall", "usage_su"), FIGURES)
     space = {"system": SYSTEMS, "storagepoint": POINTS, "size": AMOUNTS, "inodes": AMOUNTS}
     aliases = [["weather", "weather", None], ["ocean", "genomics"], None, [], ["Ocean", ""]]
+    # A space in which one user's folders hardly ever change, though a scan may miss them.
+    idle = [
+        {"storagepoint": "idle", "folder": str(folder), "scandate": day, "size": pick([5] * 40 + [0, 6])}
+        for folder in range(8)
+        for day in DATES
+        if chance.random() > 0.02
+    ]
     return {
         "usage_readings": rows(username=USERS, fullname=FULL_NAMES, usage_date=DATES, efficiency=FIGURES, **compute),
         "scheme_readings": rows(
@@ -67,7 +74,7 @@ def awkward_readings(seed: int, n_rows: int = 600) -> dict[str, list[dict]]:
             inodes_limit=[None, "932K", "1Y", "1KB"],
             **space,
         ),
-        "storage_readings": rows(username=USERS, folder=["a", "A", "1"], scandate=DATES, **space),
+        "storage_readings": rows(username=USERS, folder=["a", "A", "1"], scandate=DATES, **space) + idle,
         "job_records": rows(
             "record_id",
             jobid=["", "1", "01", "1.a"] * 20 + [str(number) for number in range(150)],

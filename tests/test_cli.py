@@ -40,6 +40,23 @@ def test_feeds_are_loaded_reported_copied_and_published(spark, run, tmp_path):
     assert spark.read.jdbc(url, "usage_grants").first().allocation == 1000.0
 
 
+def test_a_store_is_declared_compacted_and_rebuilt_from_its_exported_archive(run, tmp_path):
+    store, rebuilt = ["--store", tmp_path / "store"], ["--store", tmp_path / "rebuilt"]
+    run("declare", "quarter", 2024, "q1", "--start", "2024-03-01", "--end", "2024-03-31", *store)
+    run("declare", "project", "p1", "--description", "Tides", *store)
+    run("declare", "user", "ann", "Ann Lee", *store)
+    for state in "QR":
+        run("load", "jobs", drop_files(tmp_path / "j", {f"{state}.json": json.dumps({"7": dumped_job(job_state=state)})}), *store)
+    assert run("compact", "--tables", "jobs", *store).splitlines() == [
+        "jobs: 1 period(s) compacted",
+        f"no longer needed: the files in {tmp_path}/store/jobs/year=2024",
+    ]
+    assert "|2024-03-01|2024-03-31|p1     |Tides      |ann     |Ann Lee |1 " in run("report", "member_statement", *store)
+
+    run("export", "jobs", tmp_path / "archive", *store)
+    assert "2 entries found, 0 refused, 1 new" in run("load", "jobs", tmp_path / "archive" / "*.gz", *rebuilt)
+
+
 def test_several_inboxes_are_watched_at_once(spark, run, tmp_path):
     store = ["--store", tmp_path / "store"]
     table(spark, "quota_readings", [{"project": "full1", "size": 101}]).write.parquet(str(tmp_path / "q"))

@@ -1,5 +1,6 @@
 """Loading dump files and typed readings into a store. The damaged dumps are made up for the tests."""
 
+import gzip
 import json
 import os
 from datetime import date, datetime
@@ -9,15 +10,18 @@ import pytest
 from hpcledger.loaders import dimensions, readings
 from hpcledger.loaders.dumps import DumpLoader, LoadReport
 from hpcledger.operators.identity import Directory
+from hpcledger.plans.inputs import Inputs, two_loads
 from hpcledger.settings import Site
 from hpcledger.sources.files import read_dump_files, unpack_dump_files
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
+from hpcledger.streaming.inbox import watch_dumps, watch_readings
 from tests.building import (
     account_report,
     drop_files,
     dumped_job,
     dumps,
+    frame,
     jan,
     quota_table,
     rows_of,
@@ -27,6 +31,7 @@ from tests.building import (
     table,
     values_of,
 )
+from tests.comparing import run_statement
 
 
 @pytest.fixture
@@ -35,21 +40,72 @@ def directory(spark):
     return Directory(table(spark, "host_users", users), table(spark, "host_groups", [{"group_name": "g1", "gid": 50}]))
 
 
-def test_files_survive_unpacking_and_reading(spark, tmp_path):
-    files = {"2024-01-06T03:00:00.p1.scratch.json": "[]\r\n", "empty.log": "", "a+b.log": "é\n\n"}
-    unplaceable = {"_hidden.log": "x", "": "y", "a b*.log": "z"}
-    left = unpack_dump_files(dumps(spark, files | unplaceable), str(tmp_path))
+AWKWARD_NAMES = ["_hidden.log", ".dot", "", "a b*.log", "é霧\n.log", "x" * 5000, "plain.gz", f"{'0' * 64}.named"]
+
+
+def contents(files):
+    return dict(rows_of(files.withColumn("content", files.content.cast("string")), "file_name", "content"))
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_files_survive_unpacking_and_reading_whatever_their_names(spark, tmp_path, compress):
+    files = {"2024-01-06T03:00:00.p1.scratch.json": "[]\r\n", "empty.log": "", "a+b.log": "é\n\n", "_empty": ""}
+    files |= {name: f"line\nof {name[:9]}" for name in AWKWARD_NAMES}
+    unpack_dump_files(dumps(spark, files), str(tmp_path), compress)
     drop_files(tmp_path, {"by hand %41 [1].log": "h"})
 
     read = read_dump_files(spark, [str(tmp_path)])
-    assert dict(rows_of(read, "file_name", "content")) == files | {"by hand %41 [1].log": "h"}
-    assert dict(rows_of(left, "file_name", "content")) == unplaceable
+    assert contents(read) == files | {"by hand %41 [1].log": "h"}
+    assert read.count() == len(os.listdir(tmp_path)) == len(files) + 1
 
 
-def test_rows_are_handed_back_where_single_files_cannot_be_written(spark, tmp_path, monkeypatch):
+def test_a_folder_in_which_single_files_cannot_be_written_is_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hpcledger.sources.files.make_folder", lambda *_: "viewfs://cluster/inbox")
-    left = unpack_dump_files(dumps(spark, {"a.log": "x"}), str(tmp_path))
-    assert rows_of(left, "file_name", "content") == [("a.log", "x")]
+    with pytest.raises(OSError, match="Can't write single files"):
+        unpack_dump_files(dumps(spark, {"a.log": "x"}), str(tmp_path))
+
+
+def test_awkward_names_arrive_through_the_stream(spark, store, tmp_path):
+    unpack_dump_files(dumps(spark, dict.fromkeys(AWKWARD_NAMES, "not a dump")), str(tmp_path / "inbox"))
+    watch_dumps(DumpLoader(store), "jobs", str(tmp_path / "inbox")).awaitTermination()
+    assert rows_of(store.versions(tables.REJECTS), "file_name", "raw") == [(n, "not a dump") for n in sorted(AWKWARD_NAMES)]
+
+
+def test_bare_names_and_patterns_may_hold_colons(spark, tmp_path):
+    first, second = "2024-01-06T03:00:00.p1.scratch.json", "2024-01-07T03:00:00.p1.gdata.json"
+    drop_files(tmp_path, {first: "1", second: "", "notes:[1].txt": "3"})
+    filesystem = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    relative = os.path.relpath(tmp_path / first, filesystem.getWorkingDirectory().toUri().getPath())
+    # As in a bare name, a colon comes before any slash.
+    assert contents(read_dump_files(spark, [f"03:00/../{relative}"])) == {first: "1"}
+    assert contents(read_dump_files(spark, [f"{tmp_path}/*.json"])) == {first: "1", second: ""}
+    both = [f"{tmp_path}/*T03:00:00.p1.s*", f"{tmp_path}/notes:[1].txt"]
+    assert contents(read_dump_files(spark, both)) == {first: "1", "notes:[1].txt": "3"}
+
+
+def test_gzipped_logs_load_and_other_bytes_are_refused_visibly(store, tmp_path):
+    log = snapshot(datetime(2024, 1, 6), quota_table("p1 scratch 5 9 9 1 9 9")).encode()
+    refused = {"cut.log.gz": gzip.compress(log)[:-9], "image.log": b"\x89PNG\x00\xff"}
+    loaded = {"old.log.gz": gzip.compress(log), "stray.log": log + b"caf\xe9\n"}
+    inbox = drop_files(tmp_path / "inbox", {".partial": "x", "_draft": "y"})
+    for name, content in (refused | loaded).items():
+        (tmp_path / "inbox" / name).write_bytes(content)
+
+    report = DumpLoader(store).load_paths("quota", [inbox])
+    assert str(report) == "quota: 2 entries found, 2 refused; passed over 2 hidden file(s) or subfolder(s)"
+    assert rows_of(store.read(tables.REJECTS), "file_name", "reason") == [(name, "not_text") for name in refused]
+    archived = dict(rows_of(store.read(tables.ARCHIVE), "file_name", "content"))
+    assert archived == refused | {"old.log": log, "stray.log": loaded["stray.log"]}
+
+
+def test_a_second_load_opens_no_old_file(store, tmp_path, configure):
+    loader, report = DumpLoader(store), json.dumps([scan_entry()])
+    inbox = drop_files(tmp_path / "inbox", {"1:1.p1.scratch.json": report + " " * 5000})
+    assert loader.load_paths("scan", [inbox]).found == 1
+    # From here on, reading the content of the old file would fail.
+    configure("spark.sql.sources.binaryFile.maxLength", 1000)
+    drop_files(tmp_path / "inbox", {f"2:{n} é+%.p1.scratch.json": report for n in range(12)})
+    assert [loader.load_paths("scan", [inbox]) for _ in range(2)] == [LoadReport("scan", 12, 0), LoadReport("scan", 0, 0)]
 
 
 def test_account_logs_fill_facts_history_and_dimensions(store, directory, tmp_path):
@@ -120,7 +176,7 @@ def test_scratch_is_charged_by_location_and_long_term_storage_by_group(store, di
     ]
     assert rows_of(store.read(tables.QUARTERS), "year", "quarter") == [(2023, "q4"), (2024, "q1")]
     assert rows_of(store.read(tables.REJECTS), "position", "reason") == [("0", "bad_json")]
-    assert dict(rows_of(store.read(tables.ARCHIVE), "file_name", "content")) == files
+    assert contents(store.read(tables.ARCHIVE)) == files
 
 
 def test_a_job_only_moves_forward(spark, store):
@@ -212,3 +268,39 @@ def test_a_queue_keeps_its_first_weight_and_one_without_is_refused(spark, store,
         readings.merge_project_usage(store, first)
     assert values_of(store.read(tables.PROJECT_USAGE), "queue") == ["normal"]
     assert rows_of(store.versions(tables.ORPHANS), "reading_id", "missing_key") == [(4, "hpc1/retired")]
+
+
+@pytest.mark.parametrize("way", ["at once", "in order", "reversed", "streamed"])
+def test_readings_leave_the_quarantine_when_their_queue_gets_its_weight(spark, store, data_dir, tmp_path, way):
+    def load(store, rows):
+        readings.load_readings(store, "queue_readings", rows)
+
+    rows, inbox = Inputs(spark, data_dir).table("queue_readings"), str(tmp_path / "inbox")
+    for part in {"at once": [rows], "reversed": two_loads(rows)[::-1]}.get(way, two_loads(rows)):
+        if way == "streamed":
+            part.write.mode("append").parquet(inbox)
+            watch_readings(store, "queues", "queue_readings", inbox, load).awaitTermination()
+        else:
+            load(store, part)
+    winners = run_statement("project_usage_upsert", data_dir)["reading_id"].to_pylist()
+    orphans = [row for row in run_statement("orphan_facts", data_dir).to_pylist() if row["reason"] == "unknown_queue"]
+    assert values_of(store.read(tables.PROJECT_USAGE), "origin.position") == sorted(winners)
+    assert values_of(store.read(tables.ORPHANS), "reading_id") == sorted(row["reading_id"] for row in orphans)
+
+
+def test_the_first_declaration_outlasts_later_ones_and_loads(spark, store, directory):
+    for bounds in ((), (jan(1),), (jan(2), jan(1))):
+        with pytest.raises(ValueError, match="2024.q1"):
+            dimensions.declare_quarter(store, 2024, "q1", *bounds)
+    for bounds, text in (((date(2023, 12, 30), jan(31)), "First"), ((jan(1), jan(2)), "Second"), ((), "Third")):
+        dimensions.declare_quarter(store, 2024, "q1", *bounds)
+        dimensions.declare_project(store, "p1", text)
+        dimensions.declare_user(store, "ann", text)
+    readings.load_all_readings(store, {name: table(spark, name, [{}]) for name in readings.SOURCES[-2:]}, directory)
+    dimensions.register_names(store, frame(spark, tables.PROJECTS.schema, [("p2", None), ("p2", "Given")]))
+
+    assert rows_of(store.read(tables.QUARTERS), "start_date", "end_date") == [(date(2023, 12, 30), jan(31))]
+    assert values_of(store.read(tables.PROJECTS), "description") == ["First", "Given"]
+    assert [values_of(store.read(users), "fullname") for users in (tables.USERS, tables.JOB_USERS)] == [["First"]] * 2
+    with pytest.raises(Exception, match="quarters.end_date must not be null"):
+        store.register(tables.QUARTERS, frame(spark, tables.QUARTERS.schema, [(2024, "q2", jan(1), None)]))

@@ -87,6 +87,12 @@ def test_json_must_be_exactly_one_whole_value(spark):
         '{"a": 1}{"a": 2}',
         '{"a": 1},{"a": 2}',
         '{"a": 1}]} x',
+        '{"a": 1}]}} x',
+        '{"a": 1}],"x":[1',
+        '{"a": 1}],"x":[',
+        '{"a": 1}],"items":[{"a": 2}',
+        '{"a": 1}]},"x":{"y":[',
+        '{"a": 1}],"closed":true} junk',
         '[{"a": 1}]',
         "{'a': 1}",
         '{"a": 1, "z": NaN}',

@@ -155,3 +155,27 @@ def test_a_long_file_is_read_whole(spark, scan, content):
     """At this length, a scan that copied the file for each of its rows would never finish."""
     scanned = scan(dumps(spark, {"t.p.scratch.json": content(50_000)})).toArrow()
     assert scanned["verdict"].to_pylist() == ["ok"] * 50_000
+
+
+def test_text_after_a_whole_value_is_refused_in_every_feed(spark):
+    def files(content):
+        endings = ['],"x":[1', '],"closed":true} junk', ',"x":1', "}", ']}},"x":{"y":[']
+        return dumps(spark, {f"{n}.p1.scratch.json": content + ending for n, ending in enumerate(endings)})
+
+    jobs = {"1": dumped_job()}
+    scans = [
+        scan_account_logs(files(snapshot(datetime(2024, 1, 1)) + account_report())),
+        scan_file_reports(files(json.dumps([scan_entry()]))),
+        scan_job_dumps(files(json.dumps(jobs))),
+        scan_job_dumps(files(json.dumps({"Jobs": jobs}))),
+    ]
+    for scanned in scans:
+        assert rows_of(scanned, "verdict") == [("bad_json",)] * 5
+
+
+def test_a_refused_entry_is_kept_with_all_its_members(spark):
+    entries = [{"fs": "scratch", "size": {"single": 1}}, scan_entry(uid="seven"), dumped_job(Exit_status=[]), None]
+    scans = scan_file_reports(dumps(spark, {"t.p1.scratch.json": json.dumps(entries)}))
+    jobs = scan_job_dumps(dumps(spark, {"jobs.json": json.dumps(dict(enumerate(entries)))}))
+    for scanned, place in ((scans, "position"), (jobs, "job_key")):
+        assert [json.loads(raw) for _, raw in rows_of(scanned, place, "raw")] == entries

@@ -1,14 +1,19 @@
 """The Parquet store's three kinds of merge, its layout, and the export to a database."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from hpcledger.loaders import facts
 from hpcledger.loaders.readings import merge_jobs, merge_user_usage
 from hpcledger.operators.scope import Scope
-from hpcledger.store import tables
+from hpcledger.store import dashboard, tables
 from hpcledger.store.dashboard import URL_SETTING, DashboardDatabase, configured_database
-from tests.building import NEW_YEAR, final_plan, frame, jan, rows_of, rows_on_disk, table
+from hpcledger.store.generations import Generations
+from hpcledger.streaming.inbox import watch_readings
+from tests.building import NEW_YEAR, final_plan, frame, jan, rows_of, rows_on_disk, table, values_of
 
 
 def usage(spark, *rows):
@@ -117,6 +122,71 @@ def test_a_copy_has_one_row_per_key_and_never_replaces_anything(spark, store, tm
         store.copy_to(copy.location)
 
 
+def test_a_stream_goes_on_in_a_copy_where_it_stopped_in_the_source(spark, store, tmp_path):
+    def rows_streamed(into):
+        counts = []
+        usage(spark, {}).write.mode("append").parquet(inbox)
+        watch_readings(into, "usage", "usage_readings", inbox, lambda _, rows: counts.append(rows.count())).awaitTermination()
+        return counts
+
+    inbox = str(tmp_path / "inbox")
+    assert rows_streamed(store) == rows_streamed(store.copy_to(str(tmp_path / "copy"))) == [1]
+
+
+def test_compaction_leaves_one_row_per_key_and_loading_goes_on(spark, store, monkeypatch):
+    def load(number, day=jan(1)):
+        merge_user_usage(store, usage(spark, {"reading_id": number, "usage_date": day, "usage_su": float(number)}))
+
+    def figures(read):
+        return values_of(read(tables.USER_USAGE), "usage_su")
+
+    def fail(*_):
+        raise OSError("stopped before the mark")
+
+    for number in range(1, 11):
+        load(number, jan(1 + number % 2))
+    load(0, date(2023, 12, 31))
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Generations, "mark", fail)
+        store.compact()
+    assert figures(store.read) == [0, 9, 10]
+
+    assert store.compact() == {"user_usage": ["year=2024/quarter=q1"]}
+    assert figures(store.read) == figures(store.versions) == [0, 9, 10]
+    assert store.compact() == {}
+    load(4)
+    load(12)
+    assert figures(store.read) == [0, 9, 12]
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Generations, "mark", fail)
+        store.compact()
+    assert figures(store.read) == [0, 9, 12]
+
+    store.compact()
+    stale = [file for folder in store.stale_folders() for file in Path(urlparse(folder).path).glob("*.parquet")]
+    for file in stale:
+        file.write_bytes(b"made-up damage, which no read may notice")
+    assert len(stale) > 10
+    assert figures(store.read) == figures(store.versions) == [0, 9, 12]
+
+
+def test_compaction_sheds_withdrawn_rows_which_may_come_back(spark, store):
+    everything = Scope(job_counts(spark, ("p1", "Q", 1)), ["project"])
+    for rows in ([("p1", "Q", 1)], []):
+        store.refresh(tables.JOB_COUNTS, job_counts(spark, *rows), everything)
+    assert store.compact() == {"job_counts": [""]}
+    assert store.versions(tables.JOB_COUNTS).isEmpty()
+    store.refresh(tables.JOB_COUNTS, job_counts(spark, ("p1", "Q", 2)), everything)
+    assert values_of(store.read(tables.JOB_COUNTS), "n_jobs") == [2]
+
+
+def test_a_very_late_job_meets_only_its_own_stored_rows(spark, store):
+    recent = [{"jobid": str(number), "mtime": NEW_YEAR + timedelta(days=90)} for number in range(50)]
+    merge_jobs(store, table(spark, "job_records", recent), NEW_YEAR)
+    late = facts.job_sightings(table(spark, "job_records", [{"jobid": "1"}, {"jobid": "9"}]))
+    assert values_of(store._rivals(tables.JOBS, late), "jobid") == ["1", "9"]
+
+
 def test_publishing_twice_keeps_text_whole_and_marks_unknown_values(spark, store, tmp_path):
     users = [("ann", 1, 2, " Åsa  霧 "), ("ann ", None, None, ""), ("Ann", 3, None, "x" * 40_000)]
     store.register(tables.USERS, frame(spark, tables.USERS.schema, users))
@@ -125,30 +195,68 @@ def test_publishing_twice_keeps_text_whole_and_marks_unknown_values(spark, store
     for _ in range(2):
         database.publish_store(store)
 
-    published = database.read(spark, tables.USERS, split_by="uid")
+    published = database.read(spark, tables.USERS)
     assert rows_of(published, "uid", "gid", "username", "fullname") == [
         (-1, -1, "ann ", ""),
         (1, 2, "ann", " Åsa  霧 "),
         (3, -1, "Ann", "x" * 40_000),
     ]
-    jobs = database.read(spark, tables.JOBS, split_by="year")
+    jobs = database.read(spark, tables.JOBS)
     assert rows_of(jobs, "ctime", "stime", "cpuutil", "exitstatus", "ncpus") == [(NEW_YEAR, -1, -1.0, -999, None)]
 
 
 def test_a_part_that_was_inserted_twice_is_noticed_and_repaired(spark, tmp_path, monkeypatch):
-    overwrite, attempts = DashboardDatabase._overwrite, []
+    write, attempts = DashboardDatabase._write, []
 
-    def doubled_at_first(database, stored, rows):
-        attempts.append(stored.name)
-        overwrite(database, stored, rows.union(rows) if len(attempts) == 1 else rows)
+    def doubled_at_first(database, stored, rows, name):
+        if name != stored.name:
+            attempts.append(stored.name)
+        write(database, stored, rows.union(rows) if len(attempts) == 1 else rows, name)
 
-    monkeypatch.setattr(DashboardDatabase, "_overwrite", doubled_at_first)
+    monkeypatch.setattr(DashboardDatabase, "_write", doubled_at_first)
     database = configured_database(spark, trial=str(tmp_path))
     database.publish(tables.USERS, frame(spark, tables.USERS.schema, [("ann", 1, 2, "Ann")]))
-    assert database.read(spark, tables.USERS, split_by="uid").count() == 1
+    assert database.read(spark, tables.USERS).count() == 1
     assert attempts == ["users", "users"]
 
 
+def test_a_later_publish_sends_only_differences_and_a_failed_one_leaves_the_old_rows(spark, tmp_path, monkeypatch):
+    def held():
+        return rows_of(database.read(spark, tables.JOB_COUNTS), "project", "status", "n_jobs")
+
+    def fail_after_deleting(connection, *statements):
+        commit(connection, *statements[:1], *["made-up failure"] * (len(statements) > 1))
+
+    database, commit = configured_database(spark, trial=str(tmp_path)), dashboard._commit
+    old, new = [("p1", "Q", 1), ("p1", "R", 2), ("p1 ", "Q", 3)], [("p1", "F", 4), ("p1", "R", 5), ("p1 ", "Q", 3)]
+    database.publish(tables.JOB_COUNTS, job_counts(spark, *old))
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="Syntax error"):
+        broken.setattr(dashboard, "_commit", fail_after_deleting)
+        database.publish(tables.JOB_COUNTS, job_counts(spark, *new))
+    assert held() == old
+
+    changes = database.publish(tables.JOB_COUNTS, job_counts(spark, *new))
+    assert rows_of(changes, "status", "change") == [("F", "added"), ("Q", "removed"), ("R", "changed")]
+    assert held() == new
+
+
+def test_publishing_a_store_compares_only_the_periods_that_were_loaded(spark, store, tmp_path, monkeypatch):
+    def published():
+        return rows_of(database.publish_store(store)["user_usage"], "usage_date", "change")
+
+    def watched(stored, wanted, held):
+        compared.append((wanted.count(), held.count()))
+        return differences(stored, wanted, held)
+
+    database, differences, compared = configured_database(spark, trial=str(tmp_path)), dashboard._differences, []
+    merge_user_usage(store, usage(spark, {"usage_date": date(2023, 12, 31)}, {}, {"usage_date": jan(2)}))
+    published()
+    monkeypatch.setattr(dashboard, "_differences", watched)
+    merge_user_usage(store, usage(spark, {"reading_id": 8}, {"reading_id": 9, "usage_date": jan(2), "usage_su": 1.0}))
+    assert [published(), published()] == [[(jan(2), "changed")], []]
+    assert compared == [(2, 2), (0, 0)]
+
+
 def test_the_session_names_the_dashboard_database(spark, configure):
     configure(URL_SETTING, "jdbc:postgresql://dashboards.invalid/usage")
     assert configured_database(spark, trial="unused").url == "jdbc:postgresql://dashboards.invalid/usage"
