@@ -5,9 +5,10 @@ densification (Shrivastava, 2017). Texts with equal shingle sets are folded into
 copies cost what one does. Nodes that agree in a whole band of bins share a bucket.
 
 A bucket's members are compared with its centres only, which gives a number of pairs linear in its size. That
-settles nearly every bucket. Where members of different groups remain, an exact bound discards those that share
-too little with any other group, and new centres are drawn from the rest until the bucket is settled. So the stars
-lose no connection that comparing all pairs of a bucket would find.
+settles nearly every bucket. Nodes that still share a bucket with another group are bucketed again by their rarest
+shingles, where an exact bound leaves few of them (the positional prefix filter of Xiao and others, 2008), and new
+centres are drawn until these buckets are settled too. So the stars lose no connection that comparing all pairs of
+a bucket would find.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hpcledger.llm.batches import run_starts, scramble, text_function, word_hashes
@@ -30,6 +31,9 @@ WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Each pass draws this many times more centres from an unsettled bucket than the one before.
 CENTRE_GROWTH = 32
 
+# A node's place in a bucket. It has at most ``shared`` shingles in common with a partner found there.
+MEMBER = ("bucket", "node", "size", "component", "shared")
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -158,15 +162,17 @@ def _link(nodes: DataFrame, texts: DataFrame, method: MinHash, keep: Keep) -> Da
     candidates = Scope(members, ["node"]).select_from(texts.withColumnRenamed("id", "node"))
     sets = keep(candidates.select("node", _shingles("text", method.shingle_words).alias("shingles")))
     roots = component_roots(_confirmed(_star_edges(members, method), sets, method), "node", "root")
-    centres = 1
-    while not (members := keep(_unsettled(members, roots))).isEmpty():
-        centres *= CENTRE_GROWTH
-        members = keep(_next_stars(keep(_within_reach(members, sets, method)), centres))
-        if members.isEmpty():
-            break
-        links = keep(_confirmed(_star_edges(members, method), sets, method))
+
+    unsettled = Scope(_unsettled(members, roots), ["node"])
+    if unsettled.is_empty():
+        return roots
+    sets = keep(unsettled.select_from(sets))
+    members, centres = keep(_by_rarest_shingles(_with_component(sets, roots), method)), CENTRE_GROWTH
+    while not (stars := keep(_next_stars(members, centres))).isEmpty():
+        links = keep(_confirmed(_star_edges(stars, method), sets, method))
         if not links.isEmpty():
             roots = component_roots(roots.unionByName(links), "node", "root")
+        members, centres = _with_component(stars.where(~F.col("is_centre")), roots), centres * CENTRE_GROWTH
     return roots
 
 
@@ -218,19 +224,28 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members that haven't been centres, of buckets in which they belong to more than one group."""
-    rest = _with_component(members.where(~F.col("is_centre")).select("bucket", "node", "size"), roots)
-    buckets = rest.groupBy("bucket").agg(_spans_groups().alias("open"), F.min("size").alias("least_size"))
-    return attach(rest, buckets.where("open").drop("open"), ["bucket"])
+    rest = _with_component(members.where(~F.col("is_centre")), roots)
+    buckets = rest.groupBy("bucket").agg(_spans_groups().alias("open"))
+    return attach(rest, buckets.where("open"), ["bucket"], "left_semi")
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """Count each member's shingles that are ``shared`` with any other group, and drop those with too few."""
-    holders = members.select("node", "component").distinct().join(sets, "node")
-    held = holders.select("node", "component", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(_spans_groups().alias("common")).where("common").drop("common")
-    counts = attach(held, common, ["shingle"], "left_semi").groupBy("node").agg(F.count("*").alias("shared"))
-    best_partner_size = F.greatest("shared", "least_size")
-    return members.join(counts, "node").where(method.reached_by(F.col("shared"), F.col("size"), best_partner_size))
+def _by_rarest_shingles(sets: DataFrame, method: MinHash) -> DataFrame:
+    """Make a bucket of each shingle, for the nodes that could have it as the rarest in common with another group.
+
+    Two sets have no more in common than their rarest common shingle and the commoner ones, which ``shared`` counts.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    held = sets.select("node", "component", size, "shingles").withColumn("bucket", F.explode("shingles")).drop("shingles")
+    shingles = held.groupBy("bucket").agg(
+        F.count("*").alias("holders"), F.min("size").alias("least_size"), _spans_groups().alias("open")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    return (
+        attach(held, shingles.where("open"), ["bucket"])
+        .withColumn("shared", F.row_number().over(commonest_first))
+        .where(method.reached_by(F.col("shared"), F.col("size"), F.greatest("shared", "least_size")))
+        .select(*MEMBER)
+    )
 
 
 def _next_stars(members: DataFrame, centres: int) -> DataFrame:
@@ -241,9 +256,8 @@ def _next_stars(members: DataFrame, centres: int) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < centres
-    return attach(members, buckets.where(F.col("outsiders") > 0), ["bucket"]).withColumn(
-        "is_centre", (F.col("component") != F.col("largest")) & drawn
-    )
+    is_centre = ((F.col("component") != F.col("largest")) & drawn).alias("is_centre")
+    return attach(members, buckets.where(F.col("outsiders") > 0), ["bucket"]).select(*MEMBER, is_centre)
 
 
 def _spans_groups() -> Column:
