@@ -28,11 +28,19 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     over many tasks, but only if both sides come straight from a shuffle, which a table that was just
     aggregated by ``keys`` doesn't. Null-safe keys are hashed differently and so get a shuffle of their own.
     """
-    renamed = {key: f"_key_{key}" for key in keys}
+    renamed = {key: unused_name(rows, f"_key_{key}") for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def count_distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
     """The exact number of distinct integer ids per key.
 

@@ -51,7 +51,9 @@ def zero_filled(series: DataFrame, date: str) -> DataFrame:
     return _with_measures(series.withColumn(date, F.explode("dates")), date)
 
 
-def backfilled(series: DataFrame, source_date: str, whole_quarter: bool = False, bounds: Bounds = CALENDAR) -> DataFrame:
+def backfilled(
+    series: DataFrame, source_date: str, whole_quarter: bool = False, bounds: Bounds = CALENDAR
+) -> DataFrame:
     """Unpack each series to one row per ``day``, from the start of the quarter to the last of its ``dates``.
 
     A day shows the first of the dates on or after it, which is returned as ``source_date``. Zero fill comes

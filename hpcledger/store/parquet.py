@@ -74,8 +74,8 @@ class Store:
 
     def period_stamps(self, table: Table) -> dict[str, int]:
         """For each period, a number that changes when rows are written to it. No column is read for this."""
-        files = self.versions(table).select(period_name(table.partitions).alias("period"), F.input_file_name())
-        return dict(files.toDF("period", "file").distinct().groupBy("period").agg(F.bit_xor(F.xxhash64("file"))).collect())
+        files = self.versions(table).select(period_name(table.partitions), F.input_file_name()).toDF("period", "file")
+        return dict(files.distinct().groupBy("period").agg(F.bit_xor(F.xxhash64("file"))).collect())
 
     def register(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored yet. Rows that share a key must agree."""
@@ -249,7 +249,8 @@ def _require_rule(table: Table, rule: Rule) -> None:
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     values = {name: f"nvl({name}, raise_error('{table.name}.{name} must not be null'))" for name in table.required}
-    return rows.selectExpr(*[f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+    casts = [f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    return rows.selectExpr(*casts)
 
 
 def _identity(table: Table) -> list[str]:

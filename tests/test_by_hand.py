@@ -59,14 +59,19 @@ def test_matrix_columns_are_ordered_by_label(run):
         "column_no name usage_date usage_su",
         usage_readings=[{"usage_su": 3.0}, {"username": "bob", "usage_date": jan(5), "usage_su": 4.0}],
         host_users=[{"username": "ann", "fullname": "Zora"}, {"username": "bob", "fullname": "Al"}],
-    ) == [(1, "Al (bob)", jan(1), 0), (1, "Al (bob)", jan(5), 4), (2, "Zora (ann)", jan(1), 3), (2, "Zora (ann)", jan(5), 0)]
+    ) == [
+        (1, "Al (bob)", jan(1), 0),
+        (1, "Al (bob)", jan(5), 4),
+        (2, "Zora (ann)", jan(1), 3),
+        (2, "Zora (ann)", jan(5), 0),
+    ]
 
 
 def test_transitions_are_timed_from_the_last_sighting_in_the_old_state(run):
     seen = [("1", "R", 40), ("1", "Q", 0), ("1", "Q", 30), ("1", "F", 100), ("2", "Q", 0), ("2", "R", 50)]
     records = [{"jobid": job, "status": state, "mtime": NEW_YEAR + timedelta(seconds=s)} for job, state, s in seen]
-    moves = run("job_state_transitions", "from_status to_status n_transitions mean_seconds max_seconds", job_records=records)
-    assert moves == [("Q", "R", 2, 30, 50), ("R", "F", 1, 60, 60)]
+    columns = "from_status to_status n_transitions mean_seconds max_seconds"
+    assert run("job_state_transitions", columns, job_records=records) == [("Q", "R", 2, 30, 50), ("R", "F", 1, 60, 60)]
 
 
 def test_efficiency_is_a_ratio_of_sums_over_jobs_that_ran(run):
@@ -82,17 +87,20 @@ def test_efficiency_is_a_ratio_of_sums_over_jobs_that_ran(run):
 def test_a_program_is_frequent_from_one_job_in_a_hundred(run):
     programs = ["common"] * 197 + ["just"] * 2 + ["rare"] + ["", None] * 5
     records = [{"jobid": str(number), "exe": exe} for number, exe in enumerate(programs)]
-    assert run("frequent_executables", "exe est_jobs n_jobs", job_records=records) == [("common", 197, 200), ("just", 2, 200)]
+    frequent = run("frequent_executables", "exe est_jobs n_jobs", job_records=records)
+    assert frequent == [("common", 197, 200), ("just", 2, 200)]
 
 
 def test_a_job_is_selected_by_its_latest_owner(run):
     owners = [("1", "svc"), ("1", "ann"), ("2", "ann"), ("2", "svc")]
-    assert run("jobs_by_user", "jobid", job_records=[{"jobid": job, "username": user} for job, user in owners]) == [("2",)]
+    records = [{"jobid": job, "username": user} for job, user in owners]
+    assert run("jobs_by_user", "jobid", job_records=records) == [("2",)]
 
 
 def test_reports_that_do_not_add_up(run):
     overdrawn = account_report("grant", used=10.0, ann=10.0).replace('"balance": 990.0', '"balance": 900.0')
-    log = snapshot(NEW_YEAR, account_report("fine", used=10.0, ann=9.5), account_report("users", used=10.0, ann=9.0), overdrawn)
+    fine, short = account_report("fine", used=10.0, ann=9.5), account_report("users", used=10.0, ann=9.0)
+    log = snapshot(NEW_YEAR, fine, short, overdrawn)
     assert run(
         "account_reconciliation",
         "project users_su balance_su users_mismatch grant_mismatch",
@@ -112,7 +120,8 @@ def test_a_scan_is_held_against_the_last_quota_reading_up_to_its_day(run):
 def test_gaps_and_lateness_of_a_daily_feed(run):
     readings = [{"usage_date": jan(day), "received_at": at(came)} for day, came in ((1, 2), (2, 12), (6, 6))]
     assert run("feed_gaps", "gap_start gap_end n_days", usage_readings=readings) == [(jan(3), jan(5), 3)]
-    assert run("feed_lateness", "n_readings n_late max_days_late settled_on", usage_readings=readings) == [(3, 1, 10, jan(12))]
+    lateness = run("feed_lateness", "n_readings n_late max_days_late settled_on", usage_readings=readings)
+    assert lateness == [(3, 1, 10, jan(12))]
 
 
 def test_a_scheme_shows_overdrafts_apart_from_unused_time(run):
@@ -121,13 +130,14 @@ def test_a_scheme_shows_overdrafts_apart_from_unused_time(run):
         {"usage_date": jan(9), "allocation": 100.0, "balance": 30.0},
         {"project": "p2", "allocation": 10.0, "balance": -5.0},
     ]
-    statement = run("scheme_statement", "n_projects n_overdrawn granted_su unused_su overdrawn_su", scheme_readings=readings)
-    assert statement == [(2, 1, 110, 30, 5)]
+    columns = "n_projects n_overdrawn granted_su unused_su overdrawn_su"
+    assert run("scheme_statement", columns, scheme_readings=readings) == [(2, 1, 110, 30, 5)]
 
 
 def test_statements_take_closing_levels_and_late_rows_restate_them(run):
+    grants = [{"allocation": 1.0}, {"usage_date": jan(2), "allocation": 70.0}, {"scheme": "b", "allocation": 30.0}]
     readings = {
-        "scheme_readings": [{"allocation": 1.0}, {"usage_date": jan(2), "allocation": 70.0}, {"scheme": "b", "allocation": 30.0}],
+        "scheme_readings": grants,
         "usage_readings": [{"usage_su": 4.0}, {"usage_su": 9.0, "received_at": datetime(2024, 4, 1)}],
         "queue_readings": [{"weight": 2.0, "usage_su": 1.0}, {"usage_date": jan(2), "usage_su": 8.0}],
         "quota_readings": [{"size": 99}, {"ts": at(2), "size": 6}],
@@ -155,7 +165,8 @@ def test_the_four_feeds_meet_in_one_standing(run):
 
 def test_forecasts_extend_a_straight_line(run):
     balances = [{"usage_date": jan(day), "balance": 100.0 - 2 * (day - 1)} for day in (1, 2, 6)]
-    forecast = run("grant_exhaustion_forecast", "n_points last_balance su_per_day end_balance", scheme_readings=balances)
+    columns = "n_points last_balance su_per_day end_balance"
+    forecast = run("grant_exhaustion_forecast", columns, scheme_readings=balances)
     assert forecast == [pytest.approx((3, 90, -2, 100 - 2 * 90))]
     sizes = [{"ts": at(day), "size": size} for day, size in ((-40, 99), (1, 10), (2, 20), (4, 40))]
     forecast = run("storage_fill_forecast", "n_points bytes_per_day days_to_full", quota_readings=sizes)
@@ -174,7 +185,8 @@ def test_an_episode_lasts_until_a_reading_is_within_both_quotas(run):
 
 def test_a_change_or_a_missed_scan_ends_a_dormant_run(run):
     days = [date(2023, 12, 1), jan(1), jan(2), date(2024, 3, 31)]
-    sizes = {"always": (5, 5, 5, 5), "since": (4, 5, 5, 5), "missed": (5, None, 5, 5), "back": (5, 5, 6, 5), "empty": (0,) * 4}
+    sizes = {"always": (5, 5, 5, 5), "since": (4, 5, 5, 5), "missed": (5, None, 5, 5)}
+    sizes |= {"back": (5, 5, 6, 5), "empty": (0, 0, 0, 0)}
     scans = [
         {"folder": folder, "scandate": day, "size": size}
         for folder, history in sizes.items()

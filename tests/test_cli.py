@@ -46,12 +46,14 @@ def test_a_store_is_declared_compacted_and_rebuilt_from_its_exported_archive(run
     run("declare", "project", "p1", "--description", "Tides", *store)
     run("declare", "user", "ann", "Ann Lee", *store)
     for state in "QR":
-        run("load", "jobs", drop_files(tmp_path / "j", {f"{state}.json": json.dumps({"7": dumped_job(job_state=state)})}), *store)
+        dump = {f"{state}.json": json.dumps({"7": dumped_job(job_state=state)})}
+        run("load", "jobs", drop_files(tmp_path / "j", dump), *store)
     assert run("compact", "--tables", "jobs", *store).splitlines() == [
         "jobs: 1 period(s) compacted",
         f"no longer needed: the files in {tmp_path}/store/jobs/year=2024",
     ]
-    assert "|2024-03-01|2024-03-31|p1     |Tides      |ann     |Ann Lee |1 " in run("report", "member_statement", *store)
+    statement = run("report", "member_statement", *store)
+    assert "|2024-03-01|2024-03-31|p1     |Tides      |ann     |Ann Lee |1 " in statement
 
     run("export", "jobs", tmp_path / "archive", *store)
     assert "2 entries found, 0 refused, 1 new" in run("load", "jobs", tmp_path / "archive" / "*.gz", *rebuilt)

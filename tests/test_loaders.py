@@ -68,7 +68,8 @@ def test_a_folder_in_which_single_files_cannot_be_written_is_an_error(spark, tmp
 def test_awkward_names_arrive_through_the_stream(spark, store, tmp_path):
     unpack_dump_files(dumps(spark, dict.fromkeys(AWKWARD_NAMES, "not a dump")), str(tmp_path / "inbox"))
     watch_dumps(DumpLoader(store), "jobs", str(tmp_path / "inbox")).awaitTermination()
-    assert rows_of(store.versions(tables.REJECTS), "file_name", "raw") == [(n, "not a dump") for n in sorted(AWKWARD_NAMES)]
+    refused = rows_of(store.versions(tables.REJECTS), "file_name", "raw")
+    assert refused == [(name, "not a dump") for name in sorted(AWKWARD_NAMES)]
 
 
 def test_bare_names_and_patterns_may_hold_colons(spark, tmp_path):
@@ -105,7 +106,8 @@ def test_a_second_load_opens_no_old_file(store, tmp_path, configure):
     # From here on, reading the content of the old file would fail.
     configure("spark.sql.sources.binaryFile.maxLength", 1000)
     drop_files(tmp_path / "inbox", {f"2:{n} é+%.p1.scratch.json": report for n in range(12)})
-    assert [loader.load_paths("scan", [inbox]) for _ in range(2)] == [LoadReport("scan", 12, 0), LoadReport("scan", 0, 0)]
+    reports = [loader.load_paths("scan", [inbox]) for _ in range(2)]
+    assert reports == [LoadReport("scan", 12, 0), LoadReport("scan", 0, 0)]
 
 
 def test_account_logs_fill_facts_history_and_dimensions(store, directory, tmp_path):

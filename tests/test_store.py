@@ -126,7 +126,8 @@ def test_a_stream_goes_on_in_a_copy_where_it_stopped_in_the_source(spark, store,
     def rows_streamed(into):
         counts = []
         usage(spark, {}).write.mode("append").parquet(inbox)
-        watch_readings(into, "usage", "usage_readings", inbox, lambda _, rows: counts.append(rows.count())).awaitTermination()
+        stream = watch_readings(into, "usage", "usage_readings", inbox, lambda _, rows: counts.append(rows.count()))
+        stream.awaitTermination()
         return counts
 
     inbox = str(tmp_path / "inbox")

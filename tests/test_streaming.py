@@ -54,7 +54,8 @@ def test_an_empty_dump_in_a_stream_is_quarantined_once(store, tmp_path):
 def test_empty_dumps_are_found_in_every_batch_of_a_long_stream(store, tmp_path, monkeypatch):
     loader, batches, names = DumpLoader(store), [], [f"{n:02} é.log" for n in range(12)]
     monkeypatch.setattr(loader, "load", lambda _, files: batches.append(values_of(files, "file_name")))
-    watch_dumps(loader, "quota", drop_files(tmp_path / "inbox", dict.fromkeys(names, "")), max_files=1).awaitTermination()
+    inbox = drop_files(tmp_path / "inbox", dict.fromkeys(names, ""))
+    watch_dumps(loader, "quota", inbox, max_files=1).awaitTermination()
     assert sorted(batches) == [[name] for name in names]
 
 
