@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hpcledger.llm.batches import run_starts, scramble, utf8, word_hashes
 
@@ -34,6 +33,7 @@ MAX_PARTITIONS = 2 ** (64 - FINGERPRINT_BITS) - 1
 EMPTY_KEY = np.uint64(0)
 
 COUNT_COLUMNS = "partition bigint, keys binary, counts binary"
+MEASURES = {"n_words": "bigint", "log10_score": "double", "n_backed_off": "bigint", "n_unknown": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -103,16 +103,19 @@ def score_documents(
     # An n-gram seen once is unknown to all other rows, so leaving it out of the table changes no score.
     table = _sum_counts(ngrams, 2) if leave_out else counts.table
     joined = _cogroup(ngrams, table, "partition").applyInArrow(_join, "block bigint, partition bigint, totals binary")
-    measures = StructType.fromDDL("n_words bigint, log10_score double, n_backed_off bigint, n_unknown bigint")
-    scores = _cogroup(blocks, joined, "block").applyInArrow(score, StructType([texts.schema["id"], *measures]))
+    columns = ", ".join(f"{name} {kind}" for name, kind in [*texts.select("id").dtypes, *MEASURES.items()])
+    scores = _cogroup(blocks, joined, "block").applyInArrow(score, columns)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
-    return scores.select(F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backed_off", "n_unknown")
+    return scores.select(
+        F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backed_off", "n_unknown"
+    )
 
 
 def _pieces(texts: DataFrame, block_bytes: int) -> int:
     """How many blocks the texts fill; enough at least to occupy the cluster."""
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    return min(max(math.ceil(n_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism), MAX_PARTITIONS)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(n_bytes / block_bytes), cores), MAX_PARTITIONS)
 
 
 def _cogroup(left: DataFrame, right: DataFrame, key: str):
@@ -209,10 +212,7 @@ def _score_block(
             counts = counts - own[own_places]
         other_words = max(corpus_words - leave_out * sizes[0], 0)
         rows.append(_score_text(np.split(counts, sizes[:-1]), other_words, backoff))
-    n_words, scores, n_backed_off, n_unknown = zip(*rows)
-    return pa.table(
-        {"id": block["id"], "n_words": n_words, "log10_score": scores, "n_backed_off": n_backed_off, "n_unknown": n_unknown}
-    )
+    return pa.table([block["id"], *zip(*rows)], names=["id", *MEASURES])
 
 
 def _score_text(counts: list[np.ndarray], corpus_words: float, backoff: float) -> tuple[int, float, int, int]:

@@ -162,8 +162,9 @@ def _in_cells(nodes: DataFrame, method: CollisionCounting, keep: Keep) -> DataFr
             alike = np.flatnonzero((shapes == (dimensions, count)).all(axis=1))
             normals = np.random.default_rng([method.seed, count]).normal(size=(method.cuts(count), dimensions, count))
             matrix = _matrix(vectors.take(alike))
-            for row, sides in zip(alike, np.column_stack([(matrix @ n > 0) @ (1 << np.arange(count)) for n in normals])):
-                codes[row] = sides
+            sides = np.column_stack([(matrix @ cut > 0) @ (1 << np.arange(count)) for cut in normals])
+            for row, own in zip(alike, sides):
+                codes[row] = own
         return pa.array(codes, pa.list_(pa.int64()))
 
     # Hyperplanes pay once they make more cells than it takes cuts to keep the recall.
@@ -205,7 +206,8 @@ def _search_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
     queries, points = (np.flatnonzero(np.asarray(tile["block"]) == block) for block in (low, high))
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for query, point in frequent_colliders(lines[:, queries], lines[:, points], method.half_width, method.min_collisions):
+    strips = frequent_colliders(lines[:, queries], lines[:, points], method.half_width, method.min_collisions)
+    for query, point in strips:
         pairs = np.stack([queries[query], points[point]])
         if low == high:
             pairs = pairs[:, pairs[0] < pairs[1]]
@@ -214,8 +216,8 @@ def _search_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
         pairs = pairs[:, _products(vectors, pairs) / (lengths[pairs[0]] * lengths[pairs[1]]) >= method.threshold]
         np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
         _unite(roots, pairs)
-    linked = np.flatnonzero(links)
-    return pa.table({"node": tile["node"].take(linked), "root": tile["node"].take(roots[linked]), "links": links[linked]})
+    nodes, linked = tile["node"], np.flatnonzero(links)
+    return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "links": links[linked]})
 
 
 def _products(vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:

@@ -234,8 +234,8 @@ def _by_rarest_shingles(sets: DataFrame, method: MinHash) -> DataFrame:
 
     Two sets have no more in common than their rarest common shingle and the commoner ones, which ``shared`` counts.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    held = sets.select("node", "component", size, "shingles").withColumn("bucket", F.explode("shingles")).drop("shingles")
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    held = sized.select("node", "component", "size", F.explode("shingles").alias("bucket"))
     shingles = held.groupBy("bucket").agg(
         F.count("*").alias("holders"), F.min("size").alias("least_size"), _spans_groups().alias("open")
     )

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.llm.columns import unused_name
-from hpcledger.operators.keyed import attach
+from hpcledger.operators.keyed import attach, unused_name
 from hpcledger.operators.ordered import Earlier, ranked, with_earlier, with_earlier_by_slices
 from hpcledger.runtime import checkpoint
 

@@ -92,7 +92,9 @@ GENERATORS = (
         PAYMENT_CUES,
     ),
     Generator("telephone", _standing_alone(r"[+(]?[0-9][ ()./0-9-]{5,16}[0-9]"), PHONE_CUES),
-    Generator("identity", _standing_alone("[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|[A-Z]{1,2}[0-9]{6,9}[A-Z]?"), IDENTITY_CUES),
+    Generator(
+        "identity", _standing_alone("[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|[A-Z]{1,2}[0-9]{6,9}[A-Z]?"), IDENTITY_CUES
+    ),
     Generator("birthday", _standing_alone("[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}"), BIRTH_CUES),
     Generator("secret", "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+", SECRET_CUES),
 )

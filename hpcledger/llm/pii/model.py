@@ -73,7 +73,8 @@ def _as_sql(model: GBTClassificationModel) -> str:
 
     # A tree describes its nodes in preorder.
     node = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-    terms = [f"{w!r}D * {subtree(node.finditer(tree.toDebugString))}" for w, tree in zip(model.treeWeights, model.trees)]
+    trees = [subtree(node.finditer(tree.toDebugString)) for tree in model.trees]
+    terms = [f"{weight!r}D * {tree}" for weight, tree in zip(model.treeWeights, trees)]
     return f"1 / (1 + exp(-2 * ({' + '.join(terms)})))"
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.llm.columns import bind, excerpts, unused_name
+from hpcledger.llm.columns import bind, excerpts
 from hpcledger.llm.pii.candidates import GENERATORS, features, kind_of, propose
 from hpcledger.llm.pii.model import SpanModel
+from hpcledger.operators.keyed import unused_name
 
 
 def with_personal_spans(

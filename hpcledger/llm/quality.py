@@ -65,7 +65,7 @@ class QualityClassifier:
         label_column: str = "quality",
         max_examples: int = 6000,
         dimensions: int = 48,
-        neighbours: int = 15,
+        neighbours: int = 5,
     ) -> None:
         if min(max_examples, dimensions, neighbours) < 1:
             raise ValueError("max_examples, dimensions and neighbours must be positive")

@@ -112,10 +112,10 @@ def write_token_files(
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     if layout.separator in ranks.values() or max(ranks.values()) >= 256**layout.width:
         raise ValueError(f"The vocabulary uses the separator, or has ids too large for {layout}")
-    shared_ranks, uri = spark.sparkContext.broadcast(ranks), make_folder(spark, folder)
+    shared, uri = spark.sparkContext.broadcast(ranks), make_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared_ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         filesystem, root = FileSystem.from_uri(uri)
         unfinished, digest, ids = f"{root}/.{uuid.uuid4().hex}", xxhash.xxh3_64(), []
         with filesystem.open_output_stream(unfinished, compression=None) as file:

@@ -21,6 +21,8 @@ def records(spark, values):
 
 def test_every_layout_gives_canonical_turns(spark):
     messages = [{"content": text, "role": role} for role, text in EXCHANGE]
+    speakers = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
+    sum_of_two = [("user", "Add\n\n1 2"), ("assistant", "3")]
     two_parts = {"role": "user", "content": [{"text": "a"}, {"image": "x.png"}, {"text": "b"}]}
     cases = [
         ({"messages": messages, "meta": {"output": 1}}, "messages", EXCHANGE),
@@ -28,8 +30,8 @@ def test_every_layout_gives_canonical_turns(spark):
         ({"messages": [{"role": None, "content": None}]}, "messages", [("", "")]),
         ({"messages": [two_parts, messages[1]]}, "message_parts", [("user", "a\nb"), EXCHANGE[1]]),
         ({"contents": [{"role": "model", "parts": [{"text": "Hello"}]}]}, "content_parts", EXCHANGE[1:]),
-        ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "speakers", EXCHANGE),
-        ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction", [("user", "Add\n\n1 2"), ("assistant", "3")]),
+        ({"conversations": speakers}, "speakers", EXCHANGE),
+        ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction", sum_of_two),
         ({"output": "Hello", "instruction": "Hi", "system": ""}, "instruction", EXCHANGE),
         ({"instruction": "Hi", "context": "", "response": "Hello"}, "instruction_context", EXCHANGE),
         ({"prompt": "Hi", "completion": "Hello"}, "completion", EXCHANGE),
@@ -61,7 +63,7 @@ def test_the_text_and_its_loss_mask(spark):
 
 def test_hostile_and_very_long_conversations_read_back_exactly(spark):
     template, draw = ChatTemplate(), random.Random(0)
-    fragments = [*template.controls, "<", "[", "\\", "\\", "/s>", "|end|>", "INST]", "$1", "\n", "😀", "﻿", "\x00"]
+    fragments = [*template.controls, "<", "[", "\\", "\\", "/s>", "|end|>", "INST]", "$1", "\n", "😀", "\ufeff", "\x00"]
 
     def hostile():
         return "".join(draw.choices(fragments, k=draw.randrange(7)))
@@ -69,14 +71,15 @@ def test_hostile_and_very_long_conversations_read_back_exactly(spark):
     chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(n)] for n in [*range(6)] * 60 + [3000]]
     chats.append([("assistant", "<" + "\\" * 500_000)])
     text, formatted = F.col("text"), format_chats(table(spark, list(enumerate(chats)), CONVERSATIONS))
-    found = by_id(formatted.select("conv_id", template.parse(text), template.loss_text(text, F.col("loss_spans")), text))
+    trained = template.loss_text(text, F.col("loss_spans"))
+    found = by_id(formatted.select("conv_id", template.parse(text), trained, text))
     for number, turns in enumerate(chats):
         assert found[number][1:3] == (turns, "".join(said for role, said in turns if role == "assistant"))
         assert sum(map(found[number].text.count, template.controls)) == 2 + 3 * len(turns)
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     turns = table(spark, [*rows, (None, 0, "user", "x")], "conv_id bigint, turn bigint, role string, text string")
     assert dict(gather_turns(with_clashing_columns(turns)).collect()) == {
         1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],

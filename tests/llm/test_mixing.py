@@ -26,9 +26,9 @@ def reshared(sizes, weights, budget):
 @pytest.mark.parametrize("max_group_rows", [1000, 2])
 def test_targets_follow_code_point_order_and_reshare_the_excess(spark, configure, max_group_rows):
     configure(MAX_GROUP_ROWS_SETTING, max_group_rows)
-    sizes = {"": 0, "B": 900, "a": 40, "é": 310, "￿": 500, "😀": 250, None: 100}
+    sizes = {"": 0, "B": 900, "a": 40, "é": 310, "\uffff": 500, "😀": 250, None: 100}
     weights = dict(zip(sizes, (3, 1, 2) * 3))
-    found = {row.source: row.target for row in source_targets(table(spark, list(sizes.items()), SIZES), MIXTURE).collect()}
+    found = dict(source_targets(table(spark, list(sizes.items()), SIZES), MIXTURE).select("source", "target").collect())
     assert found == pytest.approx(reshared(sizes, weights, 1.5 * sum(sizes.values())))
 
 

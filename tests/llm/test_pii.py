@@ -30,7 +30,7 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    matches = [(kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")]
+    matches = [(kind, match) for kind, (rule, _) in PLAIN_RULES.items() for match in re.finditer(rule, text or "")]
     spans = [(kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])]
     return sorted(spans, key=lambda span: span[1])
 
@@ -46,7 +46,7 @@ def model(spark):
 
 def test_proven_spans_and_their_redaction_on_scrambled_fragments(spark, model):
     fragments = ["a.b@c.de", "_x@y.z", "@", "10.0.0.255", "1.2.3.256", "0001.02.3.4", "4111 1111-1111 1111", "7"]
-    fragments += ["+1 (555) 010-9999", "+44", ".", "-", " ", " ", "\n", "é", "😀", "﻿", "٣"]
+    fragments += ["+1 (555) 010-9999", "+44", ".", "-", " ", " ", "\n", "é", "😀", "\ufeff", "٣"]
     draw = random.Random(0)
     texts = [None, "", *("".join(draw.choices(fragments, k=draw.randint(1, 12))) for _ in range(600))]
     found = by_id(with_personal_spans(documents(spark, texts), model))

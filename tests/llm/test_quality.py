@@ -54,6 +54,7 @@ def test_with_hardly_any_labels_all_texts_score_alike(spark, labels, score):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    rows = quality_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id").collect()
+    held_out = quality_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) >= 0.9

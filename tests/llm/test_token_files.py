@@ -27,7 +27,7 @@ def counts_by_row(spark, docs, folder, vocabulary):
     return sorted(named.join(order, ["file_name", "ordinal"], "full").select("n_tokens", "doc_id").collect())
 
 
-@pytest.mark.parametrize("width, block_tokens, max_group_rows", [(2, 1, 10), (2, 7, 1000), (4, 16, 1000), (2, 999, 1000)])
+@pytest.mark.parametrize("width, block_tokens, max_group_rows", [(2, 1, 10), (2, 7, 99), (4, 16, 99), (2, 999, 99)])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, configure, width, block_tokens, max_group_rows):
     configure(MAX_GROUP_ROWS_SETTING, max_group_rows)
     layout, lengths = TokenFormat(separator=0x0102, width=width), [0, 5, 0, 0, 60, 6, 1]
