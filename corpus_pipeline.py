@@ -5,17 +5,19 @@ benchmark items. All columns pass through. Null and empty texts are no one's dup
 and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hpcledger.llm.columns import unused_name
 from hpcledger.llm.decontamination import Benchmark
 from hpcledger.llm.minhash import drop_near_duplicates
 from hpcledger.llm.mixing import mix
 from hpcledger.llm.pii import fit_span_model, made_up_examples, redact
 from hpcledger.llm.queries import TRAINING_MIXTURE, fit_quality_classifier
 from hpcledger.llm.tables import read_table, written
-from hpcledger.runtime import new_folder
+from hpcledger.operators.keyed import unused_name
+from hpcledger.runtime import build_session, new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
