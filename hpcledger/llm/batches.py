@@ -20,18 +20,22 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
-def text_function(compute: Callable[[list[bytes]], Sequence[Any]], result_type: str) -> Callable[[str], Column]:
-    """Turn a function from a few texts to one value each into a function of a text column. Null is an empty text."""
+def text_function(compute: Callable[..., Sequence[Any]], result_type: str) -> Callable[..., Column]:
+    """Turn a function from a few texts to one value each into a function of a text column's name.
+
+    Texts come as a list of bytes, with null as an empty text. Any further columns come as further lists.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                yield pa.array(compute(texts.slice(start, TEXTS_AT_ONCE).to_pylist()), arrow_type)
+        for rows in batches:
+            for start in range(0, len(rows), TEXTS_AT_ONCE):
+                columns = rows.slice(start, TEXTS_AT_ONCE).flatten()
+                yield pa.array(compute(*[column.to_pylist() for column in columns]), arrow_type)
 
-    return lambda text_column: over_texts(utf8(text_column))
+    return lambda text_column, *others: over_texts(F.struct(utf8(text_column), *others))
 
 
 def word_hashes(text: bytes) -> np.ndarray:

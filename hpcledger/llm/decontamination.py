@@ -3,22 +3,31 @@
 Questions, answers and documents are normalised alike: A-Z become a-z, and every ASCII character other than a
 letter or digit parts words. The automaton holds every window of consecutive words of every item. It is built
 once and broadcast, and each document is scanned once where it is read, so nothing is shuffled.
+
+A benchmark too large for a worker's memory is cut into parts. The corpus is then scanned once per part, and the
+last scan takes in the hits of the others, with the same result.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.llm.batches import text_function, utf8
+from hpcledger.operators.keyed import attach, unused_name
+from hpcledger.operators.ordered import Earlier, with_earlier
+from hpcledger.runtime import checkpoint
 
 SPACE = ord(" ")
 NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
 
-OVERLAP = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>"
+RUNS = "array<struct<start: bigint, end: bigint>>"
+OVERLAP = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {RUNS}, word_runs {RUNS}"
 
 
 class Benchmark:
@@ -28,8 +37,8 @@ class Benchmark:
     a null or wordless one gives none. Repeated items count once. An item without an id is found but not listed.
     A document is contaminated if at least one in ``hit_one_in`` of its words lies in an occurrence of a window.
 
-    Every Python worker holds the automaton, at up to about 40 bytes per byte of text and word of a window. Items
-    of more than ``max_bytes`` in all therefore raise ``ValueError``, before anything is collected.
+    Every Python worker holds the automaton, at up to about 40 bytes per byte of text and word of a window. One
+    automaton therefore takes no further item once it has ``max_bytes`` of text.
     """
 
     def __init__(
@@ -40,7 +49,7 @@ class Benchmark:
         text_columns: Sequence[str] = ("text",),
         window_words: int = 13,
         hit_one_in: int = 20,
-        max_bytes: int = 4 * 2**20,
+        max_bytes: int = 2**20,
     ) -> None:
         if window_words < 1:
             raise ValueError("A window needs at least one word")
@@ -48,10 +57,9 @@ class Benchmark:
             F.col(id_column).cast("string").alias("id"), F.explode(F.array(*map(utf8, text_columns))).alias("text")
         ).where(F.length("text") > 0)
         n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-        if n_bytes > max_bytes:
-            raise ValueError(f"The benchmark has {n_bytes} bytes; raise max_bytes={max_bytes} if workers have room")
-        self._automaton = items.sparkSession.sparkContext.broadcast(_build(texts.collect(), window_words))
-        self._hit_one_in = hit_one_in
+        *self._other_parts, last_part = [texts] if n_bytes <= max_bytes else _cut(texts, n_bytes, max_bytes)
+        self._window_words, self._hit_one_in = window_words, hit_one_in
+        self._automaton = self._broadcast(last_part)
 
     def overlap(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Give each row its id, ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated``.
@@ -59,22 +67,55 @@ class Benchmark:
         ``item_ids`` are sorted as strings. ``spans`` are the stretches of hit words in the original text, in code
         points from 0 with the end excluded. A null text has no words, and repeated rows give repeated results.
         """
-        found = docs.select(F.col(id_column).alias("id"), self._scan(text_column).alias("found"))
-        verdict = self._is_contaminated(F.col("found"))
-        return found.select(F.col("id").alias(id_column), "found.*", verdict.alias("contaminated"))
+        texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        found = self._with_overlap(texts, "text", "found")
+        verdict = self._is_contaminated(F.col("found")).alias("contaminated")
+        return found.select(F.col("id").alias(id_column), "found.*", verdict).drop("word_runs")
 
     def drop_contaminated(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """The rows that aren't contaminated, with all their columns. Null and empty texts stay."""
-        return docs.where(~self._is_contaminated(self._scan(text_column)))
-
-    def _scan(self, text_column: str) -> Column:
-        automaton = self._automaton
-        return text_function(lambda texts: [_overlap(text, *automaton.value) for text in texts], OVERLAP)(text_column)
+        name = unused_name(docs, "found")
+        return self._with_overlap(docs, text_column, name).where(~self._is_contaminated(F.col(name))).drop(name)
+
+    def _with_overlap(self, docs: DataFrame, text_column: str, name: str) -> DataFrame:
+        if not self._other_parts:
+            return docs.withColumn(name, _scan(self._automaton, text_column))
+        key, found = unused_name(docs, "digest"), F.col(name)
+        keyed = docs.withColumn(key, F.md5(utf8(text_column)))
+
+        def hits(part: DataFrame) -> DataFrame:
+            automaton = self._broadcast(part)
+            scanned = keyed.select(key, _scan(automaton, text_column).alias(name))
+            kept = checkpoint(scanned.where(found["n_hit"] > 0).distinct())
+            automaton.destroy()
+            return kept
+
+        lists = [F.flatten(F.collect_list(found[field])).alias(field) for field in ("item_ids", "word_runs")]
+        earlier = reduce(DataFrame.union, map(hits, self._other_parts)).groupBy(key).agg(F.struct(*lists).alias(name))
+        joined = attach(keyed, earlier, [key], "left").drop(key)
+        return joined.withColumn(name, _scan(self._automaton, text_column, found))
+
+    def _broadcast(self, part: DataFrame) -> Broadcast:
+        return part.sparkSession.sparkContext.broadcast(_build(part.collect(), self._window_words))
 
     def _is_contaminated(self, found: Column) -> Column:
         return (found["n_hit"] > 0) & (self._hit_one_in * found["n_hit"] >= found["n_words"])
 
 
+def _cut(texts: DataFrame, n_bytes: int, max_bytes: int) -> list[DataFrame]:
+    before = {"before": Earlier.sum(F.length("text"))}
+    placed = checkpoint(with_earlier(texts.withColumn("benchmark", F.lit(0)), ["benchmark"], ["text", "id"], before))
+    part = F.floor(F.coalesce("before", F.lit(0)) / max_bytes)
+    return [placed.where(part == number).select("id", "text") for number in range((n_bytes - 1) // max_bytes + 1)]
+
+
+def _scan(automaton: Broadcast, text_column: str, *earlier_hits: Column) -> Column:
+    def overlaps(*columns: list) -> list[tuple]:
+        return [_overlap(*automaton.value, *row) for row in zip(*columns)]
+
+    return text_function(overlaps, OVERLAP)(text_column, *earlier_hits)
+
+
 def _line(words: list[bytes]) -> bytes:
     """Words with one space around each, so that a match starts and ends with whole words."""
     return b" " + b" ".join(words) + b" "
@@ -95,19 +136,25 @@ def _build(items: Sequence[tuple[str | None, bytes]], window_words: int) -> tupl
     return automaton if owners else None, lengths, [tuple(ids - {None}) for ids in owners.values()]
 
 
-def _overlap(text: bytes, automaton: ahocorasick.Automaton | None, lengths: np.ndarray, owners: list) -> tuple:
+def _overlap(
+    automaton: ahocorasick.Automaton | None, lengths: np.ndarray, owners: list, text: bytes, earlier: dict | None = None
+) -> tuple:
     normal = text.translate(NORMAL_BYTES)
     words = normal.split()
     line = _line(words)
     matches = [] if automaton is None else list(automaton.iter(line.decode("latin-1")))
-    if not matches:
-        return len(words), 0, [], []
-    closing_spaces, windows = np.array(matches).T
+    if not matches and not earlier:
+        return len(words), 0, [], [], []
+    closing_spaces, windows = np.array(matches, np.int64).reshape(-1, 2).T
     ends = np.searchsorted(np.flatnonzero(np.frombuffer(line, np.uint8) == SPACE), closing_spaces)
-    opened, closed = (np.bincount(places, minlength=len(words) + 1) for places in (ends - lengths[windows], ends))
+    covered = np.column_stack([ends - lengths[windows], ends])
+    item_ids = {item_id for window in set(windows.tolist()) for item_id in owners[window]}
+    if earlier:
+        covered = np.vstack([covered, [(run["start"], run["end"]) for run in earlier["word_runs"]]])
+        item_ids.update(earlier["item_ids"])
+    opened, closed = (np.bincount(places, minlength=len(words) + 1) for places in covered.T)
     hit = np.cumsum(opened - closed)[:-1] > 0
-    item_ids = sorted({item_id for window in set(windows.tolist()) for item_id in owners[window]})
-    return len(words), int(hit.sum()), item_ids, _original_spans(normal, hit)
+    return len(words), int(hit.sum()), sorted(item_ids), _original_spans(normal, hit), list(zip(*_runs(hit)))
 
 
 def _original_spans(normal: bytes, hit: np.ndarray) -> list[tuple[int, int]]:

@@ -9,10 +9,11 @@ ITEMS = "item_id bigint, text string"
 QUESTION = words(15, 1)
 
 
-@pytest.fixture(scope="module")
-def benchmark(spark):
+@pytest.fixture(scope="module", params=[2**20, 50], ids=["one automaton", "several parts"])
+def benchmark(request, spark):
     items = [(10, " ".join(QUESTION)), (9, "Crème brûlée!"), (9, "Crème brûlée!"), (11, "crème, BRûLéE")]
-    return Benchmark(table(spark, [*items, (12, None), (13, "?!"), (None, "nameless item")], ITEMS))
+    items += [(12, None), (13, "?!"), (None, "nameless item")]
+    return Benchmark(table(spark, items, ITEMS), max_bytes=request.param)
 
 
 def test_windows_short_items_and_odd_texts(spark, benchmark):
@@ -56,8 +57,11 @@ def test_questions_and_answers_are_searched_apart(spark):
     assert [row.n_hit for row in benchmark.overlap(documents(spark, ["deep blue", "colour deep"])).collect()] == [2, 0]
 
 
-def test_empty_tables_and_oversized_benchmarks(spark, benchmark):
+def test_overlapping_hits_from_different_parts_count_once(spark):
+    benchmark = Benchmark(table(spark, [(1, "a b"), (2, "b c"), (3, "c d")], ITEMS), max_bytes=3)
+    assert benchmark.overlap(documents(spark, ["x a b c d"])).collect() == [(0, 5, 4, ["1", "2", "3"], [(2, 9)], True)]
+
+
+def test_empty_tables(spark, benchmark):
     assert benchmark.overlap(documents(spark, [])).collect() == []
     assert Benchmark(table(spark, [], ITEMS)).overlap(documents(spark, ["a b"])).collect() == [(0, 2, 0, [], [], False)]
-    with pytest.raises(ValueError, match="max_bytes"):
-        Benchmark(table(spark, [(1, "too long")], ITEMS), max_bytes=5)
