@@ -76,9 +76,11 @@ def near_duplicate_groups(
         nodes = keep(
             sketches.where(linkable)
             .groupBy("digest", "size")
-            .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+            .agg(F.min("id").alias("node"), F.first("buckets").alias("buckets"))
         )
-        components = _with_component(nodes.select("digest", "node"), _link(nodes, texts, method, keep))
+        members = keep(_first_stars(keep(_in_shared_buckets(nodes))))
+        sets = keep(_shingle_sets(members, texts, sketches, method.shingle_words))
+        components = _with_component(nodes.select("digest", "node"), _link(members, sets, method, keep))
         linked = attach(sketches.where(linkable), components, ["digest"]).select("id", "size", "component")
         alone = sketches.where(~linkable).select("id", "size", F.col("id").alias("component"))
         return checkpoint(
@@ -149,18 +151,21 @@ def _sketch(text_column: str, method: MinHash) -> Column:
     return text_function(lambda texts: [sketch(text) for text in texts], result_type)(text_column)
 
 
-def _shingles(text_column: str, width: int) -> Column:
-    def sets(texts: list[bytes]) -> list[np.ndarray]:
-        return [shingle_set(text, width).view(np.int64) for text in texts]
+def _shingle_sets(members: DataFrame, texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+    """The whole set of each node that shares a bucket. No other text is hashed again, and a repeated row only once."""
 
-    return text_function(sets, "array<bigint>")(text_column)
+    def sets(batch: list[bytes]) -> list[np.ndarray]:
+        return [shingle_set(text, width).view(np.int64) for text in batch]
 
+    wanted = Scope(members.select(F.col("node").alias("id")), ["id"])
+    candidates = wanted.select_from(texts)
+    if not wanted.select_from(sketches).groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        candidates = candidates.distinct()
+    return candidates.select(F.col("id").alias("node"), text_function(sets, "array<bigint>")("text").alias("shingles"))
 
-def _link(nodes: DataFrame, texts: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
+
+def _link(members: DataFrame, sets: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a smaller one."""
-    members = keep(_first_stars(nodes))
-    candidates = Scope(members, ["node"]).select_from(texts.withColumnRenamed("id", "node"))
-    sets = keep(candidates.select("node", _shingles("text", method.shingle_words).alias("shingles")))
     roots = component_roots(_confirmed(_star_edges(members, method), sets, method), "node", "root")
 
     unsettled = Scope(_unsettled(members, roots), ["node"])
@@ -176,22 +181,25 @@ def _link(nodes: DataFrame, texts: DataFrame, method: MinHash, keep: Keep) -> Da
     return roots
 
 
-def _first_stars(nodes: DataFrame) -> DataFrame:
-    """The members of shared buckets. The smallest set and the most copied one, the likeliest originals, are centres."""
-    members = nodes.select("node", "size", "copies", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(
-        F.count("*").alias("members"),
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The members of the buckets that have several, each with the ``company`` that it has in all its bands."""
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    shared = attach(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    return shared.withColumn("company", F.sum(F.col("count") - 1).over(Window.partitionBy("node"))).drop("count")
+
+
+def _first_stars(members: DataFrame) -> DataFrame:
+    """Make centres of a bucket's likeliest originals: the smallest set, and the one with the most company.
+
+    The first is the original if the others add to it, and the second if they edit it.
+    """
+    centres = members.groupBy("bucket").agg(
         F.min(F.struct("size", "node"))["node"].alias("smallest"),
-        F.min(F.struct(-F.col("copies"), "size", "node"))["node"].alias("most_copied"),
-    )
-    return attach(members.drop("copies"), shared.where(F.col("members") > 1), ["bucket"]).select(
-        "bucket",
-        "node",
-        "size",
-        F.col("node").alias("component"),
-        F.col("size").alias("shared"),
-        F.col("node").isin(F.col("smallest"), F.col("most_copied")).alias("is_centre"),
+        F.min(F.struct(-F.col("company"), "size", "node"))["node"].alias("most_typical"),
     )
+    is_centre = F.col("node").isin(F.col("smallest"), F.col("most_typical")).alias("is_centre")
+    alone = members.withColumns({"component": F.col("node"), "shared": F.col("size")})
+    return attach(alone, centres, ["bucket"]).select(*MEMBER, is_centre)
 
 
 def _star_edges(members: DataFrame, method: MinHash) -> DataFrame:

@@ -43,7 +43,7 @@ def test_notices_are_found_as_files_comments_lines_and_sentences(spark):
         f"# A tool\n#\n{textwrap.indent(textwrap.fill(gnu, 60), '# ')}\n#\n{prose(400)}",
         f"{prose(300_000)}\nRELEASED UNDER THE MIT LICENCE\n{prose(20)}",
         f"{prose(30)}. Licensed under CC BY-NC 4.0. All rights reserved! {prose(30)}",
-        "The license of the driver is under the seat.",
+        "The license of the pilot is under the seat.",
         None,
         "",
     ]

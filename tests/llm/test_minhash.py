@@ -50,6 +50,18 @@ def test_members_are_linked_even_if_every_centre_is_a_stranger(spark, monkeypatc
     assert len(set(components.values())) == 7
 
 
+def test_variants_that_resemble_only_their_original_cost_few_comparisons_each(spark, monkeypatch):
+    def counting(edges, *rest):
+        compared.append(edges.count())
+        return confirmed(edges, *rest)
+
+    confirmed, compared, original = minhash._confirmed, [], words(200, 1)
+    monkeypatch.setattr(minhash, "_confirmed", counting)
+    texts = [*(edited(original, 4, seed) for seed in range(100, 700)), " ".join(original)]
+    assert set(assert_like_all_pairs(spark, texts).values()) == {0}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = words(150_000, 5)
     texts = [None, "", " \t\n", None, "one two", "ONE\ttwo\x0b", "one two three", "É a", "é a", "a b", "a b"]
