@@ -20,7 +20,7 @@ from hpcledger.operators.scope import Scope
 from hpcledger.runtime import checkpoint, run_together, staged
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.sources.account import scan_account_logs
-from hpcledger.sources.files import STAMP, DumpFiles, as_text
+from hpcledger.sources.files import STAMP, DumpFiles, is_text
 from hpcledger.sources.jobs import scan_job_dumps
 from hpcledger.sources.quota import scan_quota_logs
 from hpcledger.sources.scanning import FILE, computed_once, is_accepted
@@ -140,7 +140,7 @@ class DumpLoader:
 
     def rejects(self, feed: str, files: DataFrame) -> DataFrame:
         """What a load of these files would refuse, as rows of the quarantine table."""
-        return self._refused(feed, self._scan(feed, files))
+        return self._refused(feed, self._scan(feed, _as_archived(feed, files)))
 
     def contributions(self, feed: str, files: DataFrame) -> DataFrame:
         """Account for loaded files: size, digest, entries accepted and refused, and stored facts that they won."""
@@ -148,7 +148,7 @@ class DumpLoader:
         n_bytes = F.length(content).cast("bigint").alias("n_bytes")
         parts = [
             files.select("file_name", n_bytes, F.sha2(content, 256).alias("sha256")),
-            self._scan(feed, files).select("file_name", is_accepted().alias("accepted")),
+            self._scan(feed, _as_archived(feed, files)).select("file_name", is_accepted().alias("accepted")),
             *[self.store.read(table).select("origin.file_name", F.lit(True).alias("stored")) for table in FACTS[feed]],
         ]
         events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -165,11 +165,10 @@ class DumpLoader:
         return self._feeds[require_choice("feed", feed, FEEDS)]
 
     def _scan(self, feed: str, files: DataFrame) -> DataFrame:
-        content, text = F.col("content").cast("binary"), F.col("text")
-        files = computed_once(files, text=as_text(content))
-        scanned = self._feed(feed).scan(files.where(text.isNotNull()).select(*FILE, text.alias("content")))
-        refusal = [F.lit("not_text").alias("verdict"), F.base64(content).alias("raw")]
-        return scanned.unionByName(files.where(text.isNull()).select(*FILE, *refusal), allowMissingColumns=True)
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+        scanned = self._feed(feed).scan(files.where("is_text").select(*FILE, text))
+        refused = files.where("NOT is_text").selectExpr(*FILE, "'not_text' AS verdict", "base64(content) AS raw")
+        return scanned.unionByName(refused, allowMissingColumns=True)
 
     def _refused(self, feed: str, scanned: DataFrame) -> DataFrame:
         steps = self._feed(feed)
@@ -183,9 +182,8 @@ class DumpLoader:
         )
 
     def _not_archived(self, feed: str, files: DataFrame) -> DataFrame:
-        files = files.withColumns({"feed": F.lit(feed), "digest": F.sha2("content", 256)})
         archived = self.store.versions(tables.ARCHIVE).where(F.col("feed") == feed)
-        return files.join(archived, ["file_name", "digest"], "left_anti")
+        return _as_archived(feed, files).join(archived, ["file_name", "digest"], "left_anti")
 
     def _archiving(self, feed: str, files: DataFrame) -> AbstractContextManager[DataFrame]:
         """The load decodes the very copy that is then archived, so the archive holds exactly what was loaded."""
@@ -246,3 +244,8 @@ class DumpLoader:
             partial(dimensions.register_quarters, store, with_quarter(sightings, "ctime")),
         )
         return new
+
+
+def _as_archived(feed: str, files: DataFrame) -> DataFrame:
+    content = F.col("content").cast("binary")
+    return files.withColumns({"feed": F.lit(feed), "digest": F.sha2(content, 256), "is_text": is_text(content)})

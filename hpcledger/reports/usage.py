@@ -46,11 +46,7 @@ def of_matching_users(
 
 def site_totals(usage: DataFrame) -> DataFrame:
     """The whole site's KSU on each day, and how many users and projects reported."""
-    return usage.groupBy(*QUARTER, "usage_date").agg(
-        to_ksu(total("usage_su")).alias("ksu"),
-        F.count_distinct("username").alias("n_users"),
-        F.count_distinct("project").alias("n_projects"),
-    )
+    return _totals(usage, [*QUARTER, "usage_date"])
 
 
 def project_totals(usage: DataFrame) -> DataFrame:
@@ -62,15 +58,9 @@ def project_totals(usage: DataFrame) -> DataFrame:
 
 def group_totals(usage: DataFrame, groups: DataFrame) -> DataFrame:
     """The daily KSU of each named group of projects. A project counts in full in each of its groups."""
-    return (
-        attach(usage, group_members(groups), ["project"])
-        .groupBy("group_alias", "usage_date")
-        .agg(
-            to_ksu(total("usage_su")).alias("ksu"),
-            F.count_distinct("project").alias("n_projects"),
-            F.count_distinct("username").alias("n_users"),
-        )
-    )
+    keys = ["group_alias", "usage_date"]
+    totals = _totals(attach(usage, group_members(groups), ["project"]), keys)
+    return totals.select(*keys, "ksu", "n_projects", "n_users")
 
 
 def quarter_to_date(usage: DataFrame) -> DataFrame:
@@ -173,3 +163,14 @@ def spikes(usage: DataFrame, factor: float = 10.0) -> DataFrame:
     usual = F.median(rate).over(Window.partitionBy("project", "username")).alias("usual_su_per_day")
     spending = increments(usage).where(rate > 0).select("project", "username", "usage_date", rate, usual)
     return spending.where(rate > factor * F.col("usual_su_per_day"))
+
+
+def _totals(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """KSU and distinct users and projects. Spark would triple the rows to take both counts in one aggregation."""
+    users = usage.groupBy(*keys, "username").agg(F.sum("usage_su").alias("usage_su"))
+    members = users.unionByName(usage.select(*keys, "project").distinct(), allowMissingColumns=True)
+    return members.groupBy(*keys).agg(
+        to_ksu(total("usage_su")).alias("ksu"),
+        F.count("username").alias("n_users"),
+        F.count("project").alias("n_projects"),
+    )

@@ -100,13 +100,13 @@ def with_empty_files(batch: DataFrame, checkpoint: str, batch_id: int) -> DataFr
     return batch.unionByName(_without_content(taken, batch.select("url")))
 
 
-def as_text(content: Column) -> Column:
-    """A file's text, with stray bytes replaced; null if it is no text, as a damaged compressed file isn't."""
+def is_text(content: Column) -> Column:
+    """Whether a file's bytes are UTF-8 but for a few stray ones. Those of a damaged compressed file aren't."""
     raw = content.cast("string")
     mended = F.make_valid_utf8(raw)
     n_stray = F.regexp_count(mended, F.lit("\N{REPLACEMENT CHARACTER}"))
     is_binary = F.startswith(content, F.lit(GZIP_MAGIC)) | mended.contains("\0") | (n_stray > F.length(mended) / 10)
-    return F.when(F.is_valid_utf8(raw), raw).when(~is_binary, mended)
+    return F.when(F.is_valid_utf8(raw), True).otherwise(~is_binary)
 
 
 def intake_options(max_files: int | None) -> dict[str, str]:

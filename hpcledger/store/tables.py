@@ -223,7 +223,7 @@ ARCHIVE = Table(
     "archive",
     Rule.FIRST_WINS,
     _typed("string", "feed", "file_name", "digest"),
-    {"received_at": "timestamp_ntz", "content": "binary"},
+    {"received_at": "timestamp_ntz", "is_text": "boolean", "content": "binary"},
     partitions=("feed",),
 )
 
