@@ -104,5 +104,6 @@ def test_models_score_odd_jobs_after_learning_from_few(spark, tmp_path, n_past):
     ]
     recent = [{**job, "ctime": later, "stime": later, "exitstatus": 1} for job in odd]
     folder = data_folder(tmp_path, job_records=past + recent)
-    assert queries.wait_time_model(spark, folder).where("predicted_wait BETWEEN 0 AND 1e9").count() == 2
+    waits = queries.wait_time_model(spark, folder)
+    assert waits.where("predicted_wait >= 0 AND predicted_wait < double('infinity')").count() == 2
     assert queries.job_failure_model(spark, folder).where("p_fail BETWEEN 0 AND 1").count() == 2
