@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hpcledger.llm.forests import least_linked, unite
 from hpcledger.llm.tables import Keep, scratch_tables
-from hpcledger.operators.components import component_roots
 from hpcledger.operators.keyed import attach
 from hpcledger.runtime import checkpoint
 
@@ -100,7 +100,7 @@ def near_duplicate_vectors(
         found = keep(_search(_in_cells(nodes.drop("digest"), method, keep), method))
         outcomes = (
             nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(component_roots(found, "node", "root"), "node", "left")
+            .join(least_linked(found), "node", "left")
             .select(
                 "digest",
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
@@ -215,7 +215,7 @@ def _search_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
         pairs = pairs[:, (earlier_cells[pairs[0]] != earlier_cells[pairs[1]]).all(axis=1)]
         pairs = pairs[:, _products(vectors, pairs) / (lengths[pairs[0]] * lengths[pairs[1]]) >= method.threshold]
         np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
-        _unite(roots, pairs)
+        unite(roots, pairs)
     nodes, linked = tile["node"], np.flatnonzero(links)
     return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "links": links[linked]})
 
@@ -223,11 +223,3 @@ def _search_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
 def _products(vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     parts = np.array_split(pairs, pairs.shape[1] * vectors.shape[1] // COMPONENTS_AT_ONCE + 1, axis=1)
     return np.concatenate([np.einsum("ij,ij->i", vectors[one], vectors[other]) for one, other in parts])
-
-
-def _unite(roots: np.ndarray, pairs: np.ndarray) -> None:
-    """Join the trees of each pair, and leave every element pointing straight at its root."""
-    while (pairs := roots[pairs[:, roots[pairs[0]] != roots[pairs[1]]]]).size:
-        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(further := roots[roots], roots):
-            roots[:] = further

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hpcledger.llm.batches import run_starts, scramble, text_function, word_hashes
+from hpcledger.llm.forests import least_linked
 from hpcledger.llm.tables import Keep, scratch_tables
-from hpcledger.operators.components import component_roots
 from hpcledger.operators.keyed import attach
 from hpcledger.operators.scope import Scope
 from hpcledger.runtime import checkpoint
@@ -166,7 +166,7 @@ def _shingle_sets(members: DataFrame, texts: DataFrame, sketches: DataFrame, wid
 
 def _link(members: DataFrame, sets: DataFrame, method: MinHash, keep: Keep) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a smaller one."""
-    roots = component_roots(_confirmed(_star_edges(members, method), sets, method), "node", "root")
+    roots = least_linked(keep(_confirmed(_star_edges(members, method), sets, method)))
 
     unsettled = Scope(_unsettled(members, roots), ["node"])
     if unsettled.is_empty():
@@ -176,7 +176,7 @@ def _link(members: DataFrame, sets: DataFrame, method: MinHash, keep: Keep) -> D
     while not (stars := keep(_next_stars(members, centres))).isEmpty():
         links = keep(_confirmed(_star_edges(stars, method), sets, method))
         if not links.isEmpty():
-            roots = component_roots(roots.unionByName(links), "node", "root")
+            roots = least_linked(roots.unionByName(links))
         members, centres = _with_component(stars.where(~F.col("is_centre")), roots), centres * CENTRE_GROWTH
     return roots
 

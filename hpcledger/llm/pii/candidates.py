@@ -102,13 +102,22 @@ GENERATORS = (
 # Only a text with one of these signs is searched at all.
 ANY_SIGN = r"[0-9@]|[\[( ](?i:at[\])]|dot[\]) ])"
 
-CANDIDATES = "array<struct<start:int,generator:int,end:int,proven:boolean,value:string,before:string,after:string>>"
-
 
 def propose(text: Column) -> Column:
-    """All generators' candidates for a text, of type ``CANDIDATES``. Those of different generators may overlap."""
-    proposals = F.concat(*[_matches(text, number, generator) for number, generator in enumerate(GENERATORS)])
-    return F.when(text.rlike(ANY_SIGN), proposals).otherwise(F.array()).cast(CANDIDATES)
+    """All generators' candidates for a text. Those of different generators may overlap.
+
+    Each has its ``start``, ``generator``, ``end``, whether it is ``proven``, its ``value``, and some of the text
+    ``before`` and ``after`` it.
+    """
+
+    def passes_proof(candidate: Column) -> Column:
+        proofs = {number: generator.proof for number, generator in enumerate(GENERATORS) if generator.proof}
+        outcomes = [F.when(candidate["generator"] == n, proof(candidate["value"])) for n, proof in proofs.items()]
+        return F.coalesce(*outcomes, F.lit(True))
+
+    searches = F.array(*[_search(text, generator) for generator in GENERATORS])
+    proposals = F.filter(F.flatten(F.transform(searches, _located)), passes_proof)
+    return F.when(text.rlike(ANY_SIGN), proposals).otherwise(F.array())
 
 
 def kind_of(candidate: Column) -> Column:
@@ -145,28 +154,30 @@ def _mentions(context: Column, cues: str) -> Column:
     return context.rlike(rf"(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
 
 
-def _matches(text: Column, number: int, generator: Generator) -> Column:
-    """Spark gives matches and the gaps between them but no positions, so those are summed from the lengths."""
+def _search(text: Column, generator: Generator) -> Column:
+    """A generator's matching ``values``, and the ``gaps`` around them if there are any."""
+
+    def with_gaps(values: Column) -> Column:
+        gaps = F.when(F.size(values) > 0, F.split(text, generator.pattern))
+        return F.struct(values.alias("values"), gaps.alias("gaps"), F.lit(generator.proof is not None).alias("proven"))
+
+    return bind(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 
-    def located(values: Column, gaps: Column) -> Column:
-        ends = running_totals(F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value)))
-        return F.transform(
-            ends,
-            lambda end, index: F.struct(
-                (end - F.length(values[index])).alias("start"),
-                F.lit(number).alias("generator"),
-                end.alias("end"),
-                F.lit(generator.proof is not None).alias("proven"),
-                values[index].alias("value"),
-                F.right(F.concat_ws("", F.get(values, index - 1), gaps[index]), F.lit(CONTEXT_BEFORE)).alias("before"),
-                F.left(F.concat_ws("", gaps[index + 1], F.get(values, index + 1)), F.lit(CONTEXT_AFTER)).alias("after"),
-            ),
-        )
 
-    def if_any(values: Column) -> Column:
-        found = bind(F.split(text, generator.pattern), lambda gaps: located(values, gaps))
-        if generator.proof:
-            found = F.filter(found, lambda match: generator.proof(match["value"]))
-        return F.when(F.size(values) > 0, found).otherwise(F.array())
+def _located(search: Column, generator: Column) -> Column:
+    """Spark gives matches and the gaps between them but no positions, so those are summed from the lengths."""
+    values, gaps = search["values"], search["gaps"]
+
+    def candidate(end: Column, index: Column) -> Column:
+        return F.struct(
+            (end - F.length(values[index])).alias("start"),
+            generator.alias("generator"),
+            end.alias("end"),
+            search["proven"].alias("proven"),
+            values[index].alias("value"),
+            F.right(F.concat_ws("", F.get(values, index - 1), gaps[index]), F.lit(CONTEXT_BEFORE)).alias("before"),
+            F.left(F.concat_ws("", gaps[index + 1], F.get(values, index + 1)), F.lit(CONTEXT_AFTER)).alias("after"),
+        )
 
-    return bind(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
+    steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
+    return F.transform(running_totals(steps), candidate)

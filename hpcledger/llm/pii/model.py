@@ -1,22 +1,24 @@
-"""Boosted trees over candidate spans, fitted by Spark ML and applied as one SQL expression."""
+"""Boosted trees over candidate spans, fitted on a bounded sample and applied as one SQL expression."""
 
-import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.llm.pii.candidates import GENERATORS, features, kind_of, propose
-from hpcledger.runtime import checkpoint
-
-# The threshold of a generator that the held-out examples say nothing about.
-EVEN_ODDS = 0.5
 
 # One in so many examples is kept from the trees, for setting thresholds.
 HELD_OUT_ONE_IN = 4
 
+# The thresholds that are tried. Of equally good ones the first counts, so they start from even odds.
+THRESHOLDS = sorted((step / 20 for step in range(1, 21)), key=lambda threshold: abs(threshold - 0.5))
+
+LEARNING_RATE = 0.5
+LEAF_PENALTY = 1.0
+MIN_SPLIT_GAIN = 1.0
+SPLITS_PER_FEATURE = 32
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -30,32 +32,37 @@ class SpanModel:
 
 
 def fit_span_model(
-    examples: DataFrame, *, max_examples: int = 20_000, trees: int = 12, depth: int = 6, miss_cost: float = 2.0
+    examples: DataFrame, *, max_candidates: int = 20_000, trees: int = 16, depth: int = 6, miss_cost: float = 2.0
 ) -> SpanModel:
     """Fit on rows of a ``text`` and its personal ``spans``, each with a ``kind``, a ``start`` and an ``end``.
 
-    At most ``max_examples`` rows are used, those with the least hashes. A candidate is right if it and a marked
-    span of its kind have nine tenths of their joint length in common. Each generator's threshold is calibrated on
-    held-out examples to cost least, where a missed span costs ``miss_cost`` needless redactions.
+    Spark proposes and describes the candidates just as it will in a corpus. At most ``max_candidates`` of them are
+    collected, those with the least hashes. A candidate is right if it and a marked span of its kind have nine
+    tenths of their joint length in common. Each generator's threshold is calibrated on held-out examples to cost
+    least, where a missed span costs ``miss_cost`` needless redactions.
     """
-    sample = examples.select("text", "spans", F.xxhash64("text").alias("lot")).orderBy("lot").limit(max_examples)
     candidate = F.col("candidate")
-    candidates = checkpoint(
-        sample.select("spans", "lot", F.explode_outer(propose(F.col("text"))).alias("candidate"))
+    sample = (
+        examples.select("spans", F.xxhash64("text").alias("lot"), propose(F.col("text")).alias("candidates"))
+        .withColumn("candidate", F.explode_outer("candidates"))
         .where(~candidate["proven"])
+        .orderBy(F.xxhash64("lot", candidate))
+        .limit(max_candidates)
         .select(
-            candidate["generator"].alias("generator"),
+            candidate["generator"],
             features(candidate).alias("features"),
-            F.exists("spans", lambda span: _agree(candidate, span)).eqNullSafe(True).cast("double").alias("label"),
+            F.exists("spans", lambda span: _agree(candidate, span)).eqNullSafe(True).alias("right"),
             (F.pmod("lot", F.lit(HELD_OUT_ONE_IN)) == 0).alias("held_out"),
         )
+        .collect()
     )
-    training = candidates.where(~F.col("held_out")).withColumn("features", array_to_vector("features"))
-    if training.isEmpty():
+    if not sample:
         raise ValueError("The examples hold no candidate span to learn from")
-    probability = _as_sql(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, seed=0).fit(training))
-    scored = candidates.where("held_out").select("generator", "label", F.expr(probability).alias("score"))
-    return SpanModel(probability, _cheapest_thresholds(scored, miss_cost))
+    generators, described, right, held_out = map(np.array, zip(*sample))
+    terms, chances = _boost(described, right, ~held_out, trees, depth)
+    costs = np.where(chances[:, None] >= THRESHOLDS, ~right[:, None], miss_cost * right[:, None])
+    cheapest = [costs[held_out & (generators == number)].sum(axis=0).argmin() for number in range(len(GENERATORS))]
+    return SpanModel(f"1 / (1 + exp(-({' + '.join(terms)})))", tuple(THRESHOLDS[index] for index in cheapest))
 
 
 def _agree(candidate: Column, span: Column) -> Column:
@@ -64,25 +71,35 @@ def _agree(candidate: Column, span: Column) -> Column:
     return (kind_of(candidate) == span["kind"]) & (10 * common >= 9 * joint)
 
 
-def _as_sql(model: GBTClassificationModel) -> str:
-    def subtree(nodes) -> str:
-        feature, limit, prediction = next(nodes).groups()
-        if prediction:
-            return f"{prediction}D"
-        return f"if(features[{feature}] <= {limit}D, {subtree(nodes)}, {subtree(nodes)})"
-
-    # A tree describes its nodes in preorder.
-    node = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-    trees = [subtree(node.finditer(tree.toDebugString)) for tree in model.trees]
-    terms = [f"{weight!r}D * {tree}" for weight, tree in zip(model.treeWeights, trees)]
-    return f"1 / (1 + exp(-2 * ({' + '.join(terms)})))"
-
-
-def _cheapest_thresholds(scored: DataFrame, miss_cost: float) -> tuple[float, ...]:
-    """Try thresholds in steps of a twentieth. Among equally cheap ones, that nearest to even odds wins."""
-    tried = scored.withColumn("threshold", F.explode(F.lit([step / 20 for step in range(1, 21)])))
-    cost = F.when(F.col("score") >= F.col("threshold"), 1 - F.col("label")).otherwise(miss_cost * F.col("label"))
-    costs = tried.groupBy("generator", "threshold").agg(F.sum(cost).alias("cost"))
-    preference = F.struct("cost", F.abs(F.col("threshold") - EVEN_ODDS), "threshold")
-    best = dict(costs.groupBy("generator").agg(F.min_by("threshold", preference)).collect())
-    return tuple(best.get(number, EVEN_ODDS) for number in range(len(GENERATORS)))
+def _boost(
+    described: np.ndarray, right: np.ndarray, learnable: np.ndarray, trees: int, depth: int
+) -> tuple[list[str], np.ndarray]:
+    """Newton boosting of the logistic loss. Returns each tree as SQL, and the final chance of every row."""
+    levels = np.linspace(0, 1, SPLITS_PER_FEATURE)
+    limits = [np.unique(np.quantile(np.unique(values), levels, method="lower")) for values in described.T]
+    splits = [(feature, limit) for feature, values in enumerate(limits) for limit in values]
+    goes_left = np.column_stack([described[:, feature] <= limit for feature, limit in splits])
+    log_odds = np.zeros(len(right))
+
+    def grow(rows: np.ndarray, slope: np.ndarray, curvature: np.ndarray, levels_left: int) -> str:
+        own = np.stack([slope[rows], curvature[rows]])
+        whole, left = own.sum(axis=1), own @ goes_left[rows]
+        gains = _merit(*left) + _merit(*(whole[:, None] - left)) - _merit(*whole)
+        best = gains.round(6).argmax()
+        if levels_left == 0 or gains[best] < MIN_SPLIT_GAIN:
+            step = round(LEARNING_RATE * whole[0] / (whole[1] + LEAF_PENALTY), 4)
+            log_odds[rows] += step
+            return f"{step}D"
+        sides = [grow(rows[goes_left[rows, best] == side], slope, curvature, levels_left - 1) for side in (True, False)]
+        return "if(features[{}] <= {}D, {}, {})".format(*splits[best], *sides)
+
+    terms, chances = [], np.full(len(right), 0.5)
+    for _ in range(trees):
+        slope, curvature = (right - chances) * learnable, chances * (1 - chances) * learnable
+        terms.append(grow(np.arange(len(right)), slope, curvature, depth))
+        chances = 1 / (1 + np.exp(-log_odds))
+    return terms, chances
+
+
+def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope**2 / (curvature + LEAF_PENALTY)

@@ -6,13 +6,14 @@ value decomposition. The labelled vectors are broadcast, and each block of docum
 them, so the neighbours are exact and the corpus is not shuffled.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.llm.batches import scramble, text_function, word_hashes
+from hpcledger.llm.batches import TEXTS_AT_ONCE, scramble, text_function, word_hashes
 
 # Classes of bytes. Bytes outside ASCII count as small letters, and those not listed form one more class.
 BYTE_CLASSES = (
@@ -51,7 +52,7 @@ class QualityClassifier:
     """A classifier fitted on the documents that ``labels`` marks as good (1) or bad (0).
 
     At most ``max_examples`` documents are used, those with the least hash of their id. That bounds what is
-    collected (4 KB each) and broadcast (8 bytes per dimension each). Null labels and ids are ignored; labels that
+    collected (2 KB each) and broadcast (8 bytes per dimension each). Null labels and ids are ignored; labels that
     repeat for an id or for equal texts are averaged.
     """
 
@@ -135,31 +136,31 @@ def _recurrences(hashes: np.ndarray) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, marks: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The term vectors and labels of a bounded, repeatable sample. Only the sample's texts reach Python."""
+    """The term vectors and labels of a bounded, repeatable sample. Only the sample's texts reach Python.
+
+    Equal texts become one example, so that a large group of copies can't fill a neighbourhood.
+    """
     labelled = marks.where(F.col("label").between(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
     chosen = labelled.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(limit)
-    terms = text_function(lambda batch: [term_vector(text).tobytes() for text in batch], "binary")
+    terms = text_function(lambda batch: [term_vector(text).astype(np.float16).tobytes() for text in batch], "binary")
     rows = texts.join(F.broadcast(chosen), "id").select("id", "label", terms("text").alias("terms"))
-    sample = sorted(rows.groupBy("id", "label").agg(F.min("terms").alias("terms")).collect())
-    vectors = np.frombuffer(b"".join(row.terms for row in sample), np.float32).reshape(-1, N_TERMS)
-    return vectors, np.array([row.label for row in sample])
+    labels_by_terms = defaultdict(list)
+    for row in sorted(rows.groupBy("id", "label").agg(F.min("terms").alias("terms")).collect()):
+        labels_by_terms[bytes(row.terms)].append(row.label)
+    vectors = np.frombuffer(b"".join(labels_by_terms), np.float16).reshape(-1, N_TERMS)
+    return vectors, np.array([sum(labels) / len(labels) for labels in labels_by_terms.values()])
 
 
 def _fit(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> LatentSpace:
     if not len(labels):
         return LatentSpace(np.zeros((N_TERMS, 0)), np.zeros((0, 0)), labels, PASS_MARK)
-    # Equal texts become one example, so that a large group of copies can't fill a neighbourhood.
-    first_with: dict[bytes, int] = {}
-    firsts = [first_with.setdefault(row.tobytes(), number) for number, row in enumerate(terms)]
-    distinct, example_of = np.unique(firsts, return_inverse=True)
-    terms, shares = terms[distinct], np.bincount(example_of, labels) / np.bincount(example_of)
-
-    rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32) + 1
-    weighted = _unit_rows(terms * rarity)
-    strengths, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    strongest = directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:]
-    projection = rarity[:, None] * strongest
-    return LatentSpace(projection, _unit_rows(terms @ projection), shares, float(labels.mean()))
+    blocks = np.split(terms, range(TEXTS_AT_ONCE, len(terms), TEXTS_AT_ONCE))
+    rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1
+    weighted = (_unit_rows(block * rarity) for block in blocks)
+    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
+    projection = rarity[:, None] * directions[:, np.flatnonzero(strengths > 1e-6 * strengths[-1])[-dimensions:]]
+    vectors = np.vstack([_unit_rows(block @ projection) for block in blocks])
+    return LatentSpace(projection, vectors, labels, float(labels.mean()))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
