@@ -8,31 +8,41 @@
    summed per document.
 
 Blocks and partitions keep their size and grow in number, and nothing is broadcast. A row in these shuffles holds
-all n-grams of one block and partition as compressed columns, since a row for each would take several times the
-corpus on disk. An n-gram's key is its partition and 40 more bits of its hash, so about one n-gram in a million
-shares its count with another, whatever the size of the corpus.
+all n-grams that go from one source to one target as compressed columns, since a row for each would take several
+times the corpus on disk. With very many partitions such rows would be nearly empty. The n-grams then travel by way
+of relays, each of which merges what a few thousand blocks have for a few thousand partitions.
+
+An n-gram's key is its hash, cut to 40 bits for each partition but to no fewer than 50 in all. So about one n-gram
+in a million shares its count with another however large the corpus, and far fewer in a small one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.llm.batches import run_starts, scramble, utf8, word_hashes
+from hpcledger.llm.batches import run_starts, scramble, text_function, utf8, word_hashes
 
 BLOCK_BYTES = 3 * 2**20
-FINGERPRINT_BITS = 40
-MAX_PARTITIONS = 2 ** (64 - FINGERPRINT_BITS) - 1
+KEYS_PER_PARTITION = 2**40
+MIN_KEYS = 2**50
+
+# The most partitions to which a block sends its n-grams directly.
+MAX_FAN_OUT = 4096
 
 # The n-gram of no words. It occurs once per word, so its count is the size of the corpus.
 EMPTY_KEY = np.uint64(0)
 
-COUNT_COLUMNS = "partition bigint, keys binary, counts binary"
+COUNTS = "source int, target int, keys binary, counts binary"
+TOTALS = "source int, target int, totals binary"
 MEASURES = {"n_words": "bigint", "log10_score": "double", "n_backed_off": "bigint", "n_unknown": "bigint"}
 
 
@@ -53,16 +63,17 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count every n-gram of every text. Words are parted by ASCII white space, and A-Z count as a-z."""
     texts = corpus.select(utf8(text_column).alias("text"))
-    partitions = _pieces(texts, block_bytes)
+    partitions = _n_blocks(texts, block_bytes)
+    layout = _Layout(order, partitions, partitions)
 
-    def explode(batches):
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-            bounds = np.append(run_starts(sizes // block_bytes), len(sizes))
-            for start, end in zip(bounds, bounds[1:]):
-                yield from _block_counts(batch["text"][start:end], order, partitions).to_batches()
+            for start, end in pairwise([*run_starts(sizes // block_bytes), len(sizes)]):
+                block = batch["text"][start:end].to_pylist()
+                yield from layout.explode(block, TaskContext.get().partitionId()).to_batches()
 
-    return NgramCounts(_sum_counts(texts.mapInArrow(explode, COUNT_COLUMNS), 1), order, partitions)
+    return NgramCounts(_sum_counts(layout.relay(texts.mapInArrow(explode, COUNTS)), 1), order, partitions)
 
 
 def score_documents(
@@ -86,40 +97,118 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be positive and the backoff factor in (0, 1]")
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    n_blocks = _pieces(texts, block_bytes)
-    leave_out = counts is None
-    order, partitions = (order, n_blocks) if leave_out else (counts.order, counts.partitions)
+    n_blocks, leave_out = _n_blocks(texts, block_bytes), counts is None
+    order, counted_in = (order, n_blocks) if leave_out else (counts.order, counts.partitions)
+    layout = _Layout(order, counted_in, max(counted_in, n_blocks))
 
     def explode(block: pa.Table) -> pa.Table:
-        rows = _block_counts(block["text"], order, partitions)
-        return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+        return layout.explode(_texts(block), block["block"][0].as_py())
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
-        totals = np.concatenate([_unpack(cell) for cell in joined.sort_by("partition")["totals"]])
-        return _score_block(block, totals, order, partitions, backoff, leave_out)
+        rows = _score_block([layout.keys(text) for text in _texts(block)], _totals(joined), backoff, leave_out)
+        return pa.table([block["id"], *zip(*rows)], names=["id", *MEASURES])
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
-    ngrams = blocks.groupBy("block").applyInArrow(explode, f"{COUNT_COLUMNS}, block bigint")
+    blocks = _in_blocks(texts, n_blocks)
+    sent = blocks.groupBy("block").applyInArrow(explode, COUNTS)
+    ngrams = layout.relay(sent)
     # An n-gram seen once is unknown to all other rows, so leaving it out of the table changes no score.
-    table = _sum_counts(ngrams, 2) if leave_out else counts.table
-    joined = _cogroup(ngrams, table, "partition").applyInArrow(_join, "block bigint, partition bigint, totals binary")
+    table = _sum_counts(ngrams, 2) if leave_out else layout.send_home(counts.table)
+    joined = ngrams.groupBy("target").cogroup(table.groupBy("target")).applyInArrow(_join, TOTALS)
+    if ngrams is not sent:
+        joined = sent.groupBy("target").cogroup(joined.groupBy("source")).applyInArrow(_pass_back, TOTALS)
+
     columns = ", ".join(f"{name} {kind}" for name, kind in [*texts.select("id").dtypes, *MEASURES.items()])
-    scores = _cogroup(blocks, joined, "block").applyInArrow(score, columns)
+    returned = _dealt_in_turn(joined, "source")
+    scores = blocks.groupBy("block").cogroup(returned.groupBy("source")).applyInArrow(score, columns)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select(
         F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backed_off", "n_unknown"
     )
 
 
-def _pieces(texts: DataFrame, block_bytes: int) -> int:
+@dataclass(frozen=True)
+class _Layout:
+    """Keys made for a table ``counted_in`` so many partitions, and dealt by ranges into ``partitions`` for joining."""
+
+    order: int
+    counted_in: int
+    partitions: int
+
+    @property
+    def n_keys(self) -> int:
+        return min(max(self.counted_in * KEYS_PER_PARTITION, MIN_KEYS), 2**64 - 1)
+
+    @property
+    def partitions_per_relay(self) -> int:
+        return math.isqrt(self.partitions) + 1 if self.partitions > MAX_FAN_OUT else 1
+
+    def keys(self, text: bytes) -> list[np.ndarray]:
+        """The keys of a text's n-grams in order of position, for each length from 1 to the order."""
+        words = word_hashes(text)
+        hashes = [words]
+        for length in range(1, self.order):
+            hashes.append(scramble(hashes[-1][:-1]) + words[length:])
+        return [np.maximum(ngrams % np.uint64(self.n_keys), EMPTY_KEY + 1) for ngrams in hashes]
+
+    def explode(self, texts: list[bytes], block: int) -> pa.Table:
+        """A block's distinct n-grams and their counts, addressed to their partitions or to relays on the way."""
+        by_text = [self.keys(text) for text in texts]
+        occurrences = np.sort(np.concatenate([[EMPTY_KEY], *(keys for lengths in by_text for keys in lengths)]))
+        starts = run_starts(occurrences)
+        counts = np.diff(starts, append=len(occurrences))
+        counts[0] = sum(len(lengths[0]) for lengths in by_text)
+        return self._addressed(occurrences[starts], counts, block, self.partitions_per_relay)
+
+    def relay(self, sent: DataFrame) -> DataFrame:
+        """What ``explode`` sent, addressed to its partitions."""
+        return self.send_home(sent) if self.partitions_per_relay > 1 else sent
+
+    def send_home(self, counts: DataFrame) -> DataFrame:
+        """Merge the counts at each target, and address them from there to their partitions."""
+
+        def forward(rows: pa.Table) -> pa.Table:
+            return self._addressed(*_merged(rows), rows["target"][0].as_py(), 1)
+
+        return counts.groupBy("target").applyInArrow(forward, COUNTS)
+
+    def _addressed(self, keys: np.ndarray, counts: np.ndarray, source: int, together: int) -> pa.Table:
+        """One row for each run of so many partitions ``together``, sent to the one of them that the source picks."""
+        homes = (keys // np.uint64(self.n_keys // self.partitions + 1)).astype(np.int32)
+        targets = homes - homes % together + source % together
+        cuts = run_starts(targets)
+        return pa.table(
+            {
+                "source": np.full(len(cuts), source, np.int32),
+                "target": targets[cuts],
+                "keys": [_pack_keys(part) for part in np.split(keys, cuts[1:])],
+                "counts": [_pack(part) for part in np.split(counts, cuts[1:])],
+            }
+        )
+
+
+def _n_blocks(texts: DataFrame, block_bytes: int) -> int:
     """How many blocks the texts fill; enough at least to occupy the cluster."""
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return min(max(math.ceil(n_bytes / block_bytes), cores), MAX_PARTITIONS)
+    return max(math.ceil(n_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """Texts travel to their blocks compressed, as Spark's fast shuffle codec does little for prose."""
 
+    def compress(batch: list[bytes]) -> list[bytes]:
+        return list(map(zstandard.ZstdCompressor(1).compress, batch))
 
-def _cogroup(left: DataFrame, right: DataFrame, key: str):
-    return left.groupBy(key).cogroup(right.groupBy(key))
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int").alias("block")
+    return _dealt_in_turn(texts.select("id", block, text_function(compress, "binary")("text").alias("text")), "block")
+
+
+def _dealt_in_turn(rows: DataFrame, block: str) -> DataFrame:
+    """Give all tasks equally many blocks, which hashing so few numbers wouldn't."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), block)
+
+
+def _texts(block: pa.Table) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist()))
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -140,67 +229,50 @@ def _unpack_keys(cell: pa.Scalar) -> np.ndarray:
     return np.cumsum(_unpack(cell))
 
 
-def _ngram_keys(text: bytes, order: int, partitions: int) -> list[np.ndarray]:
-    """The keys of a text's n-grams in order of position, for each length from 1 to ``order``."""
-    words = word_hashes(text)
-    hashes = [words]
-    for length in range(1, order):
-        hashes.append(scramble(hashes[-1][:-1]) + words[length:])
-    return [np.maximum(ngrams % np.uint64(partitions << FINGERPRINT_BITS), EMPTY_KEY + 1) for ngrams in hashes]
-
-
-def _block_counts(texts: pa.Array | pa.ChunkedArray, order: int, partitions: int) -> pa.Table:
-    """A block's distinct n-grams and their counts, in one row per partition."""
-    by_text = [_ngram_keys(text.as_py(), order, partitions) for text in texts]
-    occurrences = np.concatenate([[EMPTY_KEY], *(keys for lengths in by_text for keys in lengths)])
-    occurrences.sort()
-    starts = run_starts(occurrences)
-    keys, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
-    counts[0] = sum(len(lengths[0]) for lengths in by_text)
-    homes = (keys >> np.uint64(FINGERPRINT_BITS)).astype(np.int64)
-    cuts = run_starts(homes)
-    return pa.table(
-        {
-            "partition": homes[cuts],
-            "keys": [_pack_keys(part) for part in np.split(keys, cuts[1:])],
-            "counts": [_pack(part) for part in np.split(counts, cuts[1:])],
-        }
-    )
+def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some rows in ascending order, with their summed counts."""
+    nothing = np.zeros(0, np.uint64)
+    keys = np.concatenate([nothing, *map(_unpack_keys, rows["keys"])])
+    order = np.argsort(keys)
+    keys, counts = keys[order], np.concatenate([nothing, *map(_unpack, rows["counts"])])[order]
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
-def _sum_counts(block_counts: DataFrame, min_count: int) -> DataFrame:
+def _sum_counts(ngrams: DataFrame, min_count: int) -> DataFrame:
     def add_up(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_keys(cell) for cell in rows["keys"]])
-        order = np.argsort(keys)
-        keys, counts = keys[order], np.concatenate([_unpack(cell) for cell in rows["counts"]])[order]
-        starts = run_starts(keys)
-        keys, counts = keys[starts], np.add.reduceat(counts, starts)
-        kept = counts >= min_count
-        return pa.table(
-            {"partition": rows["partition"][:1], "keys": [_pack_keys(keys[kept])], "counts": [_pack(counts[kept])]}
-        )
+        keys, counts = _merged(rows)
+        kept, home = counts >= min_count, rows["target"][:1]
+        return pa.table([home, home, [_pack_keys(keys[kept])], [_pack(counts[kept])]], names=rows.column_names)
 
-    return block_counts.groupBy("partition").applyInArrow(add_up, COUNT_COLUMNS)
+    return ngrams.groupBy("target").applyInArrow(add_up, COUNTS)
 
 
 def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """Left-join one partition's n-grams to its counts. ``totals`` follows the order of each row's keys."""
-    past_all_keys = np.array([np.iinfo(np.uint64).max])
-    known = np.concatenate([*(_unpack_keys(cell) for cell in table["keys"]), past_all_keys])
-    counts = np.concatenate([*(_unpack(cell) for cell in table["counts"]), np.zeros(1, np.uint64)])
+    return _looked_up(ngrams, *_merged(table))
+
+
+def _pass_back(sent: pa.Table, joined: pa.Table) -> pa.Table:
+    """At a relay, hand each block the totals of the n-grams that it sent."""
+    return _looked_up(sent, _merged(sent)[0], _totals(joined))
+
+
+def _looked_up(ngrams: pa.Table, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Left-join n-grams to the counts of the ``known`` keys. ``totals`` follows the order of each row's keys."""
+    known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(counts, np.uint64(0))
     totals = []
-    for cell in ngrams["keys"]:
-        keys = _unpack_keys(cell)
+    for keys in map(_unpack_keys, ngrams["keys"]):
         places = np.searchsorted(known, keys)
         totals.append(_pack(counts[places] * (known[places] == keys)))
-    return ngrams.select(["block", "partition"]).append_column("totals", pa.array(totals, pa.binary()))
+    return ngrams.select(["source", "target"]).append_column("totals", pa.array(totals, pa.binary()))
+
+
+def _totals(joined: pa.Table) -> np.ndarray:
+    """The corpus counts of all the n-grams that one source sent, in the order of their keys."""
+    return np.concatenate([_unpack(cell) for cell in joined.sort_by("target")["totals"]])
 
 
-def _score_block(
-    block: pa.Table, totals: np.ndarray, order: int, partitions: int, backoff: float, leave_out: bool
-) -> pa.Table:
-    """``totals`` are the corpus counts of the block's distinct n-grams, in the order of their keys."""
-    by_text = [_ngram_keys(text.as_py(), order, partitions) for text in block["text"]]
+def _score_block(by_text: list[list[np.ndarray]], totals: np.ndarray, backoff: float, leave_out: bool) -> list[tuple]:
     _, places = np.unique(np.concatenate([keys for lengths in by_text for keys in lengths]), return_inverse=True)
     corpus_words, found = float(totals[0]), totals[1:].astype(np.float64)[places]
     rows, start = [], 0
@@ -212,7 +284,7 @@ def _score_block(
             counts = counts - own[own_places]
         other_words = max(corpus_words - leave_out * sizes[0], 0)
         rows.append(_score_text(np.split(counts, sizes[:-1]), other_words, backoff))
-    return pa.table([block["id"], *zip(*rows)], names=["id", *MEASURES])
+    return rows
 
 
 def _score_text(counts: list[np.ndarray], corpus_words: float, backoff: float) -> tuple[int, float, int, int]:

@@ -1,12 +1,14 @@
 """Backoff scores equal those of a plain loop over counters."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
 
 from hpcledger.llm.backoff import NgramCounts, count_ngrams, score_documents
 from hpcledger.llm.tables import written
+from tests.building import final_plan
 from tests.llm.corpora import by_id, documents, prose, table, with_clashing_columns
 
 TEXTS = [None, "", " ", "b", "B c", "novel", *(prose(5 + 9 * seed, seed, vocabulary=12) for seed in range(30))]
@@ -29,8 +31,9 @@ def plain_score(text, counts, order):
     return sum(math.log10(score(parts[max(end - order, 0) : end])) for end in range(1, len(parts) + 1))
 
 
-@pytest.mark.parametrize("order, block_bytes", [(3, 200), (1, 10**6), (5, 1000)])
-def test_each_document_is_scored_by_all_others(spark, order, block_bytes):
+@pytest.mark.parametrize("order, block_bytes, fan_out", [(3, 200, 99), (3, 200, 2), (1, 10**6, 99), (5, 1000, 2)])
+def test_each_document_is_scored_by_all_others(spark, monkeypatch, order, block_bytes, fan_out):
+    monkeypatch.setattr("hpcledger.llm.backoff.MAX_FAN_OUT", fan_out)
     scores = by_id(score_documents(documents(spark, TEXTS), order=order, block_bytes=block_bytes))
     for number, text in enumerate(TEXTS):
         others = counted(TEXTS[:number] + TEXTS[number + 1 :], order)
@@ -46,6 +49,15 @@ def test_a_stored_model_scores_another_corpus(spark, tmp_path):
     assert row == (0, 5, pytest.approx(math.log10(by_hand)), pytest.approx(by_hand**-0.2), 2, 1)
 
 
+@pytest.mark.parametrize("counting_bytes, scoring_bytes", [(100, 10**6), (10**6, 100)])
+def test_a_model_may_be_larger_or_smaller_than_what_it_scores(spark, monkeypatch, counting_bytes, scoring_bytes):
+    monkeypatch.setattr("hpcledger.llm.backoff.MAX_FAN_OUT", 2)
+    counts = count_ngrams(documents(spark, TEXTS[::2]), block_bytes=counting_bytes)
+    scores = by_id(score_documents(documents(spark, TEXTS), counts, block_bytes=scoring_bytes))
+    expected = [plain_score(text, counted(TEXTS[::2], 3), 3) for text in TEXTS]
+    assert [scores[number].log10_score for number in range(len(TEXTS))] == pytest.approx(expected)
+
+
 def test_long_texts_repeated_rows_and_null_ids(spark):
     long_text = prose(200_000, vocabulary=30)
     rows = [(1, "x y z", None), (1, "x y z", None), (None, long_text, "a"), (2, long_text[:999], "a")]
@@ -55,6 +67,11 @@ def test_long_texts_repeated_rows_and_null_ids(spark):
     assert sorted(row.log10_score for row in scores) == pytest.approx(sorted(expected))
 
 
+def test_texts_and_ngrams_are_each_shuffled_once(spark):
+    plan = final_plan(score_documents(documents(spark, TEXTS)))
+    assert (len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange")) == 4
+
+
 def test_empty_corpora(spark):
     assert score_documents(documents(spark, [])).collect() == []
     alone = documents(spark, ["word"])
