@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
@@ -107,11 +107,17 @@ class DumpLoader:
         require_choice("feed", feed, FEEDS)
         files, stamps = DumpFiles(self.spark, paths), tables.LOADED_FILES
         unseen = files.stamps().withColumn("feed", F.lit(feed))
-        if knows_files := self.store.has(stamps):
+        if self.store.has(stamps):
             unseen = checkpoint(unseen.join(self.store.versions(stamps), ["feed", *STAMP], "left_anti"))
-        report = self.load(feed, files.read(only=unseen if knows_files else None))
-        if self.archive:
-            self.store.append(stamps, unseen.hint("rebalance"))
+            rows = files.read(only=unseen)
+            # Most scheduled loads find nothing new, not even an empty file.
+            if unseen.isEmpty() and self._not_archived(feed, rows).isEmpty():
+                return LoadReport(feed, 0, 0, hidden=files.n_hidden)
+        else:
+            rows = files.read()
+        with ExitStack() as once_loaded:
+            stamping = partial(once_loaded.enter_context, self._archiving(stamps, feed, unseen))
+            report, _ = run_together(self.spark, partial(self.load, feed, rows), stamping)
         return replace(report, hidden=files.n_hidden)
 
     def load_all(self, paths_by_feed: Mapping[str, Sequence[str]]) -> list[LoadReport]:
@@ -125,7 +131,8 @@ class DumpLoader:
         A file that is no text, such as a damaged compressed one, is refused whole as 'not_text'.
         """
         steps = self._feed(feed)
-        with self._archiving(feed, self._not_archived(feed, files)) as fresh:
+        # The load decodes the very copy that is then archived, so the archive holds exactly what was loaded.
+        with self._archiving(tables.ARCHIVE, feed, self._not_archived(feed, files)) as fresh:
             with staged(self.spark, self._scan(feed, fresh)) as scanned:
                 counts = scanned.agg(F.count_if(is_accepted()), F.count_if(~is_accepted()))
                 (found, rejected), new, _ = run_together(
@@ -185,9 +192,8 @@ class DumpLoader:
         archived = self.store.versions(tables.ARCHIVE).where(F.col("feed") == feed)
         return _as_archived(feed, files).join(archived, ["file_name", "digest"], "left_anti")
 
-    def _archiving(self, feed: str, files: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The load decodes the very copy that is then archived, so the archive holds exactly what was loaded."""
-        return self.store.appending(tables.ARCHIVE, f"feed={feed}", files) if self.archive else nullcontext(files)
+    def _archiving(self, table: tables.Table, feed: str, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return self.store.appending(table, f"feed={feed}", rows) if self.archive else nullcontext(rows)
 
     def _merge_accounts(self, accepted: DataFrame) -> None:
         store, reports = self.store, feeds.account_reports(accepted, self.site)

@@ -70,8 +70,8 @@ class DumpFiles:
 
     def stamps(self) -> DataFrame:
         """Each file's ``STAMP``, without reading content. Empty files have none, as reading them costs nothing."""
-        modified = F.unix_millis("modificationTime")
-        return _union([scan.select(_URL, "length", modified).toDF(*STAMP) for scan in self._scans])
+        as_listed = [_URL, "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")]
+        return _union([scan.select(*as_listed).toDF(*STAMP) for scan in self._scans])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The files' rows. With ``only``, files whose ``url`` it doesn't hold aren't even opened."""
@@ -183,9 +183,9 @@ def _restored(scan: DataFrame) -> DataFrame:
         return pa.array(map(attempt, contents), pa.binary())
 
     def files(selected: Column) -> DataFrame:
-        columns = [_file_name(_URL).alias("file_name"), _received_at(F.col("modificationTime")), "content"]
-        return scan.where(selected).select(F.col(_URL).alias("url"), *columns)
+        return scan.where(selected).select(*columns)
 
+    columns = [F.col(_URL).alias("url"), _file_name(_URL), _received_at(F.col("modificationTime")), "content"]
     name, content, original = F.col("file_name"), F.col("content"), F.col("original")
     is_compressed = F.col(_URL).endswith(GZIP_SUFFIX)
     original_name = F.when(original.isNotNull(), F.left(name, F.length(name) - len(GZIP_SUFFIX)))
@@ -207,17 +207,16 @@ def _restored(scan: DataFrame) -> DataFrame:
 def _without_content(listed: DataFrame, read: DataFrame) -> DataFrame:
     """Spark lists empty files but gives no row for them. They are failed dumps, and must be reported."""
     empty = listed.join(read.toDF("read"), _path("url") == _path("read"), "left_anti")
-    name = _file_name("url").alias("file_name")
-    return empty.select("url", name, _received_at(F.current_timestamp()), F.lit(b"").alias("content"))
+    return empty.select("url", _file_name("url"), _received_at(F.current_timestamp()), F.lit(b"").alias("content"))
 
 
 def _path(url: str) -> Column:
     """A URL's path, unescaped. In a path, a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.regexp_replace(url, r"\A[^/]*(?://[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.expr(f"url_decode(replace(regexp_replace({url}, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
 
 
 def _file_name(url: str) -> Column:
-    return F.substring_index(_path(url), "/", -1)
+    return F.substring_index(_path(url), "/", -1).alias("file_name")
 
 
 def _received_at(instant: Column) -> Column:

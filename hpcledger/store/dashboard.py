@@ -9,12 +9,13 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hpcledger.runtime import checkpoint
+from hpcledger.runtime import checkpoint, run_together
 from hpcledger.store.generations import period_name
 from hpcledger.store.parquet import Store
 from hpcledger.store.tables import DIMENSIONS, FACTS, GRANTS, JOB_DIMENSIONS, LIVE, Table
@@ -88,12 +89,10 @@ class DashboardDatabase:
 
     def publish_store(self, store: Store, tables: Iterable[Table] = PUBLISHED) -> dict[str, DataFrame]:
         """Publish those of ``tables`` that the store has, and return the changes by table name."""
-        changes = {}
-        for table in filter(store.has, tables):
-            # Stamps come first: a load in between then makes the next publish look again, instead of being missed.
-            stamps = store.period_stamps(table)
-            changes[table.name] = self.publish(table, store.read(table), stamps)
-        return changes
+        tables = list(filter(store.has, tables))
+        # Stamps come first: a load in between then makes the next publish look again, instead of being missed.
+        stamps = run_together(store.spark, *[partial(store.period_stamps, table) for table in tables])
+        return {table.name: self.publish(table, store.read(table), own) for table, own in zip(tables, stamps)}
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """Read a published table in even parts side by side."""
