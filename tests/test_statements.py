@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hpcledger.plans.catalog import ready_made_jobs
 from hpcledger.plans.statements import has_statement
+from hpcledger.store.parquet import Store
 from tests.awkward import awkward_dumps, awkward_readings
 from tests.building import data_folder
 from tests.comparing import assert_same_table, run_statement
@@ -20,29 +21,40 @@ CASES = [(name, tables) for tables in ("given", "awkward") for name in STATED]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
+def unscalable_steps(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, tmp_path_factory):
     """The future result and plan of each selected case. On small tables a job keeps hardly one core busy."""
     awkward = data_folder(tmp_path_factory.mktemp("awkward"), **awkward_readings(seed=1), **awkward_dumps(seed=1))
     folders = {"given": data_dir, "awkward": awkward}
 
+    def checked_append(store, table, rows):
+        assert unscalable_steps(rows) == [], f"in a write to {table.name}"
+        append(store, table, rows)
+
     def run(name, tables):
         result = JOBS[name](spark, folders[tables])
         actual = result.toArrow()
-        return actual, run_statement(name, folders[tables]), result._jdf.queryExecution().executedPlan().toString()
+        return actual, run_statement(name, folders[tables]), unscalable_steps(result)
 
     selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    pool, append = ThreadPoolExecutor(max_workers=4), Store.append
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(Store, "append", checked_append)
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_job_matches_its_statement(outcomes, case):
-    actual, expected, plan = outcomes[case].result()
+    actual, expected, bad_steps = outcomes[case].result()
     assert expected.num_rows > 0
     assert_same_table(actual, expected)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert bad_steps == []
 
 
 def test_the_quarantine_holds_exactly_what_the_scans_refuse(spark, data_dir):
