@@ -1,19 +1,24 @@
 """Find benchmark passages in a corpus with one Aho-Corasick automaton.
 
 Questions, answers and documents are normalised alike: A-Z become a-z, and every ASCII character other than a
-letter or digit parts words. The automaton holds every window of consecutive words of every item. It is built
-once and broadcast, and each document is scanned once where it is read, so nothing is shuffled.
+letter or digit parts words. The automaton is built once and broadcast, and each document is scanned once where
+it is read, so nothing is shuffled.
+
+Windows overlap, so an automaton of them all would hold each word once per word of a window. This one holds each
+item once, cut into pieces of half a window. Every window contains a whole piece, and the few windows around a
+piece that the scan finds are confirmed by their 128-bit digests.
 
 A benchmark too large for a worker's memory is cut into parts. The corpus is then scanned once per part, and the
 last scan takes in the hits of the others, with the same result.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +34,21 @@ NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for b
 RUNS = "array<struct<start: bigint, end: bigint>>"
 OVERLAP = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {RUNS}, word_runs {RUNS}"
 
+DIGEST = "S16"
+
+
+class _Matcher(NamedTuple):
+    """What tasks need to scan. The automaton yields the length of a match in words.
+
+    ``digests`` are those of all items' windows in ascending order, and ``owners`` their places in ``item_ids``.
+    """
+
+    automaton: ahocorasick.Automaton | None
+    window_words: int
+    digests: np.ndarray
+    owners: np.ndarray
+    item_ids: list[str | None]
+
 
 class Benchmark:
     """The test items to keep out of a corpus.
@@ -37,8 +57,8 @@ class Benchmark:
     a null or wordless one gives none. Repeated items count once. An item without an id is found but not listed.
     A document is contaminated if at least one in ``hit_one_in`` of its words lies in an occurrence of a window.
 
-    Every Python worker holds the automaton, at up to about 40 bytes per byte of text and word of a window. One
-    automaton therefore takes no further item once it has ``max_bytes`` of text.
+    Every Python worker holds the automaton, at about 50 bytes per byte of text. One automaton therefore takes no
+    further item once it has ``max_bytes`` of text.
     """
 
     def __init__(
@@ -49,7 +69,7 @@ class Benchmark:
         text_columns: Sequence[str] = ("text",),
         window_words: int = 13,
         hit_one_in: int = 20,
-        max_bytes: int = 2**20,
+        max_bytes: int = 8 * 2**20,
     ) -> None:
         if window_words < 1:
             raise ValueError("A window needs at least one word")
@@ -96,7 +116,7 @@ class Benchmark:
         return joined.withColumn(name, _scan(self._automaton, text_column, found))
 
     def _broadcast(self, part: DataFrame) -> Broadcast:
-        return part.sparkSession.sparkContext.broadcast(_build(part.collect(), self._window_words))
+        return part.sparkSession.sparkContext.broadcast(tuple(_build(part.collect(), self._window_words)))
 
     def _is_contaminated(self, found: Column) -> Column:
         return (found["n_hit"] > 0) & (self._hit_one_in * found["n_hit"] >= found["n_words"])
@@ -111,7 +131,7 @@ def _cut(texts: DataFrame, n_bytes: int, max_bytes: int) -> list[DataFrame]:
 
 def _scan(automaton: Broadcast, text_column: str, *earlier_hits: Column) -> Column:
     def overlaps(*columns: list) -> list[tuple]:
-        return [_overlap(*automaton.value, *row) for row in zip(*columns)]
+        return [_overlap(_Matcher(*automaton.value), *row) for row in zip(*columns)]
 
     return text_function(overlaps, OVERLAP)(text_column, *earlier_hits)
 
@@ -121,34 +141,65 @@ def _line(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 
 
-def _build(items: Sequence[tuple[str | None, bytes]], window_words: int) -> tuple:
-    """The automaton, which yields numbers of windows, and each window's length in words and item ids."""
-    owners = defaultdict(set)
-    for item_id, text in items:
+def _digests(words: list[bytes], windows: Iterable[Sequence[int]]) -> np.ndarray:
+    digests = (xxhash.xxh3_128_digest(b" ".join(words[start:end])) for start, end in windows)
+    return np.frombuffer(b"".join(digests), DIGEST)
+
+
+def _piece_words(window_words: int) -> int:
+    """The longest pieces of which every window holds a whole one."""
+    return (window_words + 1) // 2
+
+
+def _build(items: Sequence[tuple[str | None, bytes]], window_words: int) -> _Matcher:
+    automaton, step = ahocorasick.Automaton(ahocorasick.STORE_INTS), _piece_words(window_words)
+    item_ids, by_item = [], []
+    for item_id, text in dict.fromkeys((item_id, bytes(text)) for item_id, text in items):
         if words := text.translate(NORMAL_BYTES).split():
-            for start in range(max(len(words) - window_words, 0) + 1):
-                owners[_line(words[start : start + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(owners):
-        automaton.add_word(window.decode("latin-1"), number)
+            length = step if len(words) >= window_words else len(words)
+            for start in range(0, len(words) - length + 1, length):
+                automaton.add_word(_line(words[start : start + length]).decode("latin-1"), length)
+            starts = range(max(len(words) - window_words, 0) + 1)
+            by_item.append(np.unique(_digests(words, ((start, start + window_words) for start in starts))))
+            item_ids.append(item_id)
     automaton.make_automaton()
-    lengths = np.array([window.count(b" ") - 1 for window in owners], np.int32)
-    return automaton if owners else None, lengths, [tuple(ids - {None}) for ids in owners.values()]
+    digests = np.concatenate([np.zeros(0, DIGEST), *by_item])
+    owners = np.repeat(np.arange(len(by_item), dtype=np.int32), list(map(len, by_item)))
+    order = np.argsort(digests)
+    return _Matcher(automaton if item_ids else None, window_words, digests[order], owners[order], item_ids)
+
+
+def _candidate_windows(matcher: _Matcher, words: list[bytes]) -> np.ndarray | None:
+    """The word ranges of the automaton's matches and of all windows around its pieces; None without a match."""
+    line, width = _line(words), matcher.window_words
+    matches = [] if matcher.automaton is None else list(matcher.automaton.iter(line.decode("latin-1")))
+    if not matches:
+        return None
+    closing_spaces, lengths = np.array(matches, np.int64).T
+    ends = np.searchsorted(np.flatnonzero(np.frombuffer(line, np.uint8) == SPACE), closing_spaces)
+    piece = _piece_words(width)
+    starts = np.unique(ends[lengths == piece, None] - np.arange(piece, width + 1))
+    starts = starts[(starts >= 0) & (starts + width <= len(words))]
+    return np.column_stack([np.append(ends - lengths, starts), np.append(ends, starts + width)])
 
 
-def _overlap(
-    automaton: ahocorasick.Automaton | None, lengths: np.ndarray, owners: list, text: bytes, earlier: dict | None = None
-) -> tuple:
+def _occurrences(matcher: _Matcher, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+    """The word ranges at which windows occur in a text, and the ids of the items that have those windows."""
+    windows = _candidate_windows(matcher, words)
+    if windows is None:
+        return np.zeros((0, 2), np.int64), set()
+    digests = _digests(words, zip(*windows.T.tolist()))
+    first, past = (np.searchsorted(matcher.digests, digests, side) for side in ("left", "right"))
+    owners = np.concatenate([matcher.owners[low:high] for low, high in set(zip(first.tolist(), past.tolist()))])
+    return windows[first < past], {matcher.item_ids[owner] for owner in set(owners.tolist())} - {None}
+
+
+def _overlap(matcher: _Matcher, text: bytes, earlier: dict | None = None) -> tuple:
     normal = text.translate(NORMAL_BYTES)
     words = normal.split()
-    line = _line(words)
-    matches = [] if automaton is None else list(automaton.iter(line.decode("latin-1")))
-    if not matches and not earlier:
+    covered, item_ids = _occurrences(matcher, words)
+    if not len(covered) and not earlier:
         return len(words), 0, [], [], []
-    closing_spaces, windows = np.array(matches, np.int64).reshape(-1, 2).T
-    ends = np.searchsorted(np.flatnonzero(np.frombuffer(line, np.uint8) == SPACE), closing_spaces)
-    covered = np.column_stack([ends - lengths[windows], ends])
-    item_ids = {item_id for window in set(windows.tolist()) for item_id in owners[window]}
     if earlier:
         covered = np.vstack([covered, [(run["start"], run["end"]) for run in earlier["word_runs"]]])
         item_ids.update(earlier["item_ids"])

@@ -1,8 +1,11 @@
 """Benchmark windows are found as whole words, and mapped back to the original text."""
 
+import random
+
 import pytest
 
 from hpcledger.llm.decontamination import Benchmark
+from tests.building import final_plan
 from tests.llm.corpora import by_id, documents, prose, table, with_clashing_columns, words
 
 ITEMS = "item_id bigint, text string"
@@ -51,6 +54,37 @@ def test_a_twentieth_of_the_words_contaminates_wherever_it_stands(spark, benchma
     assert by_id(benchmark.overlap(docs))[2].n_hit == 2
 
 
+def plain_overlap(parts, items, width):
+    hit, item_ids = set(), set()
+    for item_id, item in enumerate(items):
+        length = min(width, len(item))
+        windows = {tuple(item[start : start + length]) for start in range(len(item) - length + 1)}
+        for start in range(len(parts)):
+            if tuple(parts[start : start + length]) in windows:
+                hit.update(range(start, start + length))
+                item_ids.add(str(item_id))
+    return len(parts), len(hit), sorted(item_ids)
+
+
+@pytest.mark.parametrize("width, vocabulary", [(1, 300), (2, 30), (3, 9), (6, 3), (13, 2), (13, 1000)])
+def test_every_cut_of_an_item_is_judged_as_by_trying_all_windows(spark, width, vocabulary):
+    items = [words(count, count, vocabulary) for count in (5, 7, 12, 13, 14, 19, 20, 21, 27)]
+    cuts = [item[start:end] for item in items for end in range(len(item) + 1) for start in range(end)]
+    draw = random.Random(width)
+    texts = [[*draw.choices("ax", k=draw.randrange(3)), *cut, *draw.choices("ax", k=draw.randrange(3))] for cut in cuts]
+    benchmark = Benchmark(table(spark, list(enumerate(map(" ".join, items))), ITEMS), window_words=width)
+    found = by_id(benchmark.overlap(documents(spark, map(" ".join, texts))))
+    assert [found[number][1:4] for number in range(len(texts))] == [plain_overlap(text, items, width) for text in texts]
+
+
+def test_thousands_of_long_questions_take_one_scan_and_no_shuffle(spark):
+    items = [(number, prose(100, number)) for number in range(4000)]
+    docs = documents(spark, [prose(100, number) for number in (0, 3999, 4000)])
+    found = Benchmark(table(spark, items, ITEMS)).overlap(docs)
+    assert "Exchange" not in final_plan(found)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == [(100, ["0"]), (100, ["3999"]), (0, [])]
+
+
 def test_questions_and_answers_are_searched_apart(spark):
     items = table(spark, [("q1", "what colour", "deep blue")], "name string, question string, answer string")
     benchmark = Benchmark(items, id_column="name", text_columns=["question", "answer"])
