@@ -12,7 +12,7 @@ all n-grams that go from one source to one target as compressed columns, since a
 times the corpus on disk. With very many partitions such rows would be nearly empty. The n-grams then travel by way
 of relays, each of which merges what a few thousand blocks have for a few thousand partitions.
 
-An n-gram's key is its hash, cut to 40 bits for each partition but to no fewer than 50 in all. So about one n-gram
+An n-gram's key is its hash, cut to 42 bits for each partition but to no fewer than 50 in all. So about one n-gram
 in a million shares its count with another however large the corpus, and far fewer in a small one.
 """
 
@@ -32,7 +32,10 @@ from pyspark.sql import functions as F
 from hpcledger.llm.batches import run_starts, scramble, text_function, utf8, word_hashes
 
 BLOCK_BYTES = 3 * 2**20
-KEYS_PER_PARTITION = 2**40
+
+# Summing n-grams takes less memory than making them. Fewer partitions mean fewer and fuller shuffled rows.
+BLOCKS_PER_PARTITION = 4
+KEYS_PER_PARTITION = 2**42
 MIN_KEYS = 2**50
 
 # The most partitions to which a block sends its n-grams directly.
@@ -63,7 +66,7 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count every n-gram of every text. Words are parted by ASCII white space, and A-Z count as a-z."""
     texts = corpus.select(utf8(text_column).alias("text"))
-    partitions = _n_blocks(texts, block_bytes)
+    _, partitions = _n_blocks_and_partitions(texts, block_bytes)
     layout = _Layout(order, partitions, partitions)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +100,10 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be positive and the backoff factor in (0, 1]")
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    n_blocks, leave_out = _n_blocks(texts, block_bytes), counts is None
-    order, counted_in = (order, n_blocks) if leave_out else (counts.order, counts.partitions)
-    layout = _Layout(order, counted_in, max(counted_in, n_blocks))
+    n_blocks, partitions = _n_blocks_and_partitions(texts, block_bytes)
+    leave_out = counts is None
+    order, counted_in = (order, partitions) if leave_out else (counts.order, counts.partitions)
+    layout = _Layout(order, counted_in, max(counted_in, partitions))
 
     def explode(block: pa.Table) -> pa.Table:
         return layout.explode(_texts(block), block["block"][0].as_py())
@@ -186,10 +190,11 @@ class _Layout:
         )
 
 
-def _n_blocks(texts: DataFrame, block_bytes: int) -> int:
-    """How many blocks the texts fill; enough at least to occupy the cluster."""
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    return max(math.ceil(n_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+def _n_blocks_and_partitions(texts: DataFrame, block_bytes: int) -> tuple[int, int]:
+    """How many of each the texts fill; enough at least to occupy the cluster."""
+    blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(blocks), cores), max(math.ceil(blocks / BLOCKS_PER_PARTITION), cores)
 
 
 def _in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
