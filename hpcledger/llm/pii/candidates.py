@@ -22,6 +22,7 @@ PHONE_CUES = "phone|telephone|tel|call|mobile|fax|telefon|handy|téléphone|tel
 IDENTITY_CUES = "ssn|social security|passport|insurance|tax id|ausweis|passeport|pasaporte"
 BIRTH_CUES = "born|birth|birthday|dob|geboren|naissance|nacimiento"
 SECRET_CUES = "token|secret|key|apikey|password|bearer|passwort|contraseña"
+ADDRESS_CUES = "address|lives|living|resides|home|ship to|adresse|anschrift|wohnt|habite|dirección|vive"
 IMPERSONAL_CUES = "order|invoice|version|isbn|commit|checksum|sha|serial|part|total|price|ticket|published|section"
 UNITS = "%|€|usd|eur|km|kg|bytes|units|people"
 
@@ -68,6 +69,15 @@ def _standing_alone(pattern: str) -> str:
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _SPELLED_AT, _SPELLED_DOT = r" ?[\[(]at[\])] ?", r" ?[\[(]dot[\])] ?| dot "
 
+# A house number with its street, as written in English, French, German and Spanish.
+_NAME = r"\p{Lu}[\p{L}-]{1,30}"
+_STREET_ADDRESSES = (
+    rf"[0-9]{{1,5}}[A-Za-z]? (?:{_NAME} ){{1,3}}(?:Street|Avenue|Road|Lane|Boulevard|Terrace|St|Ave|Rd|Blvd)",
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard|chemin|impasse) (?:de la |du |des |de |d')?{_NAME}(?: {_NAME})?",
+    rf"{_NAME}(?:straße|strasse|str\.|weg|platz|allee|gasse| Straße) [0-9]{{1,3}}[a-z]?",
+    rf"(?:Calle|Avenida|Plaza|Paseo) (?:de la |del |de )?{_NAME}(?: {_NAME})?,? [0-9]{{1,3}}",
+)
+
 GENERATORS = (
     Generator(
         "email",
@@ -97,6 +107,7 @@ GENERATORS = (
     ),
     Generator("birthday", _standing_alone("[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}"), BIRTH_CUES),
     Generator("secret", "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+", SECRET_CUES),
+    Generator("address", _standing_alone("|".join(_STREET_ADDRESSES)), ADDRESS_CUES),
 )
 
 # Only a text with one of these signs is searched at all.

@@ -51,6 +51,11 @@ KINDS = {
         (),
         ("~" * 32, "~" * 40, "#" + "*" * 23, "??_#" + "*" * 35, "^^^^#^^^#^^^^#^^^^^^"),
     ),
+    "address": (
+        ("lives at ", "address: ", "ship to ", "Anschrift: ", "habite au ", "vive en "),
+        ("## ^???? Street", "### ^??? ^????? Ave", "#, rue de la ^????", "^????straße ##", "Calle ^????? #"),
+        ("1### ^??? Street", "20## ^????? Road"),
+    ),
 }
 
 # The kind of a value that is no personal data.

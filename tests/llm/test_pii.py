@@ -76,6 +76,20 @@ def test_context_decides_about_ambiguous_values(spark, model):
     assert [row.text for row in redact(documents(spark, expected), model).collect()] == list(expected.values())
 
 
+def test_street_addresses_go_and_years_before_street_names_stay(spark, model):
+    # The addresses are made up for the test.
+    expected = {
+        "we met at 48 Quillon Street last May": "we met at [ADDRESS] last May",
+        "Kim lives at 1204 Tarn Road.": "Kim lives at [ADDRESS].",
+        "Anschrift: Fichtelstraße 17a, oben": "Anschrift: [ADDRESS], oben",
+        "Sam habite au 9, rue de la Brume depuis hier": "Sam habite au [ADDRESS] depuis hier",
+        "vive en Calle Almendral 31 ahora": "vive en [ADDRESS] ahora",
+    }
+    clean = ["after the 1929 Wall Street crash", "12 people crossed the street"]
+    expected |= dict(zip(clean, clean))
+    assert [row.text for row in redact(documents(spark, expected), model).collect()] == list(expected.values())
+
+
 def test_precision_and_recall_on_fresh_examples(spark, model):
     rows = with_personal_spans(made_up_examples(spark, 8, seed=1), model, spans_column="found").collect()
     personal, others = ([bool(row.found) for row in rows if bool(row.spans) == wanted] for wanted in (True, False))
