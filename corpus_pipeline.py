@@ -17,7 +17,7 @@ from hpcledger.llm.pii import fit_span_model, made_up_examples, redact
 from hpcledger.llm.queries import TRAINING_MIXTURE, fit_quality_classifier
 from hpcledger.llm.tables import read_table, written
 from hpcledger.operators.keyed import unused_name
-from hpcledger.runtime import build_session, new_folder
+from hpcledger.runtime import build_session, new_folder, paths_below
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,12 +59,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents. Each result is written to a shared folder and read again.
+
+    By default that is a new folder. Given the ``work_dir`` of a run over the same data that broke off, the stages
+    that it finished are read instead of done again. Each attempt writes apart, so nothing is overwritten.
+    """
+    folder = work_dir or new_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), f"{folder}/{name}")
+        if marks := paths_below(spark, folder, f"{name}-*/_SUCCESS"):
+            docs = spark.read.parquet(f"{folder}/{min(marks).removesuffix('/_SUCCESS')}")
+        else:
+            docs = written(stage(spark, docs, data_dir), new_folder(spark, name, folder))
     return docs
 
 
@@ -72,5 +79,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' results; name it again to resume a run")
     args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output)
+    run(build_session(), args.data_dir, work_dir=args.work_dir).write.parquet(args.output)
