@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from hpcledger.llm.tables import read_table, written
 from tests.llm.corpora import table, with_clashing_columns
@@ -36,6 +39,21 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir, tmp
     assert sorted([copies[0], copies[5]]) == [1, 2]
 
 
+def test_a_run_that_broke_off_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    written(table(spark, [(1, "a", "en", "web", 1)], SCHEMA), str(tmp_path / "documents.parquet"))
+
+    def run_appending(first, second):
+        def stage(ending):
+            return lambda _, docs, __: docs.withColumn("text", F.concat("text", ending))
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage(first)), ("second", stage(second))])
+        return corpus_pipeline.run(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+
+    with pytest.raises(Exception, match="broke off"):
+        run_appending(F.lit("b"), F.raise_error(F.lit("broke off")))
+    assert [row.text for row in run_appending(F.lit("not again"), F.lit("c")).collect()] == ["abc"]
+
+
 def test_an_empty_table_stays_empty(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, [], SCHEMA), data_dir).collect() == []
