@@ -116,7 +116,14 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
     pairs = F.zip_with(F.slice(words, 1, size), F.slice(words, 2, size), lambda one, two: F.concat_ws(" ", one, two))
 
     def numbered(ordered: Column) -> Column:
-        return F.transform(ordered, lambda pair, at: F.concat_ws(" ", pair, at + 2 - F.array_position(ordered, pair)))
+        def run(start: Column, end: Column) -> Column:
+            return F.transform(F.sequence(F.lit(1), end - start), lambda n: F.concat_ws(" ", ordered[start], n))
+
+        def runs(starts: Column) -> Column:
+            return F.zip_with(starts, F.array_append(F.slice(starts, 2, F.size(starts)), size), run)
+
+        places = F.transform(ordered, lambda _, place: place)
+        return F.flatten(bind(F.filter(places, lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at - 1))), runs))
 
     return rows.withColumns({"size": size.cast("long"), "bigrams": bind(F.sort_array(pairs), numbered)})
 

@@ -57,6 +57,14 @@ def test_notices_are_found_as_files_comments_lines_and_sentences(spark):
     assert [found[number][1:] for number in (4, 5, 6)] == [([], None, None)] * 3
 
 
+def test_a_very_long_licence_full_of_repeats_gets_its_exact_coefficient(spark):
+    template = prose(60_000, vocabulary=150)
+    text = f"{template[: len(template) * 9 // 10]} {prose(3000, 1, vocabulary=150)}"
+    own, bag = bigrams(text), bigrams(template)
+    dice = 2 * (own & bag).total() / (own.total() + bag.total())
+    assert scan_licenses(documents(spark, [text]), [("long", template)]).collect() == [(0, ["long"], "long", dice)]
+
+
 def test_ties_repeated_rows_and_empty_inputs(spark):
     docs = table(spark, [(None, "free for all", "a")] * 2)
     templates = [("b", "Free for all"), ("a", "free, for all"), ("too short", "free")]
