@@ -56,3 +56,8 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     begins = np.ones(len(ordered), bool)
     begins[1:] = ordered[1:] != ordered[:-1]
     return np.flatnonzero(begins)
+
+
+def matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """An array of lists that all have ``width`` numbers and no null, as a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), width)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.llm.backoff import score_documents
+from hpcledger.llm.clustering import cluster_vectors
 from hpcledger.llm.decontamination import Benchmark
 from hpcledger.llm.embedding_dedup import near_duplicate_vectors
 from hpcledger.llm.licenses import scan_licenses
@@ -13,6 +14,7 @@ from hpcledger.llm.minhash import MinHash, near_duplicate_groups
 from hpcledger.llm.mixing import Mixture, plan_mix
 from hpcledger.llm.pii import fit_span_model, made_up_examples, with_personal_spans
 from hpcledger.llm.quality import QualityClassifier
+from hpcledger.llm.repeats import with_repeated_passages
 from hpcledger.llm.tables import read_table
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -96,3 +98,29 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among the vectors of its label, at a cosine of 0.98."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), label_column="label")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16 after three rounds of k-means, with inertias and a digest of the centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    (inertia,) = found.members.agg(F.sum("distance")).first()
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 100 bytes that occurred before, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return with_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
