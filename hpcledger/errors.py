@@ -7,6 +7,14 @@ class UnknownQuarter(LookupError):
     """A report was asked for a quarter that no load has registered."""
 
 
+class StoreBusy(TimeoutError):
+    """Another program held a lease for longer than this one would wait. The work can be run again."""
+
+
+class LeaseLost(RuntimeError):
+    """This program stalled for so long that another took over its lease. The work can be run again."""
+
+
 def require_choice(what: str, value: str, choices: Collection[str]) -> str:
     """Return ``value`` if it is one of ``choices``, and raise ``ValueError`` otherwise."""
     if value not in choices:

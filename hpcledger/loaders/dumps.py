@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from hpcledger.errors import require_choice
 from hpcledger.functions.periods import with_quarter
-from hpcledger.loaders import dimensions, facts, feeds
-from hpcledger.loaders.grants import track_storage_grants, track_usage_grants
+from hpcledger.loaders import dimensions, facts, feeds, grants
+from hpcledger.loaders.archive import Archive, new_ones
 from hpcledger.operators.identity import Directory
 from hpcledger.operators.scope import Scope
 from hpcledger.runtime import checkpoint, run_together, staged
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.sources.account import scan_account_logs
-from hpcledger.sources.files import STAMP, DumpFiles, is_text
 from hpcledger.sources.jobs import scan_job_dumps
+from hpcledger.sources.manifest import STAMP, list_paths
+from hpcledger.sources.parts import PART_BYTES, PartReader, as_texts, renumbered, whole_files
 from hpcledger.sources.quota import scan_quota_logs
-from hpcledger.sources.scanning import FILE, is_accepted
+from hpcledger.sources.scanning import FILE, PART, is_accepted
 from hpcledger.sources.scans import scan_file_reports
 from hpcledger.sources.tables import empty_directory
 from hpcledger.store import tables
@@ -40,6 +41,9 @@ FACTS = {
 }
 FEEDS = tuple(FACTS)
 
+# About how much one task reads, once there is more than that for every core.
+TASK_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -65,8 +69,13 @@ class _Feed(NamedTuple):
     scan: Callable[[DataFrame], DataFrame]
     position: str
     whole_file: str
+    day: str
     merge: Callable[[DataFrame], int | None]
 
+    @property
+    def is_log(self) -> bool:
+        return self.position == "line_no"
+
 
 class DumpLoader:
     """Loads dump files: decodes them once, quarantines what is bad, merges the rest, then archives them.
@@ -79,6 +88,10 @@ class DumpLoader:
         archive: whether to keep a compressed copy of each loaded file in the store. Archived files are done:
             later loads don't open them while their size and time stay the same, and pass over them while their
             content does. The originals are never touched.
+        part_bytes: the length of the parts in which logs are read. Of a log that has grown, only the last part
+            loaded and the new ones are decoded and archived.
+        growing: whether collectors may be appending to the logs right now. A last line that lacks its end then
+            waits for a later load.
     """
 
     def __init__(
@@ -88,66 +101,77 @@ class DumpLoader:
         site: Site = DEFAULT_SITE,
         as_of: datetime | None = None,
         archive: bool = True,
+        part_bytes: int = PART_BYTES,
+        growing: bool = False,
     ) -> None:
+        if part_bytes <= 0 or part_bytes % 4:
+            raise ValueError("part_bytes must be a positive multiple of 4, the width of the widest encoding")
         self.store = store
         self.spark = store.spark
         self.directory = directory or empty_directory(store.spark)
         self.site = site
         self.as_of = as_of
         self.archive = archive
+        self.part_bytes = part_bytes
+        self.growing = growing
         self._feeds = {
-            "account": _Feed(scan_account_logs, "line_no", "0", self._merge_accounts),
-            "quota": _Feed(scan_quota_logs, "line_no", "0", self._merge_quotas),
-            "scan": _Feed(partial(scan_file_reports, site=site), "position", "0", self._merge_scans),
-            "jobs": _Feed(lambda files: scan_job_dumps(files).drop("attributes"), "job_key", "", self._merge_jobs),
+            "account": _Feed(scan_account_logs, "line_no", "0", "date(ts)", self._merge_accounts),
+            "quota": _Feed(scan_quota_logs, "line_no", "0", "date(ts)", self._merge_quotas),
+            "scan": _Feed(partial(scan_file_reports, site=site), "position", "0", "date(ts)", self._merge_scans),
+            "jobs": _Feed(_scan_sightings, "job_key", "", "trunc(date(ctime), 'year')", self._merge_jobs),
         }
 
     def load_paths(self, feed: str, paths: Sequence[str]) -> LoadReport:
         """Load a feed's files, plain or gzipped, given as folders, files or patterns of file names."""
-        require_choice("feed", feed, FEEDS)
-        files, stamps = DumpFiles(self.spark, paths), tables.LOADED_FILES
-        unseen = files.stamps().withColumn("feed", F.lit(feed))
-        if self.store.has(stamps):
-            unseen = checkpoint(unseen.join(self.store.versions(stamps), ["feed", *STAMP], "left_anti"))
-            rows = files.read(only=unseen)
-            # Most scheduled loads find nothing new, not even an empty file.
-            if unseen.isEmpty() and self._not_archived(feed, rows).isEmpty():
-                return LoadReport(feed, 0, 0, hidden=files.n_hidden)
-        else:
-            rows = files.read()
-        with ExitStack() as once_loaded:
-            stamping = partial(once_loaded.enter_context, self._archiving(stamps, feed, unseen))
-            report, _ = run_together(self.spark, partial(self.load, feed, rows), stamping)
-        return replace(report, hidden=files.n_hidden)
+        return self.load_listed(feed, list_paths(self.spark, paths))
 
     def load_all(self, paths_by_feed: Mapping[str, Sequence[str]]) -> list[LoadReport]:
         """Load several feeds side by side. Started again after a stop, it passes over the archived files."""
         loads = [partial(self.load_paths, feed, paths) for feed, paths in paths_by_feed.items()]
         return run_together(self.spark, *loads)
 
-    def load(self, feed: str, files: DataFrame) -> LoadReport:
-        """Load dump files given as rows of ``file_name``, ``received_at`` and ``content``, as text or bytes.
+    def load_listed(self, feed: str, manifest: DataFrame) -> LoadReport:
+        """Load the files of a manifest, in any Unicode encoding, and store a verdict on each in ``file_verdicts``.
 
-        A file that is no text, such as a damaged compressed one, is refused whole as 'not_text'.
+        A file that is no text, such as a damaged compressed one or one of zeros, is refused whole as 'not_text'. It
+        doesn't count as loaded, and is looked at again next time.
         """
-        steps = self._feed(feed)
-        # The load decodes the very copy that is then archived, so the archive holds exactly what was loaded.
-        with self._archiving(tables.ARCHIVE, feed, self._not_archived(feed, files)) as fresh:
-            with staged(self.spark, self._scan(feed, fresh)) as scanned:
-                counts = scanned.agg(F.count_if(is_accepted()), F.count_if(~is_accepted()))
-                (found, rejected), new, _ = run_together(
-                    self.spark,
-                    counts.first,
-                    partial(steps.merge, scanned.where(is_accepted())),
-                    partial(self.store.register, tables.REJECTS, self._refused(feed, scanned)),
-                )
-        report = LoadReport(feed, found, rejected, new)
-        logger.info("%s", report)
-        return report
+        is_log = self._feed(feed).is_log
+        with Archive(self.store, feed).exclusive():
+            loaded = self.store.versions(tables.LOADED_FILES).where(F.col("feed") == feed)
+            unseen = checkpoint(manifest.join(loaded, list(STAMP), "left_anti"))
+            length = F.when(~F.col("hidden"), F.col("length"))
+            n_hidden, n_files, n_bytes = unseen.agg(F.count_if("hidden"), F.count(length), F.sum(length)).first()
+            # Most scheduled loads find nothing new.
+            if not n_files:
+                return LoadReport(feed, 0, 0, hidden=n_hidden)
+            n_tasks = max(self.spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+            n_tasks = min(n_tasks, n_files + n_bytes // self.part_bytes)
+            reader = PartReader(n_tasks, self.part_bytes, self.growing) if is_log else PartReader(n_tasks)
+            return replace(self._load(feed, reader.survey(unseen.where("NOT hidden")), reader.fetch), hidden=n_hidden)
+
+    def load(self, feed: str, files: DataFrame) -> LoadReport:
+        """Load rows of ``file_name``, ``received_at`` and ``content`` as text or bytes, or rows of an archive."""
+        archive = Archive(self.store, require_choice("feed", feed, FEEDS))
+        if "lead_in" in files.columns:
+            parts = files.withColumn("url", F.col("file_name"))
+        else:
+            parts = whole_files(files).withColumn("url", F.uuid())
+        with archive.exclusive(), staged(self.spark, archive.shelved(parts), tables.ARCHIVE.write_options) as held:
+
+            def fetch(wanted: DataFrame) -> DataFrame:
+                return Scope(wanted, ["url", "digest", "received_at"]).select_from(held)
+
+            return self._load(feed, held.drop("content", "text"), fetch)
+
+    def replay(self, feed: str, parts: DataFrame) -> None:
+        """Merge rows of the store's own archive once more, to bring back what has been taken out of its tables."""
+        with staged(self.spark, self._scan(feed, parts)) as scanned:
+            self._merge(feed, scanned)
 
     def rejects(self, feed: str, files: DataFrame) -> DataFrame:
         """What a load of these files would refuse, as rows of the quarantine table."""
-        return self._refused(feed, self._scan(feed, _as_archived(feed, files)))
+        return self._refused(feed, self._scan(feed, whole_files(files)))
 
     def contributions(self, feed: str, files: DataFrame) -> DataFrame:
         """Account for loaded files: size, digest, entries accepted and refused, and stored facts that they won."""
@@ -155,7 +179,7 @@ class DumpLoader:
         n_bytes = F.length(content).cast("bigint").alias("n_bytes")
         parts = [
             files.select("file_name", n_bytes, F.sha2(content, 256).alias("sha256")),
-            self._scan(feed, _as_archived(feed, files)).select("file_name", is_accepted().alias("accepted")),
+            self._scan(feed, whole_files(files)).select("file_name", is_accepted().alias("accepted")),
             *[self.store.read(table).select("origin.file_name", F.lit(True).alias("stored")) for table in FACTS[feed]],
         ]
         events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -171,12 +195,58 @@ class DumpLoader:
     def _feed(self, feed: str) -> _Feed:
         return self._feeds[require_choice("feed", feed, FEEDS)]
 
-    def _scan(self, feed: str, files: DataFrame) -> DataFrame:
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-        scanned = self._feed(feed).scan(files.where("is_text").select(*FILE, text))
-        refused = files.where("NOT is_text").selectExpr(*FILE, "'not_text' AS verdict", "base64(content) AS raw")
+    def _load(self, feed: str, surveyed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> LoadReport:
+        """Merge the parts that are new. Their records are published last, so a load that breaks off is done again."""
+        store, archive = self.store, Archive(self.store, feed)
+        parts = archive.recognised(surveyed)
+        stamps = [(tables.LOADED_FILES, _stamps(parts))] if self.archive and "modified" in parts.columns else []
+        if store.has(tables.ARCHIVE_INDEX) and parts.where("is_new").isEmpty():
+            store.append_together(*stamps)
+            return LoadReport(feed, 0, 0)
+
+        def write_records(scanned: DataFrame) -> None:
+            tallied = archive.tallied(parts, self._tallies(feed, scanned))
+            records = [(tables.FILE_VERDICTS, archive.verdicts(tallied, parts))]
+            if self.archive:
+                records.append((tables.ARCHIVE_INDEX, new_ones(tallied)))
+            once_archived.enter_context(store.appending(*records, *stamps))
+
+        with ExitStack() as once_archived, ExitStack() as once_merged:
+            contents = fetch(new_ones(parts))
+            if self.archive:
+                # The load decodes the very copy that is then archived, so the archive holds exactly what was loaded.
+                contents = once_merged.enter_context(store.appending((tables.ARCHIVE, contents)))(tables.ARCHIVE)
+            with staged(self.spark, self._scan(feed, contents)) as scanned:
+                steps = partial(self._merge, feed, scanned), partial(write_records, scanned)
+                report, _ = run_together(self.spark, *steps)
+        logger.info("%s", report)
+        return report
+
+    def _merge(self, feed: str, scanned: DataFrame) -> LoadReport:
+        (found, rejected), new, _ = run_together(
+            self.spark,
+            scanned.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first,
+            partial(self._feed(feed).merge, scanned.where(is_accepted())),
+            partial(self.store.register, tables.REJECTS, self._refused(feed, scanned)),
+        )
+        return LoadReport(feed, found, rejected, new)
+
+    def _scan(self, feed: str, parts: DataFrame) -> DataFrame:
+        steps = self._feed(feed)
+        rows = steps.scan(as_texts(parts.where("is_text")))
+        scanned = (renumbered(rows) if steps.is_log else rows).withColumn("digest", F.col(PART)["digest"]).drop(PART)
+        unreadable = parts.where("NOT is_text AND start_byte = 0")
+        refused = unreadable.selectExpr(*FILE, "digest", "'not_text' AS verdict", "base64(content) AS raw")
         return scanned.unionByName(refused, allowMissingColumns=True)
 
+    def _tallies(self, feed: str, scanned: DataFrame) -> DataFrame:
+        entries = scanned.where(F.col("verdict") != "not_text")
+        return entries.groupBy("file_name", "digest").agg(
+            F.count_if(is_accepted()).alias("n_accepted"),
+            F.count_if(~is_accepted()).alias("n_refused"),
+            F.collect_set(F.when(is_accepted(), F.expr(self._feed(feed).day))).alias("days"),
+        )
+
     def _refused(self, feed: str, scanned: DataFrame) -> DataFrame:
         steps = self._feed(feed)
         return scanned.where(~is_accepted()).select(
@@ -188,13 +258,6 @@ class DumpLoader:
             "raw",
         )
 
-    def _not_archived(self, feed: str, files: DataFrame) -> DataFrame:
-        archived = self.store.versions(tables.ARCHIVE).where(F.col("feed") == feed)
-        return _as_archived(feed, files).join(archived, ["file_name", "digest"], "left_anti")
-
-    def _archiving(self, table: tables.Table, feed: str, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        return self.store.appending(table, f"feed={feed}", rows) if self.archive else nullcontext(rows)
-
     def _merge_accounts(self, accepted: DataFrame) -> None:
         store, reports = self.store, feeds.account_reports(accepted, self.site)
         projects = feeds.project_usage_rows(reports, self.site)
@@ -203,7 +266,7 @@ class DumpLoader:
         queues = projects.withColumns({"chargeweight": F.col("weight"), "reading_id": F.lit(None)})
         run_together(
             self.spark,
-            partial(track_usage_grants, store, facts.usage_grant_observations(schemes)),
+            partial(grants.USAGE.track, store, facts.usage_grant_observations(schemes)),
             partial(store.upsert, tables.USER_USAGE, users),
             partial(store.upsert, tables.PROJECT_USAGE, projects),
             partial(store.upsert, tables.SCHEME_USAGE, facts.scheme_usage(schemes)),
@@ -218,7 +281,7 @@ class DumpLoader:
         observations = facts.storage_grant_observations(rows, self.site)
         run_together(
             self.spark,
-            partial(track_storage_grants, store, observations),
+            partial(grants.STORAGE.track, store, observations),
             partial(store.upsert, tables.PROJECT_STORAGE, rows),
             partial(dimensions.register_names, store, observations),
             partial(dimensions.register_quarters, store, rows),
@@ -252,6 +315,11 @@ class DumpLoader:
         return new
 
 
-def _as_archived(feed: str, files: DataFrame) -> DataFrame:
-    content = F.col("content").cast("binary")
-    return files.withColumns({"feed": F.lit(feed), "digest": F.sha2(content, 256), "is_text": is_text(content)})
+def _scan_sightings(files: DataFrame) -> DataFrame:
+    return scan_job_dumps(files).drop("attributes")
+
+
+def _stamps(parts: DataFrame) -> DataFrame:
+    """The files that need never be opened again while they stay as they are."""
+    is_done = F.bool_and(F.col("is_text") & ~F.col("is_cut_short"))
+    return parts.groupBy("feed", *STAMP).agg(is_done.alias("is_done")).where("is_done")

@@ -1,49 +1,137 @@
 """Keep the grant histories right as observations arrive, however late.
 
-A late observation can add a change or undo one that was stored. So all observations are kept, and a load
-works the history out again for just the grants and quarters that it touches.
+A history is a fold over a grant's observations of one quarter. Its state is the last row of the history and a mark
+of how far the observations have come, so a batch that follows the mark resumes the fold and reads no earlier
+observation. A late one can add a change or undo one that was stored. All observations are therefore kept, and just
+the grants that a batch reaches back into are worked out again from the start of their quarter.
+
+The mark is published before the rest. If a load breaks off in between, its next attempt counts as late.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hpcledger.operators.changes import STORAGE_GRANT, USAGE_GRANT, storage_grant_changes, usage_grant_changes
+from hpcledger.operators import changes
+from hpcledger.operators.keyed import attach
 from hpcledger.operators.scope import Scope
-from hpcledger.runtime import run_together
+from hpcledger.runtime import checkpoint
+from hpcledger.store import tables
 from hpcledger.store.parquet import Store
-from hpcledger.store.tables import (
-    STORAGE_GRANT_OBSERVATIONS,
-    STORAGE_GRANTS,
-    USAGE_GRANT_OBSERVATIONS,
-    USAGE_GRANTS,
-    Table,
+from hpcledger.store.tables import Table, origin
+
+
+@dataclass(frozen=True)
+class GrantTracker:
+    """One kind of grant: its tables, its key, the column that dates an observation, and what counts as a change."""
+
+    log: Table
+    history: Table
+    progress: Table
+    grant: Sequence[str]
+    time: str
+    fold: Callable[[DataFrame, str], DataFrame]
+    is_move: Callable[[Column, Column], Column]
+
+    def track(self, store: Store, observations: DataFrame) -> None:
+        """Store observations, and bring the histories that they belong to up to date."""
+        batch = observations.select(*self.log.columns)
+        touched, place = Scope(batch, self.grant), self._place()
+        marks = batch.groupBy(*self.grant).agg(F.min(place).alias("earliest"), F.max(place).alias("origin"))
+        with store.exclusive(self._lease):
+            if store.has(self.log):
+                compared = checkpoint(marks.join(self._reached(store, touched), list(self.grant), "left"))
+                marks = compared.where("reached IS NULL OR origin > reached")
+                late = compared.where("is_known AND (reached IS NULL OR earliest <= reached)")
+                batch, rows = self._continued(store, batch, touched, Scope(late, self.grant, ready=True))
+            else:
+                rows = self.fold(batch, "origin")
+            revisions = store.revisions(self.history, rows, touched)
+            store.append_together((self.progress, marks), (self.log, batch), (self.history, revisions))
+
+    def rebuild(self, store: Store, within: Scope) -> None:
+        """Work out the histories ``within`` a scope afresh from the stored observations."""
+        with store.exclusive(self._lease):
+            store.refresh(self.history, self.fold(_last_copies(store.versions(self.log, within)), "origin"), within)
+
+    def traced(self, store: Store) -> DataFrame:
+        """The stored history, each row with the ``origin`` of the observation that it was taken from.
+
+        That is the day's first observation of the row's values after the last one that is a move away from them.
+        """
+        day, values = list(self.history.key), F.struct(*self.history.values)
+        dated = store.versions(self.log).withColumn("grant_date", F.col(self.time).cast("date"))
+        seen = dated.select(*day, values.alias("seen"), F.struct(self.time, "origin").alias("place"))
+        seen = attach(seen, store.read(self.history).select(*day, values.alias("kept")), day)
+        away = F.when(self.is_move(F.col("seen"), F.col("kept")), F.col("place"))
+        since = attach(seen.where("seen = kept"), seen.groupBy(*day).agg(F.max(away).alias("away")), day)
+        first = since.where("away IS NULL OR place > away").groupBy(*day, "kept").agg(F.min("place").alias("place"))
+        return first.select(*day, "kept.*", "place.origin")
+
+    @property
+    def _lease(self) -> str:
+        return f"fold-of-{self.history.name}"
+
+    def _place(self) -> Column:
+        """Where an observation stands in the fold. One snapshot of a file is one place, as it may be sent again."""
+        file_name = F.col("origin.file_name")
+        ts = F.coalesce("origin.ts", F.col(self.time).cast("timestamp_ntz"))
+        return origin(ts=ts, file_name=file_name, position=F.when(file_name.isNull(), F.col("origin.position")))
+
+    def _reached(self, store: Store, touched: Scope) -> DataFrame:
+        """Each known grant's mark. It is null for a history that was copied or written without one."""
+        marked = store.versions(self.progress, touched)
+        known = marked.unionByName(store.versions(self.history, touched).select(*self.grant), allowMissingColumns=True)
+        return known.groupBy(*self.grant).agg(F.max("origin").alias("reached"), F.lit(True).alias("is_known"))
+
+    def _continued(self, store: Store, batch: DataFrame, touched: Scope, late: Scope) -> tuple[DataFrame, DataFrame]:
+        """The observations of a batch that aren't stored yet, and the whole histories that it touches."""
+        resumed, unseen, folded = store.read(self.history, touched), batch, batch
+        if not late.is_empty():
+            earlier, identity = store.versions(self.log, late), [*self.log.key, "origin"]
+            unseen = attach(batch, earlier.select(*identity).distinct(), identity, "left_anti")
+            resumed, folded = late.exclude_from(resumed), _last_copies(earlier.unionByName(batch))
+        is_last = F.col("grant_date") == F.max("grant_date").over(Window.partitionBy(*self.grant))
+        resumed = resumed.withColumn("is_last", is_last)
+        day_start = F.col("grant_date").cast(self.log.key[self.time])
+        in_force = resumed.where("is_last").withColumns({self.time: day_start, "origin": origin()})
+        rows = self.fold(folded.unionByName(in_force.select(*self.log.columns)), "origin")
+        return unseen, rows.unionByName(resumed.where("NOT is_last").drop("is_last"))
+
+
+USAGE = GrantTracker(
+    tables.USAGE_GRANT_OBSERVATIONS,
+    tables.USAGE_GRANTS,
+    tables.USAGE_GRANT_PROGRESS,
+    changes.USAGE_GRANT,
+    "grant_date",
+    changes.usage_grant_changes,
+    lambda allocation, in_force: allocation != in_force,
 )
+STORAGE = GrantTracker(
+    tables.STORAGE_GRANT_OBSERVATIONS,
+    tables.STORAGE_GRANTS,
+    tables.STORAGE_GRANT_PROGRESS,
+    changes.STORAGE_GRANT,
+    "ts",
+    changes.storage_grant_changes,
+    changes.is_real_move,
+)
+
+# The grants that each feed of logs observes.
+TRACKERS = {"account": USAGE, "quota": STORAGE}
+
+
+def _last_copies(observations: DataFrame) -> DataFrame:
+    """Count a line once that came again, unchanged, with a later state of its file."""
+    lines = observations.withColumns(
+        {"received_at": F.col("origin.received_at"), "origin": _received(F.lit(None).cast("timestamp_ntz"))}
+    )
+    last = lines.groupBy(*observations.columns).agg(F.max("received_at").alias("received_at"))
+    return last.withColumn("origin", _received(F.col("received_at"))).drop("received_at")
 
 
-def track_usage_grants(store: Store, observations: DataFrame) -> None:
-    """Store observations of compute grants, and repair the histories that they belong to."""
-    _track(store, observations, USAGE_GRANT_OBSERVATIONS, USAGE_GRANTS, USAGE_GRANT, usage_grant_changes)
-
-
-def track_storage_grants(store: Store, observations: DataFrame) -> None:
-    """Store observations of storage grants, and repair the histories that they belong to."""
-    _track(store, observations, STORAGE_GRANT_OBSERVATIONS, STORAGE_GRANTS, STORAGE_GRANT, storage_grant_changes)
-
-
-def _track(
-    store: Store,
-    observations: DataFrame,
-    log: Table,
-    history: Table,
-    grant: Sequence[str],
-    changes: Callable[[DataFrame, str], DataFrame],
-) -> None:
-    touched = Scope(observations, grant)
-    with store.exclusive(f"repair of {history.name}"):
-        known = store.versions(log, touched).unionByName(observations.select(*log.columns))
-        run_together(
-            store.spark,
-            lambda: store.record(log, observations),
-            lambda: store.refresh(history, changes(known, "origin"), touched),
-        )
+def _received(moment: Column) -> Column:
+    return F.col("origin").withField("received_at", moment)

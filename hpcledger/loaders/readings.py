@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from hpcledger.errors import require_choice
 from hpcledger.functions.periods import QUARTER, with_quarter
-from hpcledger.loaders import dimensions, facts
+from hpcledger.loaders import dimensions, facts, grants
 from hpcledger.loaders.dimensions import QUEUE
-from hpcledger.loaders.grants import track_storage_grants, track_usage_grants
 from hpcledger.operators.identity import Directory
 from hpcledger.operators.keyed import attach
 from hpcledger.operators.scope import Scope
@@ -19,7 +18,7 @@ from hpcledger.runtime import run_together
 from hpcledger.settings import DEFAULT_SITE, Site
 from hpcledger.sources.tables import SCHEMAS, empty_directory
 from hpcledger.store import tables
-from hpcledger.store.parquet import Store
+from hpcledger.store.parquet import Store, exclusively
 
 READING_TABLES = ("usage_readings", "scheme_readings", "queue_readings", "quota_readings", "storage_readings")
 SOURCES = (*READING_TABLES, "job_records")
@@ -38,6 +37,7 @@ def merge_scheme_usage(store: Store, readings: DataFrame) -> None:
     store.upsert(tables.SCHEME_USAGE, facts.scheme_usage(facts.as_facts(readings)))
 
 
+@exclusively
 def merge_project_usage(store: Store, readings: DataFrame) -> None:
     """Keep one reading per project, system, queue and day, and quarantine those on unregistered queues.
 
@@ -69,12 +69,12 @@ def merge_jobs(store: Store, records: DataFrame, as_of: datetime | None = None)
 
 def merge_usage_grants(store: Store, readings: DataFrame) -> None:
     """Bring the compute grant history up to date with scheme readings."""
-    track_usage_grants(store, facts.usage_grant_observations(facts.as_facts(readings)))
+    grants.USAGE.track(store, facts.usage_grant_observations(facts.as_facts(readings)))
 
 
 def merge_storage_grants(store: Store, readings: DataFrame, site: Site = DEFAULT_SITE) -> None:
     """Bring the storage grant history up to date with quota readings."""
-    track_storage_grants(store, facts.storage_grant_observations(facts.as_facts(readings), site))
+    grants.STORAGE.track(store, facts.storage_grant_observations(facts.as_facts(readings), site))
 
 
 def quarantine(store: Store, orphans: DataFrame, released: DataFrame | None = None) -> None:

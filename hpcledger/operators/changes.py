@@ -67,7 +67,9 @@ def _option(trigger: Column, outcome: Column) -> Column:
     return F.struct(trigger.alias("trigger"), outcome.alias("outcome"))
 
 
-def _is_real_move(quota: Column, in_force: Column) -> Column:
+def is_real_move(quota: Column, in_force: Column) -> Column:
+    """Whether a struct of ``capacity`` and ``inodes`` differs by more than jitter from the one in force, if any."""
+
     def moved(measure: str) -> Column:
         new, old = quota[measure], in_force[measure]
         larger = F.greatest(F.abs(new.cast("double")), F.abs(old.cast("double")))
@@ -81,7 +83,7 @@ def _is_real_move(quota: Column, in_force: Column) -> Column:
 def _fold(steps: DataFrame, order: list[str]) -> DataFrame:
     def advance(history: Column, step: Column) -> Column:
         in_force = F.try_element_at(history, F.lit(-1))
-        fired = F.filter(step["options"], lambda option: _is_real_move(option["trigger"], in_force))
+        fired = F.filter(step["options"], lambda option: is_real_move(option["trigger"], in_force))
         outcome = F.get(fired, 0)["outcome"]
         change = F.struct(step["grant_date"], outcome["capacity"], outcome["inodes"])
         earlier_dates = F.filter(history, lambda kept: kept["grant_date"] < step["grant_date"])

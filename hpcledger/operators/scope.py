@@ -21,15 +21,19 @@ class Scope:
 
     Nothing runs until the scope is first used. The keys are then measured, and broadcast only if they are
     small; otherwise they are joined by a shuffle. Rows that are ``ready``, which means cheap to read again and
-    hardly repeating a key, serve as the keys just as they are.
+    hardly repeating a key, serve as the keys just as they are. The values of ``listed`` columns, which must be
+    few by their nature, go into the plan, so that Spark opens only their folders.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], ready: bool = False) -> None:
+    def __init__(
+        self, rows: DataFrame, columns: Sequence[str], ready: bool = False, listed: Sequence[str] = ()
+    ) -> None:
         self.columns = list(columns)
         self._ready = ready
         self._rows = rows.selectExpr(*columns)
         self._period = [name for name in QUARTER if name in columns]
-        self._ranged = {name: kind for name, kind in self._rows.dtypes if name not in QUARTER}
+        self._listed = list(listed)
+        self._ranged = {name: kind for name, kind in self._rows.dtypes if name not in (*QUARTER, *listed)}
 
     def is_empty(self) -> bool:
         """Whether there are no keys."""
@@ -45,7 +49,7 @@ class Scope:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows that have one of the keys, and as few others as is possible without a shuffle."""
-        return self.select_from(rows) if self._is_small() else rows.where(self._bounds)
+        return self.select_from(rows) if self.is_small() else rows.where(self._bounds)
 
     def coarsened(self, columns: Sequence[str]) -> "Scope":
         """The scope of only some of the columns, without working anything out again. It leaves out the period."""
@@ -53,11 +57,12 @@ class Scope:
         coarse._summary = self._summary
         return coarse
 
-    def _is_small(self) -> bool:
+    def is_small(self) -> bool:
+        """Whether the keys are few enough to be broadcast."""
         return self._summary.n_bytes <= MAX_BROADCAST_BYTES
 
     def _join_side(self) -> DataFrame:
-        return F.broadcast(self._keys) if self._is_small() else self._keys
+        return F.broadcast(self._keys) if self.is_small() else self._keys
 
     @cached_property
     def _keys(self) -> DataFrame:
@@ -70,6 +75,7 @@ class Scope:
             f"nvl(sum({row_bytes}), 0) AS n_bytes",
             f"collect_set(struct({', '.join(self._period)})) AS periods",
             *[f"array(string(min({name})), string(max({name}))) AS {name}" for name in self._ranged],
+            *[f"collect_set({name}) AS {name}" for name in self._listed],
         ).first()
 
     @cached_property
@@ -79,6 +85,8 @@ class Scope:
         for name, kind in self._ranged.items():
             low, high = (F.lit(text).cast(kind) for text in self._summary[name])
             test &= F.col(name).between(low, high) | F.col(name).isNull()
+        for name in self._listed:
+            test &= F.col(name).isin(self._summary[name])
         return test
 
 

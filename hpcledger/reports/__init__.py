@@ -4,6 +4,6 @@ Each report answers for all projects and quarters in its input at once. To ask a
 first, as :class:`hpcledger.ledger.Ledger` does.
 """
 
-from hpcledger.reports import jobs, projects, quality, queues, quota, spending, storage, usage
+from hpcledger.reports import jobs, projects, provenance, quality, queues, quota, spending, storage, usage
 
-__all__ = ["jobs", "projects", "quality", "queues", "quota", "spending", "storage", "usage"]
+__all__ = ["jobs", "projects", "provenance", "quality", "queues", "quota", "spending", "storage", "usage"]

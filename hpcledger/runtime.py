@@ -4,13 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -78,11 +78,17 @@ def exists(spark: SparkSession, url: str) -> bool:
     return filesystem.exists(path)
 
 
+def full_url(spark: SparkSession, url: str) -> str:
+    """A path or URL as an absolute, escaped URL with its scheme."""
+    filesystem, path = _locate(spark, url)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, url: str) -> str:
-    """Make the folder at ``url`` unless it is there, and return its full, escaped URI."""
+    """Make the folder at ``url`` unless it is there, and return its :func:`full_url`."""
     filesystem, path = _locate(spark, url)
     filesystem.mkdirs(path)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+    return full_url(spark, url)
 
 
 def make_empty_file(spark: SparkSession, url: str) -> None:
@@ -97,39 +103,53 @@ def count_entries(spark: SparkSession, url: str) -> int:
     return len(filesystem.listStatus(path)) if filesystem.exists(path) else 0
 
 
+class OwnFile:
+    """An empty file that this object makes, and that it alone renews and removes."""
+
+    def __init__(self, spark: SparkSession, url: str) -> None:
+        self.url = url
+        self._filesystem, self._path = _locate(spark, url)
+        self.touch()
+
+    def touch(self) -> None:
+        """Write the file anew, which gives it the file system's present time."""
+        self._filesystem.create(self._path, True).close()
+
+    def remove(self) -> None:
+        """Take the file away."""
+        self._filesystem.delete(self._path, False)
+
+
 def paths_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The few paths under ``folder`` that match a pattern such as 'year=*/quarter=*', relative to it."""
-    filesystem, path = _locate(spark, f"{folder}/{pattern}")
-    depth = pattern.count("/") + 1
-    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in filesystem.globStatus(path) or ()]
+    paths = [found.getPath().toString() for found in _matching(spark, f"{folder}/{pattern}")]
+    return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths]
 
 
-def move_parts(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files that Spark has just written in ``source`` to a folder on the same file system."""
-    filesystem, destination = _locate(spark, target)
-    filesystem.mkdirs(destination)
-    for name in paths_below(spark, source, "part-*"):
-        if not filesystem.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
-            raise OSError(f"Can't move {source}/{name} to {target}")
+def matching_urls(spark: SparkSession, pattern: str) -> list[str]:
+    """The full URLs of the few files and folders that match a pattern."""
+    return [found.getPath().toUri().toASCIIString() for found in _matching(spark, pattern)]
 
 
-def copy_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a folder of small files to a new one."""
-    settings = spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, float]:
+    """By name, the second in which each of the few files that match a pattern was last written."""
+    return {found.getPath().getName(): found.getModificationTime() / 1000 for found in _matching(spark, pattern)}
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``url`` of every file that Spark has listed for a scan. The list stays in the JVM that holds it."""
-    spark = scan.sparkSession
-    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    return DataFrame(spark._jsparkSession.createDataset(urls, _as_strings(spark)).toDF(), spark).toDF("url")
+def move_parts(spark: SparkSession, source: str, target: str, parts: Sequence[str]) -> None:
+    """Move data files that Spark has just written below ``source`` to the same places below ``target``."""
+    filesystem, _ = _locate(spark, target)
+    for folder in {part.rpartition("/")[0] for part in parts}:
+        filesystem.mkdirs(_path(spark, f"{target}/{folder}"))
+    for part in parts:
+        if not filesystem.rename(_path(spark, f"{source}/{part}"), _path(spark, f"{target}/{part}")):
+            raise OSError(f"Can't move {source}/{part} to {target}")
 
 
-def is_among(file_url: Column, urls: DataFrame) -> Column:
-    """A test by which Spark narrows a scan's list of files to ``urls``, a part of that list, before opening any."""
-    chosen = getattr(urls._jdf, "as")(_as_strings(urls.sparkSession)).collectAsList()
-    return Column(file_url._jc.isInCollection(chosen))
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files to a new one."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -151,13 +171,13 @@ def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` in a scratch table for the length of a ``with`` block.
+def staged(spark: SparkSession, rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
+    """Hold ``rows`` in a scratch table, written with any ``options``, for the length of a ``with`` block.
 
     Unlike a checkpoint, the table lets each reader take only its own columns, and it tells Spark its true size.
     """
     with scratch_folder(spark, "staged") as folder:
-        rows.write.mode("append").parquet(folder)
+        rows.write.options(**(options or {})).mode("append").parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -166,15 +186,22 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 
-def _as_strings(spark: SparkSession) -> Any:
-    return spark._jvm.org.apache.spark.sql.Encoders.STRING()
+def _matching(spark: SparkSession, pattern: str) -> list[Any]:
+    filesystem, path = _locate(spark, pattern)
+    return list(filesystem.globStatus(path) or ())
+
+
+def _path(spark: SparkSession, url: str) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(url)
 
 
 def _locate(spark: SparkSession, url: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(url)
+    path = _path(spark, url)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

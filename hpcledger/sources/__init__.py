@@ -4,3 +4,10 @@ A scan takes dump files as rows of ``file_name``, ``received_at`` and ``content`
 entry with a ``verdict``, which is 'ok' or the reason to refuse it, and for refused rows the ``raw`` input.
 Scans never shuffle: each file is decoded where it is read, in time linear in its length.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that lists and opens files travels with its tasks, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

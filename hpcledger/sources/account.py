@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import strict_json
 from hpcledger.sources.logs import log_blocks
-from hpcledger.sources.scanning import FILE, any_null, computed_once, with_verdict
+from hpcledger.sources.scanning import any_null, computed_once, provenance, with_verdict
 
 REPORT = """struct<
     status: int, project: string, message: string,
@@ -37,7 +37,7 @@ def scan_account_logs(files: DataFrame) -> DataFrame:
         incomplete=any_null(report["project"], report["usage"]),
     )
     return judged.select(
-        *FILE,
+        *provenance(files),
         (F.col("banner_no") + F.col("index") + 1).alias("line_no"),
         "ts",
         "verdict",

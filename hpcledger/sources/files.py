@@ -1,24 +1,26 @@
-"""Dump files in folders, as rows of ``file_name``, ``received_at`` and ``content``, and such rows as files.
-
-A file ending in .gz counts under the name and with the content that it was compressed from. A name that file
-systems can't hold, or that Spark would hide, travels inside its file: the file is named after the name's digest,
-and its first line is the name, URL-encoded. The readers undo both, so every dump takes the same route.
-"""
+"""Dump files in folders as rows of ``file_name``, ``received_at`` and ``content``, and such rows as files."""
 
 import gzip
-import re
 import uuid
-import zlib
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hpcledger.functions.periods import seconds_after, wall_clock
-from hpcledger.runtime import adopt, count_entries, exists, is_among, listed_files, make_folder, session_with
+from hpcledger.runtime import adopt, exists, make_folder, session_with
+from hpcledger.sources.manifest import (
+    GZIP_SUFFIX,
+    NAME_INSIDE,
+    NAME_INSIDE_SUFFIX,
+    Storage,
+    list_paths,
+    list_places,
+    unambiguous,
+)
+from hpcledger.sources.parts import PartReader
+from hpcledger.sources.scanning import FILE
 
 # Scan reports have colons in their names, which Hadoop's checksumming local file system can't open.
 READ_OPTIONS = {
@@ -29,84 +31,30 @@ READ_OPTIONS = {
 # A file stream ignores files that are this much older than its newest one. Dumps come months late.
 NO_AGE_LIMIT = "365000d"
 
-GZIP_SUFFIX, GZIP_MAGIC = ".gz", b"\x1f\x8b"
-NAME_INSIDE_SUFFIX = ".named"
-
-# What tells one state of a file from another without reading it.
-STAMP = ("url", "length", "modified")
-
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_URL = "_metadata.file_path"
-_NAME_INSIDE = rf"\A[0-9a-f]{{64}}{re.escape(NAME_INSIDE_SUFFIX)}\z"
 _PORTABLE_NAME = r"\A[A-Za-z0-9][\w.:+-]{0,200}(?<!_)\z"
-_WILDCARD = re.compile(r"[*?\[\]{}\\]")
-
-
-class DumpFiles:
-    """The files at some ``paths``, as they are listed now: folders, files, and patterns of file names.
-
-    Spark passes over subfolders and over names that start with '.' or '_'. ``n_hidden`` counts those in the folders.
-    """
-
-    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
-        def scan(places: Sequence[str], **options: str) -> DataFrame:
-            return session.read.options(**READ_OPTIONS, **options).format("binaryFile").load(list(places))
-
-        if not paths:
-            raise ValueError("Give at least one folder, file or pattern")
-        session, plain, self._scans, self.n_hidden = for_small_files(spark), [], [], 0
-        for path in dict.fromkeys(map(_unambiguous, paths)):
-            folder, _, name = path.rpartition("/")
-            if not _WILDCARD.search(name):
-                plain.append(path)
-                continue
-            # Hadoop's own patterns fail on every name with a colon.
-            pattern = _WILDCARD.sub(r"\\\g<0>", name) if exists(spark, path) else name
-            self._scans.append(scan([f"{folder}/"], pathGlobFilter=pattern))
-        if plain:
-            self._scans.append(scan(plain))
-            n_listed = len(self._scans[-1]._jdf.inputFiles())
-            self.n_hidden = max(sum(count_entries(spark, path) for path in plain) - n_listed, 0)
-
-    def stamps(self) -> DataFrame:
-        """Each file's ``STAMP``, without reading content. Empty files have none, as reading them costs nothing."""
-        as_listed = [_URL, "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")]
-        return _union([scan.select(*as_listed).toDF(*STAMP) for scan in self._scans])
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The files' rows. With ``only``, files whose ``url`` it doesn't hold aren't even opened."""
-        wanted = F.lit(True) if only is None else is_among(F.col(_URL), only.select("url"))
-        empty = [_without_content(listed_files(scan), scan.select(_URL)) for scan in self._scans]
-        return _union([*(_restored(scan.where(wanted)) for scan in self._scans), *empty])
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read all the files that ``DumpFiles`` finds. ``content`` is binary."""
-    return DumpFiles(spark, paths).read()
+    """Read the files in some folders, files and patterns of names, each whole. ``content`` is binary."""
+    reader = PartReader(spark.sparkContext.defaultParallelism)
+    return reader.fetch(reader.survey(list_paths(spark, paths).where("NOT hidden"))).select(*FILE, "content")
 
 
-def stream_dump_files(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
-    """The files that appear in a folder, of any age. Empty ones show only in :func:`with_empty_files`."""
-    reader = for_small_files(spark).readStream.options(**READ_OPTIONS, **intake_options(max_files))
+def stream_arrivals(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
+    """A stream that notes the files which appear in a folder, of any age, and opens none; see :func:`arrived`."""
+    # By default Spark looks at each file of a batch in a task of its own.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    reader = session_with(spark, tasks).readStream.options(**READ_OPTIONS, **intake_options(max_files))
     # A query must start in the caller's session for its listeners and spark.streams to know of it.
-    return adopt(spark, _restored(reader.format("binaryFile").schema(_BINARY_FILES).load(_unambiguous(inbox))))
+    return adopt(spark, reader.format("binaryFile").schema(_BINARY_FILES).load(unambiguous(inbox)).select("path"))
 
 
-def with_empty_files(batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
-    """Add the empty files of a stream's batch. The stream's own log names them, so the inbox isn't listed again."""
-    spark, log = batch.sparkSession, f"{checkpoint}/sources/0/{batch_id}"
+def arrived(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The manifest of a stream's batch. It comes from the stream's log, which unlike the batch names empty files."""
+    log = f"{checkpoint}/sources/0/{batch_id}"
     entries = spark.read.schema("path string, batchId bigint").json(log if exists(spark, log) else f"{log}.compact")
-    taken = entries.where(F.col("batchId") == batch_id).select(F.col("path").alias("url"))
-    return batch.unionByName(_without_content(taken, batch.select("url")))
-
-
-def is_text(content: Column) -> Column:
-    """Whether a file's bytes are UTF-8 but for a few stray ones. Those of a damaged compressed file aren't."""
-    raw = content.cast("string")
-    mended = F.make_valid_utf8(raw)
-    n_stray = F.regexp_count(mended, F.lit("\N{REPLACEMENT CHARACTER}"))
-    is_binary = F.startswith(content, F.lit(GZIP_MAGIC)) | mended.contains("\0") | (n_stray > F.length(mended) / 10)
-    return F.when(F.is_valid_utf8(raw), True).otherwise(~is_binary)
+    return list_places(entries.where(F.col("batchId") == batch_id).selectExpr("path AS url", "'*' AS pattern"))
 
 
 def intake_options(max_files: int | None) -> dict[str, str]:
@@ -114,111 +62,35 @@ def intake_options(max_files: int | None) -> dict[str, str]:
     return {"maxFileAge": NO_AGE_LIMIT} | ({"maxFilesPerTrigger": str(max_files)} if max_files else {})
 
 
-def for_small_files(spark: SparkSession) -> SparkSession:
-    """A session for reading very many files of a few kilobytes.
-
-    By default Spark lists each named file in a task of its own and reads no more than 32 files in one. And it
-    sizes shuffled parts by compressed bytes, which understates the work of decoding text.
-    """
-    settings = {
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    return session_with(spark, settings)
-
-
-def unpack_dump_files(files: DataFrame, folder: str, compress: bool = False) -> None:
+def unpack_dump_files(files: DataFrame, folder: str, compress: bool = False, order: Sequence[str] = ()) -> None:
     """Write each row as a file in ``folder``, from the executors, with ``compress`` in gzip format.
 
-    No two rows may have the same name. Each file appears whole. Raises ``OSError`` if Python can't reach the
-    folder's file system.
+    Rows may share a name only if some columns give their ``order``; they are then streamed into one file. Each file
+    appears whole. Raises ``OSError`` if Python can't reach the folder's file system.
     """
-    uri = make_folder(files.sparkSession, folder)
     try:
-        filesystem, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    except (pa.ArrowException, OSError) as error:
+        filesystem, root = Storage().locate(make_folder(files.sparkSession, folder))
+    except OSError as error:
         raise OSError(f"Can't write single files to {folder}; use a file system that pyarrow supports") from error
     suffix = GZIP_SUFFIX if compress else ""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = f"{root}/.{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"], strict=True):
-                with filesystem.open_output_stream(unfinished, compression=None) as file:
-                    file.write(gzip.compress(content.as_py(), 6, mtime=0) if compress else content.as_buffer())
-                filesystem.move(unfinished, f"{root}/{name.as_py()}{suffix}")
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
+        for (name, first_line), pieces in groupby(rows, lambda row: row[:2]):
+            contents = (content for *_, content in pieces)
+            with filesystem.open_output_stream(unfinished, compression=None) as file:
+                for content in chain([first_line + next(contents)], contents):
+                    file.write(gzip.compress(content, 6, mtime=0) if compress else content)
+            filesystem.move(unfinished, f"{root}/{name}{suffix}")
         yield from ()
 
-    name, content = F.col("file_name"), F.col("content").cast("binary")
-    is_portable = name.rlike(_PORTABLE_NAME) & ~name.rlike(_NAME_INSIDE)
-    first_line = F.concat(F.url_encode(name), F.lit("\n")).cast("binary")
-    stored = files.select(
-        F.when(is_portable, name).otherwise(F.concat(F.sha2(name, 256), F.lit(NAME_INSIDE_SUFFIX))).alias("name"),
-        F.when(is_portable, content).otherwise(F.concat(first_line, content)).alias("content"),
-    )
-    stored.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _unambiguous(path: str) -> str:
-    """Keep Hadoop from taking the start of a bare name with a colon for a scheme."""
-    return path if re.match(r"[A-Za-z][\w+.-]*:/|/", path) else f"./{path}"
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _restored(scan: DataFrame) -> DataFrame:
-    """The rows of a scan of files, decompressed and under their own names. Only .gz files pass through Python."""
-
-    @F.arrow_udf("binary")
-    def decompressed(contents: pa.Array) -> pa.Array:
-        def attempt(content: pa.Scalar) -> bytes | None:
-            try:
-                return gzip.decompress(content.as_py())
-            except (OSError, EOFError, zlib.error):
-                return None
-
-        return pa.array(map(attempt, contents), pa.binary())
-
-    def files(selected: Column) -> DataFrame:
-        return scan.where(selected).select(*columns)
-
-    columns = [F.col(_URL).alias("url"), _file_name(_URL), _received_at(F.col("modificationTime")), "content"]
-    name, content, original = F.col("file_name"), F.col("content"), F.col("original")
-    is_compressed = F.col(_URL).endswith(GZIP_SUFFIX)
-    original_name = F.when(original.isNotNull(), F.left(name, F.length(name) - len(GZIP_SUFFIX)))
-    unzipped = (
-        files(is_compressed)
-        .withColumn("original", decompressed(content))
-        .withColumns({"file_name": F.coalesce(original_name, name), "content": F.coalesce(original, content)})
-        .drop("original")
-    )
-    first_line = F.when(name.rlike(_NAME_INSIDE), F.substring_index(content.cast("string"), "\n", 1))
-    inside = {"file_name": F.try_url_decode(first_line), "content": F.substr(content, F.octet_length(first_line) + 2)}
-    return (
-        files(~is_compressed)
-        .unionByName(unzipped)
-        .withColumns({column: F.coalesce(value, F.col(column)) for column, value in inside.items()})
+    name = F.col("file_name")
+    is_portable = name.rlike(_PORTABLE_NAME) & ~name.rlike(rf"\A{NAME_INSIDE}\z")
+    stored = (files.repartition(name).sortWithinPartitions(name, *order) if order else files).select(
+        F.when(is_portable, name).otherwise(F.concat(F.sha2(name, 256), F.lit(NAME_INSIDE_SUFFIX))),
+        F.when(is_portable, "").otherwise(F.concat(F.url_encode(name), F.lit("\n"))).cast("binary"),
+        F.col("content").cast("binary"),
     )
-
-
-def _without_content(listed: DataFrame, read: DataFrame) -> DataFrame:
-    """Spark lists empty files but gives no row for them. They are failed dumps, and must be reported."""
-    empty = listed.join(read.toDF("read"), _path("url") == _path("read"), "left_anti")
-    return empty.select("url", _file_name("url"), _received_at(F.current_timestamp()), F.lit(b"").alias("content"))
-
-
-def _path(url: str) -> Column:
-    """A URL's path, unescaped. In a path, a plus sign stands for itself."""
-    return F.expr(f"url_decode(replace(regexp_replace({url}, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
-
-
-def _file_name(url: str) -> Column:
-    return F.substring_index(_path(url), "/", -1).alias("file_name")
-
-
-def _received_at(instant: Column) -> Column:
-    """An instant as UTC wall-clock time, so that sessions in different zones agree on it."""
-    return seconds_after(wall_clock("1970-01-01"), F.unix_millis(instant) / 1000).alias("received_at")
+    written = stored.toDF("name", "first_line", "content").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()

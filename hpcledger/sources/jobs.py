@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import duration_seconds, job_time, memory_bytes, strict_json, strip_markup
-from hpcledger.sources.scanning import FILE, computed_once, with_verdict
+from hpcledger.sources.scanning import computed_once, provenance, with_verdict
 
 ATTRIBUTES = """struct<
     Job_Name: string, Job_Owner: string, job_state: string, queue: string, project: string,
@@ -73,7 +73,7 @@ def scan_job_dumps(files: DataFrame) -> DataFrame:
         bad_value=any_lost,
     )
     return judged.select(
-        *FILE,
+        *provenance(files),
         "job_key",
         "verdict",
         F.substring_index("job_key", ".", 1).alias("jobid"),
@@ -115,7 +115,7 @@ def _entries_or_refusal(files: DataFrame) -> DataFrame:
     texts = F.coalesce(wrapped[WRAPPER], bare, F.when(is_refused, F.create_map(F.lit(""), F.lit(None))))
     entries = (
         dumps.withColumn("refused_content", F.when(is_refused, content))
-        .select(*FILE, "refused_content", F.explode(texts).alias("job_key", "text"))
+        .select(*provenance(files), "refused_content", F.explode(texts).alias("job_key", "text"))
         .where(F.col("job_key") != PLACEHOLDER_KEY)
     )
     return computed_once(entries, attributes=strict_json(F.col("text"), ATTRIBUTES))

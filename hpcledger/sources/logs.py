@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import log_time
-from hpcledger.sources.scanning import FILE, computed_once
+from hpcledger.sources.scanning import computed_once, provenance
 
 # A line that starts like this opens a snapshot.
 BANNER = "%" * 16
@@ -49,7 +49,7 @@ def log_blocks(files: DataFrame) -> DataFrame:
         )
 
     blocks = F.transform(sections(lines, lambda line: line.startswith(BANNER)), block)
-    return computed_once(split.select(*FILE, F.inline(blocks)), ts=log_time(F.col("stamp")))
+    return computed_once(split.select(*provenance(files), F.inline(blocks)), ts=log_time(F.col("stamp")))
 
 
 def snapshots(files: DataFrame) -> DataFrame:

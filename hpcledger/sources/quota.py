@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import whole_number
 from hpcledger.sources.logs import log_blocks, sections
-from hpcledger.sources.scanning import FILE, any_null, computed_once, is_accepted, with_verdict
+from hpcledger.sources.scanning import any_null, computed_once, is_accepted, provenance, with_verdict
 
 # A table's header starts and ends with these words, and a line that starts with the rule closes the table.
 HEADER_START = "fs"
@@ -48,7 +48,7 @@ def scan_quota_logs(files: DataFrame) -> DataFrame:
         bad_row=(F.size("fields") < len(FIELDS)) | any_null(*map(F.col, FIGURES)),
     )
     values = [F.when(is_accepted(), F.col(name)).alias(name) for name in (*NAMES, *FIGURES)]
-    return judged.select(*FILE, "line_no", "ts", "verdict", *values, "raw")
+    return judged.select(*provenance(files), "line_no", "ts", "verdict", *values, "raw")
 
 
 def _is_header(line: Column) -> Column:
@@ -58,7 +58,7 @@ def _is_header(line: Column) -> Column:
 
 def _table_lines(blocks: DataFrame) -> DataFrame:
     """The lines from the second after a header up to the next rule, header or banner."""
-    tables = blocks.select(*FILE, "ts", "banner_no", F.inline(sections(F.col("lines"), _is_header)))
+    tables = blocks.select(*provenance(blocks), "ts", "banner_no", F.inline(sections(F.col("lines"), _is_header)))
     closes = F.transform("body", lambda line, index: (index > 0) & line.startswith(RULE))
     closed_at = F.array_position(F.array_append(closes, True), True).cast("int")
     rows = F.slice("body", 2, F.greatest(closed_at - 2, F.lit(0)))
@@ -66,5 +66,5 @@ def _table_lines(blocks: DataFrame) -> DataFrame:
     return (
         tables.where(F.col("opened_at") > 0)
         .select("*", F.posexplode(rows).alias("index", "line"))
-        .select(*FILE, "ts", line_no.alias("line_no"), "line")
+        .select(*provenance(blocks), "ts", line_no.alias("line_no"), "line")
     )

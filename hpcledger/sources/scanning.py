@@ -8,6 +8,14 @@ OK = "ok"
 # The columns that say which file a row came from.
 FILE = ("file_name", "received_at")
 
+# The column that says which part of it, where files are read in parts.
+PART = "part"
+
+
+def provenance(rows: DataFrame) -> list[str]:
+    """The columns that say where a row came from, which a scan hands on."""
+    return [name for name in (*FILE, PART) if name in rows.columns]
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.

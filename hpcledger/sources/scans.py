@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hpcledger.functions.parsing import scan_time, strict_json
 from hpcledger.settings import DEFAULT_SITE, Site
-from hpcledger.sources.scanning import FILE, any_null, computed_once, with_verdict
+from hpcledger.sources.scanning import any_null, computed_once, provenance, with_verdict
 
 ENTRY = """struct<
     project: string, gid: bigint, uid: bigint, scan_time: string,
@@ -49,7 +49,7 @@ def scan_file_reports(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     decoded = computed_once(named, entries=F.when(is_known_point, report_entries(F.col("content"))))
 
     entries = decoded.select(
-        *FILE,
+        *provenance(files),
         "storagepoint",
         F.when(F.col("entries").isNull(), F.col("content")).alias("refused_content"),
         "entries",
@@ -66,4 +66,4 @@ def scan_file_reports(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         bad_time=F.col("ts").isNull(),
     )
     position = F.when(is_whole_file, 0).otherwise(F.col("index") + 1).alias("position")
-    return judged.select(*FILE, position, "storagepoint", "verdict", *MEMBERS, "ts", "raw")
+    return judged.select(*provenance(files), position, "storagepoint", "verdict", *MEMBERS, "ts", "raw")

@@ -1,11 +1,16 @@
 """Where a table's rows lie once some of its periods have been compacted.
 
-Generation 0 is the table's own folder. Compacting a period writes its winners as a new, odd generation and then
-sets a mark, from which on that period's older generations no longer count. Until the mark is there, the new files
-merely repeat rows, which changes no read. Loads append to the even generation after the last mark.
+Generation 0 is the table's own folder. Rewriting a period puts its winners into a new, odd generation and then sets
+a mark, from which on that period's older generations no longer count. Until the mark is there, the new files merely
+repeat rows, which changes no read. A period that has nothing to shed gets an even mark instead, and stays where it
+is. Either way its generations up to the mark are *tidy*: they hold one row per key.
+
+Loads append to the even generation after the last mark. The marks alone say that a table exists and where its rows
+are, so folders that no longer count may be removed, the table's own included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +26,18 @@ def period_name(partitions: Sequence[str]) -> Column:
 
 
 class Generations:
-    """The later generations of one table, under ``folder``, as they stand when this object is made."""
+    """The later generations of one table, under ``folder``, as they stand when this object is made.
+
+    ``floors`` has the first generation that counts of each rewritten period, and ``ceilings`` the last tidy one of
+    each marked period.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: Sequence[str]) -> None:
         self.spark, self.folder, self.partitions = spark, folder, partitions
         marks = [name.split(",") for name in paths_below(spark, f"{folder}/_marks", "*")]
         ordered = sorted((int(number), "/".join(period)) for number, *period in marks)
-        self.floors = {period: number for number, period in ordered}
+        self.floors = {period: number for number, period in ordered if number % 2}
+        self.ceilings = {period: number for number, period in ordered}
 
     def path(self, number: int) -> str:
         """The folder of a generation."""
@@ -35,32 +45,48 @@ class Generations:
 
     def for_appending(self) -> int:
         """The generation that loads add to."""
-        return max(self.floors.values(), default=-1) + 1
+        return (max(self.ceilings.values(), default=-1) | 1) + 1
 
-    def for_compacting(self) -> int:
-        """An odd generation after all others, even those of compactions that broke off."""
-        return (max([self.for_appending(), *(number for number, _ in self._written())]) + 1) | 1
+    def for_rewriting(self) -> int:
+        """An odd generation after all others, even those of rewrites that broke off."""
+        return (max([self.for_appending(), *(number for number, _ in self._written)]) + 1) | 1
 
     def mark(self, period: str, number: int) -> None:
-        """Declare that a generation holds all that counts of a period."""
+        """Declare that a period is tidy up to a generation, and if that is odd, that it holds all that counts."""
         name = ",".join([str(number), *filter(None, period.split("/"))])
         make_empty_file(self.spark, f"{self.folder}/_marks/{name}")
 
     def counts(self) -> Column:
         """Whether a row's generation still counts. Spark applies this to folders, not to rows."""
-        floors = F.map_from_arrays(F.lit(list(self.floors)), F.lit(list(self.floors.values())))
-        return F.col(GENERATION) >= F.coalesce(F.try_element_at(floors, period_name(self.partitions)), F.lit(0))
-
-    def settled_periods(self) -> list[str]:
-        """The periods to which nothing was added since their compaction, and which so have one row per key."""
-        added = {period for number, period in self._written() if number > self.floors.get(period, 0)}
-        return sorted(self.floors.keys() - added)
-
-    def replaced_folders(self) -> list[str]:
-        """The periods' folders in later generations that no longer count."""
-        replaced = [(number, period) for number, period in self._written() if number < self.floors.get(period, 0)]
-        return [f"{self.path(number)}/{period}" for number, period in replaced]
-
+        return F.col(GENERATION) >= self._of_period(self.floors)
+
+    def is_tidy(self) -> Column:
+        """Whether a row's generation is tidy. This too is applied to folders."""
+        return F.col(GENERATION) <= self._of_period(self.ceilings)
+
+    def reopened_periods(self) -> list[str]:
+        """The marked periods to which something was added since."""
+        return sorted({period for number, period in self._written if number > self.ceilings.get(period, number)})
+
+    def unsettled_periods(self, first_folder: str) -> list[str]:
+        """The periods that have a generation which isn't known to be tidy. No file is opened for this."""
+        pattern = "/".join(f"{name}=*" for name in self.partitions)
+        first = paths_below(self.spark, first_folder, pattern) if pattern else [""]
+        unmarked = {*first, *(period for _, period in self._written)} - self.ceilings.keys()
+        return sorted([*unmarked, *self.reopened_periods()])
+
+    def folders(self, counting: bool) -> list[str]:
+        """The periods' folders in later generations that still count, or those that don't."""
+        chosen = [(n, period) for n, period in self._written if (n >= self.floors.get(period, 0)) == counting]
+        return [f"{self.path(number)}/{period}" for number, period in chosen]
+
+    def _of_period(self, numbers: Mapping[str, int]) -> Column:
+        if not numbers:
+            return F.lit(-1)
+        by_period = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+        return F.coalesce(F.try_element_at(by_period, period_name(self.partitions)), F.lit(-1))
+
+    @cached_property
     def _written(self) -> list[tuple[int, str]]:
         pattern = "/".join(f"{name}=*" for name in (GENERATION, *self.partitions))
         paths = paths_below(self.spark, self.folder, pattern)

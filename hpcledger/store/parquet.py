@@ -5,40 +5,54 @@ A merge compares a batch with what is stored, appends only the rows that change
 batch rather than as much as the quarter, a crash can't lose stored rows, and a repeated load adds nothing.
 :meth:`Store.compact` and :meth:`Store.copy_to` shed the superseded rows.
 
-Loads and streams may run at the same time if they share one :class:`Store` object. Two applications must not
-write to one location at once, as Spark's writers would clear each other's unfinished files.
+Any number of programs may work on one store. Each writes its rows aside, in a folder of its own, and then moves the
+finished files into the table. That move, and whatever must read before it writes, happens under a lease.
 """
 
-import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
+from functools import partial, reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hpcledger import runtime
 from hpcledger.functions.periods import in_periods
-from hpcledger.operators.keyed import attach, latest
+from hpcledger.operators.keyed import latest
 from hpcledger.operators.scope import Scope
-from hpcledger.runtime import checkpoint, copy_folder, count_entries, exists, move_parts, run_together, scratch_folder
+from hpcledger.runtime import checkpoint, copy_folder, count_entries, exists, run_together
 from hpcledger.sources.tables import empty_table
 from hpcledger.store.generations import GENERATION, Generations, period_name
+from hpcledger.store.leases import Leases
 from hpcledger.store.tables import BY_NAME, ORIGIN_FIELDS, Rule, Table, origin
 
 COMPRESSION = "zstd"
 
+LEASE_SECONDS = 60
+PATIENCE_SECONDS = 3600
 
-class Store:
-    """The tables at ``location``, which is any URL that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+class Store:
+    """The tables at ``location``, which is any URL that Spark can write to.
+
+    Other programs take this one for dead once it has been silent for ``lease_seconds``. It waits for them for
+    ``patience_seconds`` at a time, and then raises :class:`~hpcledger.errors.StoreBusy`. Reading never waits.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        lease_seconds: float = LEASE_SECONDS,
+        patience_seconds: float = PATIENCE_SECONDS,
+    ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self._locks: dict[str, AbstractContextManager] = {}
+        self.leases = Leases(spark, f"{self.location}/leases", lease_seconds, patience_seconds)
 
     def exclusive(self, name: str) -> AbstractContextManager:
-        """A lock that lets one thread at a time work on whatever is called ``name``."""
-        return self._locks.setdefault(name, threading.RLock())
+        """A lease that lets one thread of one program at a time work on whatever is called ``name``."""
+        return self.leases.hold(name)
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -50,18 +64,19 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether a table has been written."""
-        return exists(self.spark, self.path(table))
+        return exists(self.spark, self.path(table)) or bool(self._generations(table).ceilings)
 
     def read(self, table: Table, within: Scope | None = None) -> DataFrame:
         """The rows that count, by the table's rule; empty if it hasn't been written.
 
-        ``within`` must be on key columns. Filters that the caller puts on key columns reach the scan too.
+        ``within`` must be on key columns. Filters that the caller puts on key columns reach the scan too. Compacted
+        rows are not shuffled, except for the keys that have been loaded again since.
         """
         generations = self._generations(table)
-        rows = self._current(table, generations, within)
-        if generations.floors and (settled := generations.settled_periods()):
-            is_settled = period_name(table.partitions).isin(settled)
-            rows = rows.where(is_settled).unionByName(_winners(table, rows.where(~is_settled)))
+        rows = self._stored(table, generations, within)
+        if generations.ceilings:
+            sure, contested = _split_by_rivals(table, generations, rows)
+            rows = sure.unionByName(_winners(table, contested))
         else:
             rows = _winners(table, rows)
         if table.rule is Rule.RECOMPUTED:
@@ -70,7 +85,7 @@ class Store:
 
     def versions(self, table: Table, within: Scope | None = None) -> DataFrame:
         """Every row stored at this moment, with the superseded ones that no compaction has shed."""
-        return self._current(table, self._generations(table), within)
+        return self._stored(table, self._generations(table), within).drop(GENERATION)
 
     def period_stamps(self, table: Table) -> dict[str, int]:
         """For each period, a number that changes when rows are written to it. No column is read for this."""
@@ -105,16 +120,13 @@ class Store:
             batch = batch.join(stored.alias("stored"), is_beaten, "left_anti")
         self.append(table, batch)
 
-    def record(self, table: Table, rows: DataFrame) -> None:
-        """Add the observations that no earlier load has stored. Copies within ``rows`` aren't worth a shuffle."""
-        _require_rule(table, Rule.ALL_COUNT)
-        rows, identity = _conform(table, rows), [*table.key, "origin"]
-        if self.has(table):
-            rows = attach(rows, self._rivals(table, rows).select(*identity).distinct(), identity, "left_anti")
-        self.append(table, rows)
-
     def refresh(self, table: Table, rows: DataFrame, within: Scope) -> None:
         """Make ``rows`` all that the table holds ``within`` a scope, withdrawing the rows that they lack."""
+        with self.exclusive(table.name):
+            self.append(table, self.revisions(table, rows, within))
+
+    def revisions(self, table: Table, rows: DataFrame, within: Scope) -> DataFrame:
+        """What :meth:`refresh` would append. The caller must keep other writers out of the scope until it has."""
         _require_rule(table, Rule.RECOMPUTED)
         values = f"struct({', '.join(table.values)})"
         stored = _winners(table, self.versions(table, within))
@@ -122,46 +134,65 @@ class Store:
         after = rows.selectExpr(*table.key, f"{values} AS after")
         changes = after.join(before, list(table.key), "full").where("before IS DISTINCT FROM after")
         bookkeeping = ["coalesce(revision, 0) + 1 AS revision", "after IS NULL AS withdrawn"]
-        self.append(table, changes.selectExpr(*table.key, "after.*", *bookkeeping))
+        return changes.selectExpr(*table.key, "after.*", *bookkeeping)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write rows that are already known to be new."""
-        writer = _conform(table, rows).write.mode("append").partitionBy(*table.partitions)
-        with self.exclusive(table.name):
-            writer.parquet(self._append_path(table), compression=COMPRESSION)
+        self.append_together((table, rows))
+
+    def append_together(self, *additions: tuple[Table, DataFrame]) -> None:
+        """Write new rows of several tables side by side, and let them join their tables in the order given."""
+        with self.appending(*additions):
+            pass
 
     @contextmanager
-    def appending(self, table: Table, period: str, rows: DataFrame) -> Iterator[DataFrame]:
-        """Write new rows of one ``period`` aside and give them back. They join the table if the block ends well.
+    def appending(self, *additions: tuple[Table, DataFrame]) -> Iterator[Callable[[Table], DataFrame]]:
+        """Write new rows aside now. They join their tables, in the order given, if the block ends well.
 
-        So rows that other work needs first are still written only once.
+        The block gets a function that reads them back, so rows that other work needs first are written only once.
+        """
+        with self._aside() as folder:
+            writes = [partial(self._write, table, rows, f"{folder}/{table.name}") for table, rows in additions]
+            run_together(self.spark, *writes)
+            yield lambda table: self.spark.read.schema(table.schema).parquet(f"{folder}/{table.name}")
+            for table, _ in additions:
+                pattern = "*/" * len(table.partitions) + "part-*"
+                source = f"{folder}/{table.name}"
+                self._publish(table, source, runtime.paths_below(self.spark, source, pattern))
+
+    def remove(self, table: Table, unwanted: Scope, derived: Mapping[str, Column] | None = None) -> list[str]:
+        """Take every version of the rows in a scope out of a table, which may let superseded rows count again.
+
+        The scope may use ``derived`` columns. The periods that hold such rows are rewritten, and returned.
         """
-        rows = _conform(table, rows).drop(*table.partitions)
-        with scratch_folder(self.spark, "_incoming", self.location) as folder:
-            rows.write.mode("append").parquet(folder, compression=COMPRESSION)
-            yield self.spark.read.schema(rows.schema).parquet(folder)
-            with self.exclusive(table.name):
-                move_parts(self.spark, folder, f"{self._append_path(table)}/{period}")
+        period = period_name(table.partitions)
+        with self.exclusive(table.name):
+            rows = self.versions(table).withColumns(dict(derived)) if derived else self.versions(table)
+            periods = sorted(name for (name,) in unwanted.select_from(rows).select(period).distinct().collect())
+            if periods:
+                self._rewrite(table, periods, unwanted.exclude_from(rows.where(period.isin(periods))))
+        return periods
 
     def compact(self, tables: Iterable[Table] = BY_NAME.values()) -> dict[str, list[str]]:
         """Rewrite each period that has superseded or repeated rows with one row per key, in the order of the keys.
 
-        Returns those periods by table name. Reads give the same rows throughout, loads wait for one period at
-        most, and a compaction that breaks off can be run again. Nothing is removed; see :meth:`stale_folders`.
+        Returns those periods by table name. Only periods that were loaded since the last compaction are looked at.
+        Reads give the same rows throughout, loads wait for one period at most, and a compaction that breaks off can
+        be run again. Nothing is removed; see :meth:`stale_folders`.
         """
-        done = {table.name: self._untidy_periods(table) for table in tables if self.has(table)}
-        for name, periods in done.items():
-            for period in periods:
-                self._compact_period(BY_NAME[name], period)
+        done = {}
+        for table in filter(self.has, tables):
+            unsettled = self._generations(table).unsettled_periods(self.path(table))
+            done[table.name] = [period for period in unsettled if self._compact_period(table, period)]
         return {name: periods for name, periods in done.items() if periods}
 
     def stale_folders(self) -> list[str]:
-        """The folders that compactions have replaced. The site may empty them once no earlier read is running."""
+        """The folders that rewrites have replaced. The site may remove them once no earlier read is running."""
         folders = []
         for table in BY_NAME.values():
             generations = self._generations(table)
             folders += [f"{self.path(table)}/{period}" for period in generations.floors]
-            folders += generations.replaced_folders()
+            folders += generations.folders(counting=False)
         return [folder for folder in folders if count_entries(self.spark, folder)]
 
     def copy_to(self, location: str, tables: Iterable[Table] | None = None) -> "Store":
@@ -187,33 +218,60 @@ class Store:
     def _generations(self, table: Table) -> Generations:
         return Generations(self.spark, f"{self.location}/generations/{table.name}", table.partitions)
 
-    def _append_path(self, table: Table) -> str:
-        generations = self._generations(table)
-        return generations.path(generations.for_appending()) if generations.floors else self.path(table)
-
-    def _current(self, table: Table, generations: Generations, within: Scope | None) -> DataFrame:
-        if not self.has(table):
+    def _stored(self, table: Table, generations: Generations, within: Scope | None) -> DataFrame:
+        """The rows of the generations that count. Once a table has marks, each row has its ``GENERATION``."""
+        parts = []
+        if exists(self.spark, self.path(table)):
+            parts.append(self.spark.read.schema(table.schema).parquet(self.path(table)))
+        if generations.ceilings:
+            schema = f"{table.schema}, {GENERATION} int"
+            parts = [empty_table(self.spark, schema), *(first.withColumn(GENERATION, F.lit(0)) for first in parts)]
+            if folders := generations.folders(counting=True):
+                parts.append(self.spark.read.schema(schema).option("basePath", generations.folder).parquet(*folders))
+            parts = [reduce(DataFrame.unionByName, parts).where(generations.counts())]
+        if not parts:
             return empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if generations.floors:
-            later = self.spark.read.schema(f"{table.schema}, {GENERATION} int").parquet(generations.folder)
-            rows = rows.withColumn(GENERATION, F.lit(0)).unionByName(later).where(generations.counts()).drop(GENERATION)
-        return rows if within is None else within.select_from(rows)
+        return parts[0] if within is None else within.select_from(parts[0])
 
-    def _untidy_periods(self, table: Table) -> list[str]:
-        is_dead = F.col("withdrawn") if table.rule is Rule.RECOMPUTED else F.lit(False)
-        keys = self.versions(table).groupBy(*_identity(table))
-        untidy = keys.agg(((F.count("*") > 1) | F.bool_or(is_dead)).alias("untidy")).where("untidy")
-        return sorted(period for (period,) in untidy.select(period_name(table.partitions)).distinct().collect())
+    def _aside(self) -> AbstractContextManager[str]:
+        return runtime.scratch_folder(self.spark, "rows", f"{self.location}/incoming")
 
-    def _compact_period(self, table: Table, period: str) -> None:
-        order = [name for name in table.key if name not in table.partitions]
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        writer = _conform(table, rows).write.options(**table.write_options).partitionBy(*table.partitions)
+        writer.parquet(folder, compression=COMPRESSION)
+
+    def _publish(self, table: Table, folder: str, parts: Sequence[str]) -> None:
+        if not parts:
+            if not self.has(table):
+                runtime.make_folder(self.spark, self.path(table))
+            return
         with self.exclusive(table.name):
             generations = self._generations(table)
-            number = generations.for_compacting()
-            rows = _surviving(table, self.versions(table).where(period_name(table.partitions) == period))
-            folder = f"{generations.path(number)}/{period}"
-            rows.drop(*table.partitions).orderBy(*order).write.parquet(folder, compression=COMPRESSION)
+            target = generations.path(generations.for_appending()) if generations.ceilings else self.path(table)
+            self.leases.confirm()
+            runtime.move_parts(self.spark, folder, target, parts)
+
+    def _compact_period(self, table: Table, period: str) -> bool:
+        """Settle a period, and return whether it had to be rewritten for that."""
+        is_dead = F.col("withdrawn") if table.rule is Rule.RECOMPUTED else F.lit(False)
+        with self.exclusive(table.name):
+            rows = self.versions(table).where(period_name(table.partitions) == period)
+            keys = rows.groupBy(*_identity(table)).agg(((F.count("*") > 1) | F.bool_or(is_dead)).alias("untidy"))
+            if is_untidy := not keys.where("untidy").isEmpty():
+                self._rewrite(table, [period], rows)
+            else:
+                generations = self._generations(table)
+                self.leases.confirm()
+                generations.mark(period, generations.for_rewriting() - 1)
+        return is_untidy
+
+    def _rewrite(self, table: Table, periods: Sequence[str], rows: DataFrame) -> None:
+        """Make the winners of ``rows`` all that the periods hold. The caller has the table's lease."""
+        generations = self._generations(table)
+        number, order = generations.for_rewriting(), dict.fromkeys([*table.partitions, *table.key])
+        self._write(table, _surviving(table, rows).orderBy(*order), generations.path(number))
+        self.leases.confirm()
+        for period in periods:
             generations.mark(period, number)
 
     def _rivals(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -232,6 +290,34 @@ class Store:
         return self.versions(table).where(in_periods(partitions) & is_recent)
 
 
+def exclusively(update: Callable[..., None]) -> Callable[..., None]:
+    """Make an update, whose first argument is a store, run in one program at a time."""
+
+    @wraps(update)
+    def under_lease(store: Store, *args: object, **options: object) -> None:
+        with store.exclusive(update.__name__):
+            update(store, *args, **options)
+
+    return under_lease
+
+
+def _split_by_rivals(table: Table, generations: Generations, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to be their key's only one, and the others.
+
+    The keys that were added to compacted periods are measured. If they are few enough to broadcast, they pick their
+    rivals out of those periods. If not, a join would cost the same shuffle as picking winners from all the rows.
+    """
+    tidy, loose = rows.where(generations.is_tidy()), rows.where(~generations.is_tidy())
+    if not (periods := generations.reopened_periods()):
+        return tidy, loose
+    is_reopened = period_name(table.partitions).isin(periods)
+    settled, reopened = tidy.where(~is_reopened), tidy.where(is_reopened)
+    added = Scope(loose.where(is_reopened), list(table.key), ready=True)
+    if not added.is_small():
+        return settled, loose.unionByName(reopened)
+    return settled.unionByName(added.exclude_from(reopened)), loose.unionByName(added.select_from(reopened))
+
+
 def _leaf_bound(bound: dict[str, Column]) -> Column:
     """What an origin of at least ``bound`` implies for single fields, by whose statistics Parquet can skip rows."""
     test = F.lit(False)

@@ -50,7 +50,7 @@ class Table:
 
     ``partitions`` are key columns, so all versions of a row share a folder. ``lookup`` names the key columns
     by which a load narrows its search for rows already stored, where age or period wouldn't narrow it enough. A
-    write that has a null in one of the ``required`` columns fails.
+    write that has a null in one of the ``required`` columns fails. ``write_options`` go to the Parquet writer.
     """
 
     name: str
@@ -60,6 +60,7 @@ class Table:
     partitions: tuple[str, ...] = ()
     lookup: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> dict[str, str]:
@@ -88,6 +89,8 @@ _SPACE = _typed("string", "project", "system", "storagepoint")
 _STATE = _typed("string", "project", "queue", "status")
 _STATE_COUNTS = {"n_jobs": "bigint", "ncpus": "bigint", "oldest_ctime": "timestamp_ntz"}
 _ALERT = _typed("timestamp_ntz", "ts", "since_ts") | _typed("boolean", "over_size", "over_inodes")
+_PART = _typed("string", "feed", "file_name", "digest") | {"received_at": "timestamp_ntz"}
+_TALLIES = _typed("bigint", "n_accepted", "n_refused")
 
 # Dimensions that the usage and storage facts share.
 USERS = Table(
@@ -146,6 +149,9 @@ STORAGE_GRANT_OBSERVATIONS = _by_quarter(
     _SPACE | {"scheme": "string", "ts": "timestamp_ntz"},
     _typed("bigint", "capacity", "inodes"),
 )
+# How far each grant's observations have come, so that later ones can resume its history without the earlier.
+USAGE_GRANT_PROGRESS = _by_quarter("usage_grant_progress", Rule.LATEST_WINS, _GRANT, {})
+STORAGE_GRANT_PROGRESS = _by_quarter("storage_grant_progress", Rule.LATEST_WINS, _SPACE | {"scheme": "string"}, {})
 USAGE_GRANTS = _by_quarter(
     "usage_grants", Rule.RECOMPUTED, _GRANT | {"grant_date": "date"}, {"allocation": "double"}
 )
@@ -219,11 +225,40 @@ LOADED_FILES = Table(
     _typed("string", "feed", "url") | _typed("bigint", "length", "modified"),
     partitions=("feed",),
 )
+# A row is a part of a file, as ``sources.parts`` describes it. Small row groups keep few of them in memory at once.
 ARCHIVE = Table(
     "archive",
     Rule.FIRST_WINS,
-    _typed("string", "feed", "file_name", "digest"),
-    {"received_at": "timestamp_ntz", "is_text": "boolean", "content": "binary"},
+    _PART,
+    _typed("bigint", "start_byte", "n_bytes", "n_chars", "lines_before")
+    | {"lead_in": "array<string>", "is_text": "boolean", "encoding": "string", "content": "binary", "text": "string"},
+    partitions=("feed",),
+    write_options={
+        "parquet.block.size": str(4 * 2**20),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "4",
+    },
+)
+# ``days`` are the dates in the keys of a part's facts. Jobs are keyed by year, and count under its first day.
+ARCHIVE_INDEX = Table(
+    "archive_index",
+    Rule.FIRST_WINS,
+    _PART | {"shelf": "string"},
+    {"start_byte": "bigint", **_TALLIES, "days": "array<date>"},
+    partitions=("feed", "shelf"),
+)
+FILE_VERDICTS = Table(
+    "file_verdicts",
+    Rule.RECOMPUTED,
+    _typed("string", "feed", "shelf", "file_name"),
+    _typed("string", "encoding", "verdict") | {"n_bytes": "bigint", **_TALLIES},
+    partitions=("feed", "shelf"),
+)
+WITHDRAWALS = Table(
+    "withdrawals",
+    Rule.FIRST_WINS,
+    _PART | _typed("string", "ticket", "state"),
+    {"days": "array<date>", "noted_at": "timestamp_ntz"},
     partitions=("feed",),
 )
 
@@ -233,8 +268,9 @@ FACTS = (USER_USAGE, PROJECT_USAGE, SCHEME_USAGE, PROJECT_STORAGE, USER_STORAGE,
 GRANTS = (USAGE_GRANTS, STORAGE_GRANTS)
 LIVE = (PROJECT_DAILY_USAGE, JOB_COUNTS, QUOTA_ALERTS)
 OBSERVATIONS = (USAGE_GRANT_OBSERVATIONS, STORAGE_GRANT_OBSERVATIONS)
-WORKING = (*OBSERVATIONS, JOB_COHORTS, JOB_COUNTS_BY_DAY, QUOTA_STANDING_BY_QUARTER)
-INTAKE = (REJECTS, ORPHANS, LOADED_FILES, ARCHIVE)
+PROGRESS = (USAGE_GRANT_PROGRESS, STORAGE_GRANT_PROGRESS)
+WORKING = (*OBSERVATIONS, *PROGRESS, JOB_COHORTS, JOB_COUNTS_BY_DAY, QUOTA_STANDING_BY_QUARTER)
+INTAKE = (REJECTS, ORPHANS, LOADED_FILES, ARCHIVE, ARCHIVE_INDEX, FILE_VERDICTS, WITHDRAWALS)
 
 BY_NAME = {
     table.name: table for table in (*DIMENSIONS, *JOB_DIMENSIONS, *FACTS, *GRANTS, *LIVE, *WORKING, *INTAKE)

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.loaders.readings import NOT_STORED
 from hpcledger.runtime import staged
-from hpcledger.sources.files import intake_options, stream_dump_files, with_empty_files
+from hpcledger.sources.files import arrived, intake_options, stream_arrivals
 from hpcledger.sources.tables import SCHEMAS
 from hpcledger.store.parquet import Store
 
@@ -19,19 +18,16 @@ def watch_dumps(
 ) -> StreamingQuery:
     """Load the dump files of a feed as they appear in ``inbox``. Files must appear whole.
 
+    A stream takes each name once, so logs that keep growing need scheduled loads instead.
+
     With an interval such as '5 minutes' as ``every``, the stream runs until stopped. Without, it ends once
     it has caught up. ``max_files`` bounds a batch; the other files follow in the next ones.
     """
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        # The batch is needed twice, for its names and for its content, and would open its files each time.
-        files.persist(StorageLevel.DISK_ONLY)
-        try:
-            loader.load(feed, with_empty_files(files, loader.store.stream_path(feed), batch_id))
-        finally:
-            files.unpersist()
+    def load(_: DataFrame, batch_id: int) -> None:
+        loader.load_listed(feed, arrived(loader.spark, loader.store.stream_path(feed), batch_id))
 
-    return _start(stream_dump_files(loader.spark, inbox, max_files), loader.store, feed, load, every)
+    return _start(stream_arrivals(loader.spark, inbox, max_files), loader.store, feed, load, every)
 
 
 def watch_readings(

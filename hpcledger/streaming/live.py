@@ -17,12 +17,13 @@ from hpcledger.reports import queues, quota, usage
 from hpcledger.reports.quota import SPACE
 from hpcledger.runtime import checkpoint, run_together
 from hpcledger.store import tables
-from hpcledger.store.parquet import Store
+from hpcledger.store.parquet import Store, exclusively
 
 # A project's jobs of one day in one queue.
 COHORT = ("created_on", "project", "queue", *QUARTER)
 
 
+@exclusively
 def update_project_usage(store: Store, readings: DataFrame) -> None:
     """Merge user readings, and total again each project's days that they touch."""
     merge_user_usage(store, readings)
@@ -30,6 +31,7 @@ def update_project_usage(store: Store, readings: DataFrame) -> None:
     store.refresh(tables.PROJECT_DAILY_USAGE, usage.project_totals(store.read(tables.USER_USAGE, days)), days)
 
 
+@exclusively
 def update_job_counts(store: Store, records: DataFrame, as_of: datetime | None = None) -> None:
     """Merge job sightings, and count again the states of each project and queue that their jobs were ever in.
 
@@ -56,6 +58,7 @@ def update_job_counts(store: Store, records: DataFrame, as_of: datetime | None =
     run_together(store.spark, count_again, lambda: store.upsert(tables.JOBS, sightings, stored))
 
 
+@exclusively
 def update_quota_alerts(store: Store, readings: DataFrame) -> None:
     """Merge quota readings, and raise, redate or withdraw the alerts of the spaces that they touch.
 

@@ -60,7 +60,7 @@ def test_a_failing_step_is_raised_once_the_others_are_done(spark):
 def test_retried_tasks_store_nothing_twice(spark, store):
     rows = [{"usage_date": jan(day), "allocation": float(day // 10)} for day in range(1, 21)]
     merge_usage_grants(store, failing_once(table(spark, "scheme_readings", rows)))
-    assert rows_on_disk(store) == {"usage_grant_observations": 20, "usage_grants": 3}
+    assert rows_on_disk(store) == {"usage_grant_observations": 20, "usage_grants": 3, "usage_grant_progress": 1}
     assert rows_of(store.read(tables.USAGE_GRANTS), "grant_date") == [(jan(1),), (jan(10),), (jan(20),)]
 
 

@@ -32,9 +32,9 @@ def outcomes(request, spark, data_dir, tmp_path_factory):
     awkward = data_folder(tmp_path_factory.mktemp("awkward"), **awkward_readings(seed=1), **awkward_dumps(seed=1))
     folders = {"given": data_dir, "awkward": awkward}
 
-    def checked_append(store, table, rows):
+    def checked_write(store, table, rows, folder):
         assert unscalable_steps(rows) == [], f"in a write to {table.name}"
-        append(store, table, rows)
+        write(store, table, rows, folder)
 
     def run(name, tables):
         result = JOBS[name](spark, folders[tables])
@@ -42,9 +42,9 @@ def outcomes(request, spark, data_dir, tmp_path_factory):
         return actual, run_statement(name, folders[tables]), unscalable_steps(result)
 
     selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
-    pool, append = ThreadPoolExecutor(max_workers=4), Store.append
+    pool, write = ThreadPoolExecutor(max_workers=4), Store._write
     with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(Store, "append", checked_append)
+        patched.setattr(Store, "_write", checked_write)
         yield {case: pool.submit(run, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

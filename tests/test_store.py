@@ -1,5 +1,6 @@
 """The Parquet store's three kinds of merge, its layout, and the export to a database."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,6 +13,7 @@ from hpcledger.operators.scope import Scope
 from hpcledger.store import dashboard, tables
 from hpcledger.store.dashboard import URL_SETTING, DashboardDatabase, configured_database
 from hpcledger.store.generations import Generations
+from hpcledger.store.parquet import Store
 from hpcledger.streaming.inbox import watch_readings
 from tests.building import NEW_YEAR, final_plan, frame, jan, rows_of, rows_on_disk, table, values_of
 
@@ -20,6 +22,20 @@ def usage(spark, *rows):
     return table(spark, "usage_readings", list(rows))
 
 
+def shuffled_rows(rows):
+    """Run a query, and count the rows that its shuffles wrote."""
+
+    def below(step):
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(index)) for index in range(step.children().size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def job_counts(spark, *rows):
     return frame(spark, "project string, status string, n_jobs bigint", list(rows)).selectExpr(
         "*", "'normal' AS queue", "0L AS ncpus", "CAST(NULL AS timestamp_ntz) AS oldest_ctime"
@@ -181,6 +197,49 @@ def test_compaction_sheds_withdrawn_rows_which_may_come_back(spark, store):
     assert values_of(store.read(tables.JOB_COUNTS), "n_jobs") == [2]
 
 
+def test_every_table_reads_and_loads_the_same_without_its_stale_folders(spark, store, tmp_path):
+    def load(into, number):
+        counts = job_counts(spark, ("p1", "Q", number))
+        into.refresh(tables.JOB_COUNTS, counts, Scope(counts, ["project"]))
+        merge_user_usage(into, usage(spark, {"reading_id": number, "usage_su": float(number)}))
+
+    def figures():
+        return values_of(rest.read(tables.JOB_COUNTS), "n_jobs") + values_of(rest.read(tables.USER_USAGE), "usage_su")
+
+    for number in (1, 2):
+        load(store, number)
+    store.compact()
+    assert len(store.stale_folders()) == 2
+    # As in an object store, where a folder goes with its last file.
+    shutil.copytree(tmp_path / "store" / "generations", tmp_path / "rest" / "generations")
+    rest = Store(spark, str(tmp_path / "rest"))
+    assert figures() == [2, 2] and rest.has(tables.JOB_COUNTS) and rest.compact() == {}
+    load(rest, 3)
+    assert figures() == [3, 3]
+
+
+def test_one_late_row_shuffles_only_its_own_key_of_a_compacted_quarter(spark, store, tmp_path):
+    readings = [{"username": f"u{number}", "usage_su": 1.0} for number in range(200)]
+    merge_user_usage(store, usage(spark, *readings, {"usage_date": date(2023, 12, 31)}))
+    assert store.compact() == {}
+    assert shuffled_rows(store.read(tables.USER_USAGE)) == 0
+
+    merge_user_usage(store, usage(spark, {"reading_id": 999, "username": "u7", "usage_su": 5.0}))
+    assert shuffled_rows(store.read(tables.USER_USAGE)) == 2
+    (settled,) = tmp_path.glob("store/user_usage/year=2023/*/*.parquet")
+    settled.write_bytes(b"made-up damage, which a second compaction must not notice")
+    assert store.compact() == {"user_usage": ["year=2024/quarter=q1"]}
+    assert values_of(store.read(tables.USER_USAGE).where("year = 2024"), "usage_su") == [1.0] * 199 + [5.0]
+
+
+def test_too_many_late_keys_for_a_broadcast_give_the_same_rows(spark, store, monkeypatch):
+    merge_user_usage(store, usage(spark, {"usage_su": 1.0}, {"username": "bob", "usage_su": 2.0}))
+    store.compact()
+    merge_user_usage(store, usage(spark, {"reading_id": 9, "usage_su": 3.0}))
+    monkeypatch.setattr("hpcledger.operators.scope.MAX_BROADCAST_BYTES", 0)
+    assert values_of(store.read(tables.USER_USAGE), "usage_su") == [2.0, 3.0]
+
+
 def test_a_very_late_job_meets_only_its_own_stored_rows(spark, store):
     recent = [{"jobid": str(number), "mtime": NEW_YEAR + timedelta(days=90)} for number in range(50)]
     merge_jobs(store, table(spark, "job_records", recent), NEW_YEAR)

@@ -16,7 +16,7 @@ from tests.building import NEW_YEAR, drop_files, jan, quota_table, rows_of, rows
 
 def test_a_restart_reads_only_new_files_however_old_and_repeats_a_failed_batch(store, tmp_path, monkeypatch):
     loader, inbox, found = DumpLoader(store, archive=False), tmp_path / "inbox", []
-    load = loader.load
+    load = loader.load_listed
 
     def load_and_fail_once(feed, files):
         found.append(load(feed, files).found)
@@ -27,7 +27,7 @@ def test_a_restart_reads_only_new_files_however_old_and_repeats_a_failed_batch(s
         # The second row of the table is made up to be refused.
         drop_files(inbox, {name: snapshot(NEW_YEAR, quota_table(f"p1 scratch {size} 9 9 1 9 9", "short row"))})
 
-    monkeypatch.setattr(loader, "load", load_and_fail_once)
+    monkeypatch.setattr(loader, "load_listed", load_and_fail_once)
     deliver("b.log", 2)
     watch_dumps(loader, "quota", str(inbox)).awaitTermination()
 
@@ -53,10 +53,10 @@ def test_an_empty_dump_in_a_stream_is_quarantined_once(store, tmp_path):
 
 def test_empty_dumps_are_found_in_every_batch_of_a_long_stream(store, tmp_path, monkeypatch):
     loader, batches, names = DumpLoader(store), [], [f"{n:02} é.log" for n in range(12)]
-    monkeypatch.setattr(loader, "load", lambda _, files: batches.append(values_of(files, "file_name")))
+    monkeypatch.setattr(loader, "load_listed", lambda _, files: batches.append(values_of(files, "url")))
     inbox = drop_files(tmp_path / "inbox", dict.fromkeys(names, ""))
     watch_dumps(loader, "quota", inbox, max_files=1).awaitTermination()
-    assert sorted(batches) == [[name] for name in names]
+    assert sorted(batches) == [[(tmp_path / "inbox" / name).as_uri()] for name in names]
 
 
 def test_a_continuous_stream_belongs_to_the_callers_session(spark, store, tmp_path):
