@@ -1,4 +1,4 @@
-"""The command line: load and watch feeds, print or save reports, and publish, compact or copy a store."""
+"""The command line: load and watch feeds, print or save reports, and look after a store."""
 
 import argparse
 import inspect
@@ -9,30 +9,33 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hpcledger.errors import UnknownQuarter
+from hpcledger.errors import LeaseLost, StoreBusy, UnknownQuarter
 from hpcledger.functions.measures import SizeBins
 from hpcledger.ledger import Ledger
+from hpcledger.loaders.archive import Archive
 from hpcledger.loaders.dimensions import declare_project, declare_quarter, declare_user
 from hpcledger.loaders.dumps import FEEDS, DumpLoader
+from hpcledger.loaders.legacy import import_legacy, read_exported
 from hpcledger.loaders.readings import SOURCES, load_readings
+from hpcledger.loaders.withdrawal import withdraw_dumps
 from hpcledger.operators.identity import Directory
-from hpcledger.operators.keyed import latest
 from hpcledger.plans.catalog import ready_made_jobs
 from hpcledger.runtime import build_session
 from hpcledger.settings import DEFAULT_SITE, Site
-from hpcledger.sources.files import unpack_dump_files
 from hpcledger.sources.tables import SCHEMAS, read_directory
 from hpcledger.store.dashboard import DashboardDatabase
-from hpcledger.store.parquet import Store
-from hpcledger.store.tables import ARCHIVE, BY_NAME
+from hpcledger.store.parquet import LEASE_SECONDS, PATIENCE_SECONDS, Store
+from hpcledger.store.tables import BY_NAME
 from hpcledger.streaming import live
 from hpcledger.streaming.inbox import await_all, watch_dumps, watch_readings
 
 Arguments = argparse.Namespace
 
+# The exit status by which schedulers know a failure that is worth another try.
+TRY_AGAIN = 75
+
 # The live tables: which readings feed each, and how a batch of them is applied.
 LIVE_TABLES = {
     "project_daily_usage": ("usage_readings", live.update_project_usage),
@@ -71,8 +74,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(build_session(args.master), args)
-    except (UnknownQuarter, ValueError, FileExistsError, AnalysisException) as refusal:
+    except (UnknownQuarter, ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
+    except (StoreBusy, LeaseLost) as conflict:
+        parser.exit(TRY_AGAIN, f"{parser.prog}: {conflict}\n")
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -81,7 +86,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         print(_loader(spark, args).load_paths(args.source, args.paths))
     else:
         rows = spark.read.schema(SCHEMAS[args.source]).parquet(*args.paths)
-        _load_readings(args, args.source, Store(spark, args.store), rows, args.as_of)
+        _load_readings(args, args.source, _store(spark, args), rows, args.as_of)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -109,26 +114,26 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Ask a store for a report."""
-    ledger = Ledger(Store(spark, args.store), _directory(spark, args), Site(system=args.site_system), args.stored_names)
+    ledger = Ledger(_store(spark, args), _directory(spark, args), Site(system=args.site_system), args.stored_names)
     _put_out(_call(partial(args.report, ledger), args), args)
 
 
 def _declare(spark: SparkSession, args: Arguments) -> None:
     """Register a quarter's bounds, a project's description or a user's name before any load does."""
-    _call(partial(args.declaration, Store(spark, args.store)), args)
+    _call(partial(args.declaration, _store(spark, args)), args)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a store's facts, histories and dimensions to the dashboards' database."""
     options = dict(option.split("=", 1) for option in args.option)
     database = DashboardDatabase(args.url, args.connections, args.key_text_type, options)
-    for name, changes in database.publish_store(Store(spark, args.store)).items():
+    for name, changes in database.publish_store(_store(spark, args)).items():
         print(f"{name}: {changes.count()} row(s) added, changed or removed")
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a store's periods that hold superseded rows, and list the folders that are no longer needed."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     for name, periods in store.compact([BY_NAME[name] for name in args.tables]).items():
         print(f"{name}: {len(periods)} period(s) compacted")
     for folder in store.stale_folders():
@@ -137,13 +142,25 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the latest archived dump of each name as a gzip file, from which a store can be rebuilt."""
-    files = Store(spark, args.store).versions(ARCHIVE).where(F.col("feed") == args.feed)
-    unpack_dump_files(latest(files, ["file_name"], "received_at", "digest"), args.folder, compress=True)
+    Archive(_store(spark, args), args.feed).export(args.folder)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take dump files back out of a store, and restore the figures and grant histories that they displaced."""
+    loader = _loader(spark, args)
+    for feed, names in _given(args, FEEDS).items():
+        print(f"{feed}: {withdraw_dumps(loader, feed, names, args.ticket)} file(s) withdrawn")
+
+
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Take over an older accounting database, exported as one Parquet or CSV file per table."""
+    for name, n_refused in import_legacy(_store(spark, args), read_exported(spark, args.folder)).items():
+        print(f"{name}: imported, {n_refused} row(s) refused")
 
 
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Copy a store to a new location, without its superseded rows."""
-    Store(spark, args.store).copy_to(args.location)
+    _store(spark, args).copy_to(args.location)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -155,13 +172,17 @@ def _call(function: Callable, args: Arguments) -> DataFrame | None:
     return function(**{name: vars(args)[name] for name in inspect.signature(function).parameters})
 
 
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    return Store(spark, args.store, args.lease_seconds, args.patience_seconds)
+
+
 def _directory(spark: SparkSession, args: Arguments) -> Directory | None:
     return read_directory(spark, args.directory) if args.directory else None
 
 
 def _loader(spark: SparkSession, args: Arguments) -> DumpLoader:
-    site = Site(system=args.site_system)
-    return DumpLoader(Store(spark, args.store), _directory(spark, args), site, args.as_of, args.archive)
+    store, site = _store(spark, args), Site(system=args.site_system)
+    return DumpLoader(store, _directory(spark, args), site, args.as_of, args.archive, growing=args.growing)
 
 
 def _load_readings(args: Arguments, source: str, store: Store, rows: DataFrame, as_of: datetime | None = None) -> None:
@@ -189,12 +210,15 @@ def _put_out(rows: DataFrame, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the URL of the tables")
+    store.add_argument("--lease-seconds", type=float, default=LEASE_SECONDS, help="silence after which this is dead")
+    store.add_argument("--patience-seconds", type=float, default=PATIENCE_SECONDS, help="how long to wait for others")
     site = argparse.ArgumentParser(add_help=False, parents=[store])
     site.add_argument("--directory", help="a folder with host_users.parquet and host_groups.parquet")
     site.add_argument("--site-system", default=DEFAULT_SITE.system, help="the machine that the dumps describe")
     loading = argparse.ArgumentParser(add_help=False, parents=[site])
     loading.add_argument("--as-of", type=datetime.fromisoformat, help="until when unstarted jobs have waited")
     loading.add_argument("--no-archive", dest="archive", action="store_false", help="keep no copy of the dumps")
+    loading.add_argument("--growing", action="store_true", help="leave a log's unfinished last line for a later load")
     labels = argparse.ArgumentParser(add_help=False)
     labels.add_argument("--stored-names", action="store_true", help="label users as first registered")
     output = argparse.ArgumentParser(add_help=False)
@@ -232,6 +256,11 @@ def _parser() -> argparse.ArgumentParser:
     export = _add(commands, "export", [store], command=_export)
     export.add_argument("feed", choices=FEEDS)
     export.add_argument("folder")
+    _add(commands, "import", [store], command=_import).add_argument("folder")
+    withdraw = _add(commands, "withdraw", [loading], command=_withdraw)
+    for feed in FEEDS:
+        withdraw.add_argument(_flag(feed), nargs="+", metavar="FILE_NAME")
+    withdraw.add_argument("--ticket", help="a name for this withdrawal; needed to withdraw the same names again")
 
     declarations = _add(commands, "declare", [], command=_declare).add_subparsers(required=True, metavar="WHAT")
     for name, declaration in DECLARATIONS.items():

@@ -1,2 +1,2 @@
 -- uses: account_facts
-SELECT * EXCLUDE (file_name) FROM account_facts
+SELECT * EXCLUDE (file_name, line_no) FROM account_facts

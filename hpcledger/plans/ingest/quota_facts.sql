@@ -1,5 +1,5 @@
 -- uses: quota_scan
--- The stored rows, each with the file that it came from.
+-- The stored rows, each with the file and line that it came from.
 WITH RECURSIVE ordered AS (
     SELECT *, date_trunc('quarter', ts) AS period, row_number() OVER (
                PARTITION BY project, storagepoint, date_trunc('quarter', ts) ORDER BY ts, file_name, line_no) AS place
@@ -23,11 +23,12 @@ WITH RECURSIVE ordered AS (
     )
 )
 SELECT 'project_storage' AS fact, project, 'hpc1' AS system, storagepoint, NULL::VARCHAR AS scheme, ts, size, inodes,
-       file_name
+       file_name, line_no
 FROM ordered
 QUALIFY row_number() OVER (PARTITION BY project, storagepoint, ts ORDER BY place DESC) = 1
 UNION ALL
-SELECT 'storage_grant', project, 'hpc1', storagepoint, 'Combined', ts::DATE::TIMESTAMP, size_quota, inodes_quota, NULL
-FROM walk
+SELECT 'storage_grant', project, 'hpc1', storagepoint, 'Combined', ts::DATE::TIMESTAMP, size_quota, inodes_quota,
+       file_name, line_no
+FROM walk NATURAL JOIN (SELECT project, storagepoint, period, place, file_name, line_no FROM ordered)
 WHERE kept
 QUALIFY row_number() OVER (PARTITION BY project, storagepoint, ts::DATE ORDER BY place DESC) = 1

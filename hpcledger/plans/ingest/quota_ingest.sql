@@ -1,2 +1,2 @@
 -- uses: quota_facts
-SELECT * EXCLUDE (file_name) FROM quota_facts
+SELECT * EXCLUDE (file_name, line_no) FROM quota_facts

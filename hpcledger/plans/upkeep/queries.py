@@ -1,17 +1,20 @@
 """Look after a store that is loaded again and again, and show that it holds the right rows afterwards."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.functions.measures import total
 from hpcledger.functions.periods import QUARTER, with_quarter
 from hpcledger.loaders import readings
 from hpcledger.loaders.dumps import FEEDS
+from hpcledger.loaders.withdrawal import withdraw_dumps
+from hpcledger.plans.ingest import queries as ingest
 from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, SECOND_LOAD, Inputs, in_loads, new_store, stacked
-from hpcledger.runtime import adopt, checkpoint, new_folder, run_together, scratch_folder
+from hpcledger.reports.provenance import changed_groups
+from hpcledger.runtime import checkpoint, new_folder, run_together, scratch_folder
 from hpcledger.sources.files import read_dump_files, unpack_dump_files
 from hpcledger.sources.tables import read_directory
 from hpcledger.store import tables
@@ -42,6 +45,9 @@ STREAMED = {
     "jobs": ("job_records", partial(readings.merge_jobs, as_of=AS_OF), "ctime"),
 }
 
+# The dumps that were received from the first of these moments until the second are withdrawn.
+WRONG_DELIVERIES = (datetime(2024, 1, 1), datetime(2024, 2, 1))
+
 _GROUP = ("table_name", "project", *QUARTER)
 
 
@@ -125,7 +131,38 @@ def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         run_together(spark, *[partial(write, inputs.table(DUMP_TABLES[feed]), folders[feed]) for feed in FEEDS])
         loader.load_all({feed: [folder] for feed, folder in folders.items()})
         accounts = {feed: loader.contributions(feed, read_dump_files(spark, [folders[feed]])) for feed in FEEDS}
-        return adopt(spark, checkpoint(stacked("feed", accounts)))
+        return checkpoint(stacked("feed", accounts))
+
+
+def dump_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all dumps, withdraw those received in January 2024, and show each project's days whose rows changed."""
+    inputs = Inputs(spark, data_dir)
+    loader = inputs.new_loader()
+
+    def withdraw(feed: str) -> None:
+        _, wrong, _ = in_loads(inputs.table(DUMP_TABLES[feed]), WRONG_DELIVERIES)
+        withdraw_dumps(loader, feed, wrong)
+
+    run_together(spark, *[partial(loader.load, feed, inputs.dumps(feed)) for feed in FEEDS])
+    before = run_together(spark, *[partial(checkpoint, rows) for rows in _dated_facts(loader.store)])
+    run_together(spark, *[partial(withdraw, feed) for feed in FEEDS])
+    group = ["table_name", "project", "day"]
+    changes = [changed_groups(*states, group, "figure") for states in zip(before, _dated_facts(loader.store))]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def _dated_facts(store: Store) -> list[DataFrame]:
+    def dated(rows: DataFrame, name: Column, date: str, figure: str) -> DataFrame:
+        return rows.withColumns(
+            {"table_name": name, "day": F.col(date).cast("date"), "figure": F.col(figure).cast("double")}
+        )
+
+    return [
+        dated(ingest.stored_account_facts(store), F.col("fact"), "usage_date", "value"),
+        dated(ingest.stored_quota_facts(store), F.col("fact"), "ts", "inodes"),
+        dated(ingest.stored_user_storage(store), F.lit(tables.USER_STORAGE.name), "scandate", "inodes"),
+        dated(ingest.stored_jobs(store), F.lit(tables.JOBS.name), "ctime", "walltime"),
+    ]
 
 
 def _loads(inputs: Inputs, sources: tuple[str, ...], cuts: tuple[datetime, ...]) -> list[dict[str, DataFrame]]:
