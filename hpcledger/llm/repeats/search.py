@@ -155,9 +155,7 @@ class _Round:
     def _measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pieces in self._cut(*flat_bytes(batch["bytes"])):
-                buckets, members = np.unique(pieces.anchor % self.n_buckets, return_inverse=True)
-                sizes = np.bincount(members, pieces.end - pieces.start).astype(np.int64)
-                yield pa.record_batch({"bucket": buckets, "size": sizes})
+                yield pa.record_batch({"bucket": pieces.anchor % self.n_buckets, "size": pieces.end - pieces.start})
 
     def _deal(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
