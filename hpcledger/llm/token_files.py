@@ -7,12 +7,13 @@ take a file whole.
 import base64
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 import xxhash
 from pyarrow.fs import FileSystem
@@ -29,8 +30,8 @@ from hpcledger.runtime import checkpoint, make_folder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# The tokenizer overflows its stack on huge runs with or without white space, so it gets them in pieces this long.
-LONGEST_RUN = 8192
+# The tokenizer's own splitting overflows its stack on huge runs, so a text with one this long is split for it.
+LONG_RUN = 8192
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def count_tokens(
     each block how many documents came before it and where its first one began, however many blocks back. Ordinals
     and offsets count from 0 within a file, and ``n_tokens`` leaves out the separator. Adjacent separators enclose
     an empty document. Tokens after the last separator are a document that isn't ``closed``; the bytes of a cut-off
-    last id are no token. An empty file has no documents.
+    last id are no token. An empty file has no documents, and an empty folder gives an empty table.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +105,12 @@ def write_token_files(
     """Tokenize whole texts into a file per partition, and return each row's id, ``file_name`` and ``ordinal``.
 
     ``vocabulary`` is the path of a file of byte-pair ranks, by default in the folder that TOKENIZER_DIR names. A
-    null text is an empty document, and text that spells a special token is ordinary text. A file appears only when
-    it is complete and is named after its content, so a retried task leaves the same file.
+    null text is an empty document, and text that spells a special token is ordinary text. Texts and runs of any
+    length get exactly the vocabulary's tokens, and an empty table gives none. A file appears only when it is
+    complete and is named after its content, so a retried task leaves the same file.
     """
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a vocabulary, or set TOKENIZER_DIR to a folder that holds {DEFAULT_VOCABULARY}")
     spark = docs.sparkSession
     lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
@@ -115,13 +119,14 @@ def write_token_files(
     shared, uri = spark.sparkContext.broadcast(ranks), make_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encode = _encoder(shared.value)
         filesystem, root = FileSystem.from_uri(uri)
         unfinished, digest, ids = f"{root}/.{uuid.uuid4().hex}", xxhash.xxh3_64(), []
         with filesystem.open_output_stream(unfinished, compression=None) as file:
             for batch in batches:
                 for text in batch["text"]:
-                    tokens = _encode(text.as_py().decode(errors="replace"), encoding, layout)
+                    closed = [*encode(text.as_py().decode(errors="replace")), layout.separator]
+                    tokens = np.array(closed, layout.dtype).tobytes()
                     digest.update(tokens)
                     file.write(tokens)
                 # A copy, or the ids would keep the batch's texts in memory.
@@ -148,8 +153,16 @@ def _document_ends(url: str, start: int, block_tokens: int, file_tokens: int, la
     return np.append(ends, file_tokens) if left_open else ends
 
 
-def _encode(text: str, encoding: tiktoken.Encoding, layout: TokenFormat) -> bytes:
-    stretches = ((end, text[end - LONGEST_RUN : end]) for end in range(LONGEST_RUN, len(text), LONGEST_RUN))
-    cuts = [0, *(end for end, stretch in stretches if len(stretch.split(maxsplit=1)) < 2), len(text)]
-    pieces = [encoding.encode_ordinary(text[start:end]) for start, end in zip(cuts, cuts[1:])]
-    return b"".join(np.array(ids, layout.dtype).tobytes() for ids in (*pieces, [layout.separator]))
+def _encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    splitting, unsplit = (
+        tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (SPLIT_PATTERN, r"[\s\S]+")
+    )
+
+    def encode(text: str) -> list[int]:
+        stretches = (text[end - LONG_RUN : end] for end in range(LONG_RUN, len(text), LONG_RUN))
+        if all(len(stretch.split(maxsplit=1)) == 2 for stretch in stretches):
+            return splitting.encode_ordinary(text)
+        return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in unsplit.encode_ordinary(piece)]
+
+    return encode

@@ -50,6 +50,20 @@ def test_written_texts_read_back_with_their_lengths(spark, tmp_path, byte_vocabu
     assert counts_by_row(spark, documents(spark, []), tmp_path / "none", byte_vocabulary) == []
 
 
+def test_long_runs_are_never_cut_inside_a_token(spark, tmp_path, byte_vocabulary):
+    with open(byte_vocabulary, "ab") as ranks:
+        for rank, merged in enumerate([b"ab", b"abc", b"  "], start=256):
+            ranks.write(b"\n" + base64.b64encode(merged) + b" %d" % rank)
+    docs = documents(spark, ["xy," + "abc," * 20_000, "abc" * 40_000, "x" + " " * 1_200_000])
+    assert counts_by_row(spark, docs, tmp_path / "tokens", byte_vocabulary) == [(40_000, 1), (40_003, 0), (600_001, 2)]
+
+
+def test_a_missing_vocabulary_is_explained(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        write_token_files(documents(spark, []), str(tmp_path))
+
+
 def test_a_retried_task_leaves_no_extra_documents(spark, tmp_path, byte_vocabulary):
     def fail_at_first(batches):
         yield from batches
