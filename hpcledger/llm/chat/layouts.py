@@ -2,9 +2,11 @@
 
 A path names a nested field, with ``[]`` for the elements of a list: ``messages[].content``. The fingerprint is a
 hash of those of a record's paths that some layout declares, so the order of fields and unrelated metadata don't
-matter. It selects the layout from a small literal map, and all work stays within the record's row.
+matter. It selects the layout from a small literal map, and all work stays within the record's row. A record
+with fields of several layouts, as merged datasets have, gets the fingerprint of the largest one that it fills.
 """
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
@@ -17,6 +19,10 @@ from hpcledger.llm.columns import bind
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# Spark's plain JSON parser takes no longer string, and a parsed record can hold no more bytes.
+PLAIN_PARSER_CHARACTERS = 20_000_000
+MAX_RECORD_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -104,9 +110,10 @@ def canonical_turns(
 ) -> DataFrame:
     """Give each row its id, ``field_paths``, ``fingerprint``, ``layout`` and ``turns`` of ``role`` and ``text``.
 
-    Null roles and texts become empty ones. A record that fits no layout, or is null or no JSON, keeps its row with
-    a null layout and null turns. Repeated rows give repeated results. Layouts that can't be told apart raise
-    ``ValueError``.
+    Null roles and texts become empty ones. A record that can't be read keeps its row, with a null layout, null
+    turns and a ``problem``: 'no_json' (null too), 'no_layout', or 'too_long' beyond the 128 MiB that Spark can hold
+    of one. Within that, texts may have any length. Repeated rows give repeated results, and an empty table an empty
+    one. Layouts that can't be told apart raise ``ValueError``.
     """
     names: dict[frozenset[str], str] = {}
     for layout in layouts:
@@ -124,12 +131,18 @@ def canonical_turns(
     for layout in layouts:
         mapped = F.concat(*[part.turns(F.col("record")) for part in layout.parts])
         turns = F.when(F.col("layout") == layout.name, mapped).otherwise(turns)
+    record, own = F.col("record"), _fingerprint(F.array_intersect("field_paths", F.lit(declared)))
+    filled = _fingerprint(_largest_filled(record, F.col("field_paths"), names))
+    fingerprint = bind(own, lambda exact: F.coalesce(F.when(exact.isin(fingerprints), exact), filled, exact))
+    unparsed = F.when(F.col("n_bytes") >= MAX_RECORD_BYTES, "too_long").otherwise("no_json")
+    problem = F.when(record.isNull(), unparsed).when(F.col("layout").isNull(), "no_layout").alias("problem")
     return (
-        records.select(F.col(id_column).alias("id"), F.try_parse_json(json_column).alias("record"))
-        .withColumn("field_paths", _field_paths(F.col("record"), depth))
-        .withColumn("fingerprint", F.sha2(F.array_join(F.array_intersect("field_paths", F.lit(declared)), "\n"), 256))
+        records.select(id_column, _parsed(F.col(json_column)), F.octet_length(json_column))
+        .toDF("id", "record", "n_bytes")
+        .withColumn("field_paths", _field_paths(record, depth))
+        .withColumn("fingerprint", fingerprint)
         .withColumn("layout", F.try_element_at(layout_by_fingerprint, F.col("fingerprint")))
-        .select(F.col("id").alias(id_column), "field_paths", "fingerprint", "layout", turns.alias("turns"))
+        .select(F.col("id").alias(id_column), "field_paths", "fingerprint", "layout", turns.alias("turns"), problem)
     )
 
 
@@ -156,6 +169,30 @@ def gather_turns(
     return rows.groupBy(id_column).agg(F.sort_array(F.collect_list(entry))["turn"].alias("turns"))
 
 
+def _parsed(text: Column) -> Column:
+    """JSON as a variant. Only for a value within another does Spark let the limit on strings be raised."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"maxStringLen": MAX_RECORD_BYTES})
+    alone = bind(wrapped, lambda values: F.when(F.size(values) == 1, values[0]))
+    return F.when(F.octet_length(text) > PLAIN_PARSER_CHARACTERS, alone).otherwise(F.try_parse_json(text))
+
+
+def _fingerprint(sorted_paths: Column) -> Column:
+    return F.sha2(F.array_join(sorted_paths, "\n"), 256)
+
+
+def _largest_filled(record: Column, paths: Column, path_sets: Iterable[frozenset[str]]) -> Column:
+    """The largest of the sets, or the first of such, all of whose paths lie in fields that aren't null."""
+    members = F.try_variant_get(record, "$", "map<string, variant>")
+    nulls = F.map_keys(F.map_filter(members, lambda _, value: value.isNull() | F.is_variant_null(value)))
+    listed = json.dumps([sorted(choice) for choice in sorted(path_sets, key=len, reverse=True)])
+    choices = F.from_json(F.lit(listed), "array<array<string>>")
+
+    def first_within(filled: Column) -> Column:
+        return F.get(F.filter(choices, lambda choice: F.size(F.array_except(choice, filled)) == 0), 0)
+
+    return bind(F.array_except(paths, nulls), first_within)
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 

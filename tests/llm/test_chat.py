@@ -37,10 +37,22 @@ def test_every_layout_gives_canonical_turns(spark):
         ({"prompt": "Hi", "completion": "Hello"}, "completion", EXCHANGE),
         ({"prompt": "Hi", "response": "Hello"}, "response", EXCHANGE),
         ({"question": "Hi", "answer": "Hello"}, "question", EXCHANGE),
+        ({"prompt": "Hi", "completion": "Hello", "messages": None}, "completion", EXCHANGE),
+        ({"instruction": "Hi", "output": "Hello", "context": ""}, "instruction", EXCHANGE),
+        ({"instruction": None, "input": "", "output": None, "question": "Hi", "answer": "Hello"}, "question", EXCHANGE),
         *[(value, None, None) for value in ({"prompt": "Hi"}, {"messages": []}, '{"prompt": ', "[1]", "", None)],
     ]
     found = by_id(canonical_turns(with_clashing_columns(records(spark, [value for value, _, _ in cases]))))
     assert [(found[n].layout, found[n].turns) for n in range(len(cases))] == [case[1:] for case in cases]
+    problems = [found[n].problem for n in range(len(cases))]
+    assert problems[-7:] == [None, "no_layout", "no_layout", "no_json", "no_layout", "no_json", "no_json"]
+
+
+def test_a_turn_beyond_the_plain_parsers_limit_comes_through_whole(spark):
+    said, template = F.repeat(F.concat(F.col("id"), F.lit("ab")), 7_000_000), ChatTemplate()
+    record = F.to_json(F.struct(F.lit("Hi").alias("prompt"), said.alias("completion")))
+    formatted = format_chats(canonical_turns(spark.range(0, 1, 1, 1).select("id", record).toDF("conv_id", "record")))
+    assert formatted.select(template.loss_text(F.col("text"), F.col("loss_spans"))).first()[0] == "0ab" * 7_000_000
 
 
 def test_own_layouts_and_the_census_of_unknown_ones(spark):
