@@ -13,14 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hpcledger.operators.keyed import attach, unused_name
+from hpcledger.operators.keyed import attach
 from hpcledger.operators.ordered import Earlier, ranked, with_earlier, with_earlier_by_slices
 from hpcledger.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Expected copies are decimals, whose sums don't depend on the order of adding.
-EXACT = "decimal(24, 15)"
+EXACT = "decimal(22, 15)"
+EXACT_SUM = "decimal(32, 15)"
+
+_NUMBERS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -55,10 +58,15 @@ def plan_mix(
     """Give each row its id, source, ``size`` in words, ``source_size``, ``target``, ``copies`` and ``taken`` words.
 
     Null is a source of its own, and a null text has size 0. Rows equal in id, source and text each count towards
-    their source and are taken equally often. Ties in size are broken by a hash, so reruns agree.
+    their source and each have a stretch of their own. Ties in size are broken by a hash, so reruns agree. Texts of
+    any length are counted whole, and an empty table gives an empty plan.
     """
     units = _draw(docs, mixture, id_column, text_column, source_column)
-    return units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+    # Numbered in two steps, so that no array grows with a row's repeats.
+    numbered = units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows", F.lit(_NUMBERS_AT_ONCE))))
+    last = F.least("rows", F.col("row") + _NUMBERS_AT_ONCE - 1)
+    numbered = numbered.withColumn("row", F.explode(F.sequence("row", last)))
+    return numbered.withColumn("copies", _copies(F.col("start"), F.col("expected"), F.col("row"))).select(
         F.col("id").alias(id_column),
         F.col("source").alias(source_column),
         "size",
@@ -79,12 +87,17 @@ def mix(
     copy_column: str = "copy",
 ) -> DataFrame:
     """Each row as often as ``plan_mix`` takes it, numbered from 1 in ``copy_column``, which replaces a namesake."""
-    units = _draw(docs, mixture, id_column, text_column, source_column).where(F.col("copies") > 0)
-    name = unused_name(docs, "drawn")
-    drawn = units.select(F.struct(F.struct("id", "source", "text_hash").alias("key"), "copies").alias(name))
-    key = F.struct(*_identity(id_column, text_column, source_column))
-    taken = docs.join(drawn, key == F.col(name)["key"])
-    return taken.withColumn(copy_column, F.explode(F.sequence(F.lit(1), F.col(name)["copies"]))).drop(name)
+    units = _draw(docs, mixture, id_column, text_column, source_column)
+    drawn = checkpoint(units.select(F.struct("id", "source", "text_hash").alias("key"), "rows", "start", "expected"))
+    keyed = docs.select(F.struct(*_identity(id_column, text_column, source_column)), F.struct("*")).toDF("key", "doc")
+    numbered = keyed.join(drawn.where("rows = 1"), "key").withColumn("row", F.lit(1))
+    if not drawn.where("rows > 1").isEmpty():
+        repeats = keyed.join(drawn.where("rows > 1"), "key").withColumn("arrival", F.monotonically_increasing_id())
+        repeats = repeats.withColumns({"unit": F.to_json("key"), "rest": F.xxhash64(F.col("doc").cast("string"))})
+        numbered = numbered.unionByName(ranked(repeats, ["unit"], ["rest", "arrival"], "row").select(*numbered.columns))
+    taken = numbered.withColumn("copies", _copies(F.col("start"), F.col("expected"), F.col("row"))).where("copies > 0")
+    copied = taken.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return copied.select(F.col("doc").withField(copy_column, F.col("copy")).alias("doc")).select("doc.*")
 
 
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -128,7 +141,7 @@ def _identity(id_column: str, text_column: str, source_column: str) -> list[Colu
 
 
 def _draw(docs: DataFrame, mixture: Mixture, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    """One row per distinct document, with its number of ``rows`` and the ``copies`` to take of each."""
+    """One row per distinct document, with its ``rows``, the copies ``expected`` of each, and where they ``start``."""
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
     measured = docs.select(*_identity(id_column, text_column, source_column), size.alias("size"))
     units = checkpoint(measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")))
@@ -139,9 +152,17 @@ def _draw(docs: DataFrame, mixture: Mixture, id_column: str, text_column: str, s
     lined_up = with_earlier_by_slices(
         attach(units, sources, ["source"]).withColumn("expected", expected),
         ["rank"],
-        [words, F.xxhash64("id", "text_hash", F.lit(mixture.seed)), "id"],
-        {"before": Earlier.sum(F.col("expected"))},
+        ["size", F.xxhash64("id", "text_hash", F.lit(mixture.seed)), "id"],
+        {"before": Earlier.sum(_times(F.col("expected"), F.col("rows")))},
     )
     offset = (F.pmod(F.xxhash64("source", F.lit(mixture.seed)), F.lit(2**32)) / 2**32).cast(EXACT)
-    start = F.coalesce("before", F.lit(0)) + offset
-    return lined_up.withColumn("copies", (F.floor(start + F.col("expected")) - F.floor(start)).cast("long"))
+    return lined_up.withColumn("start", F.coalesce("before", F.lit(0)).cast(EXACT_SUM) + offset)
+
+
+def _copies(start: Column, expected: Column, row: Column) -> Column:
+    """How many integers the stretch of a document's n-th row crosses."""
+    return (F.floor(start + _times(expected, row)) - F.floor(start + _times(expected, row - 1))).cast("long")
+
+
+def _times(expected: Column, count: Column) -> Column:
+    return (expected * count.cast("decimal(15)")).cast(EXACT_SUM)

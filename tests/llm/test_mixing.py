@@ -1,6 +1,8 @@
 """Sources get their targets, and systematic sampling comes near them."""
 
+import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -68,6 +70,22 @@ def test_the_mix_repeats_rows_as_planned_whatever_is_null_or_repeated(spark):
     assert Counter((row.doc_id, row.source) for row in taken) == planned
 
 
+def test_repeated_rows_are_drawn_one_by_one_as_by_a_plain_sampler(spark, configure):
+    configure(MAX_GROUP_ROWS_SETTING, 300)
+    docs = table(spark, [(0, "w " * 10, "web")] * 1000 + [(n, "w " * n, "web") for n in range(1, 11)])
+    lots = docs.selectExpr("length(text)", "xxhash64(doc_id, xxhash64(text), 0)", "doc_id", "xxhash64(source, 0)")
+    expected = []
+    for place, (_, _, doc_id, lot) in enumerate(sorted(lots.collect())):
+        start = Fraction(lot % 2**32, 2**32) + place * Fraction(3, 2)
+        expected.append((doc_id, math.floor(start + Fraction(3, 2)) - math.floor(start)))
+
+    plan = plan_mix(docs, MIXTURE).collect()
+    assert sorted((row.doc_id, row.copies) for row in plan) == sorted(expected)
+    assert abs(sum(row.taken for row in plan) - plan[0].target) < 10
+    taken = Counter(row.doc_id for row in mix(docs, MIXTURE).collect())
+    assert taken == Counter(doc_id for doc_id, copies in expected for _ in range(copies))
+
+
 def test_an_empty_table_and_impossible_weights(spark):
     assert mix(documents(spark, []), MIXTURE).collect() == []
     with pytest.raises(ValueError):
