@@ -1,5 +1,18 @@
 """The default licence templates: one-line notices built from a rule, and the texts of short licences and headers."""
 
+# The GNU licences: short name, kind and version.
+_GNU_LICENSES = (
+    ("GPL", "General", "2.0"),
+    ("GPL", "General", "3.0"),
+    ("LGPL", "Library General", "2.0"),
+    ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3.0"),
+    ("AGPL", "Affero General", "3.0"),
+)
+
+# The terms of which Creative Commons licences are made.
+_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+
 # Licences by SPDX identifier, with the names that notices call them by.
 NAMES = {
     "MIT": ("the MIT License",),
@@ -8,18 +21,35 @@ NAMES = {
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3"),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    **{
+        f"{family}-{version}": (
+            f"the GNU {kind} Public License, version {version.removesuffix('.0')}",
+            f"the GNU {family} v{version.removesuffix('.0')}",
+        )
+        for family, kind, version in _GNU_LICENSES
+    },
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
+    **{
+        f"CC-{'-'.join(terms)}-{version}": (
+            f"CC {'-'.join(terms)} {version}",
+            f"a Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms))} {version} {reach} License",
+        )
+        for terms in (("BY", *use, *reuse) for use in ((), ("NC",)) for reuse in ((), ("SA",), ("ND",)))
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+    },
 }
 
+# Notices of different licences differ in few words, so these decide. In normalised text, a passage must have all
+# names and versions of a template, and the very same qualifiers and denials.
+NAMING = (
+    r"\b(?:mit|isc|bsd|apache|mozilla|gnu)\b"
+    r"|(?:(?<=version )|(?<=\bv)|(?<=\bv ))[1-9](?: [1-9])?\b|\b[1-9](?= 0\b| clause)"
+)
+QUALIFYING = (
+    r"\b(?:nc|nd|sa|noncommercial|sharealike|lesser|affero|lgpl|agpl)\b|\bnoderiv|\blibrary(?= general)"
+    r"|\b(?:not|never|no longer|isn t)(?= (?:licensed|released|distributed|under)\b)"
+)
+
 NOTICES = (
     "Licensed under {}.",
     "Released under {}.",
@@ -80,10 +110,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("BSD-3-Clause", _BSD_ENDORSEMENT),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MOZILLA_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format("General", 2)),
-    ("GPL-3.0", _GNU_HEADER.format("General", 3)),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
+    *(
+        (f"{family}-{version}", _GNU_HEADER.format(kind, version.removesuffix(".0")))
+        for family, kind, version in _GNU_LICENSES
+    ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hpcledger.llm.columns import bind
-from hpcledger.llm.license_templates import TEMPLATES
+from hpcledger.llm.license_templates import NAMING, QUALIFYING, TEMPLATES
 
 WORD = r"[\p{L}\p{N}]+"
 
 # What parts paragraphs (a line with nothing but comment marks), lines and sentences.
 BREAKS = (r"\n[ \t\r#*/;-]*+\n", r"\n", r"[.!?]\s")
 
+# The last clause of a copyright statement, which is a passage too.
+AFTER_COPYRIGHT = r"(?:copyright|©)[^\n]{0,200}?[,;] ([^\n.!?,;]{1,200}+)(?![^\n.!?])"
+
 MAX_TEMPLATE_CHARACTERS = 8 * 2**20
 
 # Sizes are joined in classes, so many to a doubling, so that a long template isn't repeated for every size.
@@ -39,7 +42,9 @@ def license_matches(
     """One row for each id and distinct matching ``passage`` (normalised), with its best ``license`` and ``dice``.
 
     ``templates`` are pairs of a licence's name and a text. Case, punctuation and the spelling "licence" make no
-    difference. Of equally good licences, the first by name counts. A passage needs two words to match anything.
+    difference. However similar, a passage doesn't match a template whose name or version it lacks, or if only one
+    of them has a qualifier such as NonCommercial or a denial. Of equally good licences, the first by name counts.
+    A passage needs two words to match anything. Texts of any length are searched, and an empty table has no matches.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be in (0, 1]")
@@ -59,16 +64,21 @@ def license_matches(
     passage = F.explode(bind(_normalised(text_column), _passages))
     passages = docs.select(F.col(id_column).alias("id"), passage.alias("passage"))
     words = F.explode(F.filter(F.array(F.regexp_extract_all("passage", F.lit(WORD), 0)), could_match))
-    candidates = _with_bigrams(passages.select("id", words.alias("words")))
+    candidates = _with_terms(_with_bigrams(passages.select("id", words.alias("words"))))
 
     least, most = F.floor(F.col("size") * float(share)), F.ceil(F.col("size") / float(share))
     size_class = F.explode(F.sequence(_size_class(least), _size_class(most)))
-    by_size = known.select(F.struct("license", "size", "bigrams").alias("template"), size_class.alias("class"))
+    template = F.struct("license", "size", "bigrams", "names", "qualifiers")
+    by_size = known.select(template.alias("template"), size_class.alias("class"))
+    has_names = F.size(F.array_except("template.names", "names")) == 0
+    agrees = has_names & (F.size(F.array_except("template.qualifiers", "qualifiers")) == 0)
+    agrees &= F.size(F.array_except("qualifiers", "template.qualifiers")) == 0
     sizes = F.col("size"), F.col("template.size")
+    in_reach = _reaches(F.least(*sizes), F.greatest(*sizes), share)
     common = F.size(F.array_intersect("bigrams", "template.bigrams")).cast("long")
     return (
         candidates.join(F.broadcast(by_size), _size_class(F.col("size")) == F.col("class"))
-        .where(F.when(_reaches(F.least(*sizes), F.greatest(*sizes), share), _reaches(2 * common, sum(sizes), dice)))
+        .where(F.when(in_reach & agrees, _reaches(2 * common, sum(sizes), dice)))
         .groupBy("id", F.array_join("words", " ").alias("passage"))
         .agg(F.min(F.struct((-2 * common / sum(sizes)).alias("loss"), "template.license")).alias("best"))
         .select(F.col("id").alias(id_column), "passage", "best.license", (-F.col("best.loss")).alias("dice"))
@@ -107,7 +117,8 @@ def _size_class(size: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in BREAKS]))
+    clauses = F.regexp_extract_all(text, F.lit(AFTER_COPYRIGHT))
+    return F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in BREAKS], clauses))
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
@@ -128,6 +139,11 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"size": size.cast("long"), "bigrams": bind(F.sort_array(pairs), numbered)})
 
 
+def _with_terms(rows: DataFrame) -> DataFrame:
+    text, patterns = F.array_join("words", " "), {"names": NAMING, "qualifiers": QUALIFYING}
+    return rows.withColumns({name: F.regexp_extract_all(text, F.lit(pattern), 0) for name, pattern in patterns.items()})
+
+
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates are broadcast, and may hold {MAX_TEMPLATE_CHARACTERS} characters in all")
@@ -135,7 +151,7 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     parsed = F.from_json(listed, "array<struct<license string, text string>>")
     rows = spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
     words = F.regexp_extract_all(_normalised("text"), F.lit(WORD), 0)
-    return _with_bigrams(rows.select("license", words.alias("words")).where(F.size("words") > 1))
+    return _with_terms(_with_bigrams(rows.select("license", words.alias("words")).where(F.size("words") > 1)))
 
 
 def _normalised(text_column: str) -> Column:

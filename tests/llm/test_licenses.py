@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from hpcledger.llm.license_templates import TEMPLATES
+from hpcledger.llm.license_templates import NAMING, QUALIFYING, TEMPLATES
 from hpcledger.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpora import by_id, documents, prose, table, with_clashing_columns
 
@@ -18,6 +18,11 @@ def bigrams(text):
     return Counter(zip(parts, parts[1:]))
 
 
+def terms(text):
+    normalised = " ".join(re.findall("[a-z0-9]+", text.lower()))
+    return [set(re.findall(pattern, normalised)) for pattern in (NAMING, QUALIFYING)]
+
+
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
 def test_damaged_templates_match_as_without_pruning(spark, threshold):
     draw, texts = random.Random(0), []
@@ -25,9 +30,12 @@ def test_damaged_templates_match_as_without_pruning(spark, threshold):
         parts = [word for word in re.findall("[a-z0-9]+", template.lower()) if draw.random() > 0.05]
         parts = parts[: int(len(parts) * draw.uniform(0.6, 1.2))]
         texts.append(f"{' '.join(parts)} {prose(draw.randrange(len(parts) // 3 + 1))}")
-    known, expected = [(name, bigrams(template)) for name, template in TEMPLATES], {}
-    for number, own in enumerate(map(bigrams, texts)):
-        loss, name = min((-Fraction(2 * (own & bag).total(), own.total() + bag.total()), name) for name, bag in known)
+    known, expected = [(name, bigrams(template), *terms(template)) for name, template in TEMPLATES], {}
+    for number, text in enumerate(texts):
+        own, (names, qualifiers) = bigrams(text), terms(text)
+        agreeing = [(name, bag) for name, bag, needed, exactly in known if needed <= names and exactly == qualifiers]
+        losses = [(-Fraction(2 * (own & bag).total(), own.total() + bag.total()), name) for name, bag in agreeing]
+        loss, name = min(losses, default=(0, None))
         if -loss >= Fraction(threshold):
             expected[number] = (name, float(-loss))
     found = by_id(license_matches(documents(spark, texts), threshold=float(threshold)))
@@ -57,6 +65,22 @@ def test_notices_are_found_as_files_comments_lines_and_sentences(spark):
     assert [found[number][1:] for number in (4, 5, 6)] == [([], None, None)] * 3
 
 
+def test_a_similar_notice_of_another_licence_is_not_taken_for_a_known_one(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"
+    expected = {
+        "This work is licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        f"{commons} License.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1"],
+        "Copyright 2020 Example Corp, all rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "This project is not licensed under the Apache License, Version 2.0.": [],
+        "This project is licensed under the Apache License, Version 1.1.": [],
+        "Distributed under the terms of the Eclipse Public License, version 2.0.": [],
+    }
+    found = by_id(scan_licenses(documents(spark, expected)))
+    assert [found[number].licenses for number in range(len(expected))] == list(expected.values())
+
+
 def test_a_very_long_licence_full_of_repeats_gets_its_exact_coefficient(spark):
     template = prose(60_000, vocabulary=150)
     text = f"{template[: len(template) * 9 // 10]} {prose(3000, 1, vocabulary=150)}"
