@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all of ``docs``; the data folder gives it labels and
 benchmark items. All columns pass through. Null and empty texts are no one's duplicates and hold nothing to remove,
-and an empty table stays empty.
+very long ones are judged whole, and an empty table stays empty.
 """
 
 import argparse
@@ -17,7 +17,7 @@ from hpcledger.llm.pii import fit_span_model, made_up_examples, redact
 from hpcledger.llm.queries import TRAINING_MIXTURE, fit_quality_classifier
 from hpcledger.llm.tables import read_table, written
 from hpcledger.operators.keyed import unused_name
-from hpcledger.runtime import build_session, new_folder, paths_below
+from hpcledger.runtime import build_session, exists, new_folder, paths_below
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +46,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target. ``copy`` numbers the repeats."""
-    return mix(docs, TRAINING_MIXTURE)
+    """Repeat or leave out documents so that each source meets its target. A new column numbers the repeats.
+
+    It is called ``copy``, with underscores added if the documents have a column of that name.
+    """
+    return mix(docs, TRAINING_MIXTURE, copy_column=unused_name(docs, "copy"))
 
 
 STAGES = [
@@ -62,10 +65,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written to a shared folder and read again.
 
-    By default that is a new folder. Given the ``work_dir`` of a run over the same data that broke off, the stages
-    that it finished are read instead of done again. Each attempt writes apart, so nothing is overwritten.
+    By default that is a new folder. Given the ``work_dir`` of a run that broke off, the stages that it finished are
+    read instead of done again, unless an input file has changed. Each attempt writes apart, so nothing is overwritten.
     """
-    folder = work_dir or new_folder(spark, "corpus")
+    folder = f"{work_dir}/inputs-{_input_stamp(spark, data_dir)}" if work_dir else new_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         if marks := paths_below(spark, folder, f"{name}-*/_SUCCESS"):
@@ -75,6 +78,14 @@ def run(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> D
     return docs
 
 
+def _input_stamp(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the paths, sizes and times of the files that the stages read."""
+    stamp = F.hex(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time")))
+    names = [name for name in ("documents", "labels", "benchmark") if exists(spark, f"{data_dir}/{name}.parquet")]
+    files = [read_table(spark, data_dir, name).select("_metadata").select("_metadata.*") for name in names]
+    return "-".join(str(table.dropDuplicates(["file_path"]).agg(stamp).first()[0]) for table in files)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
