@@ -67,7 +67,7 @@ def near_duplicate_groups(
     Two texts are linked if the Jaccard similarity of their whole shingle sets reaches the threshold. A text with
     fewer words than a shingle is one shingle. Null and blank texts have none and link with nothing. Nor does a
     row without an id, which is kept and has a null component. Repeated rows give repeated results, and an id that
-    names several texts can join their groups.
+    names several texts can join their groups. Texts of any length are taken whole, and an empty table stays empty.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     with scratch_tables(docs.sparkSession, "minhash") as keep:
@@ -96,13 +96,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep one row of each group of ``near_duplicate_groups``: that with the least id, once. All columns stay."""
+    """Keep one row of each group of ``near_duplicate_groups``: that with the least id, once. All columns stay.
+
+    Of rows that share that id, the one whose text comes first stays. An empty table stays empty.
+    """
     groups = near_duplicate_groups(docs, method, id_column=id_column, text_column=text_column)
     ids = groups.where(F.col(id_column).isNotNull()).groupBy(id_column)
     ids = ids.agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
     kept = Scope(ids.where(~F.col("kept") | F.col("repeated")), [id_column]).exclude_from(docs)
     repeated = Scope(ids.where(F.col("kept") & F.col("repeated")), [id_column])
-    return kept if repeated.is_empty() else kept.union(repeated.select_from(docs).dropDuplicates([id_column]))
+    if repeated.is_empty():
+        return kept
+    first = F.min_by(F.struct("*"), F.struct(text_column, F.struct("*").cast("string")))
+    return kept.union(repeated.select_from(docs).groupBy(id_column).agg(first).toDF("id", "row").select("row.*"))
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:

@@ -53,6 +53,20 @@ def test_a_run_that_broke_off_resumes_after_its_last_finished_stage(spark, tmp_p
         run_appending(F.lit("b"), F.raise_error(F.lit("broke off")))
     assert [row.text for row in run_appending(F.lit("not again"), F.lit("c")).collect()] == ["abc"]
 
+    table(spark, [(2, "z", "en", "web", 1)], SCHEMA).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(row.text for row in run_appending(F.lit("1"), F.lit("2")).collect()) == ["a12", "z12"]
+
+
+def test_a_very_long_text_a_shared_id_and_a_column_named_copy_come_through_every_stage(spark, data_dir, tmp_path):
+    labelled = read_table(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
+    clean = labelled.where("quality = 1 AND lang = 'en' AND text NOT RLIKE '[0-9@]'")
+    long_text = "\n".join(sorted(row.text for row in clean.collect()) * 3)
+    rows = [(1, f"{long_text} {ending}", "en", "web", 0) for ending in ("b", "a", "c")]
+    docs = table(spark, rows, SCHEMA).withColumn("copy", F.lit("own"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = written(stage(spark, docs, data_dir), str(tmp_path / name))
+    assert len(long_text) > 200_000 and {row[:-1] for row in docs.collect()} == {(*rows[1], "own")}
+
 
 def test_an_empty_table_stays_empty(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
