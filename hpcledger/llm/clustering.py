@@ -137,7 +137,8 @@ def nearest_centroids(
 def _quantised(vectors: DataFrame, settings: KMeans, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(F.col(id_column), F.col(vector_column).cast("array<double>")).toDF("id", "vector")
     is_usable = (F.size("vector") == settings.dimensions) & F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    return rows.where(is_usable).select("id", F.transform("vector", lambda x: F.floor(x * settings.scale)).alias("point"))
+    point = F.transform("vector", lambda x: F.floor(x * settings.scale))
+    return rows.where(is_usable).select("id", point.alias("point"))
 
 
 def _principal_axes(points: DataFrame, settings: KMeans) -> Rotation:
