@@ -116,7 +116,7 @@ class Leases:
         """The other claims within their term. Expired ones are revoked, and then looked at once more."""
         times = modification_times(self.spark, f"{self.folder}/{own.subject}@*")
         now = times.pop(own.name)
-        claims = {name: now - time for name, time in times.items() if not name.endswith(REVOKED)}
+        claims = {name: now - written for name, written in times.items() if not name.endswith(REVOKED)}
         live = [name for name, age in claims.items() if age <= float(name.rpartition("@")[2])]
         expired = [name for name in claims if name not in live and name + REVOKED not in times]
         for name in expired:

@@ -24,7 +24,7 @@ def plan_of(rows):
 
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE"])
-@pytest.mark.parametrize("mark", ["", "﻿"])
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
 def test_an_encoding_is_told_with_or_without_its_mark(encoding, mark):
     assert detect((mark + log()).encode(encoding)[:HEAD_BYTES]) == encoding
 
@@ -39,7 +39,7 @@ def test_every_file_gets_one_verdict_and_only_texts_count_as_loaded(store, tmp_p
         "stray": (log().encode() + b"\0 caf\xe9", "UTF-8", "loaded", 1, 0),
         "unmarked": (log(project="é2").encode("UTF-16BE"), "UTF-16BE", "loaded", 1, 0),
         "untimed": (quota_table("short").encode(), "UTF-8", "refused", 0, 1),
-        "wide and cut": (f"﻿{log('short', project='𝒳3')}".encode("UTF-16LE")[:-1], "UTF-16LE", "partial", 1, 1),
+        "wide and cut": (f"\ufeff{log('short', project='𝒳3')}".encode("UTF-16LE")[:-1], "UTF-16LE", "partial", 1, 1),
         "zeros": (bytes(4096), None, "not_text", 0, 0),
     }
     inbox = drop_files(tmp_path / "inbox", {})

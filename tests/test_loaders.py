@@ -99,12 +99,15 @@ def test_gzipped_logs_load_and_other_bytes_are_refused_visibly(store, tmp_path):
     assert archived == refused | {"old.log": log, "stray.log": loaded["stray.log"]}
 
 
-def test_a_second_load_opens_no_old_file(store, tmp_path, configure):
+def test_a_second_load_opens_no_old_file(store, tmp_path):
     loader, report = DumpLoader(store), json.dumps([scan_entry()])
     inbox = drop_files(tmp_path / "inbox", {"1:1.p1.scratch.json": report + " " * 5000})
     assert loader.load_paths("scan", [inbox]).found == 1
-    # From here on, reading the content of the old file would fail.
-    configure("spark.sql.sources.binaryFile.maxLength", 1000)
+    # From here on, opening the old file would find other content, and load it.
+    old = tmp_path / "inbox" / "1:1.p1.scratch.json"
+    written_at = old.stat().st_mtime_ns
+    old.write_text(" " * 5000 + report)
+    os.utime(old, ns=(written_at, written_at))
     drop_files(tmp_path / "inbox", {f"2:{n} é+%.p1.scratch.json": report for n in range(12)})
     reports = [loader.load_paths("scan", [inbox]) for _ in range(2)]
     assert reports == [LoadReport("scan", 12, 0), LoadReport("scan", 0, 0)]

@@ -39,7 +39,7 @@ from tests.building import (
 ENCODINGS = ("UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE")
 
 # In the wide encodings, these characters hold the byte of a line feed.
-FALSE_LINE_ENDS = "ਊĀ਀Ċ"
+FALSE_LINE_ENDS = "\u0a0a\u0100\u0a00\u010a"
 
 
 def shuffled_log(seed):
@@ -64,7 +64,7 @@ def test_parts_are_whole_lines_that_add_up_to_the_file(text, encoding, size):
 def test_where_a_log_is_divided_changes_no_row_in_any_encoding(spark, tmp_path):
     logs = {f"{encoding}.log": shuffled_log(seed) for seed, encoding in enumerate(ENCODINGS)}
     for name, text in logs.items():
-        (tmp_path / name).write_bytes(f"﻿{text}".encode(name.removesuffix(".log")))
+        (tmp_path / name).write_bytes(f"\ufeff{text}".encode(name.removesuffix(".log")))
     logs["packed.log"] = shuffled_log(9)
     (tmp_path / "packed.log.gz").write_bytes(gzip.compress(logs["packed.log"].encode()))
 
