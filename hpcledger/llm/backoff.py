@@ -95,7 +95,7 @@ def score_documents(
     of context given up. An unknown word counts as one among the corpus's words and itself. Without ``counts``,
     n-grams of up to ``order`` words are counted over ``docs``, and each row is scored by the counts of all the
     others; otherwise every n-gram would vouch for itself. Repeated rows do vouch for each other. A null or blank
-    text has no words, a score of 0 and no perplexity.
+    text has no words, a score of 0 and no perplexity. An empty table stays empty.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be positive and the backoff factor in (0, 1]")

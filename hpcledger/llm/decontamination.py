@@ -86,6 +86,7 @@ class Benchmark:
 
         ``item_ids`` are sorted as strings. ``spans`` are the stretches of hit words in the original text, in code
         points from 0 with the end excluded. A null text has no words, and repeated rows give repeated results.
+        Texts of any length are scanned whole, and an empty table stays empty.
         """
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         found = self._with_overlap(texts, "text", "found")

@@ -83,7 +83,8 @@ def near_duplicate_vectors(
 
     Two rows are linked if their labels and lengths are equal and their cosine, in double precision, reaches the
     threshold. A row links with nothing, and is kept, if its id, label or vector is null, or if the vector is
-    empty, zero or has a null or non-finite component. Repeated rows are linked with each other.
+    empty, zero or has a null or non-finite component. Repeated rows are linked with each other, and an empty
+    table stays empty.
     """
     label = F.col(label_column) if label_column else F.lit(0)
     vectors = rows.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))

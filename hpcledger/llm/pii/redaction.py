@@ -17,7 +17,8 @@ def with_personal_spans(
     Proven spans (well-formed e-mail and IPv4 addresses, card numbers and international phone numbers) always
     stay, with a score of 1. Another candidate is added if its score reaches its generator's threshold, unless it
     lies within a span just before it. Spans are ordered by start and then by generator, and count code points from
-    0 with the end excluded. Null and empty texts have none. Each row is judged alone, repeated or not.
+    0 with the end excluded. Null and empty texts have none. Each row is judged alone, repeated or not, and an
+    empty table stays empty.
     """
 
     def described(candidate: Column) -> Column:

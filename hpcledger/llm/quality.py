@@ -90,7 +90,7 @@ class QualityClassifier:
         return text_function(scores, "double")(text_column)
 
     def classify(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Give each row its id, its ``score`` and ``predicted``, which is 1 if it passes and otherwise 0."""
+        """Give each row its id, its ``score`` and ``predicted``, 1 if it passes and else 0. An empty table stays empty."""
         scored = docs.select(id_column, self.score(text_column).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 

@@ -3,11 +3,13 @@
 Every address, number and key here is made up for the test.
 """
 
+import hashlib
 import random
 import re
 
 import pytest
 
+from hpcledger.llm import queries
 from hpcledger.llm.pii import fit_span_model, made_up_examples, redact, with_personal_spans
 from hpcledger.llm.tables import read_table
 from tests.llm.corpora import by_id, documents, table, with_clashing_columns
@@ -115,3 +117,12 @@ def test_the_sample_corpus_loses_no_proven_span_and_no_plain_word(spark, data_di
     for row in rows:
         assert proven(row) == plain_spans(row.text)
         assert all(re.search("[0-9@]", row.text[span.start : span.end]) for span in row.spans)
+
+
+def test_the_job_counts_and_digests_the_spans_of_plain_patterns(spark, data_dir):
+    found = by_id(queries.personal_data(spark, data_dir))
+    for doc in read_table(spark, data_dir, "documents").collect():
+        listed, row = [":".join(map(str, span)) for span in plain_spans(doc.text)], found[doc.doc_id]
+        counts = [sum(span.startswith(f"{kind}:") for span in listed) for kind in PLAIN_RULES]
+        assert row[1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
+        assert [span for span in row.spans.split(",") if span.partition(":")[0] in PLAIN_RULES] == listed
