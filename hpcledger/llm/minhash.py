@@ -6,21 +6,25 @@ copies cost what one does. Nodes that agree in a whole band of bins share a buck
 
 A bucket's members are compared with its centres only, which gives a number of pairs linear in its size. That
 settles nearly every bucket. Nodes that still share a bucket with another group are bucketed again by their rarest
-shingles, where an exact bound leaves few of them (the positional prefix filter of Xiao and others, 2008), and new
-centres are drawn until these buckets are settled too. So the stars lose no connection that comparing all pairs of
-a bucket would find.
+shingles, where an exact bound leaves few of them (the positional prefix filter of Xiao and others, 2008). What it
+leaves, such as pages of one template, is settled in bounded blocks: a set travels once to each block that holds a
+possible partner, and a task returns a spanning forest instead of pairs. So the stars lose no connection that
+comparing all pairs of a bucket would find.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hpcledger.llm.batches import run_starts, scramble, text_function, word_hashes
-from hpcledger.llm.forests import least_linked
+from hpcledger.llm.forests import least_linked, unite
 from hpcledger.llm.tables import Keep, scratch_tables
 from hpcledger.operators.keyed import attach
 from hpcledger.operators.scope import Scope
@@ -28,8 +32,12 @@ from hpcledger.runtime import checkpoint
 
 WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Each pass draws this many times more centres from an unsettled bucket than the one before.
-CENTRE_GROWTH = 32
+# A block holds about so many nodes and so many shingles at most, and a task holds two blocks.
+BLOCK_NODES = 1024
+BLOCK_SHINGLES = 2**19
+
+# The most cells of a task's table of which set holds which shingle.
+CELLS_AT_ONCE = 2**22
 
 # A node's place in a bucket. It has at most ``shared`` shingles in common with a partner found there.
 MEMBER = ("bucket", "node", "size", "component", "shared")
@@ -53,10 +61,14 @@ class MinHash:
         if min(self.shingle_words, self.bands, self.band_bins) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"Sizes must be positive and the threshold in (0, 1]: {self}")
 
+    @property
+    def share(self) -> Fraction:
+        """The threshold as a fraction, for exact arithmetic."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def reached_by(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets with so many elements in ``common`` are similar enough, in exact arithmetic."""
-        share = Fraction(self.threshold).limit_denominator(10**6)
-        return share.denominator * common.cast("long") >= share.numerator * (size + other_size - common)
+        """Whether two sets with so many elements in ``common`` are similar enough."""
+        return self.share.denominator * common.cast("long") >= self.share.numerator * (size + other_size - common)
 
 
 def near_duplicate_groups(
@@ -122,6 +134,23 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return hashes[run_starts(hashes)]
 
 
+def common_counts(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many elements each set has in common with each later one, for sets that lie end to end in ``shingles``."""
+    order = np.argsort(shingles)
+    n_holders = np.diff(run_starts(shingles[order]), append=len(order))
+    holders = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(n_holders > 1, n_holders)]
+    n_holders = n_holders[n_holders > 1]
+    columns = np.repeat(np.arange(len(n_holders)), n_holders)
+
+    common, width = np.zeros((len(sizes), len(sizes)), np.int32), max(CELLS_AT_ONCE // len(sizes), 1)
+    for first in range(0, len(n_holders), width):
+        part = slice(*np.searchsorted(columns, [first, first + width]))
+        holds = np.zeros((len(sizes), min(width, len(n_holders) - first)), np.float32)
+        holds[holders[part], columns[part] - first] = 1
+        common += (holds @ holds.T).astype(np.int32)
+    return np.triu(common, 1)
+
+
 class Signer:
     """Turns shingle sets into signatures, and those into buckets."""
 
@@ -178,13 +207,11 @@ def _link(members: DataFrame, sets: DataFrame, method: MinHash, keep: Keep) -> D
     if unsettled.is_empty():
         return roots
     sets = keep(unsettled.select_from(sets))
-    members, centres = keep(_by_rarest_shingles(_with_component(sets, roots), method)), CENTRE_GROWTH
-    while not (stars := keep(_next_stars(members, centres))).isEmpty():
-        links = keep(_confirmed(_star_edges(stars, method), sets, method))
-        if not links.isEmpty():
-            roots = least_linked(roots.unionByName(links))
-        members, centres = _with_component(stars.where(~F.col("is_centre")), roots), centres * CENTRE_GROWTH
-    return roots
+    members = keep(_by_rarest_shingles(_with_component(sets, roots), method))
+    if members.isEmpty():
+        return roots
+    tiles = _in_tiles(keep(_in_blocks(members)), method)
+    return least_linked(roots.unionByName(keep(_spanning_forests(tiles.join(sets, "node"), method))))
 
 
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -262,16 +289,60 @@ def _by_rarest_shingles(sets: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _next_stars(members: DataFrame, centres: int) -> DataFrame:
-    """Draw about so many ``centres`` per bucket from outside its largest group."""
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Add whether a member is an ``outsider`` to its bucket's largest group, and its node's ``block``.
+
+    Nodes that meet the same least group form a family, so that partners tend to share a block. A family's outsiders
+    get blocks of their own, as only they need to meet the others.
+    """
     groups = members.groupBy("bucket", "component").count()
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.min("component").alias("least"),
+        _spans_groups().alias("open"),
+    )
+    outsider = F.col("component") != F.col("largest")
+    met = attach(members, buckets.where("open"), ["bucket"]).withColumn("outsider", outsider)
+    nodes = met.groupBy("node").agg(
+        F.xxhash64(F.min("least"), F.bool_or("outsider")).alias("family"),
+        F.greatest(F.max("size"), F.lit(BLOCK_SHINGLES // BLOCK_NODES)).alias("room"),
     )
-    drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < centres
-    is_centre = ((F.col("component") != F.col("largest")) & drawn).alias("is_centre")
-    return attach(members, buckets.where(F.col("outsiders") > 0), ["bucket"]).select(*MEMBER, is_centre)
+    families = nodes.groupBy("family").agg(F.ceil(F.sum("room") / BLOCK_SHINGLES).alias("blocks"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
+    blocks = attach(nodes, families, ["family"]).select("node", block)
+    return met.join(blocks, "node").select(*MEMBER, "outsider", "block")
+
+
+def _in_tiles(members: DataFrame, method: MinHash) -> DataFrame:
+    """Each ``node`` once for each pair of blocks, ``low`` and ``high``, in which it may have a partner."""
+    sides = members.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.bool_or("outsider").alias("has_outsider"),
+        F.max("shared").alias("most_shared"),
+        F.min("size").alias("least_size"),
+    )
+    return (
+        members.join(sides, "bucket")
+        .where(F.col("outsider") | F.col("has_outsider"))
+        .where(method.reached_by(F.least("shared", "most_shared"), F.col("size"), F.col("least_size")))
+        .select("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .distinct()
+    )
+
+
+def _spanning_forests(tiles: DataFrame, method: MinHash) -> DataFrame:
+    """Compare the whole sets of each tile. Rows give a ``node`` and a ``root`` that its links there reach."""
+    share, id_type = method.share, tiles.schema["node"].dataType
+
+    def forest(tile: pa.Table) -> pa.Table:
+        sizes = np.asarray(pc.list_value_length(tile["shingles"]), np.int64)
+        common = common_counts(np.asarray(pc.list_flatten(tile["shingles"])), sizes)
+        needed = np.add.outer(share.numerator * sizes, share.numerator * sizes)
+        roots = np.arange(len(tile))
+        unite(roots, np.stack(np.nonzero(common * np.int64(share.denominator + share.numerator) >= needed)))
+        linked = np.flatnonzero(roots != np.arange(len(tile)))
+        return pa.table({"node": tile["node"].take(linked), "root": tile["node"].take(roots[linked])})
+
+    return tiles.groupBy("low", "high").applyInArrow(forest, StructType().add("node", id_type).add("root", id_type))
 
 
 def _spans_groups() -> Column:

@@ -44,7 +44,7 @@ def test_groups_around_the_threshold_equal_those_of_all_pairs(spark):
 
 def test_members_are_linked_even_if_every_centre_is_a_stranger(spark, monkeypatch):
     monkeypatch.setattr(Signer, "buckets", lambda self, shingles: np.zeros(1, np.int64))
-    monkeypatch.setattr(minhash, "CENTRE_GROWTH", 3)
+    monkeypatch.setattr(minhash, "BLOCK_NODES", 1)
     pairs = [edited(words(120, seed), edits, seed + 50) for seed in range(6) for edits in (0, 1)]
     components = assert_like_all_pairs(spark, ["a short stranger", *pairs])
     assert len(set(components.values())) == 7
@@ -62,6 +62,43 @@ def test_variants_that_resemble_only_their_original_cost_few_comparisons_each(sp
     assert sum(compared) < 20 * len(texts)
 
 
+def templated_pages(count):
+    """Pages of 300 words, of which every twelfth is one of three choices. Most pairs just miss the threshold."""
+    template, draw = words(300, 9), random.Random(count)
+    return [
+        " ".join(word + draw.choice("xyz") if place % 12 == 0 else word for place, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+@pytest.mark.parametrize("pages, block_nodes, most_copies", [(400, 1024, 2), (300, 64, 8)])
+def test_templated_pages_travel_once_per_block(spark, monkeypatch, pages, block_nodes, most_copies):
+    def counting(step):
+        def counted(rows, *rest):
+            counts[step.__name__] = rows.count()
+            return step(rows, *rest)
+
+        monkeypatch.setattr(minhash, step.__name__, counted)
+
+    counts = {}
+    counting(minhash._confirmed)
+    counting(minhash._spanning_forests)
+    monkeypatch.setattr(minhash, "BLOCK_NODES", block_nodes)
+    texts = templated_pages(pages)
+    texts += [edited(text.split(), 5, seed) for seed, text in enumerate(texts[:40])]
+    assert len(set(assert_like_all_pairs(spark, texts).values())) <= pages
+    # A page meets two centres in each band at most.
+    assert counts["_confirmed"] < 2 * MinHash().bands * len(texts)
+    assert counts["_spanning_forests"] <= most_copies * len(texts)
+
+
+def test_common_counts_equal_set_intersections(monkeypatch):
+    monkeypatch.setattr(minhash, "CELLS_AT_ONCE", 70)
+    sets = [set(random.Random(seed).sample(range(-40, 40), 1 + 3 * seed)) for seed in range(20)]
+    common = minhash.common_counts(np.array([x for one in sets for x in one]), np.array([len(one) for one in sets]))
+    assert common.tolist() == [[len(x & y) * (a < b) for b, y in enumerate(sets)] for a, x in enumerate(sets)]
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = words(150_000, 5)
     texts = [None, "", " \t\n", None, "one two", "ONE\ttwo\x0b", "one two three", "É a", "é a", "a b", "a b"]
