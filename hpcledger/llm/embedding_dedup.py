@@ -5,14 +5,21 @@ onto random lines, and each line is sorted. Two vectors collide on a line if one
 A pair at the threshold collides with a known probability, which gives the count that nearly every true pair
 reaches. Only the pairs that reach it have their cosine computed.
 
+A window on one line holds a fixed share of any group, so the pairs to count come from *sweeps*. A sweep sorts the
+vectors along a line within cells, which are intervals of further lines, and pairs each vector with those in its
+window. There are enough sweeps for a pair at the threshold to meet in one. Intervals and windows depend only on
+differences of vectors, so a shared mean direction spoils neither. Groups of all sizes take this one path; the
+larger and tighter a group is, the more lines cut its cells.
+
 Equal vectors are folded into one node first. A task holds two blocks of nodes at most, and returns link counts and
-a spanning forest instead of pairs. A group so large that it pays is first cut into cells by random hyperplanes,
-often enough to keep the recall, so that work grows far more slowly than the square of the group.
+a spanning forest instead of pairs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +28,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hpcledger.llm.batches import run_starts
 from hpcledger.llm.forests import least_linked, unite
 from hpcledger.llm.tables import Keep, scratch_tables
 from hpcledger.operators.keyed import attach
 from hpcledger.runtime import checkpoint
 
 SPACE = ("label", "dimensions")
-CELL = (*SPACE, "cut", "cell")
-MAX_PLANES = 40
-QUERIES_AT_ONCE = 128
+SHARD = (*SPACE, "sweep", "shard")
+
+# The most lines that cut a sweep's cells, and the lines on which a group's spread is measured.
+MAX_DEPTH = 40
+PROBES = 8
+
+# Sending a vector to one more sweep costs about as much as counting the collisions of so many pairs.
+PAIRS_PER_COPY = 200
+
+# Unit vectors and directions are rounded to whole multiples of one over these, which makes positions on a line
+# exact integers. Every task thus finds the same position for a vector, in whatever order it adds.
+VECTOR_STEPS, DIRECTION_STEPS = 2**20, 2**10
+POSITION_STEPS = VECTOR_STEPS * DIRECTION_STEPS
+
+PAIRS_AT_ONCE = 2**16
 COMPONENTS_AT_ONCE = 2**18
 
 
@@ -37,26 +57,34 @@ COMPONENTS_AT_ONCE = 2**18
 class CollisionCounting:
     """What counts as a near duplicate, and how hard to look.
 
-    ``window`` is the half-width of a window, in units of the distance between unit vectors at the ``threshold``.
-    The collision count and the cells each lose a pair at the threshold with probability ``miss_rate`` at most.
+    ``window`` is the half-width of a window and ``interval`` the length of a cell along a line, both in units of the
+    distance between unit vectors at the ``threshold``. The collision count and the sweeps each lose a pair at the
+    threshold with probability ``miss_rate`` at most. A vector is shuffled once per sweep, and the number of sweeps
+    is in proportion to ``-log(miss_rate)``.
     """
 
     threshold: float = 0.98
     projections: int = 24
     window: float = 2.0
+    interval: float = 5.0
     miss_rate: float = 1e-7
     block_rows: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
         in_range = 0 < self.threshold < 1 and 0 < self.miss_rate < 1 and 0 < self.projections < 256
-        if not (in_range and self.window > 0 and self.block_rows > 0):
+        if not (in_range and min(self.window, self.interval, self.block_rows) > 0):
             raise ValueError(f"Shares must be in (0, 1), sizes positive and projections under 256: {self}")
 
     @property
-    def half_width(self) -> float:
-        """How far a window reaches along a line whose direction has standard normal components."""
-        return self.window * math.sqrt(2 - 2 * self.threshold)
+    def distance(self) -> float:
+        """How far apart unit vectors at the threshold are."""
+        return math.sqrt(2 - 2 * self.threshold)
+
+    @property
+    def reach(self) -> int:
+        """How many steps a window reaches to either side."""
+        return math.ceil(self.window * self.distance * POSITION_STEPS)
 
     @property
     def min_collisions(self) -> int:
@@ -65,10 +93,43 @@ class CollisionCounting:
         chances = [math.comb(lines, count) * hit**count * (1 - hit) ** (lines - count) for count in range(lines)]
         return int(np.searchsorted(np.cumsum(chances), self.miss_rate, side="right"))
 
-    def cuts(self, planes: int) -> int:
-        """How often to cut by so many hyperplanes for a pair at the threshold to share a cell once."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-together)) if planes else 1
+    def meeting_chance(self, depth: int, distance: float) -> float:
+        """How likely unit vectors so far apart are to meet in a sweep whose cells are cut by ``depth`` lines."""
+        scale = self.distance / distance / math.sqrt(2)
+        length = self.interval * scale
+        in_one_interval = math.erf(length) + math.expm1(-(length**2)) / length / math.sqrt(math.pi)
+        return math.erf(self.window * scale) * in_one_interval**depth
+
+    def sweeps(self, depth: int) -> int:
+        """How many sweeps it takes for a pair at the threshold to meet in one."""
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-self.meeting_chance(depth, self.distance)))
+
+    def depth(self, size: int, spread: float) -> int:
+        """The depth that costs least for so many vectors, which typically lie ``spread`` apart."""
+
+        def cost(depth: int) -> float:
+            partners = size / 2 * self.meeting_chance(depth, max(spread, self.distance))
+            return self.sweeps(depth) * (PAIRS_PER_COPY + partners)
+
+        return min(range(1, MAX_DEPTH + 1), key=cost)
+
+    def positions(self, units: np.ndarray, lines: int, *draw: int) -> np.ndarray:
+        """Where each of the ``unit_steps`` lies on so many lines, whose directions have standard normal components."""
+        directions = np.random.default_rng([self.seed, *draw]).normal(size=(units.shape[1], lines))
+        return (units @ np.rint(directions * DIRECTION_STEPS)).astype(np.int64)
+
+    def places(self, units: np.ndarray, depth: int, sweep: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell in a sweep, and its position on the line that is sorted there."""
+        positions = self.positions(units, depth + 1, depth, sweep)
+        random = np.random.default_rng([self.seed, depth, sweep, 1])
+        length = math.ceil(self.interval * self.distance * POSITION_STEPS)
+        intervals = (positions[:, 1:] + random.integers(length, size=depth)) // length
+        return intervals @ random.integers(2**63, size=depth), positions[:, 0].copy()
+
+    def collide_often(self, positions: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Whether each pair of rows of ``positions`` shares a window on enough lines."""
+        collides = np.abs(positions[pairs[0]] - positions[pairs[1]]) <= self.reach
+        return np.count_nonzero(collides, axis=1) >= self.min_collisions
 
 
 def near_duplicate_vectors(
@@ -98,7 +159,7 @@ def near_duplicate_vectors(
                 F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
             )
         )
-        found = keep(_search(_in_cells(nodes.drop("digest"), method, keep), method))
+        found = keep(_search(_in_sweeps(nodes.drop("digest"), method, keep), method))
         outcomes = (
             nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(least_linked(found), "node", "left")
@@ -119,25 +180,22 @@ def near_duplicate_vectors(
         )
 
 
-def frequent_colliders(
-    queries: np.ndarray, points: np.ndarray, half_width: float, min_collisions: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indices of the queries and points that collide often enough. Both arrays have a row for each line."""
-    rank_type = np.min_scalar_type(points.shape[1])
-    order = np.argsort(points, axis=1)
-    lines, ranks = np.take_along_axis(points, order, axis=1), np.argsort(order, axis=1).astype(rank_type)
-    first, past = (
-        np.array([np.searchsorted(line, at + reach, side) for line, at in zip(lines, queries)], rank_type)
-        for reach, side in ((-half_width, "left"), (half_width, "right"))
-    )
-    for start in range(0, queries.shape[1], QUERIES_AT_ONCE):
-        strip = slice(start, start + QUERIES_AT_ONCE)
-        collisions = np.zeros((first[:, strip].shape[1], points.shape[1]), np.uint8)
-        for rank, low, high in zip(ranks, first[:, strip, None], past[:, strip, None]):
-            # Unsigned ranks below the window wrap around, so one comparison tests both its ends.
-            collisions += (rank - low < high - low).view(np.uint8)
-        query, point = np.nonzero(collisions >= min_collisions)
-        yield query + start, point
+def unit_steps(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1, in whole steps."""
+    return np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * VECTOR_STEPS)
+
+
+def window_pairs(cells: np.ndarray, positions: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    """The index pairs that share a cell and lie within ``reach`` of each other, each once, in bounded batches."""
+    # The cells are laid end to end on one line, too far apart for a window to span two.
+    line = np.unique(cells, return_inverse=True)[1] * (np.ptp(positions) + reach + 1) + positions
+    order = np.argsort(line)
+    ahead = np.searchsorted(line[order], line[order] + reach, "right") - np.arange(len(line)) - 1
+    before = np.cumsum(ahead) - ahead
+    for start, end in pairwise([*run_starts(before // PAIRS_AT_ONCE), len(line)]):
+        queries = np.repeat(np.arange(start, end), ahead[start:end])
+        steps = np.arange(len(queries)) + before[start] - before[queries] + 1
+        yield order[np.stack([queries, queries + steps])]
 
 
 def _is_usable() -> Column:
@@ -152,37 +210,57 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _in_cells(nodes: DataFrame, method: CollisionCounting, keep: Keep) -> DataFrame:
-    """Each node once for each ``cut`` of its group, with its ``cell`` there and its ``earlier_cells``."""
+def _alike(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The parts of a batch that agree in ``dimensions`` and the given columns, each with its ``unit_steps``."""
+    shapes = np.column_stack([batch[name] for name in ("dimensions", *columns)])
+    for shape in np.unique(shapes, axis=0):
+        part = batch.filter((shapes == shape).all(axis=1))
+        yield part, unit_steps(_matrix(part["vector"]))
+
+
+def _groups(nodes: DataFrame, method: CollisionCounting) -> DataFrame:
+    """Each group's ``depth``, by the size and spread of all its nodes, and how many ``shards`` a sweep fills."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in (alike for batch in batches for alike in _alike(batch)):
+            positions = method.positions(units, PROBES) / POSITION_STEPS
+            yield pa.record_batch([*part.select(SPACE).columns, *positions.T.copy()], [*SPACE, *lines])
+
+    @F.arrow_udf("int")
+    def depth(sizes: pa.Array, spreads: pa.Array) -> pa.Array:
+        return pa.array(list(map(method.depth, sizes.to_pylist(), spreads.to_pylist())), pa.int32())
+
+    lines = [f"line_{number}" for number in range(PROBES)]
+    probed = nodes.mapInArrow(probe, nodes.select(*SPACE, *[F.lit(0.0).alias(line) for line in lines]).schema)
+    # On a random line, the mean squared distance of two vectors is twice the variance of the positions.
+    spread = F.round(F.sqrt(2 * sum(map(F.var_pop, lines)) / PROBES), 2)
+    measured = probed.groupBy(*SPACE).agg(F.count("*").alias("size"), spread.alias("spread"))
+    shards = F.ceil(2 * F.col("size") / method.block_rows)
+    return measured.where("size > 1").select(*SPACE, depth("size", "spread").alias("depth"), shards.alias("shards"))
+
+
+def _in_sweeps(nodes: DataFrame, method: CollisionCounting, keep: Keep) -> DataFrame:
+    """Each node once for each ``sweep`` of its group, with the ``shard`` that holds its cell there."""
 
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array, planes: pa.Array) -> pa.Array:
-        shapes = np.column_stack([pc.list_value_length(vectors), planes])
-        codes = [[0]] * len(vectors)
-        for dimensions, count in np.unique(shapes[shapes[:, 1] > 0], axis=0).tolist():
-            alike = np.flatnonzero((shapes == (dimensions, count)).all(axis=1))
-            normals = np.random.default_rng([method.seed, count]).normal(size=(method.cuts(count), dimensions, count))
-            matrix = _matrix(vectors.take(alike))
-            sides = np.column_stack([(matrix @ cut > 0) @ (1 << np.arange(count)) for cut in normals])
-            for row, own in zip(alike, sides):
-                codes[row] = own
-        return pa.array(codes, pa.list_(pa.int64()))
+    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in (alike for batch in batches for alike in _alike(batch, "depth")):
+            depth = part["depth"][0].as_py()
+            cells = np.column_stack([method.places(units, depth, sweep)[0] for sweep in range(method.sweeps(depth))])
+            yield part.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
 
-    # Hyperplanes pay once they make more cells than it takes cuts to keep the recall.
-    paying = F.lit([planes if method.cuts(planes) < 2**planes else 0 for planes in range(MAX_PLANES + 1)])
-    halvings = F.greatest(F.ceil(F.log2(F.count("*") / method.block_rows)), F.lit(0))
-    groups = nodes.groupBy(*SPACE).agg(paying[F.least(halvings, F.lit(MAX_PLANES))].alias("planes"))
-    coded = keep(attach(nodes, groups, SPACE).withColumn("cells", cells("vector", "planes")))
-    placed = coded.select("*", F.posexplode("cells").alias("cut", "cell"))
-    return placed.withColumn("earlier_cells", F.slice("cells", 1, F.col("cut"))).drop("cells", "planes")
+    grouped = attach(nodes, keep(_groups(nodes, method)), SPACE)
+    coded = keep(grouped.mapInArrow(with_cells, f"{grouped.schema.toDDL()}, cells array<bigint>"))
+    placed = coded.select("*", F.posexplode("cells").alias("sweep", "cell"))
+    return placed.withColumn("shard", F.pmod(F.xxhash64("cell"), F.col("shards"))).drop("cells", "cell", "shards")
 
 
 def _search(members: DataFrame, method: CollisionCounting) -> DataFrame:
-    """Search each pair of blocks of each cell. Rows give a ``node``'s ``links`` there and a ``root`` they reach."""
-    sizes = members.groupBy(*CELL).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / method.block_rows)
+    """Search each pair of blocks of each shard. Rows give a ``node``'s ``links`` there and a ``root`` they reach."""
+    sizes = members.groupBy(*SHARD).count().where(F.col("count") > 1)
+    # A shard that fits in a task stays whole.
+    blocks = F.when(F.col("count") > 2 * method.block_rows, F.ceil(F.col("count") / method.block_rows)).otherwise(1)
     tiles = (
-        attach(members, sizes, CELL)
+        attach(members, sizes, SHARD)
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -194,26 +272,27 @@ def _search(members: DataFrame, method: CollisionCounting) -> DataFrame:
         return _search_tile(tile, method)
 
     schema = StructType().add("node", id_type).add("root", id_type).add("links", "long")
-    return tiles.groupBy(*CELL, "low", "high").applyInArrow(search, schema)
+    return tiles.groupBy(*SHARD, "low", "high").applyInArrow(search, schema)
 
 
 def _search_tile(tile: pa.Table, method: CollisionCounting) -> pa.Table:
     vectors, copies = _matrix(tile["vector"]), np.asarray(tile["copies"])
-    earlier_cells = np.asarray(pc.list_flatten(tile["earlier_cells"])).reshape(len(tile), -1)
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    directions = np.random.default_rng([method.seed, 0]).normal(size=(method.projections, vectors.shape[1]))
-    lines = directions @ vectors.T / lengths
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    queries, points = (np.flatnonzero(np.asarray(tile["block"]) == block) for block in (low, high))
+    lengths, units = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), unit_steps(vectors)
+    depth, sweep, low, high = (tile[name][0].as_py() for name in ("depth", "sweep", "low", "high"))
+    blocks, lines = np.asarray(tile["block"]), method.positions(units, method.projections).astype(np.float32)
+    places = cache(lambda number: method.places(units, depth, number))
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    strips = frequent_colliders(lines[:, queries], lines[:, points], method.half_width, method.min_collisions)
-    for query, point in strips:
-        pairs = np.stack([queries[query], points[point]])
-        if low == high:
-            pairs = pairs[:, pairs[0] < pairs[1]]
-        # A pair counts only in the first cut that leaves it together.
-        pairs = pairs[:, (earlier_cells[pairs[0]] != earlier_cells[pairs[1]]).all(axis=1)]
+    for pairs in window_pairs(*places(sweep), method.reach):
+        if low != high:
+            pairs = pairs[:, blocks[pairs[0]] != blocks[pairs[1]]]
+        pairs = pairs[:, method.collide_often(lines, pairs)]
+        # A pair counts only in the first sweep in which it meets.
+        for earlier in range(sweep):
+            if not pairs.size:
+                break
+            cells, positions = (values[pairs] for values in places(earlier))
+            pairs = pairs[:, (cells[0] != cells[1]) | (np.abs(positions[0] - positions[1]) > method.reach)]
         pairs = pairs[:, _products(vectors, pairs) / (lengths[pairs[0]] * lengths[pairs[1]]) >= method.threshold]
         np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
         unite(roots, pairs)

@@ -3,15 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hpcledger.llm.embedding_dedup import CollisionCounting, frequent_colliders, near_duplicate_vectors
+from hpcledger.llm.embedding_dedup import CollisionCounting, near_duplicate_vectors, unit_steps, window_pairs
 from tests.llm.corpora import by_id, least_reachable, table, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
-@pytest.mark.parametrize("block_rows", [1024, 100, 8], ids=["one block", "pairs of blocks", "hyperplane cells"])
+@pytest.mark.parametrize("block_rows", [1024, 100, 8], ids=["one shard", "several shards", "pairs of blocks"])
 def test_clusters_around_the_threshold_equal_all_pairs(spark, block_rows):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 24))[np.concatenate([np.zeros(200, int), random.integers(0, 60, 400)])]
@@ -47,8 +48,46 @@ def test_the_count_keeps_the_promised_share_of_threshold_pairs_and_few_others():
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
     aside -= queries * (aside * queries).sum(axis=1, keepdims=True)
     points = 0.98 * queries + math.sqrt(1 - 0.98**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-    lines = random.normal(size=(method.projections, 256))
-    strips = frequent_colliders(lines @ queries.T, lines @ points.T, method.half_width, method.min_collisions)
-    query, point = np.concatenate(list(strips), axis=1)
-    assert (query == point).sum() >= 0.97 * 1500
-    assert (query != point).sum() < 100
+    positions = method.positions(unit_steps(np.concatenate([queries, points])), method.projections)
+    pairs = np.stack(np.meshgrid(np.arange(1500), np.arange(1500, 3000), indexing="ij"), axis=1)
+    passed = np.array([method.collide_often(positions, of_one_query) for of_one_query in pairs])
+    assert passed.trace() >= 0.97 * 1500
+    assert passed.sum() - passed.trace() < 100
+
+
+def test_windows_hold_each_close_pair_of_a_cell_once(monkeypatch):
+    monkeypatch.setattr("hpcledger.llm.embedding_dedup.PAIRS_AT_ONCE", 50)
+    cells, positions = np.random.default_rng(3).integers([-2, -40], [2, 40], (300, 2)).T
+    found = np.sort(np.concatenate(list(window_pairs(cells, positions, 5)), axis=1), axis=0)
+    close = (cells[:, None] == cells) & (np.abs(positions[:, None] - positions) <= 5)
+    assert sorted(found.T.tolist()) == np.argwhere(np.triu(close, 1)).tolist()
+
+
+def leaning_vectors(count, planted):
+    """Unit vectors with a mean cosine of 0.75. Each of the last ``planted`` has a cosine of 0.9801 with an early one."""
+    random = np.random.default_rng(count)
+    vectors = random.normal(size=(count, 64)) + math.sqrt(3)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    originals, aside = vectors[:planted], random.normal(size=(planted, 64))
+    aside -= originals * (aside * originals).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors[count - planted :] = 0.9801 * originals + math.sqrt(1 - 0.9801**2) * aside
+    return vectors
+
+
+def test_planted_pairs_are_found_in_a_large_group_with_a_shared_direction(spark):
+    vectors = leaning_vectors(20_000, planted=500)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = by_id(near_duplicate_vectors(rows).where("n_links > 0"))
+    assert found == {n: (n, 1, n % 19_500, n < 500) for n in [*range(500), *range(19_500, 20_000)]}
+
+
+def test_the_share_of_pairs_that_meet_falls_as_a_group_grows():
+    def share(count):
+        units, depth = unit_steps(leaning_vectors(count, planted=0)), method.depth(count, math.sqrt(0.5))
+        sweeps = (window_pairs(*method.places(units, depth, sweep), method.reach) for sweep in range(4))
+        met = sum(pairs.shape[1] for sweep in sweeps for pairs in sweep) / 4 * method.sweeps(depth)
+        return met / math.comb(count, 2)
+
+    method = CollisionCounting()
+    assert 2 * share(100_000) < share(20_000) < 0.6
