@@ -21,7 +21,8 @@ PAYMENT_CUES = "card|visa|iban|account|konto|karte|carte|compte|tarjeta|cuenta"
 PHONE_CUES = "phone|telephone|tel|call|mobile|fax|telefon|handy|téléphone|teléfono|móvil"
 IDENTITY_CUES = "ssn|social security|passport|insurance|tax id|ausweis|passeport|pasaporte"
 BIRTH_CUES = "born|birth|birthday|dob|geboren|naissance|nacimiento"
-SECRET_CUES = "token|secret|key|apikey|password|bearer|passwort|contraseña"
+PASSWORD_CUES = "password|passwd|pwd|passphrase|passwort|kennwort|mot de passe|contraseña"
+SECRET_CUES = f"token|secret|key|apikey|bearer|{PASSWORD_CUES}"
 ADDRESS_CUES = "address|lives|living|resides|home|ship to|adresse|anschrift|wohnt|habite|dirección|vive"
 IMPERSONAL_CUES = "order|invoice|version|isbn|commit|checksum|sha|serial|part|total|price|ticket|published|section"
 UNITS = "%|€|usd|eur|km|kg|bytes|units|people"
@@ -78,6 +79,21 @@ _STREET_ADDRESSES = (
     rf"(?:Calle|Avenida|Plaza|Paseo) (?:de la |del |de )?{_NAME}(?: {_NAME})?,? [0-9]{{1,3}}",
 )
 
+# Several telephone numbers in a row, of which only the first follows a cue.
+_LISTED_NUMBER = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])?[0-9]{3}[.-][0-9]{4}"
+_NUMBER_LIST = rf"{_LISTED_NUMBER}(?:(?:[,;]? (?:or |and |/ )?|/){_LISTED_NUMBER})++"
+
+# How the access tokens of widely used services begin.
+_TOKEN_PREFIXES = "gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk-|[rs]k_live_|[rs]k_test_|AKIA|ASIA|AIza|hf_|npm_|pypi-"
+_WEB_TOKEN = r"eyJ[A-Za-z0-9_-]{8,}+(?:\.[A-Za-z0-9_-]{8,}+){2}"
+
+# The sign is looked for before the word, as that is far cheaper.
+_PASSWORD_SIGN = rf"""[=:](?<=(?iu:{PASSWORD_CUES})["']? ?[=:])"""
+_PASSWORD = (
+    rf"""(?<=["'])(?<={_PASSWORD_SIGN} ?["'])[^"'\n]{{4,128}}+(?=["'])"""
+    rf"""|(?<={_PASSWORD_SIGN} ?)[^\s"'=][^\s"']{{3,}}+"""
+)
+
 GENERATORS = (
     Generator(
         "email",
@@ -108,10 +124,14 @@ GENERATORS = (
     Generator("birthday", _standing_alone("[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}"), BIRTH_CUES),
     Generator("secret", "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+", SECRET_CUES),
     Generator("address", _standing_alone("|".join(_STREET_ADDRESSES)), ADDRESS_CUES),
+    Generator("telephone", _standing_alone(_NUMBER_LIST), PHONE_CUES),
+    Generator("secret", "(?<![A-Za-z0-9+/])(?=[A-Za-z0-9]*+[+/=])[A-Za-z0-9+/]{20,}+={0,2}", SECRET_CUES),
+    Generator("token", f"(?<![A-Za-z0-9_-])(?:(?:{_TOKEN_PREFIXES})[A-Za-z0-9_-]{{16,}}+|{_WEB_TOKEN})", SECRET_CUES),
+    Generator("password", _PASSWORD, PASSWORD_CUES),
 )
 
 # Only a text with one of these signs is searched at all.
-ANY_SIGN = r"[0-9@]|[\[( ](?i:at[\])]|dot[\]) ])"
+ANY_SIGN = rf"[0-9@_+/=]|[\[( ](?i:at[\])]|dot[\]) ])|{_PASSWORD_SIGN}|{_TOKEN_PREFIXES}"
 
 
 def propose(text: Column) -> Column:
@@ -148,11 +168,14 @@ def features(candidate: Column) -> Column:
         *[F.length(F.regexp_extract(value, part, 0)) for part in ("[0-9]+", r"(?<![0-9])[0-9]++\z")],
         value.rlike(r"[\[(]"),
         value.startswith("+"),
+        value.rlike(r"\A\p{L}?\p{Ll}++[.,;]?\z"),
+        value.rlike(r"\A(?:[$%]?[<{].*[>}]|\$[A-Z_]++|[*x.]++)\z"),
         _passes_luhn(value),
     ]
     of_context = [
         own_cue,
         _mentions(before, IMPERSONAL_CUES),
+        before.rlike(r"""[="']\z"""),
         before.rlike(r"[0-9][ .:-]?\z"),
         after.rlike(r"\A[ .:-]?[0-9]"),
         before.rlike(r"[a-z_]\z") | after.rlike(r"\A[a-z_@]"),

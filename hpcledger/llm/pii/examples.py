@@ -33,8 +33,14 @@ KINDS = {
     ),
     "telephone": (
         ("call ", "phone: ", "Tel. ", "my mobile is ", "Telefon ", "téléphone : ", "fax "),
-        ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "1-###-###-####"),
-        ("###-####", "##########", "0### #######", "### ### ###", "0##/#######"),
+        (
+            *("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "1-###-###-####"),
+            *("###-###-#### ###-###-####", "(###) ###-####, (###) ###-####"),
+        ),
+        (
+            *("###-####", "##########", "0### #######", "### ### ###", "0##/#######"),
+            *("###-#### or ###-####", "###-####, ###-####, ###-####, ###-####", "###-#### ###-#### ###-####"),
+        ),
     ),
     "identity": (
         ("SSN ", "social security number ", "passport no. ", "tax id: ", "Ausweis ", "pasaporte "),
@@ -47,9 +53,22 @@ KINDS = {
         ("19##-0#-1#", "1#/0#/19##", "2#.0#.19##"),
     ),
     "secret": (
-        ('token = "', "api_key: ", "password=", "Bearer ", "the secret is '", "ACCESS_KEY="),
+        ('token = "', "api_key: ", "password=", "Bearer ", "the secret is '", "ACCESS_KEY=", "secret = "),
         (),
-        ("~" * 32, "~" * 40, "#" + "*" * 23, "??_#" + "*" * 35, "^^^^#^^^#^^^^#^^^^^^"),
+        (
+            *("~" * 32, "~" * 40, "#" + "*" * 23, "??_#" + "*" * 35, "^^^^#^^^#^^^^#^^^^^^"),
+            *("/".join(["*" * 13] * 3), "*" * 17 + "+" + "*" * 9 + "/" + "*" * 15 + "=", "?^" * 11 + "=="),
+        ),
+    ),
+    "token": (
+        ("token: ", "Authorization: Bearer ", "export KEY=", 'key = "'),
+        ("ghp_" + "*" * 36, "AKIA" + "^" * 16, "xoxb-####-####-" + "*" * 24, "eyJ" + ".".join(["*" * 18] * 3)),
+        (),
+    ),
+    "password": (
+        ("password=", "Password: ", "DB_PASSWD=", "pwd = ", "Passwort: ", "contraseña: "),
+        (),
+        ("??????#???!", "^?????##", "**#*********", "???_^???@#", "######"),
     ),
     "address": (
         ("lives at ", "address: ", "ship to ", "Anschrift: ", "habite au ", "vive en "),
@@ -67,12 +86,24 @@ IMPERSONAL_SHAPES = (
     *("##", "###", "19##", "######", "19##-20##", "##-##", "#.#.##", "#.##.####", "#.#######", "###.###"),
     *("978-#-###-#####-#", "1#:3#:4#", "## ## ## ##", "# ### ###", "#.###.###", "# # # # # # # #", "9##.#.##.###"),
     *("~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "??????-????-???????-20##", "+#.##", "20##-0#-1# 1#:3#"),
+    *("/???/?????/??????/????#/???", "org/????/20##/??????/^??????", "sk-?????-??????-????-???"),
     *(" ".join([figure] * 16) for figure in ("#", "##", "###", "#.#")),
 )
 ENDINGS = (".", " and so on.", ", they said", '" next', "\n", "", " oder so", " de la")
 AMOUNTS = ("### ### ###", "###.###.###", "##########", "## ### ###")
 UNIT_ENDINGS = (" EUR", " bytes", " people", " km")
 
+# Plain words are passwords where they are assigned or quoted, but not where a sentence goes on. Placeholders never are.
+PASSWORD_CASES = (
+    (("password=", "PWD="), "????????", ("", "\n", " next"), "password"),
+    (('password = "', '"password": "'), "???????", ('"', '", '), "password"),
+    (('passphrase: "', 'password="'), "????? ???? ??????", ('"', '"\n'), "password"),
+    (("password: ", "Passwort: "), "???????", ENDINGS, IMPERSONAL),
+    (("your password: ", "mot de passe : "), "^????", ENDINGS, IMPERSONAL),
+    (("password=", "password: "), "${^^_^^^^}", ("", "\n", " next"), IMPERSONAL),
+    (('password="', '"password": "'), "<????????>", ('"', '", '), IMPERSONAL),
+)
+
 
 def made_up_examples(spark: SparkSession, per_case: int = 24, seed: int = 0) -> DataFrame:
     """``per_case`` sentences for each shape in each kind of context, as ``text`` and its personal ``spans``."""
@@ -107,12 +138,13 @@ def made_up_examples(spark: SparkSession, per_case: int = 24, seed: int = 0) ->
 
 def _cases() -> list[tuple[tuple[str, ...], str, tuple[str, ...], str]]:
     """Each case's lead-ins, shape and endings, and the kind of its value."""
-    cases = []
+    cases = list(PASSWORD_CASES)
     for kind, (lead_ins, evident, ambiguous) in KINDS.items():
         for shape in evident + ambiguous:
-            cases.append((lead_ins, shape, ENDINGS, kind))
+            # A password may hold any sign, so only white space ends it.
+            cases.append((lead_ins, shape, (" and so on.", "\n", "") if kind == "password" else ENDINGS, kind))
             cases.append((NEUTRAL_LEAD_INS, shape, ENDINGS, kind if shape in evident else IMPERSONAL))
-            if kind != "mailbox":
+            if kind not in ("mailbox", "token"):
                 cases.append((IMPERSONAL_LEAD_INS, shape, ENDINGS, IMPERSONAL))
     cases += [(NEUTRAL_LEAD_INS + IMPERSONAL_LEAD_INS[:3], shape, ENDINGS, IMPERSONAL) for shape in IMPERSONAL_SHAPES]
     return cases + [(NEUTRAL_LEAD_INS, shape, UNIT_ENDINGS, IMPERSONAL) for shape in AMOUNTS]

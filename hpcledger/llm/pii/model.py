@@ -37,9 +37,9 @@ def fit_span_model(
     """Fit on rows of a ``text`` and its personal ``spans``, each with a ``kind``, a ``start`` and an ``end``.
 
     Spark proposes and describes the candidates just as it will in a corpus. At most ``max_candidates`` of them are
-    collected, those with the least hashes. A candidate is right if it and a marked span of its kind have nine
-    tenths of their joint length in common. Each generator's threshold is calibrated on held-out examples to cost
-    least, where a missed span costs ``miss_cost`` needless redactions.
+    collected, those with the least hashes. A candidate is right if nine tenths of it lie in a marked span of its
+    kind. Each generator's threshold is calibrated on held-out examples to cost least, where a missed span costs
+    ``miss_cost`` needless redactions.
     """
     candidate = F.col("candidate")
     sample = (
@@ -66,9 +66,8 @@ def fit_span_model(
 
 
 def _agree(candidate: Column, span: Column) -> Column:
-    starts, ends = (candidate["start"], span["start"]), (candidate["end"], span["end"])
-    common, joint = F.least(*ends) - F.greatest(*starts), F.greatest(*ends) - F.least(*starts)
-    return (kind_of(candidate) == span["kind"]) & (10 * common >= 9 * joint)
+    common = F.least(candidate["end"], span["end"]) - F.greatest(candidate["start"], span["start"])
+    return (kind_of(candidate) == span["kind"]) & (10 * common >= 9 * (candidate["end"] - candidate["start"]))
 
 
 def _boost(

@@ -6,6 +6,7 @@ Every address, number and key here is made up for the test.
 import hashlib
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -13,6 +14,7 @@ from hpcledger.llm import queries
 from hpcledger.llm.pii import fit_span_model, made_up_examples, redact, with_personal_spans
 from hpcledger.llm.tables import read_table
 from tests.llm.corpora import by_id, documents, table, with_clashing_columns
+from tests.llm.sentences import HARMLESS, PERSONAL
 
 
 def digits(value):
@@ -92,6 +94,35 @@ def test_street_addresses_go_and_years_before_street_names_stay(spark, model):
     assert [row.text for row in redact(documents(spark, expected), model).collect()] == list(expected.values())
 
 
+def test_no_part_of_a_list_key_token_or_password_stays(spark, model):
+    expected = {
+        "call 555-0142 555-0143 555-0144 today": "call [TELEPHONE] today",
+        "aws_secret_access_key = madeUpKeyQxZt/K7MDENG/bPxRfiCYnotRealKey": "aws_secret_access_key = [SECRET]",
+        "password=hunter2xyz!": "password=[PASSWORD]",
+        '{"password": "made up words"}': '{"password": "[PASSWORD]"}',
+        f"then ghp_{'MadeUp0' * 5}x was pasted": "then [TOKEN] was pasted",
+    }
+    clean = ["Forgot your password: click here", "password=${DB_PASS}", "see /usr/local/share/fonts/type1/extra"]
+    expected |= dict(zip(clean, clean))
+    assert [row.text for row in redact(documents(spark, expected), model).collect()] == list(expected.values())
+
+
+def test_whole_values_are_covered_in_sentences_written_by_hand(spark, model):
+    parts = [re.split("[«»]", sentence) for sentence in PERSONAL]
+    found = by_id(with_personal_spans(documents(spark, [*map("".join, parts), *HARMLESS]), model))
+    values, exposed = 0, []
+    for number, pieces in enumerate(parts):
+        covered = {place for span in found[number].spans for place in range(span.start, span.end)}
+        borders = list(accumulate(map(len, pieces)))
+        for value, start, end in zip(pieces[1::2], borders[::2], borders[1::2]):
+            values += 1
+            exposed += [] if covered.issuperset(range(start, end)) else [value]
+    needless = [text for number, text in enumerate(HARMLESS, len(parts)) if found[number].spans]
+    print(f"{len(exposed)} of {values} values exposed: {exposed}; {len(needless)} of {len(HARMLESS)} hit: {needless}")
+    assert len(exposed) <= 0.2 * values
+    assert len(needless) <= 0.2 * len(HARMLESS)
+
+
 def test_precision_and_recall_on_fresh_examples(spark, model):
     rows = with_personal_spans(made_up_examples(spark, 8, seed=1), model, spans_column="found").collect()
     personal, others = ([bool(row.found) for row in rows if bool(row.spans) == wanted] for wanted in (True, False))
