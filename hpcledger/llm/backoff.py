@@ -12,13 +12,14 @@ all n-grams that go from one source to one target as compressed columns, since a
 times the corpus on disk. With very many partitions such rows would be nearly empty. The n-grams then travel by way
 of relays, each of which merges what a few thousand blocks have for a few thousand partitions.
 
-An n-gram's key is its hash, cut to 42 bits for each partition but to no fewer than 50 in all. So about one n-gram
-in a million shares its count with another however large the corpus, and far fewer in a small one.
+An n-gram's key is its whole 64-bit hash, whatever the size of the corpus. The partitions are counted and joined in
+waves, so only one wave's share of the n-grams is on disk at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -26,17 +27,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hpcledger.llm.batches import run_starts, scramble, text_function, utf8, word_hashes
+from hpcledger.llm.tables import FREE_SHUFFLES, scratch_tables, written
+from hpcledger.runtime import adopt, new_folder, session_with
 
 BLOCK_BYTES = 3 * 2**20
 
 # Summing n-grams takes less memory than making them. Fewer partitions mean fewer and fuller shuffled rows.
 BLOCKS_PER_PARTITION = 4
-KEYS_PER_PARTITION = 2**42
-MIN_KEYS = 2**50
 
 # The most partitions to which a block sends its n-grams directly.
 MAX_FAN_OUT = 4096
@@ -60,6 +61,26 @@ class NgramCounts:
     order: int
     partitions: int
 
+    def rows(self) -> DataFrame:
+        """One row for each n-gram: its ``key``, which joins to ``ngram_key``, and its ``count``."""
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for keys, counts in zip(map(_unpack_keys, batch["keys"]), map(_unpack, batch["counts"])):
+                    yield pa.record_batch({"key": keys.view(np.int64), "count": counts.view(np.int64)})
+
+        return self.table.mapInArrow(unpacked, "key bigint, count bigint")
+
+
+def ngram_key(text_column: str) -> Column:
+    """The key of the n-gram that a text's words make up. That of a null or blank text counts the corpus's words."""
+
+    def key(text: bytes) -> np.int64:
+        lengths = _ngram_keys(text, len(text.split()))
+        return np.append(lengths[-1], EMPTY_KEY).view(np.int64)[0]
+
+    return text_function(lambda texts: [key(text) for text in texts], "bigint")(text_column)
+
 
 def count_ngrams(
     corpus: DataFrame, *, order: int = 3, text_column: str = "text", block_bytes: int = BLOCK_BYTES
@@ -67,7 +88,7 @@ def count_ngrams(
     """Count every n-gram of every text. Words are parted by ASCII white space, and A-Z count as a-z."""
     texts = corpus.select(utf8(text_column).alias("text"))
     _, partitions = _n_blocks_and_partitions(texts, block_bytes)
-    layout = _Layout(order, partitions, partitions)
+    layout = _Layout(order, partitions)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,6 +109,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    waves: int = 2,
 ) -> DataFrame:
     """Give each row its id, ``n_words``, ``log10_score``, ``perplexity``, ``n_backed_off`` and ``n_unknown``.
 
@@ -96,34 +118,32 @@ def score_documents(
     n-grams of up to ``order`` words are counted over ``docs``, and each row is scored by the counts of all the
     others; otherwise every n-gram would vouch for itself. Repeated rows do vouch for each other. A null or blank
     text has no words, a score of 0 and no perplexity. An empty table stays empty.
+
+    More ``waves`` need less shuffle space and read the texts more often. They change no score.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("The order must be positive and the backoff factor in (0, 1]")
-    texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
+    if min(order, waves) < 1 or not 0 < backoff <= 1:
+        raise ValueError("The order and the waves must be positive, and the backoff factor in (0, 1]")
+    spark = docs.sparkSession
+    session = session_with(spark, FREE_SHUFFLES)
+    texts = adopt(session, docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text")))
     n_blocks, partitions = _n_blocks_and_partitions(texts, block_bytes)
     leave_out = counts is None
-    order, counted_in = (order, partitions) if leave_out else (counts.order, counts.partitions)
-    layout = _Layout(order, counted_in, max(counted_in, partitions))
-
-    def explode(block: pa.Table) -> pa.Table:
-        return layout.explode(_texts(block), block["block"][0].as_py())
+    if leave_out:
+        layout, table = _Layout(order, partitions, waves), None
+    else:
+        layout, table = _Layout(counts.order, max(counts.partitions, partitions), waves), adopt(session, counts.table)
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
-        rows = _score_block([layout.keys(text) for text in _texts(block)], _totals(joined), backoff, leave_out)
+        rows = _score_block(layout.keys(_texts(block)), _totals(joined), backoff, leave_out)
         return pa.table([block["id"], *zip(*rows)], names=["id", *MEASURES])
 
     blocks = _in_blocks(texts, n_blocks)
-    sent = blocks.groupBy("block").applyInArrow(explode, COUNTS)
-    ngrams = layout.relay(sent)
-    # An n-gram seen once is unknown to all other rows, so leaving it out of the table changes no score.
-    table = _sum_counts(ngrams, 2) if leave_out else layout.send_home(counts.table)
-    joined = ngrams.groupBy("target").cogroup(table.groupBy("target")).applyInArrow(_join, TOTALS)
-    if ngrams is not sent:
-        joined = sent.groupBy("target").cogroup(joined.groupBy("source")).applyInArrow(_pass_back, TOTALS)
-
     columns = ", ".join(f"{name} {kind}" for name, kind in [*texts.select("id").dtypes, *MEASURES.items()])
-    returned = _dealt_in_turn(joined, "source")
-    scores = blocks.groupBy("block").cogroup(returned.groupBy("source")).applyInArrow(score, columns)
+    with scratch_tables(session, "ngrams") as keep:
+        joined = reduce(DataFrame.unionByName, (keep(_joined(blocks, table, layout, wave)) for wave in range(waves)))
+        returned = _dealt_in_turn(joined, "source")
+        scores = blocks.groupBy("block").cogroup(returned.groupBy("source")).applyInArrow(score, columns)
+        scores = adopt(spark, written(scores, new_folder(spark, "scores")))
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select(
         F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backed_off", "n_unknown"
@@ -132,36 +152,29 @@ def score_documents(
 
 @dataclass(frozen=True)
 class _Layout:
-    """Keys made for a table ``counted_in`` so many partitions, and dealt by ranges into ``partitions`` for joining."""
+    """N-grams of up to ``order`` words, dealt by ranges of keys into ``partitions`` that take turns in ``waves``."""
 
     order: int
-    counted_in: int
     partitions: int
-
-    @property
-    def n_keys(self) -> int:
-        return min(max(self.counted_in * KEYS_PER_PARTITION, MIN_KEYS), 2**64 - 1)
+    waves: int = 1
 
     @property
     def partitions_per_relay(self) -> int:
         return math.isqrt(self.partitions) + 1 if self.partitions > MAX_FAN_OUT else 1
 
-    def keys(self, text: bytes) -> list[np.ndarray]:
-        """The keys of a text's n-grams in order of position, for each length from 1 to the order."""
-        words = word_hashes(text)
-        hashes = [words]
-        for length in range(1, self.order):
-            hashes.append(scramble(hashes[-1][:-1]) + words[length:])
-        return [np.maximum(ngrams % np.uint64(self.n_keys), EMPTY_KEY + 1) for ngrams in hashes]
-
-    def explode(self, texts: list[bytes], block: int) -> pa.Table:
-        """A block's distinct n-grams and their counts, addressed to their partitions or to relays on the way."""
-        by_text = [self.keys(text) for text in texts]
-        occurrences = np.sort(np.concatenate([[EMPTY_KEY], *(keys for lengths in by_text for keys in lengths)]))
+    def keys(self, texts: list[bytes]) -> list[list[np.ndarray]]:
+        """The keys of each text's n-grams."""
+        return [_ngram_keys(text, self.order) for text in texts]
+
+    def explode(self, texts: list[bytes], block: int, wave: int = 0) -> pa.Table:
+        """A block's distinct n-grams of one wave and their counts, addressed to their partitions or to relays."""
+        by_text = self.keys(texts)
+        every = np.concatenate([[EMPTY_KEY], *(keys for lengths in by_text for keys in lengths)])
+        occurrences = np.sort(every[self._homes(every) // self.partitions_per_relay % self.waves == wave])
         starts = run_starts(occurrences)
-        counts = np.diff(starts, append=len(occurrences))
-        counts[0] = sum(len(lengths[0]) for lengths in by_text)
-        return self._addressed(occurrences[starts], counts, block, self.partitions_per_relay)
+        keys, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
+        counts[keys == EMPTY_KEY] = sum(len(lengths[0]) for lengths in by_text)
+        return self._addressed(keys, counts, block, self.partitions_per_relay)
 
     def relay(self, sent: DataFrame) -> DataFrame:
         """What ``explode`` sent, addressed to its partitions."""
@@ -175,21 +188,50 @@ class _Layout:
 
         return counts.groupBy("target").applyInArrow(forward, COUNTS)
 
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(32)) * np.uint64(self.partitions) >> np.uint64(32)).astype(np.int32)
+
     def _addressed(self, keys: np.ndarray, counts: np.ndarray, source: int, together: int) -> pa.Table:
         """One row for each run of so many partitions ``together``, sent to the one of them that the source picks."""
-        homes = (keys // np.uint64(self.n_keys // self.partitions + 1)).astype(np.int32)
+        homes = self._homes(keys)
         targets = homes - homes % together + source % together
         cuts = run_starts(targets)
+        parts = [slice(*ends) for ends in pairwise([*cuts, len(keys)])]
         return pa.table(
             {
                 "source": np.full(len(cuts), source, np.int32),
                 "target": targets[cuts],
-                "keys": [_pack_keys(part) for part in np.split(keys, cuts[1:])],
-                "counts": [_pack(part) for part in np.split(counts, cuts[1:])],
+                "keys": pa.array([_pack_keys(keys[part]) for part in parts], pa.binary()),
+                "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
             }
         )
 
 
+def _ngram_keys(text: bytes, order: int) -> list[np.ndarray]:
+    """The keys of a text's n-grams in order of position, for each length from 1 to ``order``."""
+    words = word_hashes(text)
+    hashes = [words]
+    for length in range(1, order):
+        hashes.append(scramble(hashes[-1][:-1]) + words[length:])
+    return hashes
+
+
+def _joined(blocks: DataFrame, table: DataFrame | None, layout: _Layout, wave: int) -> DataFrame:
+    """The blocks' n-grams of one wave, joined to a count table or else to the counts of all blocks."""
+
+    def explode(block: pa.Table) -> pa.Table:
+        return layout.explode(_texts(block), block["block"][0].as_py(), wave)
+
+    sent = blocks.groupBy("block").applyInArrow(explode, COUNTS)
+    ngrams = layout.relay(sent)
+    # An n-gram seen once is unknown to all other rows, so leaving it out of the table changes no score.
+    table = _sum_counts(ngrams, 2) if table is None else layout.send_home(table)
+    joined = ngrams.groupBy("target").cogroup(table.groupBy("target")).applyInArrow(_join, TOTALS)
+    if ngrams is sent:
+        return joined
+    return sent.groupBy("target").cogroup(joined.groupBy("source")).applyInArrow(_pass_back, TOTALS)
+
+
 def _n_blocks_and_partitions(texts: DataFrame, block_bytes: int) -> tuple[int, int]:
     """How many of each the texts fill; enough at least to occupy the cluster."""
     blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes

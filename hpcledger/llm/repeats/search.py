@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hpcledger.llm.batches import run_starts, utf8
 from hpcledger.llm.columns import bind
 from hpcledger.llm.repeats.radix import Pieces, cut, flat_bytes, ranges, repeated_windows
-from hpcledger.llm.tables import Keep, scratch_tables, written
+from hpcledger.llm.tables import FREE_SHUFFLES, Keep, scratch_tables, written
 from hpcledger.operators.keyed import unused_name
 from hpcledger.runtime import adopt, new_folder, session_with
 
@@ -31,9 +31,6 @@ CROWDED = 4
 # The list of crowded buckets is broadcast up to this length, and joined by a shuffle beyond it.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
-# Has Spark drop a wave's shuffle files as soon as the wave's result is written.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # What identifies a document and puts it in order. The digest only decides between texts that share an id.
 _DOCUMENT = ["id", "digest"]
 
@@ -74,7 +71,7 @@ def with_repeated_passages(
     """
     spark, identity = docs.sparkSession, [F.col(id_column), F.xxhash64(utf8(text_column))]
     texts = docs.select(*identity, F.lit(0), utf8(text_column)).toDF(*_DOCUMENT, "start", "bytes")
-    session = session_with(spark, _FREE_SHUFFLES)
+    session = session_with(spark, FREE_SHUFFLES)
     with scratch_tables(session, "suffix-sort") as keep:
         found = _repeats(adopt(session, texts), sort, keep)
         gathered = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))

@@ -10,6 +10,9 @@ from hpcledger.runtime import scratch_folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# For work done in waves: has Spark drop a wave's shuffle files as soon as the wave's result is written.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read NAME.parquet of a data folder."""

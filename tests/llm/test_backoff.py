@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from hpcledger.llm.backoff import NgramCounts, count_ngrams, score_documents
+from hpcledger.llm import backoff
+from hpcledger.llm.backoff import NgramCounts, count_ngrams, ngram_key, score_documents
 from hpcledger.llm.tables import written
 from tests.building import final_plan
 from tests.llm.corpora import by_id, documents, prose, table, with_clashing_columns
@@ -67,9 +68,23 @@ def test_long_texts_repeated_rows_and_null_ids(spark):
     assert sorted(row.log10_score for row in scores) == pytest.approx(sorted(expected))
 
 
-def test_texts_and_ngrams_are_each_shuffled_once(spark):
-    plan = final_plan(score_documents(documents(spark, TEXTS)))
-    assert (len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange")) == 4
+def test_a_wave_shuffles_its_texts_ngrams_and_counts_once_each(spark, monkeypatch):
+    def planned(*arguments):
+        plans.append(final_plan(joined(*arguments)))
+        return joined(*arguments)
+
+    joined, plans = backoff._joined, []
+    monkeypatch.setattr(backoff, "_joined", planned)
+    score_documents(documents(spark, TEXTS), waves=1)
+    assert [len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange") for plan in plans] == [3]
+
+
+def test_the_count_table_joins_to_phrases_by_whole_keys(spark):
+    expected = {" ".join(ngram): count for ngram, count in counted(TEXTS, 3).items()}
+    rows = count_ngrams(documents(spark, TEXTS), block_bytes=500).rows()
+    found = documents(spark, expected).withColumn("key", ngram_key("text")).join(rows, "key", "full").collect()
+    assert {row.text: row["count"] for row in found} == expected
+    assert len({row.key >> 60 for row in found}) == 16
 
 
 def test_empty_corpora(spark):
