@@ -210,7 +210,7 @@ def _link(members: DataFrame, sets: DataFrame, method: MinHash, keep: Keep) -> D
     members = keep(_by_rarest_shingles(_with_component(sets, roots), method))
     if members.isEmpty():
         return roots
-    tiles = _in_tiles(keep(_in_blocks(members)), method)
+    tiles = _in_tiles(keep(_in_blocks(members, keep)), method)
     return least_linked(roots.unionByName(keep(_spanning_forests(tiles.join(sets, "node"), method))))
 
 
@@ -289,11 +289,11 @@ def _by_rarest_shingles(sets: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame, keep: Keep) -> DataFrame:
     """Add whether a member is an ``outsider`` to its bucket's largest group, and its node's ``block``.
 
-    Nodes that meet the same least group form a family, so that partners tend to share a block. A family's outsiders
-    get blocks of their own, as only they need to meet the others.
+    Nodes that reach the same least group through two buckets form a family, so that partners tend to share a block.
+    A family's outsiders get blocks of their own, as only they need to meet the others.
     """
     groups = members.groupBy("bucket", "component").count()
     buckets = groups.groupBy("bucket").agg(
@@ -301,10 +301,13 @@ def _in_blocks(members: DataFrame) -> DataFrame:
         F.min("component").alias("least"),
         _spans_groups().alias("open"),
     )
-    outsider = F.col("component") != F.col("largest")
-    met = attach(members, buckets.where("open"), ["bucket"]).withColumn("outsider", outsider)
-    nodes = met.groupBy("node").agg(
-        F.xxhash64(F.min("least"), F.bool_or("outsider")).alias("family"),
+    outsider = (F.col("component") != F.col("largest")).alias("outsider")
+    least_met = F.min("least").over(Window.partitionBy("node")).alias("least_met")
+    met = keep(attach(members, buckets.where("open"), ["bucket"]).select(*MEMBER, outsider, least_met))
+    reached = met.groupBy("bucket").agg(F.min("least_met").alias("least_reached"))
+    by_node = attach(met, reached, ["bucket"]).groupBy("node")
+    nodes = by_node.agg(
+        F.xxhash64(F.min("least_reached"), F.bool_or("outsider")).alias("family"),
         F.greatest(F.max("size"), F.lit(BLOCK_SHINGLES // BLOCK_NODES)).alias("room"),
     )
     families = nodes.groupBy("family").agg(F.ceil(F.sum("room") / BLOCK_SHINGLES).alias("blocks"))
