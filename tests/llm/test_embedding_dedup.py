@@ -64,7 +64,7 @@ def test_windows_hold_each_close_pair_of_a_cell_once(monkeypatch):
 
 
 def leaning_vectors(count, planted):
-    """Unit vectors with a mean cosine of 0.75. Each of the last ``planted`` has a cosine of 0.9801 with an early one."""
+    """Unit vectors with a mean cosine of 0.75. The last ``planted`` have a cosine of 0.9801 with the first."""
     random = np.random.default_rng(count)
     vectors = random.normal(size=(count, 64)) + math.sqrt(3)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
