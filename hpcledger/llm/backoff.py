@@ -1,19 +1,14 @@
 """Stupid-backoff language model scores (Brants and others, 2007) as a count, a join and a sum.
 
-1. Documents are dealt into blocks. Each block is exploded into its n-grams, and these are counted within the
-   block, so that even the commonest n-gram leaves a block once.
-2. The block counts are partitioned by the n-gram's hash and summed into the count table.
-3. Each partition of the table is joined to the blocks' n-grams of that partition.
-4. The joined counts return to their blocks, where each word backs off as far as it must, and the logarithms are
-   summed per document.
-
-Blocks and partitions keep their size and grow in number, and nothing is broadcast. A row in these shuffles holds
-all n-grams that go from one source to one target as compressed columns, since a row for each would take several
-times the corpus on disk. With very many partitions such rows would be nearly empty. The n-grams then travel by way
-of relays, each of which merges what a few thousand blocks have for a few thousand partitions.
-
-An n-gram's key is its whole 64-bit hash, whatever the size of the corpus. The partitions are counted and joined in
-waves, so only one wave's share of the n-grams is on disk at a time.
+1. Documents are dealt into blocks, and each block is exploded into one row per distinct n-gram. So even the
+   commonest n-gram leaves a block once.
+2. Those rows are partitioned by the n-gram's key, its whole 64-bit hash, and summed into the count table.
+3. The count table is joined to the exploded n-grams.
+4. The counts return to their blocks, which spread them over one row per word. Each word backs off as far as it
+   must, and the logarithms are summed per document.
+
+Blocks and partitions keep their size and grow in number. The keys are counted and joined in waves, so only one
+wave's share of the n-grams is on disk at a time.
 """
 
 import math
@@ -26,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,48 +30,30 @@ from hpcledger.runtime import adopt, new_folder, session_with
 
 BLOCK_BYTES = 3 * 2**20
 
-# Summing n-grams takes less memory than making them. Fewer partitions mean fewer and fuller shuffled rows.
-BLOCKS_PER_PARTITION = 4
-
-# The most partitions to which a block sends its n-grams directly.
-MAX_FAN_OUT = 4096
-
 # The n-gram of no words. It occurs once per word, so its count is the size of the corpus.
 EMPTY_KEY = np.uint64(0)
 
-COUNTS = "source int, target int, keys binary, counts binary"
-TOTALS = "source int, target int, totals binary"
-MEASURES = {"n_words": "bigint", "log10_score": "double", "n_backed_off": "bigint", "n_unknown": "bigint"}
+# Counting needs fewer columns than joining. Left unpruned, both read one shuffle of the n-grams.
+SHARED_SHUFFLE = {"spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ColumnPruning"}
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """The counts of all n-grams of up to ``order`` words. ``table`` has one row for each of the ``partitions``.
+    """A ``table`` with the ``key`` and ``count`` of each n-gram of up to ``order`` words; see ``ngram_key``.
 
-    To score many corpora with one model, write the table and pass what is read back with the same two numbers.
+    To score many corpora with one model, write the table and pass what is read back with the same order.
     """
 
     table: DataFrame
     order: int
-    partitions: int
-
-    def rows(self) -> DataFrame:
-        """One row for each n-gram: its ``key``, which joins to ``ngram_key``, and its ``count``."""
-
-        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for keys, counts in zip(map(_unpack_keys, batch["keys"]), map(_unpack, batch["counts"])):
-                    yield pa.record_batch({"key": keys.view(np.int64), "count": counts.view(np.int64)})
-
-        return self.table.mapInArrow(unpacked, "key bigint, count bigint")
 
 
 def ngram_key(text_column: str) -> Column:
     """The key of the n-gram that a text's words make up. That of a null or blank text counts the corpus's words."""
 
     def key(text: bytes) -> np.int64:
-        lengths = _ngram_keys(text, len(text.split()))
-        return np.append(lengths[-1], EMPTY_KEY).view(np.int64)[0]
+        keys = reduce(_extended, word_hashes(text), np.array([EMPTY_KEY]))
+        return keys.view(np.int64)[0]
 
     return text_function(lambda texts: [key(text) for text in texts], "bigint")(text_column)
 
@@ -86,18 +62,16 @@ def count_ngrams(
     corpus: DataFrame, *, order: int = 3, text_column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> NgramCounts:
     """Count every n-gram of every text. Words are parted by ASCII white space, and A-Z count as a-z."""
-    texts = corpus.select(utf8(text_column).alias("text"))
-    _, partitions = _n_blocks_and_partitions(texts, block_bytes)
-    layout = _Layout(order, partitions)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
             for start, end in pairwise([*run_starts(sizes // block_bytes), len(sizes)]):
-                block = batch["text"][start:end].to_pylist()
-                yield from layout.explode(block, TaskContext.get().partitionId()).to_batches()
+                keys, counts = _Ngrams(batch["text"][start:end].to_pylist(), order).counted()
+                yield pa.record_batch({"key": keys, "occurrences": counts})
 
-    return NgramCounts(_sum_counts(layout.relay(texts.mapInArrow(explode, COUNTS)), 1), order, partitions)
+    ngrams = corpus.select(utf8(text_column).alias("text")).mapInArrow(explode, "key bigint, occurrences bigint")
+    return NgramCounts(_summed(ngrams), order)
 
 
 def score_documents(
@@ -109,7 +83,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
-    waves: int = 2,
+    waves: int = 3,
 ) -> DataFrame:
     """Give each row its id, ``n_words``, ``log10_score``, ``perplexity``, ``n_backed_off`` and ``n_unknown``.
 
@@ -117,231 +91,148 @@ def score_documents(
     of context given up. An unknown word counts as one among the corpus's words and itself. Without ``counts``,
     n-grams of up to ``order`` words are counted over ``docs``, and each row is scored by the counts of all the
     others; otherwise every n-gram would vouch for itself. Repeated rows do vouch for each other. A null or blank
-    text has no words, a score of 0 and no perplexity. An empty table stays empty.
+    text has no words, a score of 0 and no perplexity. Texts of any length are scored whole, and an empty table
+    stays empty.
 
     More ``waves`` need less shuffle space and read the texts more often. They change no score.
     """
     if min(order, waves) < 1 or not 0 < backoff <= 1:
         raise ValueError("The order and the waves must be positive, and the backoff factor in (0, 1]")
     spark = docs.sparkSession
-    session = session_with(spark, FREE_SHUFFLES)
-    texts = adopt(session, docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text")))
-    n_blocks, partitions = _n_blocks_and_partitions(texts, block_bytes)
-    leave_out = counts is None
-    if leave_out:
-        layout, table = _Layout(order, partitions, waves), None
-    else:
-        layout, table = _Layout(counts.order, max(counts.partitions, partitions), waves), adopt(session, counts.table)
-
-    def score(block: pa.Table, joined: pa.Table) -> pa.Table:
-        rows = _score_block(layout.keys(_texts(block)), _totals(joined), backoff, leave_out)
-        return pa.table([block["id"], *zip(*rows)], names=["id", *MEASURES])
-
-    blocks = _in_blocks(texts, n_blocks)
-    columns = ", ".join(f"{name} {kind}" for name, kind in [*texts.select("id").dtypes, *MEASURES.items()])
-    with scratch_tables(session, "ngrams") as keep:
-        joined = reduce(DataFrame.unionByName, (keep(_joined(blocks, table, layout, wave)) for wave in range(waves)))
-        returned = _dealt_in_turn(joined, "source")
-        scores = blocks.groupBy("block").cogroup(returned.groupBy("source")).applyInArrow(score, columns)
-        scores = adopt(spark, written(scores, new_folder(spark, "scores")))
+    session = session_with(spark, FREE_SHUFFLES | SHARED_SHUFFLE)
+    table, order = (adopt(session, counts.table), counts.order) if counts else (None, order)
+
+    with scratch_tables(spark, "ngrams") as keep:
+        texts = keep(_numbered(docs, id_column, text_column))
+        n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
+        n_blocks = max(math.ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
+        block = F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int").alias("block")
+        blocks = _by_block(texts.select("row", block, "text"))
+
+        exploded = (_exploded(adopt(session, blocks), order, wave, waves) for wave in range(waves))
+        joined = reduce(DataFrame.unionByName, (keep(_joined(ngrams, table, n_blocks)) for ngrams in exploded))
+        words = _counts_by_word(blocks, _by_block(adopt(spark, joined)), order, leave_out=table is None)
+        scores = written(_scores(texts.select("row", "id"), words, order, backoff), new_folder(spark, "scores"))
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select(
         F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backed_off", "n_unknown"
     )
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """N-grams of up to ``order`` words, dealt by ranges of keys into ``partitions`` that take turns in ``waves``."""
+class _Ngrams:
+    """The words of some texts, end to end, each with the number of its ``text`` and its ``position`` in that.
 
-    order: int
-    partitions: int
-    waves: int = 1
-
-    @property
-    def partitions_per_relay(self) -> int:
-        return math.isqrt(self.partitions) + 1 if self.partitions > MAX_FAN_OUT else 1
-
-    def keys(self, texts: list[bytes]) -> list[list[np.ndarray]]:
-        """The keys of each text's n-grams."""
-        return [_ngram_keys(text, self.order) for text in texts]
-
-    def explode(self, texts: list[bytes], block: int, wave: int = 0) -> pa.Table:
-        """A block's distinct n-grams of one wave and their counts, addressed to their partitions or to relays."""
-        by_text = self.keys(texts)
-        every = np.concatenate([[EMPTY_KEY], *(keys for lengths in by_text for keys in lengths)])
-        occurrences = np.sort(every[self._homes(every) // self.partitions_per_relay % self.waves == wave])
-        starts = run_starts(occurrences)
-        keys, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
-        counts[keys == EMPTY_KEY] = sum(len(lengths[0]) for lengths in by_text)
-        return self._addressed(keys, counts, block, self.partitions_per_relay)
-
-    def relay(self, sent: DataFrame) -> DataFrame:
-        """What ``explode`` sent, addressed to its partitions."""
-        return self.send_home(sent) if self.partitions_per_relay > 1 else sent
-
-    def send_home(self, counts: DataFrame) -> DataFrame:
-        """Merge the counts at each target, and address them from there to their partitions."""
-
-        def forward(rows: pa.Table) -> pa.Table:
-            return self._addressed(*_merged(rows), rows["target"][0].as_py(), 1)
-
-        return counts.groupBy("target").applyInArrow(forward, COUNTS)
-
-    def _homes(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> np.uint64(32)) * np.uint64(self.partitions) >> np.uint64(32)).astype(np.int32)
-
-    def _addressed(self, keys: np.ndarray, counts: np.ndarray, source: int, together: int) -> pa.Table:
-        """One row for each run of so many partitions ``together``, sent to the one of them that the source picks."""
-        homes = self._homes(keys)
-        targets = homes - homes % together + source % together
-        cuts = run_starts(targets)
-        parts = [slice(*ends) for ends in pairwise([*cuts, len(keys)])]
-        return pa.table(
-            {
-                "source": np.full(len(cuts), source, np.int32),
-                "target": targets[cuts],
-                "keys": pa.array([_pack_keys(keys[part]) for part in parts], pa.binary()),
-                "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-            }
-        )
-
-
-def _ngram_keys(text: bytes, order: int) -> list[np.ndarray]:
-    """The keys of a text's n-grams in order of position, for each length from 1 to ``order``."""
-    words = word_hashes(text)
-    hashes = [words]
-    for length in range(1, order):
-        hashes.append(scramble(hashes[-1][:-1]) + words[length:])
-    return hashes
-
-
-def _joined(blocks: DataFrame, table: DataFrame | None, layout: _Layout, wave: int) -> DataFrame:
-    """The blocks' n-grams of one wave, joined to a count table or else to the counts of all blocks."""
+    ``keys[k]`` has the key of the n-gram of ``k + 1`` words that each word ends; the empty key if there is none.
+    """
 
-    def explode(block: pa.Table) -> pa.Table:
-        return layout.explode(_texts(block), block["block"][0].as_py(), wave)
+    def __init__(self, texts: list[bytes], order: int) -> None:
+        by_text = [word_hashes(text) for text in texts]
+        sizes, words = np.array([len(words) for words in by_text]), np.concatenate(by_text)
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.position = np.arange(len(words)) - (np.cumsum(sizes) - sizes)[self.text]
+        keys = [words]
+        for context in range(1, order):
+            keys.append(np.where(self.position >= context, _extended(np.roll(keys[-1], 1), words), EMPTY_KEY))
+        self.keys = np.stack(keys)
 
-    sent = blocks.groupBy("block").applyInArrow(explode, COUNTS)
-    ngrams = layout.relay(sent)
-    # An n-gram seen once is unknown to all other rows, so leaving it out of the table changes no score.
-    table = _sum_counts(ngrams, 2) if table is None else layout.send_home(table)
-    joined = ngrams.groupBy("target").cogroup(table.groupBy("target")).applyInArrow(_join, TOTALS)
-    if ngrams is sent:
-        return joined
-    return sent.groupBy("target").cogroup(joined.groupBy("source")).applyInArrow(_pass_back, TOTALS)
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in the order of their *slots*, the empty one first, and how often each occurs."""
+        keys, counts = np.unique(np.append(EMPTY_KEY, self.keys), return_counts=True)
+        counts[0] = len(self.position)
+        return keys.view(np.int64), counts
 
+    def slots(self) -> np.ndarray:
+        """The slot of each of the ``keys``."""
+        return np.unique(np.append(EMPTY_KEY, self.keys), return_inverse=True)[1][1:].reshape(self.keys.shape)
 
-def _n_blocks_and_partitions(texts: DataFrame, block_bytes: int) -> tuple[int, int]:
-    """How many of each the texts fill; enough at least to occupy the cluster."""
-    blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(blocks), cores), max(math.ceil(blocks / BLOCKS_PER_PARTITION), cores)
 
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more word each."""
+    return scramble(keys) + words
 
-def _in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """Texts travel to their blocks compressed, as Spark's fast shuffle codec does little for prose."""
+
+def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Number the rows, so that equal ones part ways. Texts are compressed, as the shuffle does little for prose."""
 
     def compress(batch: list[bytes]) -> list[bytes]:
         return list(map(zstandard.ZstdCompressor(1).compress, batch))
 
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int").alias("block")
-    return _dealt_in_turn(texts.select("id", block, text_function(compress, "binary")("text").alias("text")), "block")
+    return docs.select(
+        F.col(id_column).alias("id"),
+        (F.length(utf8(text_column)) + 1).alias("n_bytes"),
+        text_function(compress, "binary")(text_column).alias("text"),
+    ).withColumn("row", F.monotonically_increasing_id())
 
 
-def _dealt_in_turn(rows: DataFrame, block: str) -> DataFrame:
+def _by_block(rows: DataFrame) -> DataFrame:
     """Give all tasks equally many blocks, which hashing so few numbers wouldn't."""
-    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), block)
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
 
 
 def _texts(block: pa.Table) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist()))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers, with the bytes of equal significance side by side."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(cell: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(cell.as_py()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+def _exploded(blocks: DataFrame, order: int, wave: int, waves: int) -> DataFrame:
+    """One row for each block and distinct n-gram of one wave."""
 
+    def explode(block: pa.Table) -> pa.Table:
+        keys, counts = _Ngrams(_texts(block), order).counted()
+        slots = np.flatnonzero(keys % waves == wave)
+        number = pa.repeat(block["block"][0], len(slots))
+        return pa.table({"block": number, "occurrences": counts[slots], "key": keys[slots], "slot": slots})
 
-def _pack_keys(ordered: np.ndarray) -> bytes:
-    return _pack(np.diff(ordered, prepend=np.uint64(0)))
-
-
-def _unpack_keys(cell: pa.Scalar) -> np.ndarray:
-    return np.cumsum(_unpack(cell))
-
-
-def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some rows in ascending order, with their summed counts."""
-    nothing = np.zeros(0, np.uint64)
-    keys = np.concatenate([nothing, *map(_unpack_keys, rows["keys"])])
-    order = np.argsort(keys)
-    keys, counts = keys[order], np.concatenate([nothing, *map(_unpack, rows["counts"])])[order]
-    starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts, starts)
-
-
-def _sum_counts(ngrams: DataFrame, min_count: int) -> DataFrame:
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys, counts = _merged(rows)
-        kept, home = counts >= min_count, rows["target"][:1]
-        return pa.table([home, home, [_pack_keys(keys[kept])], [_pack(counts[kept])]], names=rows.column_names)
-
-    return ngrams.groupBy("target").applyInArrow(add_up, COUNTS)
-
-
-def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    return _looked_up(ngrams, *_merged(table))
-
+    return blocks.groupBy("block").applyInArrow(explode, "block int, occurrences bigint, key bigint, slot bigint")
 
-def _pass_back(sent: pa.Table, joined: pa.Table) -> pa.Table:
-    """At a relay, hand each block the totals of the n-grams that it sent."""
-    return _looked_up(sent, _merged(sent)[0], _totals(joined))
 
+def _summed(ngrams: DataFrame) -> DataFrame:
+    return ngrams.groupBy("key").agg(F.sum("occurrences").alias("count"))
 
-def _looked_up(ngrams: pa.Table, known: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Left-join n-grams to the counts of the ``known`` keys. ``totals`` follows the order of each row's keys."""
-    known, counts = np.append(known, np.uint64(2**64 - 1)), np.append(counts, np.uint64(0))
-    totals = []
-    for keys in map(_unpack_keys, ngrams["keys"]):
-        places = np.searchsorted(known, keys)
-        totals.append(_pack(counts[places] * (known[places] == keys)))
-    return ngrams.select(["source", "target"]).append_column("totals", pa.array(totals, pa.binary()))
 
+def _joined(ngrams: DataFrame, table: DataFrame | None, partitions: int) -> DataFrame:
+    """The ``count`` of each known n-gram of each block, from a count table or else from all blocks."""
+    ngrams = ngrams.repartition(partitions, "key")
+    if table is None:
+        # An n-gram seen once is unknown to all other rows, so leaving it out of the table changes no score.
+        table = _summed(ngrams).where(F.col("count") > 1).hint("shuffle_hash")
+    return ngrams.join(table, "key").select("block", "slot", "count")
 
-def _totals(joined: pa.Table) -> np.ndarray:
-    """The corpus counts of all the n-grams that one source sent, in the order of their keys."""
-    return np.concatenate([_unpack(cell) for cell in joined.sort_by("target")["totals"]])
 
+def _counts_by_word(blocks: DataFrame, joined: DataFrame, order: int, leave_out: bool) -> DataFrame:
+    """One row per word, with the count of each n-gram that it ends and of that n-gram's context."""
+    names = ["row", "position", *(f"{kind}_{n}" for kind in ("count", "context") for n in range(1, order + 1))]
 
-def _score_block(by_text: list[list[np.ndarray]], totals: np.ndarray, backoff: float, leave_out: bool) -> list[tuple]:
-    _, places = np.unique(np.concatenate([keys for lengths in by_text for keys in lengths]), return_inverse=True)
-    corpus_words, found = float(totals[0]), totals[1:].astype(np.float64)[places]
-    rows, start = [], 0
-    for lengths in by_text:
-        sizes = np.cumsum([len(keys) for keys in lengths])
-        counts, start = found[start : start + sizes[-1]], start + sizes[-1]
+    def spread(block: pa.Table, known: pa.Table) -> pa.Table:
+        ngrams = _Ngrams(_texts(block), order)
+        slots = ngrams.slots()
+        by_slot = np.zeros(slots.max(initial=0) + 1, np.int64)
+        by_slot[known["slot"].to_numpy()] = known["count"].to_numpy()
+        counts, n_words = by_slot[slots], np.full(len(ngrams.text), by_slot[0])
         if leave_out:
-            _, own_places, own = np.unique(np.concatenate(lengths), return_inverse=True, return_counts=True)
-            counts = counts - own[own_places]
-        other_words = max(corpus_words - leave_out * sizes[0], 0)
-        rows.append(_score_text(np.split(counts, sizes[:-1]), other_words, backoff))
-    return rows
-
-
-def _score_text(counts: list[np.ndarray], corpus_words: float, backoff: float) -> tuple[int, float, int, int]:
-    """``counts[k][i]`` is the count of the n-gram of ``k + 1`` words that starts at word ``i``."""
-    known_words = counts[0] > 0
-    scores = np.where(known_words, counts[0] / max(corpus_words, 1), 1 / (corpus_words + 1))
-    backed_off = np.zeros(len(scores), bool)
-    for context in range(1, len(counts)):
-        ngrams, contexts = counts[context], counts[context - 1][:-1]
-        known = (ngrams > 0) & (contexts >= ngrams)
-        scores[context:] = np.where(known, ngrams / np.maximum(contexts, 1), backoff * scores[context:])
-        backed_off[context:] = ~known
-    return len(scores), float(np.log10(scores).sum()), int(backed_off.sum()), int((~known_words).sum())
+            _, places, own = np.unique(ngrams.text * len(by_slot) + slots, return_inverse=True, return_counts=True)
+            counts = np.maximum(counts - own[places].reshape(slots.shape), 0)
+            n_words = np.maximum(n_words - np.bincount(ngrams.text)[ngrams.text], 0)
+        contexts = [n_words, *np.roll(counts[:-1], 1, axis=1)]
+        return pa.table([block["row"].to_numpy()[ngrams.text], ngrams.position, *counts, *contexts], names=names)
+
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(spread, schema)
+
+
+def _scores(ids: DataFrame, words: DataFrame, order: int, backoff: float) -> DataFrame:
+    """Back off from each word's longest n-gram to the first known one, and sum per row."""
+    is_unknown, n_words = F.col("count_1") == 0, F.col("context_1")
+    score = F.when(is_unknown, 1 / (n_words + 1)).otherwise(F.col("count_1") / F.greatest(n_words, F.lit(1)))
+    backed_off = F.lit(False)
+    for n in range(2, order + 1):
+        count, context, exists = F.col(f"count_{n}"), F.col(f"context_{n}"), F.col("position") >= n - 1
+        is_known = exists & count.between(1, context)
+        score = F.when(is_known, count / context).otherwise(score * F.when(exists, backoff).otherwise(1.0))
+        backed_off = F.when(exists, ~is_known).otherwise(backed_off)
+    sums = words.groupBy("row").agg(
+        F.count("*").alias("n_words"),
+        F.sum(F.log10(score)).alias("log10_score"),
+        F.count_if(backed_off).alias("n_backed_off"),
+        F.count_if(is_unknown).alias("n_unknown"),
+    )
+    return ids.join(sums, "row", "left").drop("row").fillna(0, sums.columns[1:])

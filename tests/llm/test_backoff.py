@@ -32,10 +32,9 @@ def plain_score(text, counts, order):
     return sum(math.log10(score(parts[max(end - order, 0) : end])) for end in range(1, len(parts) + 1))
 
 
-@pytest.mark.parametrize("order, block_bytes, fan_out", [(3, 200, 99), (3, 200, 2), (1, 10**6, 99), (5, 1000, 2)])
-def test_each_document_is_scored_by_all_others(spark, monkeypatch, order, block_bytes, fan_out):
-    monkeypatch.setattr("hpcledger.llm.backoff.MAX_FAN_OUT", fan_out)
-    scores = by_id(score_documents(documents(spark, TEXTS), order=order, block_bytes=block_bytes))
+@pytest.mark.parametrize("order, block_bytes, waves", [(3, 200, 3), (3, 200, 1), (1, 10**6, 1), (5, 1000, 2)])
+def test_each_document_is_scored_by_all_others(spark, order, block_bytes, waves):
+    scores = by_id(score_documents(documents(spark, TEXTS), order=order, block_bytes=block_bytes, waves=waves))
     for number, text in enumerate(TEXTS):
         others = counted(TEXTS[:number] + TEXTS[number + 1 :], order)
         assert scores[number].log10_score == pytest.approx(plain_score(text, others, order))
@@ -44,15 +43,14 @@ def test_each_document_is_scored_by_all_others(spark, monkeypatch, order, block_
 
 def test_a_stored_model_scores_another_corpus(spark, tmp_path):
     counts = count_ngrams(documents(spark, ["a b c", "a b d", "b c"]), block_bytes=4)
-    stored = NgramCounts(written(counts.table, str(tmp_path / "model")), counts.order, counts.partitions)
+    stored = NgramCounts(written(counts.table, str(tmp_path / "model")), counts.order)
     (row,) = score_documents(documents(spark, ["A b c d x"]), stored).collect()
     by_hand = (2 / 8) * (2 / 2) * (1 / 2) * (0.4 * 0.4 / 8) * (0.4 * 0.4 / 9)
     assert row == (0, 5, pytest.approx(math.log10(by_hand)), pytest.approx(by_hand**-0.2), 2, 1)
 
 
 @pytest.mark.parametrize("counting_bytes, scoring_bytes", [(100, 10**6), (10**6, 100)])
-def test_a_model_may_be_larger_or_smaller_than_what_it_scores(spark, monkeypatch, counting_bytes, scoring_bytes):
-    monkeypatch.setattr("hpcledger.llm.backoff.MAX_FAN_OUT", 2)
+def test_a_model_may_be_larger_or_smaller_than_what_it_scores(spark, counting_bytes, scoring_bytes):
     counts = count_ngrams(documents(spark, TEXTS[::2]), block_bytes=counting_bytes)
     scores = by_id(score_documents(documents(spark, TEXTS), counts, block_bytes=scoring_bytes))
     expected = [plain_score(text, counted(TEXTS[::2], 3), 3) for text in TEXTS]
@@ -68,7 +66,7 @@ def test_long_texts_repeated_rows_and_null_ids(spark):
     assert sorted(row.log10_score for row in scores) == pytest.approx(sorted(expected))
 
 
-def test_a_wave_shuffles_its_texts_ngrams_and_counts_once_each(spark, monkeypatch):
+def test_a_wave_counts_and_joins_on_one_shuffle_of_its_ngrams(spark, monkeypatch):
     def planned(*arguments):
         plans.append(final_plan(joined(*arguments)))
         return joined(*arguments)
@@ -76,12 +74,25 @@ def test_a_wave_shuffles_its_texts_ngrams_and_counts_once_each(spark, monkeypatc
     joined, plans = backoff._joined, []
     monkeypatch.setattr(backoff, "_joined", planned)
     score_documents(documents(spark, TEXTS), waves=1)
-    assert [len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange") for plan in plans] == [3]
+    assert [len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange") for plan in plans] == [2]
+    assert "HashAggregate" in plans[0] and "ShuffledHashJoin" in plans[0]
+
+
+def test_identical_rows_are_spread_over_the_blocks(spark, monkeypatch):
+    def measured(blocks, *arguments):
+        sizes.extend(size for _, size in blocks.groupBy("block").count().collect())
+        return exploded(blocks, *arguments)
+
+    exploded, sizes = backoff._exploded, []
+    monkeypatch.setattr(backoff, "_exploded", measured)
+    scores = score_documents(table(spark, [(1, "x y", None)] * 400), block_bytes=100, waves=1).collect()
+    assert [row.log10_score for row in scores] == pytest.approx([math.log10(0.5)] * 400)
+    assert sum(sizes) == 400 and max(sizes) < 60
 
 
 def test_the_count_table_joins_to_phrases_by_whole_keys(spark):
     expected = {" ".join(ngram): count for ngram, count in counted(TEXTS, 3).items()}
-    rows = count_ngrams(documents(spark, TEXTS), block_bytes=500).rows()
+    rows = count_ngrams(documents(spark, TEXTS), block_bytes=500).table
     found = documents(spark, expected).withColumn("key", ngram_key("text")).join(rows, "key", "full").collect()
     assert {row.text: row["count"] for row in found} == expected
     assert len({row.key >> 60 for row in found}) == 16
