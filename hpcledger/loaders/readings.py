@@ -1,8 +1,8 @@
 """Load typed readings and job records, which collectors deliver as rows instead of as dump files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,32 +106,7 @@ def load_readings(
     as_of: datetime | None = None,
 ) -> None:
     """Load rows from one of ``SOURCES`` into all the facts, histories and dimensions that they feed."""
-    accounts = (directory or empty_directory(store.spark)).users
-    if require_choice("source", source, SOURCES) == "job_records":
-        run_together(
-            store.spark,
-            partial(merge_jobs, store, readings, as_of),
-            partial(dimensions.register_job_names, store, readings, accounts),
-            partial(dimensions.register_quarters, store, with_quarter(readings, "ctime")),
-        )
-        return
-
-    if source == "queue_readings":
-        dimensions.register_queues(store, readings)
-    register_users = partial(dimensions.register_users, accounts=accounts)
-    steps = {
-        "usage_readings": [merge_user_usage, register_users],
-        "scheme_readings": [merge_scheme_usage, merge_usage_grants],
-        "queue_readings": [merge_project_usage],
-        "quota_readings": [merge_project_storage, partial(merge_storage_grants, site=site)],
-        "storage_readings": [merge_user_storage, register_users],
-    }[source]
-    run_together(
-        store.spark,
-        *[partial(step, store, readings) for step in steps],
-        partial(dimensions.register_names, store, names_in(source, readings, site)),
-        partial(dimensions.register_quarters, store, facts.in_their_quarters(readings)),
-    )
+    load_all_readings(store, {source: readings}, directory, site, as_of)
 
 
 def load_all_readings(
@@ -141,13 +116,22 @@ def load_all_readings(
     site: Site = DEFAULT_SITE,
     as_of: datetime | None = None,
 ) -> None:
-    """Load rows from several of ``SOURCES`` side by side."""
-    directory = directory or empty_directory(store.spark)
-    if "usage_readings" in readings_by_source:
-        # Only these give full names, so they must get to the users before the file scans do.
-        dimensions.register_users(store, readings_by_source["usage_readings"], directory.users)
-    load = partial(load_readings, store, directory=directory, site=site, as_of=as_of)
-    run_together(store.spark, *[partial(load, source, rows) for source, rows in readings_by_source.items()])
+    """Load rows from several of ``SOURCES`` side by side. The names and quarters of all are registered at once."""
+    merges = {
+        "usage_readings": [merge_user_usage],
+        "scheme_readings": [merge_scheme_usage, merge_usage_grants],
+        "queue_readings": [_merge_with_queues],
+        "quota_readings": [merge_project_storage, partial(merge_storage_grants, site=site)],
+        "storage_readings": [merge_user_storage],
+        "job_records": [partial(merge_jobs, as_of=as_of)],
+    }
+    steps = [
+        partial(merge, store, rows)
+        for source, rows in readings_by_source.items()
+        for merge in merges[require_choice("source", source, SOURCES)]
+    ]
+    accounts = (directory or empty_directory(store.spark)).users
+    run_together(store.spark, *steps, *_registrations(store, readings_by_source, accounts, site))
 
 
 def names_in(source: str, readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -161,6 +145,35 @@ def names_in(source: str, readings: DataFrame, site: Site = DEFAULT_SITE) -> Dat
     return readings.select(*names, "received_at")
 
 
+def _merge_with_queues(store: Store, readings: DataFrame) -> None:
+    dimensions.register_queues(store, readings)
+    merge_project_usage(store, readings)
+
+
+def _registrations(
+    store: Store, readings_by_source: Mapping[str, DataFrame], accounts: DataFrame, site: Site
+) -> list[Callable[[], None]]:
+    """The steps that register a load's dimension members. No two of them write to the same table."""
+    readings = {source: rows for source, rows in readings_by_source.items() if source in READING_TABLES}
+
+    def register_users() -> None:
+        # Only usage readings give full names, so they must get to the users before the file scans do.
+        for source in ("usage_readings", "storage_readings"):
+            if source in readings:
+                dimensions.register_users(store, readings[source], accounts)
+
+    steps, dated = [register_users], [facts.in_their_quarters(rows) for rows in readings.values()]
+    if (records := readings_by_source.get("job_records")) is not None:
+        steps.append(partial(dimensions.register_job_names, store, records, accounts))
+        dated.append(with_quarter(records, "ctime"))
+    shared = {
+        dimensions.register_names: [names_in(source, rows, site) for source, rows in readings.items()],
+        dimensions.register_quarters: [rows.select(*QUARTER) for rows in dated],
+    }
+    unions = {register: reduce(DataFrame.unionByName, parts) for register, parts in shared.items() if parts}
+    return [*steps, *(partial(register, store, rows) for register, rows in unions.items())]
+
+
 def _as_orphans(rows: DataFrame, columns: list[str], source: str, reason: str, missing_key: Column) -> DataFrame:
     return rows.select(
         F.lit(source).alias("source"),

@@ -309,3 +309,18 @@ def test_the_first_declaration_outlasts_later_ones_and_loads(spark, store, direc
     assert [values_of(store.read(users), "fullname") for users in (tables.USERS, tables.JOB_USERS)] == [["First"]] * 2
     with pytest.raises(Exception, match="quarters.end_date must not be null"):
         store.register(tables.QUARTERS, frame(spark, tables.QUARTERS.schema, [(2024, "q2", jan(1), None)]))
+
+
+def test_a_load_of_all_sources_registers_each_shared_dimension_once(spark, store, monkeypatch):
+    def counted(dimension, rows):
+        registered.append(dimension.name)
+        register(dimension, rows)
+
+    register, registered = store.register, []
+    monkeypatch.setattr(store, "register", counted)
+    dates = {"ctime": datetime(2023, 12, 1), "scandate": date(2024, 4, 1)}
+    sources = {name: table(spark, name, [{"project": name, **dates}]) for name in readings.SOURCES}
+    readings.load_all_readings(store, sources)
+    assert {registered.count(name) for name in ("projects", "systems", "storage_points", "schemes", "quarters")} == {1}
+    assert values_of(store.versions(tables.PROJECTS), "project") == sorted(readings.READING_TABLES)
+    assert rows_of(store.versions(tables.QUARTERS), "year", "quarter") == [(2023, "q4"), (2024, "q1"), (2024, "q2")]
