@@ -218,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[site])
     loading.add_argument("--as-of", type=datetime.fromisoformat, help="until when unstarted jobs have waited")
     loading.add_argument("--no-archive", dest="archive", action="store_false", help="keep no copy of the dumps")
-    loading.add_argument("--growing", action="store_true", help="leave a log's unfinished last line for a later load")
+    loading.add_argument("--growing", action="store_true", help="follow logs that collectors keep appending to")
     labels = argparse.ArgumentParser(add_help=False)
     labels.add_argument("--stored-names", action="store_true", help="label users as first registered")
     output = argparse.ArgumentParser(add_help=False)

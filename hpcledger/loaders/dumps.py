@@ -15,6 +15,7 @@ from hpcledger.errors import require_choice
 from hpcledger.functions.periods import with_quarter
 from hpcledger.loaders import dimensions, facts, feeds, grants
 from hpcledger.loaders.archive import Archive, new_ones
+from hpcledger.loaders.growth import survey_growth
 from hpcledger.operators.identity import Directory
 from hpcledger.operators.scope import Scope
 from hpcledger.runtime import checkpoint, run_together, staged
@@ -90,8 +91,9 @@ class DumpLoader:
             content does. The originals are never touched.
         part_bytes: the length of the parts in which logs are read. Of a log that has grown, only the last part
             loaded and the new ones are decoded and archived.
-        growing: whether collectors may be appending to the logs right now. A last line that lacks its end then
-            waits for a later load.
+        growing: whether collectors keep appending to the logs. A last line that lacks its end then waits for a
+            later load, and of what earlier loads have read, only both ends are read again. That tells a rotated
+            log from a grown one; an edit in the middle is noticed only by a load without this setting.
     """
 
     def __init__(
@@ -148,7 +150,12 @@ class DumpLoader:
             n_tasks = max(self.spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
             n_tasks = min(n_tasks, n_files + n_bytes // self.part_bytes)
             reader = PartReader(n_tasks, self.part_bytes, self.growing) if is_log else PartReader(n_tasks)
-            return replace(self._load(feed, reader.survey(unseen.where("NOT hidden")), reader.fetch), hidden=n_hidden)
+            survey = partial(survey_growth, self.store, feed, reader) if self.follows(feed) else reader.survey
+            return replace(self._load(feed, survey(unseen.where("NOT hidden")), reader.fetch), hidden=n_hidden)
+
+    def follows(self, feed: str) -> bool:
+        """Whether a feed's files are taken for logs that keep growing."""
+        return self.growing and self._feed(feed).is_log
 
     def load(self, feed: str, files: DataFrame) -> LoadReport:
         """Load rows of ``file_name``, ``received_at`` and ``content`` as text or bytes, or rows of an archive."""

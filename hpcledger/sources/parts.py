@@ -48,8 +48,8 @@ _STAMP_LENGTH = 1000
 
 _MEASURES = "n_bytes bigint, checksum string, encoding string, n_chars bigint, n_nul bigint, n_stray bigint"
 _SURVEY = f"""
-    url string, length bigint, modified bigint, file_name string, is_gzip boolean, base bigint, start_byte bigint,
-    is_cut_short boolean, {_MEASURES},
+    url string, length bigint, modified bigint, number bigint, file_name string, is_gzip boolean, base bigint,
+    start_byte bigint, is_cut_short boolean, {_MEASURES},
     n_lines bigint, banner bigint, header bigint, rule bigint, stamp string, first_line string"""
 _CONTENT = "content binary, text string"
 
@@ -68,13 +68,20 @@ class PartReader:
     growing: bool = False
 
     def survey(self, manifest: DataFrame) -> DataFrame:
-        """Describe each part of each file. A compressed file is one task's, as it can't be entered midway."""
+        """Describe each part of each file, and what came before it."""
+        return in_context(self.describe(self.ranges(manifest)))
+
+    def ranges(self, manifest: DataFrame) -> DataFrame:
+        """The ``number`` of each byte range of each file; null for a file that can't be entered midway."""
         number = F.lit(None).cast("bigint")
         if self.part_bytes:
             is_packed = F.col("url").endswith(GZIP_SUFFIX) | F.col("url").endswith(NAME_INSIDE_SUFFIX)
             numbers = F.sequence(F.lit(0), F.expr(f"greatest(length - 1, 0) DIV {self.part_bytes}"))
             number = F.explode_outer(F.when(~is_packed, numbers))
-        ranges = manifest.select(*STAMP, number.alias("number")).repartition(self.n_tasks, "url", "number")
+        return manifest.select(*STAMP, number.alias("number"))
+
+    def describe(self, ranges: DataFrame) -> DataFrame:
+        """Describe the parts that belong to some ranges, each by itself."""
         schema = StructType.fromDDL(_SURVEY)
         arrow_schema = to_arrow_schema(schema)
 
@@ -83,7 +90,7 @@ class PartReader:
             parts = (row | part for row in _rows(batches) for part in self._described(storage, row))
             return _batches(parts, arrow_schema)
 
-        return _in_context(ranges.mapInArrow(describe, schema))
+        return ranges.repartition(self.n_tasks, "url", "number").mapInArrow(describe, schema)
 
     def fetch(self, parts: DataFrame) -> DataFrame:
         """Add each surveyed part's bytes as ``content``, and if they aren't UTF-8, also as ``text``."""
@@ -142,13 +149,13 @@ def renumbered(lines: DataFrame) -> DataFrame:
     return lines.where(own_number > 0).withColumn("line_no", own_number + F.col(PART)["lines_before"])
 
 
-def _in_context(parts: DataFrame) -> DataFrame:
+def in_context(parts: DataFrame) -> DataFrame:
     """A prefix scan over each file's parts. They are narrow rows, a quarter of a million for a terabyte."""
     in_order = Window.partitionBy("url").orderBy("start_byte")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_before, earlier = F.col("lines_before"), F.bit_xor(F.xxhash64("start_byte", "checksum")).over(before)
-    numbered = parts.withColumns(
+    numbered = parts.drop("number").withColumns(
         {
             # UTC, so that sessions in different zones agree on it.
             "received_at": seconds_after(wall_clock("1970-01-01"), F.col("modified") / 1000),

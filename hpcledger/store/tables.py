@@ -247,6 +247,17 @@ ARCHIVE_INDEX = Table(
     {"start_byte": "bigint", **_TALLIES, "days": "array<date>"},
     partitions=("feed", "shelf"),
 )
+# What the survey found in the finished parts of growing logs, so that later loads needn't read those again.
+FINISHED_PARTS = Table(
+    "finished_parts",
+    Rule.RECOMPUTED,
+    _typed("string", "feed", "url") | {"number": "bigint"},
+    _typed("string", "file_name", "checksum", "encoding", "stamp", "first_line")
+    | _typed("bigint", "part_bytes", "base", "start_byte", "n_bytes", "n_chars", "n_nul", "n_stray")
+    | _typed("bigint", "n_lines", "banner", "header", "rule")
+    | _typed("boolean", "is_gzip", "is_cut_short"),
+    partitions=("feed",),
+)
 FILE_VERDICTS = Table(
     "file_verdicts",
     Rule.RECOMPUTED,
@@ -270,7 +281,7 @@ LIVE = (PROJECT_DAILY_USAGE, JOB_COUNTS, QUOTA_ALERTS)
 OBSERVATIONS = (USAGE_GRANT_OBSERVATIONS, STORAGE_GRANT_OBSERVATIONS)
 PROGRESS = (USAGE_GRANT_PROGRESS, STORAGE_GRANT_PROGRESS)
 WORKING = (*OBSERVATIONS, *PROGRESS, JOB_COHORTS, JOB_COUNTS_BY_DAY, QUOTA_STANDING_BY_QUARTER)
-INTAKE = (REJECTS, ORPHANS, LOADED_FILES, ARCHIVE, ARCHIVE_INDEX, FILE_VERDICTS, WITHDRAWALS)
+INTAKE = (REJECTS, ORPHANS, LOADED_FILES, ARCHIVE, ARCHIVE_INDEX, FINISHED_PARTS, FILE_VERDICTS, WITHDRAWALS)
 
 BY_NAME = {
     table.name: table for table in (*DIMENSIONS, *JOB_DIMENSIONS, *FACTS, *GRANTS, *LIVE, *WORKING, *INTAKE)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hpcledger.loaders.dumps import DumpLoader
 from hpcledger.loaders.readings import NOT_STORED
-from hpcledger.runtime import staged
+from hpcledger.runtime import new_folder, staged
 from hpcledger.sources.files import arrived, intake_options, stream_arrivals
 from hpcledger.sources.tables import SCHEMAS
 from hpcledger.store.parquet import Store
@@ -16,18 +16,35 @@ from hpcledger.store.parquet import Store
 def watch_dumps(
     loader: DumpLoader, feed: str, inbox: str, every: str | None = None, max_files: int | None = None
 ) -> StreamingQuery:
-    """Load the dump files of a feed as they appear in ``inbox``. Files must appear whole.
+    """Load the dump files of a feed as they appear in ``inbox``.
 
-    A stream takes each name once, so logs that keep growing need scheduled loads instead.
+    Files must appear whole, and each name is taken once. Only the logs of a ``growing`` loader are followed as they
+    change; see :func:`follow_logs`.
 
     With an interval such as '5 minutes' as ``every``, the stream runs until stopped. Without, it ends once
     it has caught up. ``max_files`` bounds a batch; the other files follow in the next ones.
     """
+    if loader.follows(feed):
+        return follow_logs(loader, feed, [inbox], every)
 
     def load(_: DataFrame, batch_id: int) -> None:
         loader.load_listed(feed, arrived(loader.spark, loader.store.stream_path(feed), batch_id))
 
-    return _start(stream_arrivals(loader.spark, inbox, max_files), loader.store, feed, load, every)
+    return _start(stream_arrivals(loader.spark, inbox, max_files), loader.store.stream_path(feed), load, every)
+
+
+def follow_logs(loader: DumpLoader, feed: str, paths: Sequence[str], every: str | None = None) -> StreamingQuery:
+    """Load whatever is new, grown or rotated among some folders, files and patterns, ``every`` so often or once.
+
+    A batch takes all changes, however many files they are in. Tasks list the files and the store knows what is
+    loaded, so the stream has no progress of its own and remembers no file.
+    """
+
+    def load(*_: object) -> None:
+        loader.load_paths(feed, paths)
+
+    ticks = loader.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _start(ticks, new_folder(loader.spark, "ticks"), load, every)
 
 
 def watch_readings(
@@ -49,7 +66,7 @@ def watch_readings(
         with staged(store.spark, rows) as batch:
             update(store, batch)
 
-    return _start(reader.parquet(inbox).drop(*NOT_STORED), store, name, load, every)
+    return _start(reader.parquet(inbox).drop(*NOT_STORED), store.stream_path(name), load, every)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
@@ -63,13 +80,11 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
-def _start(
-    stream: DataFrame, store: Store, name: str, load: Callable[[DataFrame, int], None], every: str | None
-) -> StreamingQuery:
+def _start(stream: DataFrame, folder: str, load: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(load)
-        .option("checkpointLocation", store.stream_path(name))
+        .option("checkpointLocation", folder)
         .trigger(**trigger)
         .start()
     )
