@@ -1,6 +1,6 @@
 """Stupid-backoff language model scores (Brants and others, 2007) as a count, a join and a sum.
 
-1. Documents are dealt into blocks, and each block is exploded into one row per distinct n-gram. So even the
+1. Documents are gathered into blocks, and each block is exploded into one row per distinct n-gram. So even the
    commonest n-gram leaves a block once.
 2. Those rows are partitioned by the n-gram's key, its whole 64-bit hash, and summed into the count table.
 3. The count table is joined to the exploded n-grams.
@@ -33,6 +33,14 @@ BLOCK_BYTES = 3 * 2**20
 # The n-gram of no words. It occurs once per word, so its count is the size of the corpus.
 EMPTY_KEY = np.uint64(0)
 
+# A block is one row, so files and Arrow batches must hold few rows at once.
+LARGE_ROWS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
+
 # Counting needs fewer columns than joining. Left unpruned, both read one shuffle of the n-grams.
 SHARED_SHUFFLE = {"spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ColumnPruning"}
 
@@ -64,11 +72,9 @@ def count_ngrams(
     """Count every n-gram of every text. Words are parted by ASCII white space, and A-Z count as a-z."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-            for start, end in pairwise([*run_starts(sizes // block_bytes), len(sizes)]):
-                keys, counts = _Ngrams(batch["text"][start:end].to_pylist(), order).counted()
-                yield pa.record_batch({"key": keys, "occurrences": counts})
+        for block in _cut(batches, block_bytes):
+            keys, counts = _Ngrams(block["text"].to_pylist(), order).counted()
+            yield pa.record_batch({"key": keys, "occurrences": counts})
 
     ngrams = corpus.select(utf8(text_column).alias("text")).mapInArrow(explode, "key bigint, occurrences bigint")
     return NgramCounts(_summed(ngrams), order)
@@ -83,7 +89,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
-    waves: int = 3,
+    waves: int = 4,
 ) -> DataFrame:
     """Give each row its id, ``n_words``, ``log10_score``, ``perplexity``, ``n_backed_off`` and ``n_unknown``.
 
@@ -99,20 +105,21 @@ def score_documents(
     if min(order, waves) < 1 or not 0 < backoff <= 1:
         raise ValueError("The order and the waves must be positive, and the backoff factor in (0, 1]")
     spark = docs.sparkSession
-    session = session_with(spark, FREE_SHUFFLES | SHARED_SHUFFLE)
+    session = session_with(spark, FREE_SHUFFLES | LARGE_ROWS | SHARED_SHUFFLE)
     table, order = (adopt(session, counts.table), counts.order) if counts else (None, order)
 
-    with scratch_tables(spark, "ngrams") as keep:
-        texts = keep(_numbered(docs, id_column, text_column))
-        n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
-        n_blocks = max(math.ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-        block = F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int").alias("block")
-        blocks = _by_block(texts.select("row", block, "text"))
-
-        exploded = (_exploded(adopt(session, blocks), order, wave, waves) for wave in range(waves))
-        joined = reduce(DataFrame.unionByName, (keep(_joined(ngrams, table, n_blocks)) for ngrams in exploded))
-        words = _counts_by_word(blocks, _by_block(adopt(spark, joined)), order, leave_out=table is None)
-        scores = written(_scores(texts.select("row", "id"), words, order, backoff), new_folder(spark, "scores"))
+    def gathered(wave: int) -> DataFrame:
+        joined = _joined(_exploded(texts, order, wave, waves), table, partitions)
+        return keep(_gathered(joined)).withColumn("wave", F.lit(wave))
+
+    with scratch_tables(session, "ngrams") as keep:
+        given = adopt(session_with(spark, LARGE_ROWS), docs.select(id_column, utf8(text_column)).toDF("id", "text"))
+        blocks = adopt(spark, keep(_in_blocks(given, block_bytes)))
+        texts, partitions = adopt(session, blocks.drop("ids")), max(blocks.count(), 1)
+        known = adopt(spark, reduce(DataFrame.unionByName, map(gathered, range(waves))))
+        words = _counts_by_word(blocks.drop("ids"), known, order, waves, leave_out=table is None)
+        ids = blocks.select("block", F.posexplode("ids").alias("text", "id"))
+        scores = written(_scores(ids, words, order, backoff), new_folder(spark, "scores"))
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select(
         F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backed_off", "n_unknown"
@@ -135,15 +142,17 @@ class _Ngrams:
             keys.append(np.where(self.position >= context, _extended(np.roll(keys[-1], 1), words), EMPTY_KEY))
         self.keys = np.stack(keys)
 
-    def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys in the order of their *slots*, the empty one first, and how often each occurs."""
-        keys, counts = np.unique(np.append(EMPTY_KEY, self.keys), return_counts=True)
-        counts[0] = len(self.position)
+    def counted(self, wave: int = 0, waves: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """One wave's distinct keys and how often each occurs. A key's place among them is its *slot*."""
+        every = np.append(EMPTY_KEY, self.keys)
+        keys, counts = np.unique(every[_wave_of(every, waves) == wave], return_counts=True)
+        counts[keys == EMPTY_KEY] = len(self.position)
         return keys.view(np.int64), counts
 
-    def slots(self) -> np.ndarray:
-        """The slot of each of the ``keys``."""
-        return np.unique(np.append(EMPTY_KEY, self.keys), return_inverse=True)[1][1:].reshape(self.keys.shape)
+
+def _wave_of(keys: np.ndarray, waves: int) -> np.ndarray:
+    """Waves are equal ranges of keys, in ascending order."""
+    return (keys >> np.uint64(32)) * np.uint64(waves) >> np.uint64(32)
 
 
 def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -151,38 +160,42 @@ def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(keys) + words
 
 
-def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Number the rows, so that equal ones part ways. Texts are compressed, as the shuffle does little for prose."""
+def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring rows with about ``block_bytes`` of text. Equal rows part ways like any others."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+        for start, end in pairwise([*run_starts(sizes // block_bytes), len(sizes)]):
+            yield batch[start:end]
 
-    def compress(batch: list[bytes]) -> list[bytes]:
-        return list(map(zstandard.ZstdCompressor(1).compress, batch))
 
-    return docs.select(
-        F.col(id_column).alias("id"),
-        (F.length(utf8(text_column)) + 1).alias("n_bytes"),
-        text_function(compress, "binary")(text_column).alias("text"),
-    ).withColumn("row", F.monotonically_increasing_id())
+def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``block`` with its ``ids`` and ``texts``. Those are compressed, as the shuffle does little for prose."""
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(1).compress
+        for block in _cut(batches, block_bytes):
+            columns = block["id"], pa.array(map(compress, block["text"].to_pylist()), pa.binary())
+            yield pa.record_batch([pa.ListArray.from_arrays([0, len(block)], one) for one in columns], ["ids", "texts"])
 
-def _by_block(rows: DataFrame) -> DataFrame:
-    """Give all tasks equally many blocks, which hashing so few numbers wouldn't."""
-    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+    schema = f"ids array<{texts.schema['id'].dataType.simpleString()}>, texts array<binary>"
+    return texts.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _texts(block: pa.Table) -> list[bytes]:
-    return list(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist()))
+def _ngrams_of(texts: pa.ListScalar, order: int) -> _Ngrams:
+    return _Ngrams(list(map(zstandard.ZstdDecompressor().decompress, texts.as_py())), order)
 
 
 def _exploded(blocks: DataFrame, order: int, wave: int, waves: int) -> DataFrame:
     """One row for each block and distinct n-gram of one wave."""
 
-    def explode(block: pa.Table) -> pa.Table:
-        keys, counts = _Ngrams(_texts(block), order).counted()
-        slots = np.flatnonzero(keys % waves == wave)
-        number = pa.repeat(block["block"][0], len(slots))
-        return pa.table({"block": number, "occurrences": counts[slots], "key": keys[slots], "slot": slots})
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, texts in zip(batch["block"], batch["texts"], strict=True):
+                keys, counts = _ngrams_of(texts, order).counted(wave, waves)
+                numbers, slots = pa.repeat(block, len(keys)), np.arange(len(keys))
+                yield pa.record_batch({"block": numbers, "occurrences": counts, "key": keys, "slot": slots})
 
-    return blocks.groupBy("block").applyInArrow(explode, "block int, occurrences bigint, key bigint, slot bigint")
+    return blocks.mapInArrow(explode, "block bigint, occurrences bigint, key bigint, slot bigint")
 
 
 def _summed(ngrams: DataFrame) -> DataFrame:
@@ -198,29 +211,52 @@ def _joined(ngrams: DataFrame, table: DataFrame | None, partitions: int) -> Data
     return ngrams.join(table, "key").select("block", "slot", "count")
 
 
-def _counts_by_word(blocks: DataFrame, joined: DataFrame, order: int, leave_out: bool) -> DataFrame:
+def _gathered(joined: DataFrame) -> DataFrame:
+    """Each block's ``counts`` in the order of their slots, compressed while they wait for the other waves."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        slots = rows["slot"].to_numpy()
+        counts = np.zeros(slots.max() + 1, "<i8")
+        counts[slots] = rows["count"].to_numpy()
+        by_significance = counts.view(np.uint8).reshape(-1, 8).T.tobytes()
+        return pa.table({"block": rows["block"][:1], "counts": [zstandard.compress(by_significance, 1)]})
+
+    return joined.groupBy("block").applyInArrow(gather, "block bigint, counts binary")
+
+
+def _decompressed(counts: bytes) -> np.ndarray:
+    by_significance = np.frombuffer(zstandard.decompress(counts), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(by_significance.T).view("<i8").ravel()
+
+
+def _counts_by_word(blocks: DataFrame, gathered: DataFrame, order: int, waves: int, leave_out: bool) -> DataFrame:
     """One row per word, with the count of each n-gram that it ends and of that n-gram's context."""
-    names = ["row", "position", *(f"{kind}_{n}" for kind in ("count", "context") for n in range(1, order + 1))]
+    figures = [f"{kind}_{n}" for kind in ("count", "context") for n in range(1, order + 1)]
+    names = ["block", "text", "position", *figures]
 
     def spread(block: pa.Table, known: pa.Table) -> pa.Table:
-        ngrams = _Ngrams(_texts(block), order)
-        slots = ngrams.slots()
-        by_slot = np.zeros(slots.max(initial=0) + 1, np.int64)
-        by_slot[known["slot"].to_numpy()] = known["count"].to_numpy()
+        ngrams = _ngrams_of(block["texts"][0], order)
+        keys, slots = np.unique(np.append(EMPTY_KEY, ngrams.keys), return_inverse=True)
+        slots, by_slot = slots[1:].reshape(ngrams.keys.shape), np.zeros(len(keys), np.int64)
+        starts = np.searchsorted(_wave_of(keys, waves), np.arange(waves, dtype=np.uint64))
+        for wave in known.to_pylist():
+            found = _decompressed(wave["counts"])
+            by_slot[starts[wave["wave"]] :][: len(found)] = found
         counts, n_words = by_slot[slots], np.full(len(ngrams.text), by_slot[0])
         if leave_out:
             _, places, own = np.unique(ngrams.text * len(by_slot) + slots, return_inverse=True, return_counts=True)
             counts = np.maximum(counts - own[places].reshape(slots.shape), 0)
             n_words = np.maximum(n_words - np.bincount(ngrams.text)[ngrams.text], 0)
         contexts = [n_words, *np.roll(counts[:-1], 1, axis=1)]
-        return pa.table([block["row"].to_numpy()[ngrams.text], ngrams.position, *counts, *contexts], names=names)
+        numbers = pa.repeat(block["block"][0], len(ngrams.text))
+        return pa.table([numbers, ngrams.text, ngrams.position, *counts, *contexts], names=names)
 
     schema = ", ".join(f"{name} bigint" for name in names)
-    return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(spread, schema)
+    return blocks.groupBy("block").cogroup(gathered.groupBy("block")).applyInArrow(spread, schema)
 
 
 def _scores(ids: DataFrame, words: DataFrame, order: int, backoff: float) -> DataFrame:
-    """Back off from each word's longest n-gram to the first known one, and sum per row."""
+    """Back off from each word's longest n-gram to the first known one, and sum per text."""
     is_unknown, n_words = F.col("count_1") == 0, F.col("context_1")
     score = F.when(is_unknown, 1 / (n_words + 1)).otherwise(F.col("count_1") / F.greatest(n_words, F.lit(1)))
     backed_off = F.lit(False)
@@ -229,10 +265,10 @@ def _scores(ids: DataFrame, words: DataFrame, order: int, backoff: float) -> Dat
         is_known = exists & count.between(1, context)
         score = F.when(is_known, count / context).otherwise(score * F.when(exists, backoff).otherwise(1.0))
         backed_off = F.when(exists, ~is_known).otherwise(backed_off)
-    sums = words.groupBy("row").agg(
+    sums = words.groupBy("block", "text").agg(
         F.count("*").alias("n_words"),
         F.sum(F.log10(score)).alias("log10_score"),
         F.count_if(backed_off).alias("n_backed_off"),
         F.count_if(is_unknown).alias("n_unknown"),
     )
-    return ids.join(sums, "row", "left").drop("row").fillna(0, sums.columns[1:])
+    return ids.join(sums, ["block", "text"], "left").drop("block", "text").fillna(0, sums.columns[2:])

@@ -32,7 +32,7 @@ def plain_score(text, counts, order):
     return sum(math.log10(score(parts[max(end - order, 0) : end])) for end in range(1, len(parts) + 1))
 
 
-@pytest.mark.parametrize("order, block_bytes, waves", [(3, 200, 3), (3, 200, 1), (1, 10**6, 1), (5, 1000, 2)])
+@pytest.mark.parametrize("order, block_bytes, waves", [(3, 200, 4), (3, 200, 1), (1, 10**6, 1), (5, 1000, 2)])
 def test_each_document_is_scored_by_all_others(spark, order, block_bytes, waves):
     scores = by_id(score_documents(documents(spark, TEXTS), order=order, block_bytes=block_bytes, waves=waves))
     for number, text in enumerate(TEXTS):
@@ -74,13 +74,13 @@ def test_a_wave_counts_and_joins_on_one_shuffle_of_its_ngrams(spark, monkeypatch
     joined, plans = backoff._joined, []
     monkeypatch.setattr(backoff, "_joined", planned)
     score_documents(documents(spark, TEXTS), waves=1)
-    assert [len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange") for plan in plans] == [2]
+    assert [len(re.findall(r"\bExchange ", plan)) - plan.count("ReusedExchange") for plan in plans] == [1]
     assert "HashAggregate" in plans[0] and "ShuffledHashJoin" in plans[0]
 
 
 def test_identical_rows_are_spread_over_the_blocks(spark, monkeypatch):
     def measured(blocks, *arguments):
-        sizes.extend(size for _, size in blocks.groupBy("block").count().collect())
+        sizes.extend(len(block.texts) for block in blocks.collect())
         return exploded(blocks, *arguments)
 
     exploded, sizes = backoff._exploded, []
