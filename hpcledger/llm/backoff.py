@@ -1,7 +1,7 @@
 """Stupid-backoff language model scores (Brants and others, 2007) as a count, a join and a sum.
 
-1. Documents are gathered into blocks, and each block is exploded into one row per distinct n-gram. So even the
-   commonest n-gram leaves a block once.
+1. Documents are split into words and gathered into blocks. Each block is exploded into one row per distinct
+   n-gram, so even the commonest n-gram leaves a block once.
 2. Those rows are partitioned by the n-gram's key, its whole 64-bit hash, and summed into the count table.
 3. The count table is joined to the exploded n-grams.
 4. The counts return to their blocks, which spread them over one row per word. Each word backs off as far as it
@@ -73,7 +73,7 @@ def count_ngrams(
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _cut(batches, block_bytes):
-            keys, counts = _Ngrams(block["text"].to_pylist(), order).counted()
+            keys, counts = _Ngrams(*_words(block["text"]), order).counted()
             yield pa.record_batch({"key": keys, "occurrences": counts})
 
     ngrams = corpus.select(utf8(text_column).alias("text")).mapInArrow(explode, "key bigint, occurrences bigint")
@@ -100,7 +100,7 @@ def score_documents(
     text has no words, a score of 0 and no perplexity. Texts of any length are scored whole, and an empty table
     stays empty.
 
-    More ``waves`` need less shuffle space and read the texts more often. They change no score.
+    More ``waves`` need less shuffle space and form the n-grams more often. They change no score.
     """
     if min(order, waves) < 1 or not 0 < backoff <= 1:
         raise ValueError("The order and the waves must be positive, and the backoff factor in (0, 1]")
@@ -132,10 +132,8 @@ class _Ngrams:
     ``keys[k]`` has the key of the n-gram of ``k + 1`` words that each word ends; the empty key if there is none.
     """
 
-    def __init__(self, texts: list[bytes], order: int) -> None:
-        by_text = [word_hashes(text) for text in texts]
-        sizes, words = np.array([len(words) for words in by_text]), np.concatenate(by_text)
-        self.text = np.repeat(np.arange(len(texts)), sizes)
+    def __init__(self, words: np.ndarray, sizes: np.ndarray, order: int) -> None:
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
         self.position = np.arange(len(words)) - (np.cumsum(sizes) - sizes)[self.text]
         keys = [words]
         for context in range(1, order):
@@ -150,6 +148,22 @@ class _Ngrams:
         return keys.view(np.int64), counts
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of some texts, end to end, and how many each text has."""
+    by_text = [word_hashes(text) for text in texts.to_pylist()]
+    return np.concatenate(by_text), np.array([len(words) for words in by_text])
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers, with the bytes of equal significance side by side."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.copy(), 1)
+
+
+def _decompressed(numbers: bytes) -> np.ndarray:
+    by_significance = np.frombuffer(zstandard.decompress(numbers), np.uint8).reshape(8, -1)
+    return np.column_stack(by_significance).view("<i8").ravel()
+
+
 def _wave_of(keys: np.ndarray, waves: int) -> np.ndarray:
     """Waves are equal ranges of keys, in ascending order."""
     return (keys >> np.uint64(32)) * np.uint64(waves) >> np.uint64(32)
@@ -169,31 +183,33 @@ def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Rec
 
 
 def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``block`` with its ``ids`` and ``texts``. Those are compressed, as the shuffle does little for prose."""
+    """Each ``block`` with the ``ids`` and ``sizes`` of its texts, and its ``words`` as places in its ``vocabulary``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(1).compress
         for block in _cut(batches, block_bytes):
-            columns = block["id"], pa.array(map(compress, block["text"].to_pylist()), pa.binary())
-            yield pa.record_batch([pa.ListArray.from_arrays([0, len(block)], one) for one in columns], ["ids", "texts"])
+            words, sizes = _words(block["text"])
+            coded = pc.dictionary_encode(words)
+            numbers = {"sizes": sizes, "vocabulary": coded.dictionary.to_numpy(), "words": coded.indices.to_numpy()}
+            ids = pa.ListArray.from_arrays([0, len(block)], block["id"])
+            yield pa.record_batch({"ids": ids} | {name: [_compressed(values)] for name, values in numbers.items()})
 
-    schema = f"ids array<{texts.schema['id'].dataType.simpleString()}>, texts array<binary>"
+    schema = f"ids array<{texts.schema['id'].dataType.simpleString()}>, sizes binary, vocabulary binary, words binary"
     return texts.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _ngrams_of(texts: pa.ListScalar, order: int) -> _Ngrams:
-    return _Ngrams(list(map(zstandard.ZstdDecompressor().decompress, texts.as_py())), order)
+def _ngrams_of(block: dict, order: int) -> _Ngrams:
+    sizes, vocabulary, words = (_decompressed(block[name]) for name in ("sizes", "vocabulary", "words"))
+    return _Ngrams(vocabulary.view(np.uint64)[words], sizes, order)
 
 
 def _exploded(blocks: DataFrame, order: int, wave: int, waves: int) -> DataFrame:
     """One row for each block and distinct n-gram of one wave."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, texts in zip(batch["block"], batch["texts"], strict=True):
-                keys, counts = _ngrams_of(texts, order).counted(wave, waves)
-                numbers, slots = pa.repeat(block, len(keys)), np.arange(len(keys))
-                yield pa.record_batch({"block": numbers, "occurrences": counts, "key": keys, "slot": slots})
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            keys, counts = _ngrams_of(block, order).counted(wave, waves)
+            numbers, slots = np.full(len(keys), block["block"]), np.arange(len(keys))
+            yield pa.record_batch({"block": numbers, "occurrences": counts, "key": keys, "slot": slots})
 
     return blocks.mapInArrow(explode, "block bigint, occurrences bigint, key bigint, slot bigint")
 
@@ -216,26 +232,20 @@ def _gathered(joined: DataFrame) -> DataFrame:
 
     def gather(rows: pa.Table) -> pa.Table:
         slots = rows["slot"].to_numpy()
-        counts = np.zeros(slots.max() + 1, "<i8")
+        counts = np.zeros(slots.max() + 1, np.int64)
         counts[slots] = rows["count"].to_numpy()
-        by_significance = counts.view(np.uint8).reshape(-1, 8).T.tobytes()
-        return pa.table({"block": rows["block"][:1], "counts": [zstandard.compress(by_significance, 1)]})
+        return pa.table({"block": rows["block"][:1], "counts": [_compressed(counts)]})
 
     return joined.groupBy("block").applyInArrow(gather, "block bigint, counts binary")
 
 
-def _decompressed(counts: bytes) -> np.ndarray:
-    by_significance = np.frombuffer(zstandard.decompress(counts), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(by_significance.T).view("<i8").ravel()
-
-
 def _counts_by_word(blocks: DataFrame, gathered: DataFrame, order: int, waves: int, leave_out: bool) -> DataFrame:
     """One row per word, with the count of each n-gram that it ends and of that n-gram's context."""
     figures = [f"{kind}_{n}" for kind in ("count", "context") for n in range(1, order + 1)]
     names = ["block", "text", "position", *figures]
 
     def spread(block: pa.Table, known: pa.Table) -> pa.Table:
-        ngrams = _ngrams_of(block["texts"][0], order)
+        ngrams = _ngrams_of(block.to_pylist()[0], order)
         keys, slots = np.unique(np.append(EMPTY_KEY, ngrams.keys), return_inverse=True)
         slots, by_slot = slots[1:].reshape(ngrams.keys.shape), np.zeros(len(keys), np.int64)
         starts = np.searchsorted(_wave_of(keys, waves), np.arange(waves, dtype=np.uint64))

@@ -80,7 +80,7 @@ def test_a_wave_counts_and_joins_on_one_shuffle_of_its_ngrams(spark, monkeypatch
 
 def test_identical_rows_are_spread_over_the_blocks(spark, monkeypatch):
     def measured(blocks, *arguments):
-        sizes.extend(len(block.texts) for block in blocks.collect())
+        sizes.extend(len(backoff._decompressed(block.sizes)) for block in blocks.collect())
         return exploded(blocks, *arguments)
 
     exploded, sizes = backoff._exploded, []
@@ -100,6 +100,7 @@ def test_the_count_table_joins_to_phrases_by_whole_keys(spark):
 
 def test_empty_corpora(spark):
     assert score_documents(documents(spark, [])).collect() == []
+    assert score_documents(documents(spark, [None]), waves=1).collect() == [(0, 0, 0.0, None, 0, 0)]
     alone = documents(spark, ["word"])
     for counts in (None, count_ngrams(documents(spark, []))):
         assert score_documents(alone, counts).collect() == [(0, 1, 0.0, 1.0, 0, 1)]
