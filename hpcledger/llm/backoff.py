@@ -44,6 +44,12 @@ LARGE_ROWS = {
 # Counting needs fewer columns than joining. Left unpruned, both read one shuffle of the n-grams.
 SHARED_SHUFFLE = {"spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ColumnPruning"}
 
+# Lets the compiled hash table of an aggregation hold all keys of a partition. Any further keys go to the general one.
+MANY_KEYS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
+
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -105,7 +111,7 @@ def score_documents(
     if min(order, waves) < 1 or not 0 < backoff <= 1:
         raise ValueError("The order and the waves must be positive, and the backoff factor in (0, 1]")
     spark = docs.sparkSession
-    session = session_with(spark, FREE_SHUFFLES | LARGE_ROWS | SHARED_SHUFFLE)
+    session = session_with(spark, FREE_SHUFFLES | LARGE_ROWS | SHARED_SHUFFLE | MANY_KEYS)
     table, order = (adopt(session, counts.table), counts.order) if counts else (None, order)
 
     def gathered(wave: int) -> DataFrame:
@@ -254,8 +260,7 @@ def _counts_by_word(blocks: DataFrame, gathered: DataFrame, order: int, waves: i
             by_slot[starts[wave["wave"]] :][: len(found)] = found
         counts, n_words = by_slot[slots], np.full(len(ngrams.text), by_slot[0])
         if leave_out:
-            _, places, own = np.unique(ngrams.text * len(by_slot) + slots, return_inverse=True, return_counts=True)
-            counts = np.maximum(counts - own[places].reshape(slots.shape), 0)
+            counts = np.maximum(counts - _own_counts(slots, ngrams.text, len(keys)), 0)
             n_words = np.maximum(n_words - np.bincount(ngrams.text)[ngrams.text], 0)
         contexts = [n_words, *np.roll(counts[:-1], 1, axis=1)]
         numbers = pa.repeat(block["block"][0], len(ngrams.text))
@@ -265,6 +270,17 @@ def _counts_by_word(blocks: DataFrame, gathered: DataFrame, order: int, waves: i
     return blocks.groupBy("block").cogroup(gathered.groupBy("block")).applyInArrow(spread, schema)
 
 
+def _own_counts(slots: np.ndarray, text: np.ndarray, n_slots: int) -> np.ndarray:
+    """How often each of the n-grams in ``slots`` occurs in its own text."""
+    own, tally = np.empty_like(slots), np.zeros(n_slots, np.int64)
+    for start, end in pairwise([*run_starts(text), len(text)]):
+        of_text = slots[:, start:end].ravel()
+        np.add.at(tally, of_text, 1)
+        own[:, start:end] = tally[of_text].reshape(len(slots), -1)
+        tally[of_text] = 0
+    return own
+
+
 def _scores(ids: DataFrame, words: DataFrame, order: int, backoff: float) -> DataFrame:
     """Back off from each word's longest n-gram to the first known one, and sum per text."""
     is_unknown, n_words = F.col("count_1") == 0, F.col("context_1")
