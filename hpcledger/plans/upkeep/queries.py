@@ -130,8 +130,8 @@ def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         write = partial(unpack_dump_files, compress=True)
         run_together(spark, *[partial(write, inputs.table(DUMP_TABLES[feed]), folders[feed]) for feed in FEEDS])
         loader.load_all({feed: [folder] for feed, folder in folders.items()})
-        accounts = {feed: loader.contributions(feed, read_dump_files(spark, [folders[feed]])) for feed in FEEDS}
-        return checkpoint(stacked("feed", accounts))
+        accounts = [partial(loader.contributions, feed, read_dump_files(spark, [folders[feed]])) for feed in FEEDS]
+        return checkpoint(stacked("feed", dict(zip(FEEDS, run_together(spark, *accounts), strict=True))))
 
 
 def dump_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hpcledger import DumpLoader, Ledger
 from hpcledger.sources.encodings import HEAD_BYTES, detect
+from hpcledger.sources.files import read_dump_files
 from hpcledger.sources.manifest import Storage, list_paths
 from hpcledger.store import tables
 from hpcledger.streaming.inbox import watch_dumps
@@ -56,6 +57,30 @@ def test_every_file_gets_one_verdict_and_only_texts_count_as_loaded(store, tmp_p
     assert rows_on_disk(store) == written and written["loaded_files"] == len(files) - 2
 
 
+def test_accounting_for_files_decodes_only_those_that_no_load_has_counted_whole(spark, store, tmp_path, monkeypatch):
+    def noted(feed, parts):
+        decoded.extend(values_of(parts, "file_name"))
+        return scan(feed, parts)
+
+    loader = DumpLoader(store, part_bytes=512)
+    files = {"edited": log(), "empty": "", "long": log(project="p2") * 4, "mixed": log("short"), "zeros": "\0" * 9}
+    loader.load_paths("quota", [drop_files(tmp_path / "inbox", files)])
+    inbox = drop_files(tmp_path / "inbox", {"edited": log("short", "short"), "new": log()})
+
+    scan, decoded = loader._scan, []
+    monkeypatch.setattr(loader, "_scan", noted)
+    accounts = loader.contributions("quota", read_dump_files(spark, [inbox]))
+    assert rows_of(accounts, "file_name", "n_accepted", "n_refused", "n_stored") == [
+        ("edited", 1, 2, 0),
+        ("empty", 0, 0, 0),
+        ("long", 4, 0, 1),
+        ("mixed", 1, 1, 1),
+        ("new", 1, 0, 0),
+        ("zeros", 0, 1, 0),
+    ]
+    assert decoded == ["edited", "long", "new"]
+
+
 def test_ten_thousand_old_files_stay_out_of_the_plan_and_are_not_opened(spark, store, tmp_path):
     inbox = drop_files(tmp_path / "inbox", {f"old-{number}.log": log(project="old") for number in range(10_000)})
     manifest = list_paths(spark, [inbox])
