@@ -13,7 +13,7 @@ from hpcledger.sources.files import read_dump_files
 from hpcledger.sources.manifest import Storage, list_paths
 from hpcledger.store import tables
 from hpcledger.streaming.inbox import watch_dumps
-from tests.building import drop_files, quota_table, rows_of, rows_on_disk, snapshot, values_of
+from tests.building import drop_files, dumps, quota_table, rows_of, rows_on_disk, snapshot, values_of
 
 
 def log(*rows, project="p1"):
@@ -81,6 +81,18 @@ def test_accounting_for_files_decodes_only_those_that_no_load_has_counted_whole(
     assert decoded == ["edited", "long", "new"]
 
 
+def test_rows_of_files_reach_python_a_few_megabytes_at_a_time(spark, store, monkeypatch):
+    def bounded_rows(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from batch.to_pylist()
+
+    monkeypatch.setattr("hpcledger.sources.parts._rows", bounded_rows)
+    files = {f"{number}.log": log(project=f"p{number}") + " " * 200_000 for number in range(60)}
+    assert DumpLoader(store).load("quota", dumps(spark, files).coalesce(1)).found == 60
+
+
 def test_ten_thousand_old_files_stay_out_of_the_plan_and_are_not_opened(spark, store, tmp_path):
     inbox = drop_files(tmp_path / "inbox", {f"old-{number}.log": log(project="old") for number in range(10_000)})
     manifest = list_paths(spark, [inbox])
