@@ -14,10 +14,9 @@ from hpcledger.loaders import readings
 from hpcledger.loaders.dimensions import users_of
 from hpcledger.loaders.dumps import FEEDS
 from hpcledger.operators.keyed import attach
-from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, Inputs, new_store, stacked
-from hpcledger.runtime import run_together, scratch_folder
+from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, Inputs, new_store, stacked, unpacked
+from hpcledger.runtime import run_together
 from hpcledger.settings import DEFAULT_SITE
-from hpcledger.sources.files import unpack_dump_files
 from hpcledger.store import tables
 from hpcledger.store.dashboard import configured_database
 from hpcledger.store.parquet import Store
@@ -126,8 +125,6 @@ def stored_jobs(store: Store) -> DataFrame:
 
 def _ingest(inputs: Inputs, *feeds: str) -> Store:
     loader = inputs.new_loader()
-    with scratch_folder(inputs.spark, "inbox") as inboxes:
-        for feed in feeds:
-            unpack_dump_files(inputs.table(DUMP_TABLES[feed]), f"{inboxes}/{feed}")
-        loader.load_all({feed: [f"{inboxes}/{feed}"] for feed in feeds})
+    with unpacked(inputs.spark, [inputs.table(DUMP_TABLES[feed]) for feed in feeds]) as inboxes:
+        loader.load_all({feed: [inbox] for feed, inbox in zip(feeds, inboxes, strict=True)})
     return loader.store

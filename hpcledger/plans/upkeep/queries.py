@@ -12,10 +12,10 @@ from hpcledger.loaders import readings
 from hpcledger.loaders.dumps import FEEDS
 from hpcledger.loaders.withdrawal import withdraw_dumps
 from hpcledger.plans.ingest import queries as ingest
-from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, SECOND_LOAD, Inputs, in_loads, new_store, stacked
+from hpcledger.plans.inputs import AS_OF, DUMP_TABLES, SECOND_LOAD, Inputs, in_loads, new_store, stacked, unpacked
 from hpcledger.reports.provenance import changed_groups
 from hpcledger.runtime import checkpoint, new_folder, run_together, scratch_folder
-from hpcledger.sources.files import read_dump_files, unpack_dump_files
+from hpcledger.sources.files import read_dump_files
 from hpcledger.sources.tables import read_directory
 from hpcledger.store import tables
 from hpcledger.store.dashboard import configured_database
@@ -125,10 +125,8 @@ def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every dump as a gzip file, rebuild a store from those alone, and account for what each file gave."""
     inputs = Inputs(spark, data_dir)
     loader = inputs.new_loader()
-    with scratch_folder(spark, "archive") as archive:
-        folders = {feed: f"{archive}/{feed}" for feed in FEEDS}
-        write = partial(unpack_dump_files, compress=True)
-        run_together(spark, *[partial(write, inputs.table(DUMP_TABLES[feed]), folders[feed]) for feed in FEEDS])
+    with unpacked(spark, [inputs.table(DUMP_TABLES[feed]) for feed in FEEDS], compress=True) as archive:
+        folders = dict(zip(FEEDS, archive, strict=True))
         loader.load_all({feed: [folder] for feed, folder in folders.items()})
         accounts = [partial(loader.contributions, feed, read_dump_files(spark, [folders[feed]])) for feed in FEEDS]
         return checkpoint(stacked("feed", dict(zip(FEEDS, run_together(spark, *accounts), strict=True))))

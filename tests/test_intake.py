@@ -1,6 +1,7 @@
 """Finding new files, telling their encoding, and judging each. The damaged files are made up for the tests."""
 
 import random
+import threading
 from datetime import datetime
 
 import pytest
@@ -8,8 +9,10 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from hpcledger import DumpLoader, Ledger
+from hpcledger.plans.inputs import unpacked
+from hpcledger.runtime import count_entries
 from hpcledger.sources.encodings import HEAD_BYTES, detect
-from hpcledger.sources.files import read_dump_files
+from hpcledger.sources.files import read_dump_files, unpack_dump_files
 from hpcledger.sources.manifest import Storage, list_paths
 from hpcledger.store import tables
 from hpcledger.streaming.inbox import watch_dumps
@@ -93,6 +96,19 @@ def test_rows_of_files_reach_python_a_few_megabytes_at_a_time(spark, store, monk
     assert DumpLoader(store).load("quota", dumps(spark, files).coalesce(1)).found == 60
 
 
+def test_feeds_are_unpacked_side_by_side_and_leave_nothing_behind(spark, monkeypatch):
+    def together(*arguments):
+        both_begun.wait(timeout=60)
+        unpack_dump_files(*arguments)
+
+    both_begun = threading.Barrier(2)
+    monkeypatch.setattr("hpcledger.plans.inputs.unpack_dump_files", together)
+    with unpacked(spark, [dumps(spark, {"a.log": "1"}), dumps(spark, {"a.log": "2", "b.log": ""})]) as folders:
+        assert [count_entries(spark, folder) for folder in folders] == [1, 2]
+        assert [values_of(read_dump_files(spark, [folder]), "content") for folder in folders] == [[b"1"], [b"", b"2"]]
+    assert [count_entries(spark, folder) for folder in folders] == [0, 0]
+
+
 def test_ten_thousand_old_files_stay_out_of_the_plan_and_are_not_opened(spark, store, tmp_path):
     inbox = drop_files(tmp_path / "inbox", {f"old-{number}.log": log(project="old") for number in range(10_000)})
     manifest = list_paths(spark, [inbox])
