@@ -109,6 +109,26 @@ def test_feeds_are_unpacked_side_by_side_and_leave_nothing_behind(spark, monkeyp
     assert [count_entries(spark, folder) for folder in folders] == [0, 0]
 
 
+def test_a_load_counts_its_entries_once_for_the_index_and_the_verdicts(spark, store, monkeypatch):
+    def noted(batches):
+        for batch in batches:
+            n_counted.add(len(batch))
+            yield batch
+
+    def watched(*arguments):
+        counts = tallies(*arguments)
+        return counts.mapInArrow(noted, counts.schema)
+
+    loader, n_counted = DumpLoader(store), spark.sparkContext.accumulator(0)
+    tallies = loader._tallies
+    monkeypatch.setattr(loader, "_tallies", watched)
+    next_day = snapshot(datetime(2024, 1, 7), quota_table("p1 scratch 5 9 9 1 9 9", "p2 scratch 5 9 9 1 9 9"))
+    loader.load("quota", dumps(spark, {"a.log": log("short") + next_day}))
+    (part,) = store.read(tables.ARCHIVE_INDEX).collect()
+    assert (part.n_accepted, part.n_refused, sorted(day.day for day in part.days)) == (3, 1, [6, 7])
+    assert n_counted.value == 1
+
+
 def test_ten_thousand_old_files_stay_out_of_the_plan_and_are_not_opened(spark, store, tmp_path):
     inbox = drop_files(tmp_path / "inbox", {f"old-{number}.log": log(project="old") for number in range(10_000)})
     manifest = list_paths(spark, [inbox])
