@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from hpcledger.llm import backoff
@@ -78,6 +79,24 @@ def test_a_wave_counts_and_joins_on_one_shuffle_of_its_ngrams(spark, monkeypatch
     assert "HashAggregate" in plans[0] and "ShuffledHashJoin" in plans[0]
 
 
+def test_ngrams_are_shuffled_in_runs_and_none_is_lost(spark, monkeypatch):
+    def measured(runs, *arguments):
+        shuffled.extend(runs.collect())
+        return joined(runs, *arguments)
+
+    joined, shuffled, text = backoff._joined, [], prose(20_000, vocabulary=30)
+    monkeypatch.setattr(backoff, "_joined", measured)
+    score_documents(documents(spark, [text]), waves=2)
+    expected = counted([text], 3)
+    assert len(shuffled) < len(expected) / 50
+    assert sorted(count for run in shuffled for count in run.occurrences) == sorted(expected.values())
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_get_slots_of_their_own():
+    keys, slots = backoff._slotted(np.array([2**63 + 1, 2**63, 3, 2**63 + 1, 0], np.uint64))
+    assert keys.tolist() == [0, 3, 2**63, 2**63 + 1] and slots.tolist() == [3, 2, 1, 3, 0]
+
+
 def test_identical_rows_are_spread_over_the_blocks(spark, monkeypatch):
     def measured(blocks, *arguments):
         sizes.extend(len(backoff._decompressed(block.sizes)) for block in blocks.collect())
