@@ -92,7 +92,8 @@ def store_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     readings.load_all_readings(copy, rest, directory, as_of=AS_OF)
 
     def figures(store: Store) -> DataFrame:
-        return stacked("table_name", {name: _figures(name, store.read(tables.BY_NAME[name])) for name in MEASURES})
+        held = run_together(spark, *[partial(store.read, tables.BY_NAME[name], whole=True) for name in MEASURES])
+        return stacked("table_name", {name: _figures(name, rows) for name, rows in zip(MEASURES, held, strict=True)})
 
     both = stacked("location", {"source": figures(source), "copy": figures(copy)})
     return both.groupBy("location", *_GROUP).agg(F.count("*").alias("n_rows"), total("figure").alias("total"))

@@ -146,3 +146,17 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that Spark ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its shuffles wrote."""
+
+    def below(step):
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(index)) for index in range(step.children().size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)

@@ -57,3 +57,12 @@ def test_a_batch_that_broke_off_after_its_mark_is_made_good_and_traced(spark, st
         (jan(2), 5.0, 4),
     ]
     assert store.versions(tracker.log).count() == 6
+
+
+@pytest.mark.parametrize("tracker", [grants.USAGE, grants.STORAGE], ids=["usage", "storage"])
+def test_a_late_batch_that_repeats_stored_observations_adds_only_the_others(spark, store, tracker):
+    first, second, late = (1, 0, 5000), (2, 48, 9000), (3, 24, 9000)
+    for batch in ([first, second], [second, late]):
+        tracker.track(store, observations(spark, tracker, batch))
+    assert rows_of(store.versions(tracker.log), "origin.position") == [(1,), (2,), (3,)]
+    assert rows_of(store.read(tracker.history), "grant_date") == [(jan(1),), (jan(2),)]

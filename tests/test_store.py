@@ -15,27 +15,13 @@ from hpcledger.store.dashboard import URL_SETTING, DashboardDatabase, configured
 from hpcledger.store.generations import Generations
 from hpcledger.store.parquet import Store
 from hpcledger.streaming.inbox import watch_readings
-from tests.building import NEW_YEAR, final_plan, frame, jan, rows_of, rows_on_disk, table, values_of
+from tests.building import NEW_YEAR, final_plan, frame, jan, rows_of, rows_on_disk, shuffled_rows, table, values_of
 
 
 def usage(spark, *rows):
     return table(spark, "usage_readings", list(rows))
 
 
-def shuffled_rows(rows):
-    """Run a query, and count the rows that its shuffles wrote."""
-
-    def below(step):
-        if step.nodeName().endswith("QueryStage"):
-            return below(step.plan())
-        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
-        return own + sum(below(step.children().apply(index)) for index in range(step.children().size()))
-
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan()
-    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
-
-
 def job_counts(spark, *rows):
     return frame(spark, "project string, status string, n_jobs bigint", list(rows)).selectExpr(
         "*", "'normal' AS queue", "0L AS ncpus", "CAST(NULL AS timestamp_ntz) AS oldest_ctime"
@@ -240,6 +226,34 @@ def test_too_many_late_keys_for_a_broadcast_give_the_same_rows(spark, store, mon
     assert values_of(store.read(tables.USER_USAGE), "usage_su") == [2.0, 3.0]
 
 
+def test_a_copy_and_a_whole_read_shuffle_only_the_keys_that_are_stored_twice(spark, store, tmp_path, monkeypatch):
+    def counted_write(into, stored, rows, folder):
+        shuffled.append(shuffled_rows(rows))
+        write(into, stored, rows, folder)
+
+    merge_user_usage(store, usage(spark, *[{"username": f"u{number}", "usage_su": 1.0} for number in range(200)]))
+    merge_user_usage(store, usage(spark, {"reading_id": 999, "username": "u7", "usage_su": 5.0}))
+    shuffled, write, expected = [], Store._write, [1.0] * 199 + [5.0]
+    monkeypatch.setattr(Store, "_write", counted_write)
+    copy = store.copy_to(str(tmp_path / "copy"))
+    assert shuffled == [2]
+    assert values_of(copy.versions(tables.USER_USAGE), "usage_su") == expected
+
+    whole = store.read(tables.USER_USAGE, whole=True)
+    assert shuffled_rows(whole) == 2
+    assert values_of(whole, "usage_su") == expected
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_a_whole_read_tells_keys_of_one_hash_apart(spark, store, monkeypatch, max_bytes):
+    # A hash passes over nulls, so these two keys share theirs.
+    one, other = {"project": "x", "username": None}, {"project": None, "username": "x"}
+    merge_user_usage(store, usage(spark, one | {"usage_su": 1.0}, other | {"usage_su": 2.0}, {"usage_su": 3.0}))
+    merge_user_usage(store, usage(spark, one | {"reading_id": 9, "usage_su": 4.0}))
+    monkeypatch.setattr("hpcledger.operators.scope.MAX_BROADCAST_BYTES", max_bytes)
+    assert values_of(store.read(tables.USER_USAGE, whole=True), "usage_su") == [2.0, 3.0, 4.0]
+
+
 def test_a_very_late_job_meets_only_its_own_stored_rows(spark, store):
     recent = [{"jobid": str(number), "mtime": NEW_YEAR + timedelta(days=90)} for number in range(50)]
     merge_jobs(store, table(spark, "job_records", recent), NEW_YEAR)
