@@ -12,10 +12,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hpcledger.functions.periods import QUARTER, seconds_after, with_quarter
 from hpcledger.loaders import grants
 from hpcledger.operators.keyed import attach, latest
+from hpcledger.operators.scope import for_lookups, settle_repeats
 from hpcledger.runtime import exists, run_together, staged
 from hpcledger.sources.tables import empty_table
 from hpcledger.store import tables
@@ -101,7 +103,8 @@ def import_legacy(store: Store, old: Mapping[str, DataFrame]) -> dict[str, int]:
     """
     if unknown := sorted(old.keys() - OLD_TABLES.keys()):
         raise ValueError(f"Unknown old tables {', '.join(unknown)}; choose from {', '.join(OLD_TABLES)}")
-    refused = dict(zip(old, run_together(store.spark, *[partial(_import, store, old, name) for name in old])))
+    members = _members(store.spark, old)
+    refused = dict(zip(old, run_together(store.spark, *[partial(_import, store, old, name, members) for name in old])))
     for name in filter(refused.get, refused):
         logger.warning("Refused %d row(s) of the old table %s", refused[name], name)
     return refused
@@ -112,28 +115,51 @@ def is_imported() -> Column:
     return F.col("origin.file_name").isNull() & F.col("origin.position").isNull()
 
 
-def _import(store: Store, old: Mapping[str, DataFrame], name: str) -> int:
+def _members(spark: SparkSession, old: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The key behind each ``id`` of the dimensions that the old tables refer to, directly or through another."""
+
+    def by_id(dimension: str) -> DataFrame:
+        rows = _translated(spark, old, dimension, members).where(F.col("reason").isNull() & F.col("id").isNotNull())
+        key = F.min(F.struct(*OLD_TABLES[dimension].table.key)).alias("key")
+        return for_lookups(rows.groupBy("id").agg(key).select("id", "key.*"))
+
+    members, wanted = {}, {dimension for name in old for dimension in OLD_TABLES[name].ids.values()}
+    wanted |= {dimension for name in wanted for dimension in OLD_TABLES[name].ids.values()}
+    while ready := [name for name in wanted - members.keys() if {*OLD_TABLES[name].ids.values()} <= members.keys()]:
+        members.update(zip(ready, run_together(spark, *[partial(by_id, name) for name in ready]), strict=True))
+    return members
+
+
+def _import(store: Store, old: Mapping[str, DataFrame], name: str, members: Mapping[str, DataFrame]) -> int:
     table = OLD_TABLES[name].table
-    with staged(store.spark, _translated(store.spark, old, name)) as rows:
+    key = list(table.key)
+
+    def last(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("number", F.col("id").try_cast("decimal(38)"))
+        return latest(numbered, key, "number", "id").drop("number")
+
+    with staged(store.spark, _translated(store.spark, old, name, members)) as rows:
         refused = rows.where(F.col("reason").isNotNull())
         if n_refused := refused.count():
             place = {"feed": F.lit(FEED), "file_name": F.lit(name), "position": F.coalesce("id", F.lit(""))}
             store.register(tables.REJECTS, refused.withColumns({**place, "digest": F.sha2("raw", 256)}))
-        accepted = rows.where(F.col("reason").isNull()).withColumn("number", F.col("id").try_cast("decimal(38)"))
-        _merge(store, table, latest(accepted, list(table.key), "number", "id"))
+        accepted = rows.where(F.col("reason").isNull())
+        _merge(store, table, settle_repeats(accepted, key, last) if table in tables.FACTS else last(accepted))
     return n_refused
 
 
 def _merge(store: Store, table: Table, rows: DataFrame) -> None:
+    """Merge old rows, of which no two share a key."""
     imported = rows.withColumn("origin", origin())
     if table is tables.USAGE_GRANTS:
         grants.USAGE.track(store, imported.where(F.col("allocation").isNotNull()))
     elif table is tables.STORAGE_GRANTS:
         grants.STORAGE.track(store, _completed(imported).withColumn("ts", F.col("grant_date").cast("timestamp_ntz")))
     elif table is tables.JOBS:
-        store.upsert(table, rows.withColumn("origin", origin(ts=seconds_after(F.col("ctime"), F.col("mtime")))))
+        changed_at = seconds_after(F.col("ctime"), F.col("mtime"))
+        store.upsert(table, rows.withColumn("origin", origin(ts=changed_at)), unique=True)
     elif table.rule is tables.Rule.LATEST_WINS:
-        store.upsert(table, imported)
+        store.upsert(table, imported, unique=True)
     else:
         store.register(table, rows)
 
@@ -150,7 +176,9 @@ def _completed(storage_grants: DataFrame) -> DataFrame:
     )
 
 
-def _translated(spark: SparkSession, old: Mapping[str, DataFrame], name: str) -> DataFrame:
+def _translated(
+    spark: SparkSession, old: Mapping[str, DataFrame], name: str, members: Mapping[str, DataFrame]
+) -> DataFrame:
     """An old table in the new one's columns, with its ``id`` and for a refused row the ``reason`` and ``raw`` row."""
     layout, source = OLD_TABLES[name], old[name] if name in old else empty_table(spark, "id string")
     rows, table, named, is_resolved = source.select(F.struct("*").alias("old")), layout.table, {}, F.lit(True)
@@ -158,11 +186,14 @@ def _translated(spark: SparkSession, old: Mapping[str, DataFrame], name: str) ->
     def held(column: str) -> Column:
         return F.col("old")[column] if column in source.columns else F.lit(None).cast("string")
 
+    def held_id(column: str) -> Column:
+        is_integer = column in source.columns and isinstance(source.schema[column].dataType, IntegralType)
+        return held(column).cast("string") if is_integer else _as_id(held(column))
+
     for id_column, dimension in layout.ids.items():
         key = OLD_TABLES[dimension].table.key
-        members = _translated(spark, old, dimension).where(F.col("reason").isNull() & F.col("id").isNotNull())
-        by_id = members.groupBy("id").agg(F.min(F.struct(*key)).alias(f"in_{dimension}"))
-        rows = attach(rows.withColumn("id", _as_id(held(id_column))), by_id, ["id"], "left")
+        by_id = members[dimension].select("id", F.struct(*key).alias(f"in_{dimension}"))
+        rows = attach(rows.withColumn("id", held_id(id_column)), by_id, ["id"], "left")
         named = {column: F.col(f"in_{dimension}")[column] for column in key} | named
         is_resolved &= F.col(f"in_{dimension}").isNotNull()
 
@@ -171,7 +202,7 @@ def _translated(spark: SparkSession, old: Mapping[str, DataFrame], name: str) ->
         return (F.nullif(typed, F.lit(MARKERS[column])) if column in MARKERS else typed).alias(column)
 
     values = [value(column, kind) for column, kind in {**table.key, **table.values}.items()]
-    rows = rows.select(*values, _as_id(held("id")).alias("id"), is_resolved.alias("is_resolved"), "old")
+    rows = rows.select(*values, held_id("id").alias("id"), is_resolved.alias("is_resolved"), "old")
     if table.partitions == QUARTER:
         (dating,) = [column for column, kind in table.key.items() if kind in ("date", "timestamp_ntz")]
         rows = with_quarter(rows, dating)

@@ -1,5 +1,7 @@
 """Summaries of a whole store by which an operator checks a set of loads or a migration."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from hpcledger.plans.ingest.queries import stored_account_facts, stored_quota_fa
 from hpcledger.plans.inputs import stacked
 from hpcledger.plans.upkeep.queries import MEASURES
 from hpcledger.reports.provenance import references
+from hpcledger.runtime import run_together
 from hpcledger.store import tables
 from hpcledger.store.parquet import Store
 
@@ -51,13 +54,14 @@ def imported_shares(store: Store) -> DataFrame:
     traced = {tracker.history.name: tracker.traced(store) for tracker in TRACKERS.values()}
 
     def figures(name: str) -> DataFrame:
-        rows = traced[name] if name in traced else store.read(tables.BY_NAME[name])
+        rows = traced[name] if name in traced else store.read(tables.BY_NAME[name], whole=True)
         dated = with_quarter(rows, "ctime") if name == tables.JOBS.name else rows
         figure = F.col(MEASURES[name]).cast("double")
         return dated.select("project", *QUARTER, figure.alias("figure"), is_imported().alias("is_imported"))
 
+    parts = run_together(store.spark, *[partial(figures, name) for name in MEASURES])
     return (
-        stacked("table_name", {name: figures(name) for name in MEASURES})
+        stacked("table_name", dict(zip(MEASURES, parts, strict=True)))
         .groupBy("table_name", "project", *QUARTER)
         .agg(
             F.count("*").alias("n_rows"),

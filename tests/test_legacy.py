@@ -8,7 +8,8 @@ from hpcledger import import_legacy
 from hpcledger.loaders.legacy import is_imported, read_exported
 from hpcledger.loaders.readings import merge_user_usage
 from hpcledger.store import tables
-from tests.building import drop_files, frame, jan, rows_of, rows_on_disk, table
+from hpcledger.store.parquet import Store
+from tests.building import drop_files, frame, jan, rows_of, rows_on_disk, shuffled_rows, table
 
 # The usage tables and the job tables give the id 1 to different projects and users.
 EXPORTED = {
@@ -63,6 +64,27 @@ def test_an_exported_database_is_imported_once_and_later_deliveries_beat_it(spar
     assert rows_of(usage, "usage_date", "usage_su", "is_imported") == [(jan(1), 7.0, False), (jan(2), None, True)]
 
 
+def test_an_import_shuffles_only_the_facts_that_share_a_key(spark, store, monkeypatch):
+    def counted_write(into, stored, rows, folder):
+        shuffled[stored.name] = shuffled_rows(rows)
+        write(into, stored, rows, folder)
+
+    usage = [(day, 1, -7, f"2024-01-{day:02}", 1.0) for day in range(1, 10)] + [(10, 1, -7, "2024-01-09", 2.0)]
+    columns = "id bigint, project_id int, user_id bigint, date string, usage_su double"
+    old = {
+        "Users": frame(spark, "id double, user string", [(-7.0, "ann")]),
+        "Projects": frame(spark, "id string, project string", [("1.0", "p1")]),
+        "UserUsage": frame(spark, columns, usage).coalesce(1),
+    }
+    shuffled, write = {}, Store._write
+    monkeypatch.setattr(Store, "_write", counted_write)
+    assert not any(import_legacy(store, old).values())
+    # One task has both rows of the repeated key, and passes on the later.
+    assert shuffled["user_usage"] == 1
+    imported = rows_of(store.read(tables.USER_USAGE), "project", "username", "usage_date", "usage_su")
+    assert imported == [("p1", "ann", jan(day), 2.0 if day == 9 else 1.0) for day in range(1, 10)]
+
+
 def test_unknown_tables_and_an_empty_export_are_refused(spark, store, tmp_path):
     with pytest.raises(ValueError, match="Unknown old tables Tapes"):
         import_legacy(store, {"Tapes": frame(spark, "id int", [])})
