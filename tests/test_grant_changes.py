@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hpcledger.loaders import facts
 from hpcledger.operators.changes import storage_grant_changes, usage_grant_changes
 from hpcledger.operators.ordered import MAX_GROUP_ROWS_SETTING
-from tests.building import NEW_YEAR, jan, rows_of, table
+from tests.building import NEW_YEAR, jan, rows_of, shuffled_rows, table
 
 # A project, a day near the turn of the year, and an allocation.
 SCHEME_READINGS = st.tuples(st.sampled_from("ab"), st.integers(-4, 4), st.sampled_from([None, 0.0, 5.0, 7.5]))
@@ -94,3 +94,10 @@ def test_storage_grant_history_matches_a_loop(spark, configure, max_group_rows):
 
     readings = [(row["project"], row["ts"].date(), (row["size_quota"], row["inodes_quota"])) for row in rows]
     assert storage_history(spark, rows) == one_by_one(readings, differs)
+
+
+def test_observations_of_one_scheme_are_shuffled_once(spark, tmp_path):
+    readings = [{"ts": NEW_YEAR + timedelta(days=day)} for day in range(5)]
+    table(spark, "quota_readings", readings).write.parquet(str(tmp_path / "readings"))
+    dated = facts.in_their_quarters(spark.read.parquet(str(tmp_path / "readings")))
+    assert shuffled_rows(storage_grant_changes(facts.storage_grant_observations(dated), "reading_id")) == 5

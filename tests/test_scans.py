@@ -124,6 +124,23 @@ def test_job_dumps_may_be_bare_or_wrapped(spark):
     ]
 
 
+def test_only_a_member_of_that_name_makes_a_job_dump_wrapped(spark):
+    jobs = {"1.server": dumped_job(Job_Name="Jobs")}
+    files = {
+        "escaped": json.dumps({"Jobs": jobs}).replace("Jobs", r"\u004aobs"),
+        "named so": json.dumps(jobs),
+        "no object": json.dumps({"Jobs": 5, **jobs}),
+        "single quotes": json.dumps({"Jobs": jobs}).replace('"Jobs"', "'Jobs'"),
+        "without jobs": json.dumps({"Jobs": None, **jobs}),
+    }
+    assert rows_of(scan_job_dumps(dumps(spark, files)), "file_name", "job_key", "verdict") == [
+        ("escaped", "1.server", "ok"),
+        ("named so", "1.server", "ok"),
+        ("no object", "", "bad_json"),
+        ("single quotes", "", "bad_json"),
+    ]
+
+
 def test_a_bad_job_does_not_take_the_others_with_it(spark):
     jobs = {
         "1": dumped_job(stime=None, resources_used=None),
